@@ -15,7 +15,7 @@ from pyspark.sql.types import StructType
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 
-def local_session(cores: int, **settings: str) -> SparkSession:
+def local_session(cores: int, settings: dict[str, str] | None = None) -> SparkSession:
     """A session for one machine, sized so that modest inputs still use all of its cores."""
     defaults = {
         "spark.ui.enabled": "false",
@@ -27,7 +27,7 @@ def local_session(cores: int, **settings: str) -> SparkSession:
         "spark.python.sql.dataFrameDebugging.enabled": "false",
     }
     builder = SparkSession.builder.master(f"local[{cores}]").appName("yearline")
-    return builder.config(map=defaults | settings).getOrCreate()
+    return builder.config(map=defaults | (settings or {})).getOrCreate()
 
 
 def shared_folder(spark: SparkSession) -> str:
