@@ -9,6 +9,8 @@ TEXT_FIELDS = MapType(StringType(), StringType())
 _STANDARD_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 _PLAIN_CODED_LABEL = r'^\{"id":"[^"\\\x00-\x1f]*+","value":"[^"\\\x00-\x1f]*+"\}\z'
 _STRING_LITERAL = r'"(?:[^"\\]++|\\.)*+"'
+_SCALAR = rf"(?:{_STRING_LITERAL}|[\w.+-]++)"
+_FLAT_CONTAINER = rf"[{{\[](?:{_SCALAR}|[:,])*+[}}\]]"
 
 
 def parse_document(text: Column, shape: DataType) -> Column:
@@ -21,7 +23,9 @@ def parse_document(text: Column, shape: DataType) -> Column:
     parsed = F.from_json(
         F.concat(F.lit("["), text, F.lit(",null]")), ArrayType(shape), _STANDARD_JSON
     )
-    return F.when(F.size(parsed) == 2, F.get(parsed, 0))
+    # Spark would parse again for each mention of `parsed`; a lambda's argument is evaluated once.
+    alone = F.transform(F.array(parsed), lambda pair: F.when(F.size(pair) == 2, F.get(pair, 0)))
+    return F.get(alone, 0)
 
 
 def is_json_object(text: Column) -> Column:
@@ -69,3 +73,17 @@ def member_kinds(text: Column) -> Column:
     # With every string emptied, the text "1" can no longer be taken for the number 1.
     emptied = F.regexp_replace(text, _STRING_LITERAL, '""')
     return F.transform(F.map_values(parse_document(emptied, TEXT_FIELDS)), kind)
+
+
+def with_members(text: Column, members: Column, replacing: str) -> Column:
+    """Compact JSON object text with the fields of a struct added at its end, nulls included.
+
+    The object is not decoded, so all else stays exactly as it was. The old member `replacing` is
+    cut out unless that would mean stepping over deeply nested values; the name is then given
+    twice, and readers take the last.
+    """
+    name = f'"{replacing}":'
+    other_member = rf"(?!{name}){_STRING_LITERAL}:(?:{_SCALAR}|{_FLAT_CONTAINER}),"
+    opened = F.when(text == "{}", "{").otherwise(F.overlay(text, F.lit(","), F.length(text)))
+    kept = F.regexp_replace(opened, rf"^(\{{(?:{other_member})*+){name}{_SCALAR},", "$1")
+    return F.overlay(F.to_json(members, {"ignoreNullFields": "false"}), kept, 1, 1)

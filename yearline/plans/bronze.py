@@ -7,11 +7,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from yearline.operators.cleaning import stringify_nullable
+from yearline.functions.json_text import parse_document, with_members
 from yearline.operators.joins import lookup
 from yearline.operators.lineage import FETCH_STAMPS, stamp_batch, stamp_load
 from yearline.operators.summaries import preview
-from yearline.schemas import LOAD_STAMPS
+from yearline.schemas import LOAD_STAMPS, TEXT, schema_of
 from yearline.session import checkpointed
 from yearline.sources import envelopes, landing
 from yearline.sources.folders import Folder
@@ -39,18 +39,20 @@ def stamped_lines(responses: DataFrame, source: str = FETCH_SOURCE) -> DataFrame
 
     `decimal` is turned into text, so that its type does not depend on whether a fetch filled it.
     """
-    fields = F.col("fields")
+    record = F.col("record")
     records = envelopes.unpack_envelope(responses).withColumn(
-        "fields", landing.typed_fields(F.col("record"))
+        "sent", parse_document(record, schema_of(decimal=TEXT))
     )
     stamped = stamp_batch(
-        stringify_nullable(records.withColumn("decimal", fields["decimal"]), ["decimal"]),
+        records,
         source,
         indicator=F.col("indicator_code"),
         batch_id=F.col("batch_id"),
         fetched_at=F.col("fetched_at"),
     )
-    line = landing.json_line(fields, ["decimal", *FETCH_STAMPS])
+    # A record that is not an object has no fields, and lands with its stamps alone.
+    fields = F.when(F.col("sent").isNotNull(), record).otherwise("{}")
+    line = with_members(fields, F.struct("sent.decimal", *FETCH_STAMPS), replacing="decimal")
     return stamped.select("batch_id", line.alias("line"))
 
 

@@ -82,14 +82,17 @@ def record_refresh(
 
 
 def refresh_if_stale(
-    silver: DataFrame, marts: Mapping[Mart, PartitionedTable], log: AppendTable
+    silver: DataFrame, marts: Mapping[Mart, PartitionedTable], log: AppendTable, force: bool = False
 ) -> list[Freshness]:
-    """Rebuild and log each stale mart on its own, and leave fresh ones alone."""
+    """Rebuild and log each stale mart on its own, and leave fresh ones alone.
+
+    A replay or a compaction changes silver without raising its mark; `force` a rebuild after those.
+    """
     mark = silver_mark(silver)
     found = []
     for mart, table in marts.items():
         freshness = Freshness(mart.name, mark, logged_mark(log, mart))
-        if freshness.stale:
+        if force or freshness.stale:
             table.overwrite(mart.build(silver))
             record_refresh(log, mart.name, mark)
         found.append(freshness)

@@ -4,7 +4,13 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from yearline.operators.cleaning import all_present, cast_to_schema, split_by_quality, trim_strings
+from yearline.operators.cleaning import (
+    all_present,
+    cast_to_schema,
+    select_once,
+    split_by_quality,
+    trim_strings,
+)
 from yearline.operators.conform import conform_records, unkeyed_rows
 from yearline.operators.latest import keep_latest_counted
 from yearline.schemas import KEY, SILVER_NEWEST
@@ -32,6 +38,12 @@ def refine(
     drain(conform_records(bronze), checkpoint, merge)
 
 
+def replay_keyed(bronze: DataFrame, silver: PartitionedTable) -> None:
+    """Merge the whole history of complete keys as one batch. Quarantine has the other rows."""
+    keyed = select_once(conform_records(bronze), "*").where(all_present(KEY))
+    replay(keyed, silver, KEY, SILVER_NEWEST)
+
+
 def _cleaned(table: PartitionedTable) -> DataFrame:
     return cast_to_schema(trim_strings(table.read()), table.declared_schema)
 

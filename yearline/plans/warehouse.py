@@ -4,22 +4,24 @@ from pyspark.sql import DataFrame, SparkSession
 
 from yearline import schemas
 from yearline.plans import bronze, gold, silver
-from yearline.sources.tables import BY_DECADE, AppendTable, PartitionedTable, Table
+from yearline.sources.tables import BY_DECADE, AppendTable, PartitionedTable, Partitioning, Table
 
 
 class Warehouse:
     """The landing folder, tables and stream progress below `root`, and the jobs that fill them.
 
     The object holds no state of its own: a new one on the same root carries on where the last
-    stopped.
+    stopped. A merge rewrites the silver partitions that it touches, so choose a `layout` along
+    which loads are narrow.
     """
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, layout: Partitioning = BY_DECADE):
+        self.spark = spark
         self.root = root.rstrip("/")
         self.landing_dir = f"{self.root}/landing"
         self.bronze = AppendTable(spark, self._path("bronze.records"), schemas.BRONZE)
         self.silver = PartitionedTable(
-            spark, self._path("silver.observations"), schemas.SILVER, BY_DECADE
+            spark, self._path("silver.observations"), schemas.SILVER, layout
         )
         self.quarantine = AppendTable(spark, self._path("silver.quarantine"), schemas.QUARANTINE)
         self.marts = {
@@ -53,9 +55,10 @@ class Warehouse:
         arrivals = self.bronze.ensure().stream()
         silver.refine(arrivals, self.silver, self.quarantine, self.progress("silver"))
 
-    def publish(self) -> list[gold.Freshness]:
-        """Rebuild the marts that are stale."""
-        return gold.refresh_if_stale(self.silver.ensure().read(), self.marts, self.refresh_log)
+    def publish(self, force: bool = False) -> list[gold.Freshness]:
+        """Rebuild the marts that are stale, or all of them."""
+        current = self.silver.ensure().read()
+        return gold.refresh_if_stale(current, self.marts, self.refresh_log, force)
 
     def run(self, responses: DataFrame | None = None) -> None:
         """Take all that is waiting through all layers, each after the one before has finished."""
@@ -65,6 +68,17 @@ class Warehouse:
         self.refine()
         self.publish()
 
+    def replay(self) -> None:
+        """Give every key the newest fetch in all of bronze, undoing late loads of older ones."""
+        self.refine()
+        silver.replay_keyed(self.bronze.stream(), self.silver)
+        self.publish(force=True)
+
+    def compact(self) -> None:
+        """Leave one clean row per key in silver, and rebuild the marts from that."""
+        silver.compact(self.silver.ensure())
+        self.publish(force=True)
+
     def register(self) -> None:
         """Name the existing tables in the session's catalog, for use from SQL."""
         for name, table in self.tables().items():

@@ -14,20 +14,31 @@ from pyspark.sql.types import StructType
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+# Spark's defaults suit gigabytes per task. These let small inputs use every core, and keep the
+# fixed cost of a task low: small memory pages, a small young heap and reuse of generated code.
+_SINGLE_MACHINE = {
+    "spark.ui.enabled": "false",
+    "spark.ui.showConsoleProgress": "false",
+    "spark.driver.memory": "4g",
+    "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -Xmn512m -XX:MetaspaceSize=512m",
+    "spark.buffer.pageSize": "1m",
+    "spark.sql.session.timeZone": "UTC",
+    "spark.sql.files.openCostInBytes": "128k",
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+
 
 def local_session(cores: int, settings: dict[str, str] | None = None) -> SparkSession:
-    """A session for one machine, sized so that modest inputs still use all of its cores."""
-    defaults = {
-        "spark.ui.enabled": "false",
-        "spark.ui.showConsoleProgress": "false",
-        "spark.sql.session.timeZone": "UTC",
+    """A session for one machine, for tests and trials. On a cluster, bring your own session."""
+    parallelism = {
         "spark.sql.shuffle.partitions": str(cores),
-        "spark.sql.files.openCostInBytes": "128k",
-        "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
-        "spark.python.sql.dataFrameDebugging.enabled": "false",
+        "spark.sql.sources.parallelPartitionDiscovery.parallelism": str(cores),
     }
     builder = SparkSession.builder.master(f"local[{cores}]").appName("yearline")
-    return builder.config(map=defaults | (settings or {})).getOrCreate()
+    return builder.config(map=_SINGLE_MACHINE | parallelism | (settings or {})).getOrCreate()
 
 
 def shared_folder(spark: SparkSession) -> str:

@@ -18,29 +18,10 @@ _FIELD_NAME = "landed_as"
 _FETCH_FOLDER = "fetch"
 
 
-def typed_fields(record: Column) -> Column:
-    """The members of a JSON object with their JSON types kept; none for any other text."""
-    # A variant cannot hold an object that repeats a name; such a record is carried on as text.
-    return F.coalesce(
-        F.from_json(record, "map<string,variant>"),
-        F.from_json(record, "map<string,string>").cast("map<string,variant>"),
-        F.create_map().cast("map<string,variant>"),
-    )
-
-
-def json_line(fields: Column, overrides: Collection[str]) -> Column:
-    """One JSON object of the `typed_fields` and the named columns, which win. Nulls are kept."""
-    keep_nulls = {"ignoreNullFields": "false"}
-    sent = F.to_json(F.map_filter(fields, lambda name, _: ~name.isin(*overrides)), keep_nulls)
-    added = F.to_json(F.struct(*overrides), keep_nulls)
-    opening = F.when(sent == "{}", "{").otherwise(F.overlay(sent, F.lit(","), F.length(sent)))
-    return F.overlay(added, opening, 1, 1)
-
-
 def _fetch_folder(batch_id: str) -> Column:
-    """A folder name that is unique to the batch, never empty and safe on any file system."""
-    readable = F.left(F.regexp_replace(batch_id, "[^0-9A-Za-z-]", "-"), F.lit(64))
-    return F.concat_ws("-", readable, F.md5(batch_id))
+    """A folder name that is unique to the batch and safe on any file system: its id, if that is."""
+    safe = F.col(batch_id).rlike(r"^[0-9a-z-]{1,64}\z")
+    return F.when(safe, F.col(batch_id)).otherwise(F.concat(F.lit("md5_"), F.md5(batch_id)))
 
 
 def not_landed(rows: DataFrame, landing_dir: str, batch_id: str) -> DataFrame:

@@ -123,20 +123,22 @@ class Partitioning:
     """How rows are assigned to folders: an integer SQL expression that is never null.
 
     It must take a bounded number of values whatever the data, and depend on key columns only, so
-    that an update never moves a row.
+    that an update never moves a row. Each rule has its own `column` name, so a table that is opened
+    with another rule than it was written with refuses to be changed.
     """
 
     column: str
     expression: str
 
 
-# Null and implausible years share the outermost folders: 32 folders at most.
-BY_DECADE = Partitioning("decade", "least(greatest(year, 1790), 2100) div 10 * 10")
+# Null and implausible years share the outermost folders, which bounds the number of folders.
+BY_YEAR = Partitioning("in_year", "least(greatest(year, 1790), 2100)")
+BY_DECADE = Partitioning("decade", f"{BY_YEAR.expression} div 10 * 10")
 
 
 def by_hash(column: str, buckets: int = 8) -> Partitioning:
     """A fixed number of folders, each holding all rows of some values of the column."""
-    return Partitioning(f"{column}_bucket", f"pmod(xxhash64({column}), {buckets})")
+    return Partitioning(f"{column}_of_{buckets}", f"pmod(xxhash64({column}), {buckets})")
 
 
 class PartitionedTable(Table):
