@@ -156,13 +156,13 @@ def _in_slices(
     slices: int,
 ) -> DataFrame:
     within_slice = Window.partitionBy(_SLICE, *group).orderBy(*order)
-    # The input partition breaks ties, so that even exact copies are spread over several slices.
+    # Ties are broken by row and input partition, so even exact copies spread over several slices.
     # The cuts come from a sample, so the checkpoint makes sure that both readers see the same ones.
     windowed = checkpointed(
-        rows.withColumn("_origin", F.spark_partition_id())
-        .repartitionByRange(slices, *group, *order, "_origin")
+        rows.withColumn("_tiebreak", F.xxhash64("*", F.spark_partition_id()))
+        .repartitionByRange(slices, *group, *order, "_tiebreak")
         .withColumn(_SLICE, F.spark_partition_id())
-        .drop("_origin")
+        .drop("_tiebreak")
         .withColumns(
             {
                 **{name: each.local(within_slice) for name, each in measures.items()},

@@ -55,5 +55,10 @@ def stream_aggregate(
     def replace(stored: DataFrame, changed: DataFrame) -> DataFrame:
         return replace_groups(stored, changed.select(*keys), changed)
 
+    def write(batch: DataFrame, _: str) -> None:
+        # The batch of a sort-based aggregate claims an order by columns that it does not have, and
+        # Spark then fails to read it from the cache. Repartitioning drops that claim.
+        table.rewrite(batch.repartition(*keys), replace)
+
     table.ensure()
-    drain(totals, checkpoint, lambda batch, _: table.rewrite(batch, replace), "update")
+    drain(totals, checkpoint, write, "update")
