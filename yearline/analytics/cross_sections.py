@@ -42,7 +42,7 @@ def ranks_by_indicator(silver: DataFrame) -> DataFrame:
 
 
 def rank_moves(silver: DataFrame) -> DataFrame:
-    """Each observation's rank, against its rank a year earlier and the best of its series so far."""
+    """Each observation's rank, against that of a year earlier and its series' best so far."""
     ranked = ordered.rank_within(
         observations(silver), CROSS_SECTION, VALUE, "rank_in_year", sized_by=silver
     )

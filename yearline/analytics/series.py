@@ -130,7 +130,7 @@ def contractions(silver: DataFrame) -> DataFrame:
     value, before, after = F.col(VALUE), F.col("before"), F.col("after")
     fell = F.coalesce(value < before, F.lit(False))
     will_fall = F.coalesce(after < value, F.lit(False))
-    point = F.struct("year", VALUE)
+    point, trough = F.struct("year", VALUE), F.struct("peak", "year", VALUE)
     # The peak of a run is the last observation that did not fall.
     last_peak = F.last(F.when(~fell, point), ignorenulls=True).over(series_so_far())
     per_series = (
@@ -140,15 +140,15 @@ def contractions(silver: DataFrame) -> DataFrame:
         .groupBy(*SERIES)
         .agg(
             F.collect_list(F.when(~fell, point)).alias("rises"),
-            F.collect_list(F.when(fell & ~will_fall, F.struct("peak", "year", VALUE))).alias("ends"),
+            F.collect_list(F.when(fell & ~will_fall, trough)).alias("ends"),
         )
     )
-    peak = F.col("peak")[VALUE]
-    regained = F.filter("rises", lambda rise: (rise["year"] > F.col("year")) & (rise[VALUE] >= peak))
+    peak, end_year = F.col("peak")[VALUE], F.col("year")
+    regained = F.filter("rises", lambda rise: (rise["year"] > end_year) & (rise[VALUE] >= peak))
     return per_series.select(*SERIES, "rises", F.inline("ends")).select(
         *SERIES,
         (F.col("peak.year") + 1).alias("start_year"),
-        F.col("year").alias("end_year"),
+        end_year.alias("end_year"),
         peak.alias("peak_value"),
         value.alias("trough_value"),
         F.when(peak > 0, (peak - value) / peak * 100).alias("depth_pct"),

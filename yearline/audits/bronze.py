@@ -58,7 +58,7 @@ def cast_failures(bronze: DataFrame) -> DataFrame:
 
 
 def column_profile(rows: DataFrame) -> DataFrame:
-    """Nulls, blanks, padding, exact variety and greatest length of each text column, in one scan."""
+    """Nulls, blanks, padding, exact variety and top length of each text column, in one scan."""
     names = text_columns(rows)
     cells = rows.unpivot([], [named(name) for name in names], "column_name", "text")
     text = F.col("text")
@@ -111,9 +111,8 @@ def load_lags(bronze: DataFrame, late_after: int = LATE_AFTER_SECONDS) -> DataFr
     )
     lag = F.col("lag")
     dated = histogram.groupBy("load_date").agg(_rows_where(lag.isNotNull()).alias("dated"))
-    cumulative = ordered.over_groups(
-        histogram, ["load_date"], [lag.asc_nulls_last()], {"up_to": ordered.running_sum("row_count")}
-    )
+    so_far = {"up_to": ordered.running_sum("row_count")}
+    cumulative = ordered.over_groups(histogram, ["load_date"], [lag.asc_nulls_last()], so_far)
 
     def percentile(percent: int) -> Column:
         return F.min(F.when(F.col("up_to") * 100 >= F.col("dated") * percent, lag))
@@ -167,18 +166,16 @@ def order_conflicts(bronze: DataFrame) -> DataFrame:
 
 
 def distinct_coverage(bronze: DataFrame) -> DataFrame:
-    """Estimated distinct countries and keys per indicator and load month, per indicator and overall.
+    """Estimated distinct countries and keys per indicator and month, per indicator and overall.
 
     Rows are sketched once, at the finest level; the totals are unions of those sketches.
     """
     identities = {"country_estimate": F.xxhash64("country_code"), "key_estimate": F.xxhash64(*KEY)}
+    sketches = (F.hll_sketch_agg(identities[name], _SKETCH_BITS).alias(name) for name in identities)
     finest = (
         keyed_values(bronze, (LOADED_AT,))
         .groupBy("indicator_code", month_of(LOADED_AT).alias("load_month"))
-        .agg(
-            F.count("*").alias("row_count"),
-            *(F.hll_sketch_agg(each, _SKETCH_BITS).alias(name) for name, each in identities.items()),
-        )
+        .agg(F.count("*").alias("row_count"), *sketches)
     )
     totals = [
         F.coalesce(F.sum("row_count"), F.lit(0)).alias("row_count"),

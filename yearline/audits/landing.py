@@ -21,7 +21,8 @@ def field_inventory(lines: DataFrame, known: Collection[str]) -> DataFrame:
     """
     line = F.col("line")
     # Lines come in few layouts, so they are counted per layout before being split into fields.
-    layouts = lines.groupBy(member_names(line).alias("names"), member_kinds(line).alias("kinds")).agg(
+    layout = [member_names(line).alias("names"), member_kinds(line).alias("kinds")]
+    layouts = lines.groupBy(layout).agg(
         F.count("*").alias("lines"), F.min("landed_at").alias("landed_at")
     )
     index, field = F.col("index"), F.col("field")
@@ -56,7 +57,8 @@ def file_audit(lines: DataFrame) -> DataFrame:
         is_blank(line).alias("blank"),
         is_json_object(line).alias("sound"),
     )
-    placed = ordered.over_groups(digested, ["file_name"], ["line_no"], {"place": ordered.position()})
+    place = {"place": ordered.position()}
+    placed = ordered.over_groups(digested, ["file_name"], ["line_no"], place)
     words = [f"word_{seed}" for seed in range(_FINGERPRINT_WORDS)]
     texts = placed.groupBy("file_name", "digest", "blank", "sound").agg(
         F.count("*").alias("copies"),

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from yearline.functions.times import is_behind, utc_micros, whole_seconds
@@ -23,22 +23,24 @@ def _loads_within(loads: DataFrame, spans: DataFrame) -> DataFrame:
 
     A span is listed under each load day that it touches, which makes this an equi-join on the day.
     """
-    loaded, day, after, until = F.col(LOADED_AT), F.col("day"), F.col("after"), F.col("until")
+    loaded, after, until = F.col(LOADED_AT), F.col("after"), F.col("until")
+
+    def touched(day: Column) -> Column:
+        return day.between(F.coalesce(after.cast("date"), day), F.coalesce(until.cast("date"), day))
+
     load_days = loads.agg(F.collect_set(loaded.cast("date"))).scalar()
-    daily_spans = (
-        spans.withColumn("load_days", load_days)
-        .withColumn("day", F.explode("load_days"))
-        .where(day.between(F.coalesce(after.cast("date"), day), F.coalesce(until.cast("date"), day)))
-        .drop("load_days")
+    daily_spans = spans.withColumn("day", load_days).withColumn(
+        "day", F.explode(F.filter("day", touched))
     )
-    candidates = loads.withColumn("day", loaded.cast("date")).join(daily_spans, "day")
-    return candidates.where((after.isNull() | (loaded > after)) & (until.isNull() | (loaded <= until)))
+    within = (after.isNull() | (loaded > after)) & (until.isNull() | (loaded <= until))
+    return loads.withColumn("day", loaded.cast("date")).join(daily_spans, "day").where(within)
 
 
 def staleness(silver: DataFrame, log: DataFrame, expected: Sequence[str]) -> DataFrame:
     """For each logged or expected mart, whether silver is ahead of it and by how many rows."""
     loads = _loads(silver)
-    named = small_frame(log.sparkSession, [(name,) for name in expected], schema_of(table_name=TEXT))
+    names = [(name,) for name in expected]
+    named = small_frame(log.sparkSession, names, schema_of(table_name=TEXT))
     marts = (
         log.unionByName(named, allowMissingColumns=True)
         .groupBy("table_name")
@@ -60,7 +62,7 @@ def staleness(silver: DataFrame, log: DataFrame, expected: Sequence[str]) -> Dat
 
 
 def _publication_spans(log: DataFrame) -> DataFrame:
-    """Cut time at each mart's marks, and tell when the loads of each span were first `published_at`.
+    """Cut time at each mart's marks, and tell when each span's loads were first `published_at`.
 
     The span after the highest mark has no end and has not been published.
     """

@@ -65,7 +65,7 @@ def late_record_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def fetch_order_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Keys for which comparing fetch times as text picks an older fetch, as their offsets differ."""
+    """Keys for which comparing fetch times as text picks an older fetch, as offsets differ."""
     return bronze.order_conflicts(BRONZE_RECORDS.read(spark, data_dir))
 
 
@@ -86,6 +86,13 @@ def layer_counts_and_marks(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def load_accounting_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many of each day's loaded rows are quarantined, superseded, inserted or updated."""
+    return silver.load_accounts(
+        BRONZE_RECORDS.read(spark, data_dir), SILVER_OBSERVATIONS.read(spark, data_dir)
+    )
+
+
 def stale_marts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether silver holds loads newer than each mart was built from, and how many rows wait."""
     return marts.staleness(

@@ -1,12 +1,14 @@
 """Checks on the current-state table."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from yearline.functions.text import trimmed_or_null
 from yearline.functions.times import is_behind
-from yearline.operators.conform import indicator_code
-from yearline.schemas import LOADED_AT, VALUE
+from yearline.operators.cleaning import all_present
+from yearline.operators.conform import indicator_code, record_keys
+from yearline.operators.summaries import row_count
+from yearline.schemas import KEY, LOADED_AT, VALUE
 
 
 def key_violations(silver: DataFrame) -> DataFrame:
@@ -36,7 +38,8 @@ def layer_comparison(bronze: DataFrame, silver: DataFrame) -> DataFrame:
     """Per indicator, the rows and latest load in each layer, and whether silver is behind."""
 
     def tagged(rows: DataFrame, indicator: Column, layer: str) -> DataFrame:
-        return rows.select(indicator.alias("indicator_code"), LOADED_AT, F.lit(layer).alias("layer"))
+        tag = F.lit(layer).alias("layer")
+        return rows.select(indicator.alias("indicator_code"), LOADED_AT, tag)
 
     both = tagged(bronze, indicator_code(), "bronze").union(
         tagged(silver, F.trim("indicator_code"), "silver")
@@ -48,3 +51,27 @@ def layer_comparison(bronze: DataFrame, silver: DataFrame) -> DataFrame:
     )
     behind = is_behind(F.col("silver_mark"), F.col("bronze_mark"))
     return both.groupBy("indicator_code").agg(*counts, *marks).withColumn("silver_behind", behind)
+
+
+def load_accounts(bronze: DataFrame, silver: DataFrame) -> DataFrame:
+    """Where the rows of each load date go if every date is merged into silver as one batch.
+
+    A row is quarantined, or loses to another row of its key, or inserts a key, or updates one. The
+    four counts add up to the rows loaded, which explains why silver grows less than bronze.
+    """
+    dated = record_keys(bronze, F.col(LOADED_AT).cast("date").alias("load_date"))
+    stored = silver.select(*KEY).distinct().withColumn("stored", F.lit(True))
+    arrivals = (
+        row_count(dated, [*KEY, "load_date"])
+        .withColumn("first_date", F.min("load_date").over(Window.partitionBy(*KEY)))
+        .join(stored, list(KEY), "left")
+    )
+    rows, keyed = F.col("row_count"), all_present(KEY)
+    new = F.col("stored").isNull() & (F.col("load_date") == F.col("first_date"))
+    return arrivals.groupBy("load_date").agg(
+        F.sum(rows).alias("row_count"),
+        F.sum(F.when(keyed, 0).otherwise(rows)).alias("quarantined_rows"),
+        F.sum(F.when(keyed, rows - 1).otherwise(0)).alias("superseded_rows"),
+        F.count_if(keyed & new).alias("inserted_keys"),
+        F.count_if(keyed & ~new).alias("updated_keys"),
+    )

@@ -84,7 +84,7 @@ def _parser() -> argparse.ArgumentParser:
     query = command("query", "run a named query over exported tables", _query)
     query.add_argument("name", choices=named_queries(), metavar="name")
     query.add_argument("data_dir", help="a folder that holds each table as <name>.parquet")
-    query.add_argument("--output", help="a new folder for the result; else its first rows are shown")
+    query.add_argument("--output", help="a new folder for the result, which is otherwise shown")
 
     command("list", "list the named queries", _list)
     return parser

@@ -8,11 +8,14 @@ from collections.abc import Callable
 from importlib.resources import files
 
 
+def with_shared_relations(statement: str) -> str:
+    """A statement that may use the relations of `shared_relations.sql`, made self-contained."""
+    shared = (files(__package__) / "shared_relations.sql").read_text()
+    return f"{shared}SELECT * FROM (\n{statement})"
+
+
 def sql_definition(query: Callable) -> str | None:
-    """A self-contained statement over the exported tables; None where SQL cannot state the result."""
+    """The query's statement over the exported tables; None where SQL cannot state the result."""
     package = query.__module__.rpartition(".")[0]
     statement = files(package) / "sql" / f"{query.__name__}.sql"
-    if not statement.is_file():
-        return None
-    shared = (files(__package__) / "shared_relations.sql").read_text()
-    return f"{shared}SELECT * FROM (\n{statement.read_text()})"
+    return with_shared_relations(statement.read_text()) if statement.is_file() else None

@@ -52,5 +52,5 @@ def month_of(time: str) -> Column:
 
 
 def is_behind(mark: Column, upstream_mark: Column) -> Column:
-    """Whether there is an upstream mark, and this one is missing or strictly earlier; never null."""
+    """Whether upstream has a mark, and this one is missing or strictly earlier; never null."""
     return upstream_mark.isNotNull() & (mark.isNull() | (mark < upstream_mark))

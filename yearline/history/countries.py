@@ -4,12 +4,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from yearline.functions.json_text import coded_label
+from yearline.functions.numbers import is_finite
 from yearline.functions.text import trimmed_or_null
-from yearline.operators.cleaning import select_once
+from yearline.operators.cleaning import all_present, select_once
 from yearline.operators.components import connected_components
 from yearline.operators.joins import lookup
+from yearline.operators.latest import keep_latest
+from yearline.operators.marts import growth_of_unique_keys
 from yearline.operators.summaries import row_count
-from yearline.schemas import FETCHED_AT
+from yearline.schemas import FETCHED_AT, GROWTH_COLUMNS, KEY, NEWEST, SILVER, VALUE
 from yearline.session import checkpointed
 
 CODE = "country_code"
@@ -59,19 +62,30 @@ def dimension(bronze: DataFrame) -> DataFrame:
     )
 
 
-def repaired_codes(bronze: DataFrame, silver: DataFrame) -> DataFrame:
-    """The bronze rows without a country code, with the one that silver suggests if it is unique."""
-    candidates = (
+def suggested_codes(silver: DataFrame) -> DataFrame:
+    """For each second code, how many `candidates` silver pairs it with, and the one if unique."""
+    return (
         _code_pairs(silver, CODE)
         .dropna()
         .distinct()
         .groupBy(SECOND_CODE)
         .agg(F.count("*").alias("candidates"), F.when(F.count("*") == 1, F.min(CODE)).alias(CODE))
     )
+
+
+def repaired_codes(bronze: DataFrame, silver: DataFrame) -> DataFrame:
+    """The bronze rows without a country code, with the one that silver suggests if it is unique."""
     broken = bronze.where(trimmed_or_null(_raw_code()).isNull()).select(
         "_batch_id", "date", "value", trimmed_or_null(SECOND_CODE).alias(SECOND_CODE)
     )
-    return lookup(broken, candidates, [SECOND_CODE], "left").fillna({"candidates": 0})
+    return lookup(broken, suggested_codes(silver), [SECOND_CODE], "left").fillna({"candidates": 0})
+
+
+def releasable(quarantine: DataFrame, silver: DataFrame) -> DataFrame:
+    """The quarantined rows whose key is complete once silver has suggested their country code."""
+    lacking = quarantine.where(F.col(CODE).isNull()).drop(CODE)
+    repaired = lookup(lacking, suggested_codes(silver), [SECOND_CODE])
+    return repaired.where(all_present(KEY)).select(SILVER.names)
 
 
 def identity_groups(bronze: DataFrame, silver: DataFrame) -> DataFrame:
@@ -92,3 +106,17 @@ def identity_groups(bronze: DataFrame, silver: DataFrame) -> DataFrame:
     size = F.coalesce("others", F.lit(0)) + 1
     sized = lookup(members, others, ["group_code"], "left")
     return sized.select(CODE, "group_code", size.alias("group_size"))
+
+
+def growth_of_groups(silver: DataFrame, groups: DataFrame) -> DataFrame:
+    """Year-over-year growth per group of codes, so that a change of code does not cut a series.
+
+    Where several codes of a group report a year, the newest finite value counts; `reported_as` is
+    the code that it is stored under.
+    """
+    usable = silver.where(all_present(KEY) & is_finite(VALUE)).withColumn(CODE, F.trim(CODE))
+    renamed = lookup(usable, groups.select(CODE, "group_code"), [CODE]).withColumns(
+        {"reported_as": F.col(CODE), CODE: F.col("group_code")}
+    )
+    growth = growth_of_unique_keys(keep_latest(renamed, KEY, [*NEWEST, "reported_as"]))
+    return growth.select(*GROWTH_COLUMNS, "reported_as").withColumnRenamed(CODE, "group_code")

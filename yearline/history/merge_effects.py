@@ -21,7 +21,7 @@ def _newest_as(rows: DataFrame, name: str) -> DataFrame:
 
 
 def change_feed(bronze: DataFrame, silver: DataFrame) -> DataFrame:
-    """For each bronze key, the kind of change a merge would make and whether it goes back in time."""
+    """For each bronze key, the change a merge would make and whether that goes back in time."""
     new, old = F.col("new"), F.col("old")
     change = (
         F.when(old.isNull(), "insert")

@@ -62,3 +62,9 @@ def repair_missing_country_codes(spark: SparkSession, data_dir: str) -> DataFram
 def country_identity_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """The codes that one country has had over time, following changes to either code."""
     return countries.identity_groups(*_bronze_and_silver(spark, data_dir))
+
+
+def growth_across_code_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Year-over-year growth per country, carried on across every change of its code."""
+    bronze, silver = _bronze_and_silver(spark, data_dir)
+    return countries.growth_of_groups(silver, countries.identity_groups(bronze, silver))

@@ -1,15 +1,2 @@
-WITH RECURSIVE pairs AS (
-  SELECT country_code, nullif(countryiso3code, '') AS second_code
-  FROM (FROM conformed UNION ALL FROM trimmed_silver) WHERE country_code <> '' GROUP BY 1, 2
-),
-links AS (
-  SELECT DISTINCT a.country_code, b.country_code AS other
-  FROM pairs a JOIN pairs b USING (second_code)
-),
-reached AS (
-  SELECT country_code, country_code AS member FROM pairs
-  UNION
-  SELECT r.country_code, l.other FROM reached r JOIN links l ON l.country_code = r.member
-)
 SELECT country_code, min(member) AS group_code, count(DISTINCT member) AS group_size
-FROM reached GROUP BY country_code
+FROM linked_codes GROUP BY country_code

@@ -129,5 +129,5 @@ def backtest(silver: DataFrame, indicator: str, train_until: int) -> DataFrame:
     else:
         predicted = LinearRegression(solver="normal", regParam=1e-4).fit(training).transform(later)
     growth = F.greatest(F.least("prediction", F.lit(_PLAUSIBLE_GROWTH)), F.lit(-_PLAUSIBLE_GROWTH))
-    forecast = F.col("previous") * F.exp(growth)
-    return predicted.select("country_code", "year", "actual", "previous", forecast.alias("forecast"))
+    forecast = (F.col("previous") * F.exp(growth)).alias("forecast")
+    return predicted.select("country_code", "year", "actual", "previous", forecast)

@@ -29,6 +29,11 @@ def splice_level_breaks(spark: SparkSession, data_dir: str) -> DataFrame:
     return trends.spliced(SILVER_OBSERVATIONS.read(spark, data_dir))
 
 
+def repair_unit_errors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Single values that were sent in a wrong unit, and what they should have been."""
+    return trends.unit_errors(SILVER_OBSERVATIONS.read(spark, data_dir))
+
+
 def approx_growth_peers(
     spark: SparkSession, data_dir: str, last_year: int = LAST_COMPLETE_YEAR
 ) -> DataFrame:

@@ -1,4 +1,4 @@
-"""The shape of each series: its smooth trend, and the breaks in its level."""
+"""The shape of each series: its smooth trend, breaks in its level and values in a wrong unit."""
 
 import math
 
@@ -7,7 +7,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from yearline.functions.numbers import MAD_TO_SIGMA
+from yearline.functions.numbers import MAD_TO_SIGMA, NOISE
 from yearline.operators.observations import (
     along_series,
     observations,
@@ -116,3 +116,31 @@ def spliced(
         .withColumn("spliced_value", F.col(VALUE) * F.col("splice_factor"))
         .select(*KEY, VALUE, "is_break", "splice_factor", "spliced_value")
     )
+
+
+def unit_errors(silver: DataFrame, min_digits: int = 2, tolerance: float = 2) -> DataFrame:
+    """The lone observations that are off by a power of ten, each with its corrected value.
+
+    The observations on either side must agree within a factor of `tolerance`, which tells a wrong
+    unit from a lasting break. Steady growth between them gives the `expected_value`, and shifting
+    the decimal point by `min_digits` or more must bring the value within the same factor of that.
+    """
+    year, level = F.col("year").cast("double"), F.log10(VALUE)
+    before, after = (step(level).over(along_series()) for step in (F.lag, F.lead))
+    first_year, last_year = (step(year).over(along_series()) for step in (F.lag, F.lead))
+    on_line = before + (after - before) * (year - first_year) / (last_year - first_year)
+    slack = math.log10(tolerance) + NOISE
+    expected = F.col("expected")
+    digits = F.round(expected - level)
+    return (
+        observations(silver)
+        .withColumn("expected", F.when(F.abs(after - before) <= slack, on_line))
+        .where((F.abs(digits) >= min_digits) & (F.abs(expected - level - digits) <= slack))
+        .select(
+            *KEY,
+            VALUE,
+            F.pow(10, expected).alias("expected_value"),
+            digits.cast("int").alias("power_of_ten"),
+            (F.col(VALUE) * F.pow(10, digits)).alias("corrected_value"),
+        )
+    )

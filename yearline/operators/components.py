@@ -33,8 +33,8 @@ def _small_star(edges: DataFrame) -> DataFrame:
 def _all_stars(edges: DataFrame) -> bool:
     """Whether each node that points to a smaller one has no other edge."""
     ends = edges.select(F.posexplode(F.array("low", "high")).alias("points_down", "node"))
-    degrees = ends.groupBy("node").agg(F.max("points_down").alias("down"), F.count("*").alias("all"))
-    return degrees.where((F.col("down") == 1) & (F.col("all") > 1)).isEmpty()
+    unsettled = (F.max("points_down") == 1) & (F.count("*") > 1)
+    return ends.groupBy("node").agg(unsettled.alias("unsettled")).where("unsettled").isEmpty()
 
 
 def connected_components(links: DataFrame) -> DataFrame:

@@ -48,9 +48,9 @@ def _key_columns() -> list[Column]:
     return [part.alias(name) for part, name in zip(parts, KEY, strict=True)]
 
 
-def record_keys(bronze: DataFrame) -> DataFrame:
-    """The key of every bronze row, complete or not. A sample of it parses only the sampled rows."""
-    return bronze.select(_key_columns())
+def record_keys(bronze: DataFrame, *others: Column | str) -> DataFrame:
+    """The key of every bronze row, complete or not. A sample parses only the sampled rows."""
+    return bronze.select(*_key_columns(), *others)
 
 
 def keyed_values(bronze: DataFrame, columns: tuple[str, ...] = NEWEST) -> DataFrame:

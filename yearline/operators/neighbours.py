@@ -84,8 +84,8 @@ def _search(visits: DataFrame, members: DataFrame, count: int) -> DataFrame:
     def search(visitors: pd.DataFrame, cell: pd.DataFrame) -> pd.DataFrame:
         if visitors.empty or cell.empty:
             return pd.DataFrame()
-        found = []
-        for block, squared in _squared_distances(np.stack(visitors["site"]), np.stack(cell["site"])):
+        found, sites = [], np.stack(visitors["site"])
+        for block, squared in _squared_distances(sites, np.stack(cell["site"])):
             reach = np.minimum(visitors["reach"].to_numpy()[block], _nth_smallest(squared, count))
             visitor, member = np.nonzero(squared <= reach[:, None] + _ROUNDING_SLACK)
             site = visitors["site"].to_numpy()[block.start + visitor]

@@ -1,9 +1,11 @@
 """The silver jobs: keeping one typed, current row per country, indicator and year."""
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame
 
+from yearline.history.countries import releasable
 from yearline.operators.cleaning import (
     all_present,
     cast_to_schema,
@@ -12,8 +14,9 @@ from yearline.operators.cleaning import (
     trim_strings,
 )
 from yearline.operators.conform import conform_records, unkeyed_rows
-from yearline.operators.latest import keep_latest_counted
-from yearline.schemas import KEY, SILVER_NEWEST
+from yearline.operators.latest import keep_latest, keep_latest_counted
+from yearline.operators.merge import upsert
+from yearline.schemas import KEY, NEWEST, SILVER_NEWEST
 from yearline.session import checkpointed
 from yearline.sources.tables import AppendTable, PartitionedTable
 from yearline.streaming.runs import drain
@@ -90,3 +93,15 @@ def merge_delivery(flagged: DataFrame, silver: PartitionedTable) -> None:
     """Merge the accepted rows of a reviewed delivery into silver, exactly as they were typed."""
     sound, _ = split_by_quality(flagged)
     upsert_table(sound, silver, KEY, SILVER_NEWEST)
+
+
+def release_quarantined(quarantine: AppendTable, silver: PartitionedTable) -> DataFrame:
+    """Merge the quarantined rows whose country can be recovered, and return their keys.
+
+    These rows come late, so they replace a stored row only if they are newer. Quarantine keeps them
+    as a record of what arrived, and releasing them again changes nothing.
+    """
+    repaired = releasable(quarantine.ensure().read(), silver.ensure().read())
+    latest = checkpointed(keep_latest(repaired, KEY, SILVER_NEWEST))
+    silver.rewrite(latest, partial(upsert, keys=KEY, if_greater=NEWEST))
+    return latest.select(*KEY)

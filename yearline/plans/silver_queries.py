@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from yearline.operators.conform import conform_records, keyed_values, unkeyed_rows
+from yearline.operators.joins import lookup
 from yearline.plans import backfill, silver
 from yearline.plans.warehouse import Warehouse
 from yearline.schemas import CURRENT_VALUES, FETCHED_AT, KEY, NEWEST, SILVER, SILVER_NEWEST, VALUE
@@ -97,6 +98,11 @@ def upsert_accepted_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return table.read()
 
 
+def _quarantine_exported(warehouse: Warehouse, data_dir: str) -> None:
+    rejected = unkeyed_rows(conform_records(BRONZE_RECORDS.stream(warehouse.spark, data_dir)))
+    append_stream(rejected, warehouse.quarantine, warehouse.progress("quarantine"))
+
+
 def quarantine_unkeyed_records(
     spark: SparkSession, data_dir: str, work_dir: str | None = None
 ) -> DataFrame:
@@ -105,6 +111,13 @@ def quarantine_unkeyed_records(
     A rerun in the same `work_dir` adds no row again.
     """
     warehouse = Warehouse(spark, work_dir or new_work_dir(spark))
-    rejected = unkeyed_rows(conform_records(BRONZE_RECORDS.stream(spark, data_dir)))
-    append_stream(rejected, warehouse.quarantine, warehouse.progress("quarantine"))
+    _quarantine_exported(warehouse, data_dir)
     return warehouse.quarantine.read()
+
+
+def release_quarantined_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merge the quarantined rows whose country can be recovered, and show their keys in silver."""
+    warehouse = _with_exported_silver(spark, data_dir)
+    _quarantine_exported(warehouse, data_dir)
+    released = silver.release_quarantined(warehouse.quarantine, warehouse.silver)
+    return lookup(warehouse.silver.read(), released, KEY, "left_semi")

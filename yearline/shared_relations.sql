@@ -1,5 +1,5 @@
 -- Relations that the SQL definitions of several queries build on.
-WITH
+WITH RECURSIVE
 -- Every bronze row with its JSON members and numbers read; no text is trimmed yet.
 parsed AS (
   SELECT *,
@@ -68,6 +68,18 @@ recleaned AS (
   SELECT s.* FROM latest_trimmed s
   LEFT JOIN silver_observations USING (country_code, indicator_code, year)
 ),
+code_pairs AS (
+  SELECT country_code, nullif(countryiso3code, '') AS second_code
+  FROM (FROM conformed UNION ALL FROM trimmed_silver) WHERE country_code <> '' GROUP BY 1, 2
+),
+-- Each country code with every member that a chain of shared second codes leads to.
+linked_codes AS (
+  SELECT country_code, country_code AS member FROM code_pairs
+  UNION
+  SELECT l.country_code, b.country_code
+  FROM linked_codes l JOIN code_pairs a ON a.country_code = l.member
+  JOIN code_pairs b USING (second_code)
+),
 observations AS (
   SELECT DISTINCT ON (country_code, indicator_code, year)
     country_code, indicator_code, year, gdp_value
