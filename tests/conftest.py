@@ -46,9 +46,9 @@ def settings(spark):
 
 @pytest.fixture(params=["whole groups", "sliced groups"])
 def either_way(request, settings):
-    """Runs a test twice: as usual, and with all but the tiniest groups treated as hot."""
+    """Runs a test twice: as usual, and with every group of several rows treated as hot."""
     if request.param == "sliced groups":
-        settings({HOT_ROWS_SETTING: 2})
+        settings({HOT_ROWS_SETTING: 1, "spark.sql.shuffle.partitions": 8})
 
 
 @pytest.fixture

@@ -1,5 +1,6 @@
 """Choosing the latest row of a key, and merging it into others."""
 
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
@@ -16,11 +17,13 @@ few_numbers = st.none() | st.integers(0, 2)
 some_rows = st.lists(st.tuples(st.sampled_from([None, "a", "A", " a"]), few_numbers, few_numbers))
 
 
+@pytest.mark.usefixtures("either_way")
 def test_the_source_always_wins_and_null_keys_never_match(spark):
     merged = upsert(frame(spark, ROW, TARGET), frame(spark, ROW, SOURCE), ["key"])
     assert_rows(merged, [*SOURCE, ("c", None, 20), ("e", 5, 10), (None, 4, 10)])
 
 
+@pytest.mark.usefixtures("either_way")
 def test_a_conditional_merge_takes_only_newer_rows(spark):
     merged = upsert(frame(spark, ROW, TARGET), frame(spark, ROW, SOURCE), ["key"], ["time"])
     kept = [("b", 2, 20), ("c", 4, 30), ("e", 5, 10), (None, 4, 10)]
@@ -42,6 +45,20 @@ def test_merging_a_deduplicated_batch_agrees_with_a_dictionary(spark, target, ba
     assert_rows(upsert(frame(spark, ROW, target), source, ["key"]), expected)
 
 
+@pytest.mark.usefixtures("either_way")
+def test_a_crowd_of_null_keys_still_matches_nothing(spark):
+    crowd = [(None, 1, 10)] * 5
+    merged = upsert(frame(spark, ROW, crowd), frame(spark, ROW, SOURCE), ["key"], ["time"])
+    assert_rows(merged, crowd + SOURCE)
+
+
+@pytest.mark.usefixtures("either_way")
+def test_keys_match_across_integer_widths(spark):
+    target = frame(spark, "key int, value int", [(1, 0)] * 3)
+    source = frame(spark, "key long, value int", [(1, 7), (2**40, 8)])
+    assert_rows(upsert(target, source, ["key"]), [(1, 7)] * 3 + [(2**40, 8)])
+
+
 def test_counted_deduplication_picks_the_same_rows(spark):
     rows = frame(spark, ROW, [*TARGET, ("a", 9, None), (None, None, 11), ("e", 5, 10)])
     assert_rows(
@@ -50,6 +67,7 @@ def test_counted_deduplication_picks_the_same_rows(spark):
     )
 
 
+@pytest.mark.usefixtures("either_way")
 def test_replacing_groups_treats_null_as_a_group(spark):
     groups = frame(spark, "key string", [("c",), (None,)])
     replaced = replace_groups(frame(spark, ROW, TARGET), groups, frame(spark, ROW, [("c", 0, 0)]))

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tests.builders import physical_plan
 from yearline.operators import ordered
 from yearline.operators.conform import keyed_values
-from yearline.operators.joins import lookup
+from yearline.operators.joins import lookup, salted_lookup
 from yearline.operators.merge import upsert
 from yearline.operators.observations import observations
 from yearline.operators.skew import HOT_ROWS_SETTING
@@ -47,9 +47,17 @@ def test_a_hot_key_is_split_when_joined_to_its_own_total(skewed):
     assert largest_share(lookup(skewed, row_count(skewed, ["key"]), ["key"])) < 0.1
 
 
-def test_a_hot_key_is_split_in_a_merge(spark, skewed):
+@pytest.mark.parametrize("copies", [False, True], ids=["different rows", "exact copies"])
+def test_a_hot_key_is_split_in_a_merge(spark, skewed, copies):
+    target = skewed.withColumn("value", F.lit(0.0)) if copies else skewed
     source = spark.range(0, ROWS, 2).select(F.col("id").alias("key"), F.lit(1.0).alias("value"))
-    assert largest_share(upsert(skewed, source, ["key"])) < 0.1
+    assert largest_share(upsert(target, source, ["key"])) < 0.1
+
+
+def test_salting_splits_exact_copies_and_keeps_each_row_once(spark, skewed):
+    found = salted_lookup(skewed.select("key"), spark.range(ROWS).toDF("key"), ["key"])
+    assert largest_share(found) < 0.1
+    assert found.count() == ROWS
 
 
 @pytest.mark.parametrize("measure", ["value", "key"], ids=["distinct values", "one huge tie"])

@@ -7,7 +7,7 @@ from pyspark.sql.types import ArrayType, DataType, MapType, StringType
 TEXT_FIELDS = MapType(StringType(), StringType())
 
 _STANDARD_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
-_PLAIN_CODED_LABEL = r'^\{"id":"[^"\\\x00-\x1f]*+","value":"[^"\\\x00-\x1f]*+"\}\z'
+_PLAIN_CODED_LABEL = r'^\{"id": ?"[^"\\\x00-\x1f]*+", ?"value": ?"[^"\\\x00-\x1f]*+"\}\z'
 _STRING_LITERAL = r'"(?:[^"\\]++|\\.)*+"'
 _SCALAR = rf"(?:{_STRING_LITERAL}|[\w.+-]++)"
 _FLAT_CONTAINER = rf"[{{\[](?:{_SCALAR}|[:,])*+[}}\]]"
@@ -41,8 +41,8 @@ def json_field(text: Column, name: str) -> Column:
 def coded_label(text: Column) -> tuple[Column, Column]:
     """The code and the label of an object such as `{"id": "AA", "value": "Alpha"}`.
 
-    Nearly all of these are compact and free of escapes. They are cut at their quotes, which is
-    several times faster than starting a JSON parser for every row; the rest go to the parser.
+    Nearly all of these are in that order and free of escapes. They are cut at their quotes, which
+    is faster than starting a JSON parser for every row; the rest go to the parser.
     """
     plain = text.rlike(_PLAIN_CODED_LABEL)
 

@@ -8,7 +8,8 @@ from yearline.functions.numbers import is_finite
 from yearline.functions.text import trimmed_or_null
 from yearline.operators.cleaning import all_present, select_once
 from yearline.operators.components import connected_components
-from yearline.operators.joins import lookup
+from yearline.operators.conform import newest_values
+from yearline.operators.joins import lookup, salted_lookup
 from yearline.operators.latest import keep_latest
 from yearline.operators.marts import growth_of_unique_keys
 from yearline.operators.summaries import row_count
@@ -78,13 +79,14 @@ def repaired_codes(bronze: DataFrame, silver: DataFrame) -> DataFrame:
     broken = bronze.where(trimmed_or_null(_raw_code()).isNull()).select(
         "_batch_id", "date", "value", trimmed_or_null(SECOND_CODE).alias(SECOND_CODE)
     )
-    return lookup(broken, suggested_codes(silver), [SECOND_CODE], "left").fillna({"candidates": 0})
+    repaired = salted_lookup(checkpointed(broken), suggested_codes(silver), [SECOND_CODE], "left")
+    return repaired.fillna({"candidates": 0})
 
 
 def releasable(quarantine: DataFrame, silver: DataFrame) -> DataFrame:
     """The quarantined rows whose key is complete once silver has suggested their country code."""
     lacking = quarantine.where(F.col(CODE).isNull()).drop(CODE)
-    repaired = lookup(lacking, suggested_codes(silver), [SECOND_CODE])
+    repaired = salted_lookup(lacking, suggested_codes(silver), [SECOND_CODE])
     return repaired.where(all_present(KEY)).select(SILVER.names)
 
 
@@ -114,7 +116,7 @@ def growth_of_groups(silver: DataFrame, groups: DataFrame) -> DataFrame:
     Where several codes of a group report a year, the newest finite value counts; `reported_as` is
     the code that it is stored under.
     """
-    usable = silver.where(all_present(KEY) & is_finite(VALUE)).withColumn(CODE, F.trim(CODE))
+    usable = newest_values(silver.where(is_finite(VALUE)).withColumn(CODE, F.trim(CODE)))
     renamed = lookup(usable, groups.select(CODE, "group_code"), [CODE]).withColumns(
         {"reported_as": F.col(CODE), CODE: F.col("group_code")}
     )

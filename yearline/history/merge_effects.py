@@ -7,12 +7,13 @@ from pyspark.sql import functions as F
 
 from yearline.functions.numbers import finite_or_null
 from yearline.functions.times import utc_literal
-from yearline.operators.conform import keyed_values, newest_values, record_keys
+from yearline.operators.conform import keyed_values, newest_values
 from yearline.operators.joins import lookup
 from yearline.operators.latest import keep_latest
 from yearline.operators.ordered import rank_within
 from yearline.operators.summaries import row_count
 from yearline.schemas import CROSS_SECTION, FETCHED_AT, KEY, LOADED_AT, NEWEST, SERIES, VALUE
+from yearline.session import checkpointed
 
 
 def _newest_as(rows: DataFrame, name: str) -> DataFrame:
@@ -48,13 +49,13 @@ def rank_changes(bronze: DataFrame, silver: DataFrame) -> DataFrame:
         finite_or_null(F.col("old")[VALUE]).alias("before"),
         finite_or_null(F.coalesce("new", "old")[VALUE]).alias("after"),
     )
-    sizes = record_keys(bronze).unionByName(silver.select(*KEY))
+    ranked = stored = checkpointed(states)
     for state in ("before", "after"):
         rank = f"rank_{state}"
-        states = rank_within(states, CROSS_SECTION, state, rank, sizes).withColumn(
+        ranked = rank_within(ranked, CROSS_SECTION, state, rank, sized_by=stored).withColumn(
             rank, F.when(F.col(state).isNotNull(), F.col(rank))
         )
-    return states.where(~F.equal_null("rank_before", "rank_after")).drop("before", "after")
+    return ranked.where(~F.equal_null("rank_before", "rank_after")).drop("before", "after")
 
 
 def rollback_plan(bronze: DataFrame, silver: DataFrame, since: datetime) -> DataFrame:
@@ -104,7 +105,7 @@ def withdrawn(bronze: DataFrame, silver: DataFrame) -> DataFrame:
         )
         .where(F.size("listed") <= last.cast("long") - first)
     )
-    skipped = lookup(silver.select(*KEY), with_holes, SERIES).where(
-        (year > first) & (year < last) & ~F.array_contains("listed", year)
-    )
-    return row_count(skipped, [*KEY, "latest_fetch"], "stored_rows")
+    stored = row_count(silver, KEY, "stored_rows")
+    skipped = (year > first) & (year < last) & ~F.array_contains("listed", year)
+    found = lookup(stored, with_holes, SERIES).where(skipped)
+    return found.select(*KEY, "latest_fetch", "stored_rows")

@@ -78,9 +78,8 @@ def vintages(bronze: DataFrame) -> DataFrame:
         F.max(F.struct(*NEWEST)).over(by_month).alias("newest"),
         bronze.agg(F.collect_set(month)).scalar().alias("load_months"),
     )
-    vintage, until = F.col("vintage"), F.col("until")
-    return (
-        spans.withColumn("vintage", F.explode("load_months"))
-        .where((vintage >= F.col("month")) & (until.isNull() | (vintage < until)))
-        .select("vintage", *KEY, f"newest.{VALUE}", f"newest.{FETCHED_AT}")
+    since, until = F.col("month"), F.col("until")
+    months = F.filter("load_months", lambda end: (end >= since) & (until.isNull() | (end < until)))
+    return spans.select(
+        F.explode(months).alias("vintage"), *KEY, f"newest.{VALUE}", f"newest.{FETCHED_AT}"
     )

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from yearline.functions.numbers import finite_or_null
 from yearline.operators.cleaning import ACCEPTED_FLAG
-from yearline.operators.joins import lookup
+from yearline.operators.joins import salted_lookup
 from yearline.operators.observations import along_series, observations
 from yearline.schemas import KEY, SERIES, VALUE
 from yearline.session import checkpointed
@@ -20,7 +20,7 @@ _UNKNOWN_RISK = 0.5
 def _context(flagged: DataFrame, silver: DataFrame) -> DataFrame:
     """Per delivered key, its `stored` value and the values of `nearby` years. No flag is used."""
     delivered = observations(flagged).withColumnRenamed(VALUE, "delivered")
-    concerned = silver.join(flagged.select(*SERIES).distinct(), list(SERIES), "left_semi")
+    concerned = salted_lookup(silver, flagged.select(*SERIES).distinct(), SERIES, "left_semi")
     stored = observations(concerned).withColumnRenamed(VALUE, "stored")
     best_known = F.coalesce("stored", "delivered")
     nearby = F.array(*(F.lead(best_known, step).over(along_series()) for step in _NEARBY_ROWS))
@@ -65,7 +65,7 @@ def rejection_risk(flagged: DataFrame, silver: DataFrame) -> DataFrame:
     flag = F.col("dq_flag")
     usage = F.when(flag.isNull(), "unreviewed").when(F.col("year") % 2 == 0, "train")
     rows = checkpointed(
-        lookup(flagged, _context(flagged, silver), KEY, "left").select(
+        salted_lookup(flagged, _context(flagged, silver), KEY, "left").select(
             *KEY,
             VALUE,
             "dq_flag",

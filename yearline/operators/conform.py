@@ -1,5 +1,7 @@
 """From raw bronze text to typed rows."""
 
+from functools import cache
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -8,7 +10,10 @@ from yearline.functions.numbers import finite_or_null, parse_number
 from yearline.functions.text import first_present
 from yearline.operators.cleaning import all_present, select_once, trim_strings
 from yearline.operators.latest import keep_latest
-from yearline.schemas import KEY, NEWEST, SILVER, VALUE
+from yearline.schemas import BRONZE, KEY, NEWEST, SILVER, VALUE
+
+# The bronze columns that conforming reads.
+RAW_COLUMNS = [name for name in BRONZE.names if name not in ("decimal", "_source", "source")]
 
 # The quarantine reason for each missing part of the key; the first that applies is given.
 MISSING_KEY_FLAGS = {
@@ -24,32 +29,40 @@ def indicator_code() -> Column:
     return F.trim(first_present("_indicator", in_payload))
 
 
-def conform_records(bronze: DataFrame, strict: bool = False) -> DataFrame:
-    """One flat, typed and trimmed row of the ten silver columns per bronze row.
-
-    A date or value that cannot be read becomes null, or fails the job if `strict`.
-    """
+@cache
+def _parsed_columns(strict: bool = False) -> dict[str, Column]:
+    """The silver columns that are read out of raw text. Built once, as every batch needs them."""
     country_code, country_name = coded_label(F.col("country"))
     _, indicator_name = coded_label(F.col("indicator"))
-    derived = {
-        "country_code": country_code,
+    return {
+        "country_code": F.trim(country_code),
         "country_name": country_name,
         "indicator_code": indicator_code(),
         "indicator_name": indicator_name,
         "year": parse_number(F.col("date"), "int", strict),
         VALUE: parse_number(F.col("value"), "double", strict),
     }
-    return trim_strings(bronze.withColumns(derived).select(SILVER.names))
 
 
 def _key_columns() -> list[Column]:
-    country_code, _ = coded_label(F.col("country"))
-    parts = (F.trim(country_code), indicator_code(), parse_number(F.col("date"), "int"))
-    return [part.alias(name) for part, name in zip(parts, KEY, strict=True)]
+    return [_parsed_columns()[name].alias(name) for name in KEY]
+
+
+def conform_records(bronze: DataFrame, strict: bool = False) -> DataFrame:
+    """One flat, typed and trimmed row of the ten silver columns per bronze row.
+
+    A date or value that cannot be read becomes null, or fails the job if `strict`.
+    """
+    return trim_strings(bronze.withColumns(_parsed_columns(strict)).select(SILVER.names))
+
+
+def keyed_records(bronze: DataFrame) -> DataFrame:
+    """The conformed bronze rows that have a complete key."""
+    return select_once(conform_records(bronze), "*").where(all_present(KEY))
 
 
 def record_keys(bronze: DataFrame, *others: Column | str) -> DataFrame:
-    """The key of every bronze row, complete or not. A sample parses only the sampled rows."""
+    """The key of every bronze row, complete or not, followed by the given columns."""
     return bronze.select(*_key_columns(), *others)
 
 
@@ -58,9 +71,10 @@ def keyed_values(bronze: DataFrame, columns: tuple[str, ...] = NEWEST) -> DataFr
 
     `gdp_value` is null unless it is finite; any other column comes as it is stored.
     """
-    value = finite_or_null(parse_number(F.col("value"), "double")).alias(VALUE)
-    others = (value if name == VALUE else name for name in columns)
-    return select_once(bronze, *_key_columns(), *others).where(all_present(KEY))
+    value = finite_or_null(F.col(VALUE)).alias(VALUE)
+    parsed = (_parsed_columns()[name].alias(name) if name == VALUE else name for name in columns)
+    keyed = select_once(bronze, *_key_columns(), *parsed).where(all_present(KEY))
+    return keyed.select(*KEY, *(value if name == VALUE else name for name in columns))
 
 
 def newest_values(rows: DataFrame) -> DataFrame:

@@ -7,6 +7,10 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from yearline.operators.skew import find_hot_groups
+
+_SALT = "_salt"
+
 
 def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """Join rows to a table that has at most one row per key, null being a value.
@@ -19,3 +23,21 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "i
     theirs = {key: f"_lookup_{key}" for key in keys}
     same_key = reduce(operator.and_, (F.col(a).eqNullSafe(F.col(b)) for a, b in theirs.items()))
     return rows.join(table.withColumnsRenamed(theirs), same_key, how).drop(*theirs.values())
+
+
+def salted_lookup(
+    rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner"
+) -> DataFrame:
+    """`lookup` for stored or raw rows, among which one key may be repeated without limit.
+
+    Spark judges skew by compressed size, and copies of one row compress to almost nothing. Here the
+    hot keys are found by counting. Their rows are dealt out by input partition, which is the same
+    when a task is retried, and only their rows of `table` are copied to meet them.
+    """
+    hot = find_hot_groups(rows, keys)
+    if hot is None:
+        return lookup(rows, table, keys, how)
+    salts = F.when(hot.contains, hot.slices).otherwise(1)
+    dealt = rows.withColumn(_SALT, F.spark_partition_id() % salts)
+    copied = table.withColumn(_SALT, F.explode(F.sequence(F.lit(0), salts - 1)))
+    return lookup(dealt, copied, [*keys, _SALT], how).drop(_SALT)

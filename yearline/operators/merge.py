@@ -5,8 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from yearline.operators.cleaning import all_present
-from yearline.operators.joins import lookup
+from yearline.operators.joins import salted_lookup
+from yearline.operators.skew import find_hot_groups
 
 
 def upsert(
@@ -19,21 +19,33 @@ def upsert(
     is greater in those columns. A key holding a null matches nothing. Source rows without a match
     are inserted, and nothing is deleted.
 
-    A left join and an anti join do the work of a full outer join, which Spark could neither run
-    as a broadcast for a small source nor split for a hot key.
+    One outer join does the work, reusing the partitioning of a freshly deduplicated source. Target
+    rows of hot keys stay out of its shuffle and are updated where they are read.
     """
+    keys = list(keys)
     values = [name for name in target.columns if name not in keys]
-    updates = source.where(all_present(keys)).select(*keys, F.struct(*values).alias("_update"))
     update = F.col("_update")
     applies = update.isNotNull()
     if if_greater:
         offered = F.struct(*(update[name].alias(name) for name in if_greater))
-        applies &= offered > F.struct(*if_greater)
-    updated = lookup(target, updates, keys, "left").withColumns(
-        {name: F.when(applies, update[name]).otherwise(F.col(name)) for name in values}
+        applies &= F.col("_stored").isNull() | (offered > F.struct(*if_greater))
+    outcome = {name: F.when(applies, update[name]).otherwise(F.col(name)) for name in values}
+
+    def merged(stored: DataFrame, arrived: DataFrame, how: str) -> DataFrame:
+        updates = arrived.select(*keys, F.struct(*values).alias("_update"))
+        joined = stored.withColumn("_stored", F.lit(True)).join(updates, keys, how)
+        return joined.withColumns(outcome).select(target.columns)
+
+    hot = find_hot_groups(target, keys)
+    if hot is None:
+        return merged(target, source, "full")
+    hot_target, hot_source = target.where(hot.contains), source.where(hot.contains)
+    # The source has one row per key, so at most MAX_HOT_GROUPS rows are broadcast.
+    return (
+        merged(target.where(~hot.contains), source.where(~hot.contains), "full")
+        .unionByName(merged(hot_target, F.broadcast(hot_source), "left"))
+        .unionByName(hot_source.join(hot_target.select(keys).distinct(), keys, "left_anti"))
     )
-    inserted = source.join(target.select(*keys).distinct(), list(keys), "left_anti")
-    return updated.drop("_update").unionByName(inserted)
 
 
 def replace_groups(target: DataFrame, groups: DataFrame, replacement: DataFrame) -> DataFrame:
@@ -41,4 +53,4 @@ def replace_groups(target: DataFrame, groups: DataFrame, replacement: DataFrame)
 
     The columns of `groups` identify a group, null being a value.
     """
-    return lookup(target, groups, groups.columns, "left_anti").unionByName(replacement)
+    return salted_lookup(target, groups, groups.columns, "left_anti").unionByName(replacement)

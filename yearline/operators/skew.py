@@ -26,25 +26,31 @@ class HotGroups:
 
 
 def find_hot_groups(rows: DataFrame, group: Sequence[str]) -> HotGroups | None:
-    """The groups with more than about `spark.yearline.hotGroupRows` rows, if there are any.
+    """The groups that would hold up a shuffle, if there are any.
 
-    Sizes are estimated from a thin sample of the group columns. The estimate only decides how a
-    group is processed, never what comes out for it.
+    A hot group has more than `spark.yearline.hotGroupRows` rows, and more than half as many as an
+    average shuffle partition. Sizes are estimated from a thin sample of the group columns. The
+    estimate only decides how a group is processed, never what comes out for it.
     """
-    limit = int(rows.sparkSession.conf.get(HOT_ROWS_SETTING, str(DEFAULT_HOT_ROWS)))
+    settings = rows.sparkSession.conf
+    limit = int(settings.get(HOT_ROWS_SETTING, str(DEFAULT_HOT_ROWS)))
+    tasks = int(settings.get("spark.sql.shuffle.partitions"))
     fraction = min(1.0, _SAMPLED_ROWS_AT_LIMIT / limit)
     sampled_limit = limit * fraction
-    group_hash = F.xxhash64(*group)
+    # Hashes depend on types, and the filter is also used on the other side of joins.
+    group_hash = F.xxhash64(*(F.col(name).try_cast(rows.schema[name].dataType) for name in group))
+    # Unlike `sample`, a filter moves below projections, so only the sampled rows get parsed.
     sizes = dict(
-        rows.sample(fraction=fraction, seed=0)
-        .groupBy(group_hash)
+        rows.where(F.rand(seed=0) < fraction)
+        .rollup(group_hash)
         .count()
         .where(F.col("count") > sampled_limit)
         .orderBy(F.desc("count"))
-        .take(MAX_HOT_GROUPS)
+        .take(MAX_HOT_GROUPS + 1)
     )
-    if not sizes:
+    total = sizes.pop(None, 0)
+    hot = {hashed: size for hashed, size in sizes.items() if size > total / tasks / 2}
+    if not hot:
         return None
-    slices = int(sum(sizes.values()) / sampled_limit * _SLICES_AT_LIMIT)
-    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return HotGroups(group_hash.isin(list(sizes)), min(slices, 4 * tasks, MAX_SLICES))
+    slices = int(sum(hot.values()) / sampled_limit * _SLICES_AT_LIMIT)
+    return HotGroups(group_hash.isin(list(hot)), min(slices, 4 * tasks, MAX_SLICES))

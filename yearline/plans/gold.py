@@ -4,8 +4,8 @@ A mart's *mark* is the latest silver load time that its build saw. The mark is l
 mart is written, so a stop in between costs one more rebuild and never leaves a stale mart behind.
 """
 
-from collections.abc import Callable, Mapping
-from dataclasses import dataclass, field
+from collections.abc import Callable, Collection, Mapping
+from dataclasses import dataclass, field, replace
 from datetime import datetime
 
 from pyspark.sql import DataFrame
@@ -14,7 +14,7 @@ from pyspark.sql.types import StructType
 
 from yearline.functions.times import utc_literal, utc_now
 from yearline.operators.cleaning import filter_equals
-from yearline.operators.joins import lookup
+from yearline.operators.joins import salted_lookup
 from yearline.operators.marts import growth_mart, ranking_mart
 from yearline.operators.merge import replace_groups
 from yearline.operators.summaries import high_water_mark
@@ -64,16 +64,21 @@ def last_refresh_mark(log: DataFrame, mart_name: str) -> DataFrame:
     return high_water_mark(filter_equals(log, "table_name", mart_name), "silver_max_last_updated")
 
 
-def silver_mark(silver: DataFrame) -> datetime | None:
-    """The latest load time in silver."""
-    return high_water_mark(silver, LOADED_AT).first()["mark"]
-
-
 def logged_mark(log: AppendTable, mart: Mart) -> datetime | None:
     """The mart's mark according to the log, which is created if it is missing."""
     return last_refresh_mark(log.ensure().read(), mart.name).first()["mark"]
 
 
+def check_freshness(
+    silver: DataFrame, marts: Collection[Mart], log: AppendTable
+) -> list[Freshness]:
+    """Compare all marts with silver in one query. The log is created if it is missing."""
+    entries = log.ensure().read()
+    logged = (last_refresh_mark(entries, mart.name).scalar() for mart in marts)
+    latest, *marks = high_water_mark(silver, LOADED_AT).select("mark", *logged).first()
+    return [Freshness(mart.name, latest, mark) for mart, mark in zip(marts, marks, strict=True)]
+
+
 def record_refresh(
     log: AppendTable, mart_name: str, mark: datetime | None, now: datetime | None = None
 ) -> None:
@@ -88,14 +93,11 @@ def refresh_if_stale(
 
     A replay or a compaction changes silver without raising its mark; `force` a rebuild after those.
     """
-    mark = silver_mark(silver)
-    found = []
-    for mart, table in marts.items():
-        freshness = Freshness(mart.name, mark, logged_mark(log, mart))
+    found = check_freshness(silver, marts, log)
+    for (mart, table), freshness in zip(marts.items(), found, strict=True):
         if force or freshness.stale:
             table.overwrite(mart.build(silver))
-            record_refresh(log, mart.name, mark)
-        found.append(freshness)
+            record_refresh(log, mart.name, freshness.silver_mark)
     return found
 
 
@@ -106,18 +108,19 @@ def refresh_incrementally(
 
     As long as silver changes through loads alone, the mart then equals a full rebuild.
     """
-    built_up_to = logged_mark(log, mart) if table.exists() else None
-    freshness = Freshness(mart.name, silver_mark(silver), built_up_to)
+    (freshness,) = check_freshness(silver, [mart], log)
+    if not table.exists():
+        freshness = replace(freshness, logged_mark=None)
     new = silver
-    if built_up_to is not None:
-        new = silver.where(F.col(LOADED_AT) > utc_literal(built_up_to))
+    if freshness.logged_mark is not None:
+        new = silver.where(F.col(LOADED_AT) > utc_literal(freshness.logged_mark))
     touched = checkpointed(new.select(*mart.unit).distinct())
 
     def rebuild(stored: DataFrame, units: DataFrame) -> DataFrame:
-        rebuilt = mart.build(lookup(silver, units, mart.unit, "left_semi"))
+        rebuilt = mart.build(salted_lookup(silver, units, mart.unit, "left_semi"))
         return replace_groups(stored, units, rebuilt.select(mart.schema.names))
 
     table.rewrite(touched, rebuild)
     if freshness.stale:
         record_refresh(log, mart.name, freshness.silver_mark)
-    return lookup(table.read(), touched, mart.unit, "left_semi")
+    return salted_lookup(table.read(), touched, mart.unit, "left_semi")

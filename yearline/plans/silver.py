@@ -6,14 +6,8 @@ from functools import partial
 from pyspark.sql import DataFrame
 
 from yearline.history.countries import releasable
-from yearline.operators.cleaning import (
-    all_present,
-    cast_to_schema,
-    select_once,
-    split_by_quality,
-    trim_strings,
-)
-from yearline.operators.conform import conform_records, unkeyed_rows
+from yearline.operators.cleaning import cast_to_schema, split_by_quality, trim_strings
+from yearline.operators.conform import RAW_COLUMNS, conform_records, keyed_records, unkeyed_rows
 from yearline.operators.latest import keep_latest, keep_latest_counted
 from yearline.operators.merge import upsert
 from yearline.schemas import KEY, NEWEST, SILVER_NEWEST
@@ -33,18 +27,18 @@ def refine(
     """
 
     def merge(batch: DataFrame, name: str) -> None:
-        quarantine.append(unkeyed_rows(batch), name)
-        upsert_table(batch.where(all_present(KEY)), silver, KEY, SILVER_NEWEST)
+        quarantine.append(unkeyed_rows(conform_records(batch)), name)
+        upsert_table(keyed_records(batch), silver, KEY, SILVER_NEWEST)
 
     silver.ensure()
     quarantine.ensure()
-    drain(conform_records(bronze), checkpoint, merge)
+    # Column pruning does not reach from a batch handler back into its stream.
+    drain(bronze.select(RAW_COLUMNS), checkpoint, merge)
 
 
 def replay_keyed(bronze: DataFrame, silver: PartitionedTable) -> None:
     """Merge the whole history of complete keys as one batch. Quarantine has the other rows."""
-    keyed = select_once(conform_records(bronze), "*").where(all_present(KEY))
-    replay(keyed, silver, KEY, SILVER_NEWEST)
+    replay(keyed_records(bronze), silver, KEY, SILVER_NEWEST)
 
 
 def _cleaned(table: PartitionedTable) -> DataFrame:

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from yearline.operators.conform import conform_records, keyed_values, unkeyed_rows
-from yearline.operators.joins import lookup
+from yearline.operators.joins import salted_lookup
 from yearline.plans import backfill, silver
 from yearline.plans.warehouse import Warehouse
 from yearline.schemas import CURRENT_VALUES, FETCHED_AT, KEY, NEWEST, SILVER, SILVER_NEWEST, VALUE
@@ -120,4 +120,4 @@ def release_quarantined_records(spark: SparkSession, data_dir: str) -> DataFrame
     warehouse = _with_exported_silver(spark, data_dir)
     _quarantine_exported(warehouse, data_dir)
     released = silver.release_quarantined(warehouse.quarantine, warehouse.silver)
-    return lookup(warehouse.silver.read(), released, KEY, "left_semi")
+    return salted_lookup(warehouse.silver.read(), released, KEY, "left_semi")

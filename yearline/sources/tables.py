@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from yearline.operators.cleaning import cast_to_schema
-from yearline.operators.joins import lookup
+from yearline.operators.joins import lookup, salted_lookup
 from yearline.session import cached
 from yearline.sources.folders import Folder
 
@@ -92,7 +92,7 @@ class AppendTable(Table):
             return self.read().limit(0)
         paths = [f"{self.path}/{name}" for (name,) in appends]
         rows = self.spark.read.schema(self.schema()).parquet(*paths)
-        return lookup(rows, wanted, keys, "left_semi")
+        return salted_lookup(rows, wanted, keys, "left_semi")
 
     def widen(self, schema: StructType) -> None:
         """Add the columns that the table lacks, creating it if needed. None is ever dropped."""

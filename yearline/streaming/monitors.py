@@ -7,8 +7,19 @@ from yearline.functions.numbers import is_finite
 from yearline.functions.times import iso_micros, utc_date
 from yearline.operators.cleaning import select_once
 from yearline.operators.conform import keyed_values, newest_values
-from yearline.operators.joins import lookup
-from yearline.schemas import BRONZE, FETCHED_AT, KEY, LOADED_AT, VALUE, schema_of
+from yearline.operators.joins import lookup, salted_lookup
+from yearline.schemas import (
+    BRONZE,
+    CURRENT_VALUES,
+    DOUBLE,
+    FETCHED_AT,
+    KEY,
+    LOADED_AT,
+    TEXT,
+    VALUE,
+    schema_of,
+)
+from yearline.session import cached
 from yearline.sources.envelopes import OK
 from yearline.sources.tables import AppendTable
 from yearline.streaming.runs import drain
@@ -18,6 +29,10 @@ RECORD = schema_of(
     *(BRONZE[name] for name in ("_batch_id", "country", "indicator", "date", "value"))
 )
 
+ALERTS = schema_of(
+    *CURRENT_VALUES[:3], _batch_id=TEXT, gdp_value=DOUBLE, stored_value=DOUBLE, alert=TEXT
+)
+
 
 def pass_on_once(bronze: DataFrame, records: AppendTable, checkpoint: str) -> None:
     """Append each distinct record of a bronze stream once, however late its repeats come.
@@ -78,14 +93,26 @@ def fetch_completion(answers: DataFrame) -> DataFrame:
     )
 
 
-def revision_alerts(bronze: DataFrame, silver: DataFrame, tolerance_pct: float = 1) -> DataFrame:
-    """The bronze rows that would erase a finite silver value, or move it beyond the tolerance."""
+def revision_alerts(arriving: DataFrame, silver: DataFrame, tolerance_pct: float = 1) -> DataFrame:
+    """The typed rows that would erase a finite silver value, or move it beyond the tolerance."""
     stored_value, value = F.col("stored_value"), F.col(VALUE)
     stored = newest_values(silver).select(*KEY, value.alias("stored_value"))
     moved = F.abs(value - stored_value) * 100 > F.abs(stored_value) * tolerance_pct
-    arriving = keyed_values(bronze, ("_batch_id", VALUE))
     return (
-        lookup(arriving, stored.where(is_finite(stored_value)), KEY)
+        salted_lookup(arriving, stored.where(is_finite(stored_value)), KEY)
         .where(value.isNull() | moved)
         .withColumn("alert", F.when(value.isNull(), "erased").otherwise("moved"))
     )
+
+
+def raise_alerts(
+    bronze: DataFrame, silver: DataFrame, alerts: AppendTable, checkpoint: str
+) -> None:
+    """Append the `revision_alerts` for the unseen part of a bronze stream, each exactly once."""
+
+    def check(batch: DataFrame, name: str) -> None:
+        with cached(batch):
+            alerts.append(revision_alerts(batch, silver), name)
+
+    alerts.ensure()
+    drain(keyed_values(bronze, ("_batch_id", VALUE)), checkpoint, check)

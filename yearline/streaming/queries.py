@@ -12,7 +12,6 @@ from yearline.sources.envelopes import page_answers
 from yearline.sources.exports import BRONZE_RECORDS, FEED_PAGES, SILVER_OBSERVATIONS
 from yearline.sources.tables import BY_DECADE, AppendTable, PartitionedTable, by_hash
 from yearline.streaming import current_values, monitors
-from yearline.streaming.runs import append_stream
 from yearline.streaming.upserts import stream_aggregate
 
 
@@ -90,9 +89,8 @@ def stream_revision_alerts(
 ) -> DataFrame:
     """An alert for each bronze row that would erase a silver value or move it by more than 1%."""
     work_dir = work_dir or new_work_dir(spark)
-    raised = monitors.revision_alerts(
-        BRONZE_RECORDS.stream(spark, data_dir), SILVER_OBSERVATIONS.read(spark, data_dir)
-    )
-    alerts = AppendTable(spark, f"{work_dir}/alerts", raised.schema)
-    append_stream(raised, alerts, f"{work_dir}/progress")
+    alerts = AppendTable(spark, f"{work_dir}/alerts", monitors.ALERTS)
+    bronze = BRONZE_RECORDS.stream(spark, data_dir)
+    silver = SILVER_OBSERVATIONS.read(spark, data_dir)
+    monitors.raise_alerts(bronze, silver, alerts, f"{work_dir}/progress")
     return alerts.read()
