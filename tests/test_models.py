@@ -53,6 +53,13 @@ def test_steady_growth_is_its_own_trend_and_is_projected_exactly(spark):
     assert projected == pytest.approx([1.1**10, 1.1**11, 1.1**12])
 
 
+def test_a_run_of_any_length_is_smoothed(spark):
+    one_row = frame(spark, SILVER, series_rows("AA", 0, [5.0]))
+    endless = one_row.withColumn("year", F.explode(F.sequence(F.lit(1), F.lit(100_000))))
+    ratios = trends.trend_and_cycle(endless).toArrow()["cycle_ratio"]
+    np.testing.assert_allclose(ratios, np.ones(100_000))
+
+
 def test_a_forecast_does_not_see_its_own_year_or_later_ones(spark, sample_dir):
     def until_2021(silver):
         found = forecasts.backtest(silver, OUTPUT, train_until=2018)

@@ -20,6 +20,30 @@ from yearline.session import ship_with_tasks
 
 ship_with_tasks(__name__)
 
+# Products of the weights 1, -2, 1 of a second difference, taken 0, 1 and 2 years apart.
+_BEND_PRODUCTS = ([1, 4, 1], [-2, -2], [1])
+
+
+def _solve_trends(levels: np.ndarray, smoothing: float) -> np.ndarray:
+    """The trend of each column. Its equations link a year to two on either side, and no others.
+
+    Elimination therefore stays within that band, and takes time in proportion to the run's length.
+    """
+    length, bends = len(levels), np.full(len(levels) - 2, smoothing)
+    band = np.zeros((length + 2, 3))
+    for distance, weights in enumerate(_BEND_PRODUCTS):
+        band[: length - distance, distance] = np.convolve(bends, weights)
+    band[:, 0] += 1
+    trends = np.pad(levels, [(0, 2), (0, 0)])
+    for year in range(length):
+        for ahead in (1, 2):
+            factor = band[year, ahead] / band[year, 0]
+            band[year + ahead, : 3 - ahead] -= factor * band[year, ahead:]
+            trends[year + ahead] -= factor * trends[year]
+    for year in reversed(range(length)):
+        trends[year] = (trends[year] - band[year, 1:] @ trends[year + 1 : year + 3]) / band[year, 0]
+    return trends[:length]
+
 
 def _smoothed(values: Column, smoothing: float) -> Column:
     """The Hodrick-Prescott trend of each array of positive values, fitted to their logarithms."""
@@ -29,12 +53,10 @@ def _smoothed(values: Column, smoothing: float) -> Column:
         lengths = runs.value_lengths().to_numpy()
         offsets = np.append(0, lengths.cumsum())
         levels = np.log(runs.flatten().to_numpy())
-        # Runs of one length share their matrix, so they are solved together.
+        # Runs of one length share their equations, so they are solved together.
         for length in np.unique(lengths[lengths > 2]):
             cells = offsets[:-1][lengths == length] + np.arange(length)[:, None]
-            bends = np.diff(np.eye(length), n=2, axis=0)
-            system = np.eye(length) + smoothing * bends.T @ bends
-            levels[cells] = np.linalg.solve(system, levels[cells])
+            levels[cells] = _solve_trends(levels[cells], smoothing)
         return pa.ListArray.from_arrays(offsets, np.exp(levels))
 
     return smooth(values)
@@ -84,7 +106,7 @@ def _unusual_steps(observed: DataFrame) -> DataFrame:
 
 
 def spliced(
-    silver: DataFrame, min_ratio: float = 1.5, sigmas: float = 6, lasting: int = 3
+    silver: DataFrame, min_ratio: float = 1.3, sigmas: float = 5, lasting: int = 3
 ) -> DataFrame:
     """Every observation, rescaled to the basis that its series uses last.
 
