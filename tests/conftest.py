@@ -20,6 +20,8 @@ def spark(tmp_path_factory):
         "spark.sql.session.timeZone": "America/St_Johns",
         "spark.sql.shuffle.partitions": "3",
         "spark.sql.leafNodeDefaultParallelism": "2",
+        # Tiny jobs end before the optimising compiler could pay off.
+        "spark.driver.defaultJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
     }
     session = local_session(8, settings)
     session.sparkContext.setLogLevel("OFF")

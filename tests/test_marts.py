@@ -118,7 +118,7 @@ def test_an_incremental_refresh_equals_a_full_rebuild(spark, warehouse, mart, to
 
     replaced = gold.refresh_incrementally(silver, mart, table, log)
 
-    assert_rows(replaced.select(*mart.unit).distinct(), touched)
+    assert_rows(replaced, touched)
     assert_rows(table.read(), mart.build(silver).select(mart.schema.names).collect())
     assert gold.logged_mark(log, mart) == day(2)
     assert gold.refresh_incrementally(silver, mart, table, log).isEmpty()

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tests.builders import physical_plan
 from yearline.operators import ordered
 from yearline.operators.conform import keyed_values
-from yearline.operators.joins import lookup, salted_lookup
+from yearline.operators.joins import broadcast_if_small, lookup, salted_lookup
 from yearline.operators.merge import upsert
 from yearline.operators.observations import observations
 from yearline.operators.skew import HOT_ROWS_SETTING
@@ -66,6 +66,12 @@ def test_a_hot_group_is_ranked_by_many_tasks(skewed, measure):
     assert largest_share(ordered.rank_within(rows, ["key"], "measure", "rank")) < 0.1
 
 
+@pytest.mark.parametrize(("max_bytes", "broadcast"), [(10**7, True), (10**3, False)])
+def test_a_table_is_broadcast_only_within_the_size_limit(skewed, max_bytes, broadcast):
+    totals = broadcast_if_small(row_count(skewed, ["key"]), max_bytes)
+    assert ("BroadcastHashJoin" in physical_plan(lookup(skewed, totals, ["key"]))) is broadcast
+
+
 def test_observations_are_pruned_and_reduced_before_the_shuffle(spark, settings, sample_dir):
     settings({"spark.sql.maxMetadataStringLength": 1000})
     plan = physical_plan(observations(SILVER_OBSERVATIONS.read(spark, sample_dir), OUTPUT))

@@ -106,7 +106,7 @@ def test_the_command_line_fetches_and_publishes(warehouse, tmp_path_factory):
     (pages / "I2-1").write_text('[{"message": "Unknown indicator"}]')
     with pytest.raises(SystemExit, match="failed"):
         main(["fetch", warehouse.root, pages.as_uri() + "/{indicator}-{page}", "I1", "I2"])
-    main(["run", warehouse.root])
+    main(["run", warehouse.root, "--incremental"])
     assert_rows(values(warehouse.marts[gold.RANKING]), [("AA", 2020, 7)])
 
 

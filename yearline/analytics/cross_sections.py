@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from yearline.functions.numbers import MAD_TO_SIGMA, NOISE, without_noise
 from yearline.operators import ordered
 from yearline.operators.cleaning import filter_equals
-from yearline.operators.joins import lookup
+from yearline.operators.joins import broadcast_if_small, lookup
 from yearline.operators.latest import top_ranks
 from yearline.operators.marts import COUNTRY, ranking_mart
 from yearline.operators.observations import (
@@ -125,13 +125,14 @@ def outlying_growth(silver: DataFrame, threshold: float = 3.5, min_rates: int =
     """The growth rates whose robust z-score within their cross-section exceeds the threshold."""
     rates = checkpointed(growth_rates(observations(silver)))
     centres = ordered.exact_medians(rates, CROSS_SECTION, "growth_pct", "median_pct")
-    large_enough = centres.where(F.col("value_count") >= min_rates).drop("value_count")
+    large_enough = broadcast_if_small(centres.where(F.col("value_count") >= min_rates))
     deviation = F.col("growth_pct") - F.col("median_pct")
     centred = lookup(rates, large_enough, CROSS_SECTION).withColumn("distance", F.abs(deviation))
     spreads = ordered.exact_medians(centred, CROSS_SECTION, "distance", "spread", sized_by=rates)
+    wide_enough = broadcast_if_small(spreads.where(F.col("spread") >= NOISE).drop("value_count"))
     score = F.try_divide(deviation, MAD_TO_SIGMA * F.col("spread"))
     return (
-        lookup(centred, spreads.where(F.col("spread") >= NOISE), CROSS_SECTION)
+        lookup(centred, wide_enough, CROSS_SECTION)
         .where(F.abs(score) > threshold)
         .select(
             *KEY,

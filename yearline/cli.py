@@ -40,6 +40,10 @@ def _fetch(options: argparse.Namespace) -> None:
         raise SystemExit("These fetches failed and were left out")
 
 
+def _run(options: argparse.Namespace) -> None:
+    _warehouse(options).run(incremental=options.incremental)
+
+
 def _query(options: argparse.Namespace) -> None:
     result = named_queries()[options.name](_session(options), options.data_dir)
     if options.output:
@@ -77,7 +81,9 @@ def _parser() -> argparse.ArgumentParser:
     fetch.add_argument("--max-pages", type=int, help="stop after this many pages per indicator")
     fetch.add_argument("--connections", type=int, default=Feed.connections)
 
-    job("run", "take what is waiting through all layers", lambda given: _warehouse(given).run())
+    run = job("run", "take what is waiting through all layers", _run)
+    run.add_argument("--incremental", action="store_true", help="rebuild marts only in part")
+
     job("replay", "merge all of bronze into silver again", lambda given: _warehouse(given).replay())
     job("compact", "leave one row per key in silver", lambda given: _warehouse(given).compact())
 

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from yearline.functions.json_text import coded_label
 from yearline.functions.numbers import is_finite
 from yearline.functions.text import trimmed_or_null
-from yearline.operators.cleaning import all_present, select_once
+from yearline.operators.cleaning import all_present, where_parsed
 from yearline.operators.components import connected_components
 from yearline.operators.conform import newest_values
 from yearline.operators.joins import lookup, salted_lookup
@@ -27,7 +27,7 @@ def _raw_code() -> Column:
 
 def _code_pairs(rows: DataFrame, code: Column | str) -> DataFrame:
     cleaned = [trimmed_or_null(code).alias(CODE), trimmed_or_null(SECOND_CODE).alias(SECOND_CODE)]
-    return select_once(rows, *cleaned).where(F.col(CODE).isNotNull())
+    return where_parsed(rows.select(cleaned), F.col(CODE).isNotNull())
 
 
 def dimension(bronze: DataFrame) -> DataFrame:
@@ -35,8 +35,7 @@ def dimension(bronze: DataFrame) -> DataFrame:
     # A fetch repeats its country texts for every year, so counting first saves most of the parsing.
     spellings = row_count(bronze, ["country", SECOND_CODE, FETCHED_AT])
     code, name = coded_label(F.col("country"))
-    cleaned = select_once(
-        spellings,
+    cleaned = spellings.select(
         trimmed_or_null(code).alias(CODE),
         trimmed_or_null(name).alias("country_name"),
         trimmed_or_null(SECOND_CODE).alias(SECOND_CODE),
@@ -49,7 +48,7 @@ def dimension(bronze: DataFrame) -> DataFrame:
         return F.max(given)[column].alias(column)
 
     return (
-        cleaned.where(F.col(CODE).isNotNull())
+        where_parsed(cleaned, F.col(CODE).isNotNull())
         .groupBy(CODE, "country_name", SECOND_CODE)
         .agg(F.max(FETCHED_AT).alias(FETCHED_AT), F.sum("row_count").alias("row_count"))
         .groupBy(CODE)

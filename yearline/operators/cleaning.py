@@ -72,10 +72,11 @@ def split_by_quality(rows: DataFrame, flag: str = "dq_flag") -> tuple[DataFrame,
     return accepted, rows.where(~F.col(flag).eqNullSafe(ACCEPTED_FLAG))
 
 
-def select_once(rows: DataFrame, *columns: Column | str) -> DataFrame:
-    """Like `select`, for costly expressions whose results are filtered afterwards.
+def where_parsed(rows: DataFrame, condition: Column) -> DataFrame:
+    """Like `where`, for a condition on columns that were costly to compute.
 
     Catalyst moves a filter below a projection by copying the projected expressions into it, which
-    would parse every row twice. It does not move filters below a generator.
+    would parse every row twice. It leaves the filter alone if the projection depends on the task.
     """
-    return rows.select(*columns).select(F.inline(F.array(F.struct("*"))))
+    pinned = rows.select("*", F.spark_partition_id().alias("_task"))
+    return pinned.where(condition & (F.col("_task") >= 0)).drop("_task")

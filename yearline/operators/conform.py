@@ -8,13 +8,10 @@ from pyspark.sql import functions as F
 from yearline.functions.json_text import coded_label
 from yearline.functions.numbers import finite_or_null, parse_number
 from yearline.functions.text import first_present
-from yearline.operators.cleaning import all_present, select_once, trim_strings
+from yearline.operators.cleaning import all_present, trim_strings, where_parsed
 from yearline.operators.latest import keep_latest
 from yearline.schemas import BRONZE, KEY, NEWEST, SILVER, VALUE
 
-# The bronze columns that conforming reads.
-RAW_COLUMNS = [name for name in BRONZE.names if name not in ("decimal", "_source", "source")]
-
 # The quarantine reason for each missing part of the key; the first that applies is given.
 MISSING_KEY_FLAGS = {
     "country_code": "null_country",
@@ -23,6 +20,11 @@ MISSING_KEY_FLAGS = {
 }
 
 
+def raw_fields(bronze: DataFrame) -> DataFrame:
+    """The columns that conforming reads, for streams: a batch handler cannot prune their scan."""
+    return bronze.select(BRONZE.names).drop("decimal", "_source", "source")
+
+
 def indicator_code() -> Column:
     """The indicator of a bronze row: its stamp, even a blank one, or else the payload's code."""
     in_payload, _ = coded_label(F.col("indicator"))
@@ -58,7 +60,7 @@ def conform_records(bronze: DataFrame, strict: bool = False) -> DataFrame:
 
 def keyed_records(bronze: DataFrame) -> DataFrame:
     """The conformed bronze rows that have a complete key."""
-    return select_once(conform_records(bronze), "*").where(all_present(KEY))
+    return where_parsed(conform_records(bronze), all_present(KEY))
 
 
 def record_keys(bronze: DataFrame, *others: Column | str) -> DataFrame:
@@ -71,10 +73,9 @@ def keyed_values(bronze: DataFrame, columns: tuple[str, ...] = NEWEST) -> DataFr
 
     `gdp_value` is null unless it is finite; any other column comes as it is stored.
     """
-    value = finite_or_null(F.col(VALUE)).alias(VALUE)
-    parsed = (_parsed_columns()[name].alias(name) if name == VALUE else name for name in columns)
-    keyed = select_once(bronze, *_key_columns(), *parsed).where(all_present(KEY))
-    return keyed.select(*KEY, *(value if name == VALUE else name for name in columns))
+    others = (_parsed_columns()[name].alias(name) if name == VALUE else name for name in columns)
+    keyed = where_parsed(record_keys(bronze, *others), all_present(KEY))
+    return keyed.withColumn(VALUE, finite_or_null(F.col(VALUE))) if VALUE in columns else keyed
 
 
 def newest_values(rows: DataFrame) -> DataFrame:

@@ -8,6 +8,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from yearline.operators.skew import find_hot_groups
+from yearline.session import checkpointed
+
+BROADCAST_BYTES = 16 * 2**20
 
 _SALT = "_salt"
 
@@ -37,7 +40,17 @@ def salted_lookup(
     hot = find_hot_groups(rows, keys)
     if hot is None:
         return lookup(rows, table, keys, how)
-    salts = F.when(hot.contains, hot.slices).otherwise(1)
+    salts = hot.slices
     dealt = rows.withColumn(_SALT, F.spark_partition_id() % salts)
     copied = table.withColumn(_SALT, F.explode(F.sequence(F.lit(0), salts - 1)))
     return lookup(dealt, copied, [*keys, _SALT], how).drop(_SALT)
+
+
+def broadcast_if_small(table: DataFrame, max_bytes: int = BROADCAST_BYTES) -> DataFrame:
+    """Compute and measure a table, and mark it for broadcast only if it proves to be small.
+
+    Left to itself, Spark learns the size of an aggregate after it has shuffled the other side.
+    """
+    stored = checkpointed(table)
+    (size,) = stored.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()
+    return F.broadcast(stored) if (size or 0) <= max_bytes else stored

@@ -144,7 +144,7 @@ def over_groups(
     hot = find_hot_groups(rows, group)
     if hot is None:
         return in_one_piece(rows)
-    sliced = _in_slices(rows.where(hot.contains), group, order, measures, hot.slices)
+    sliced = _in_slices(rows.where(hot.contains), group, order, measures, hot.total_slices)
     return in_one_piece(rows.where(~hot.contains)).unionByName(sliced)
 
 
@@ -178,7 +178,7 @@ def _in_slices(
         *(each.carry(F.col(name), across_slices).alias(f"_carry_{name}")
           for name, each in measures.items()),
     )
-    # Slices are consecutive ranges, so there are at most MAX_SLICES + MAX_HOT_GROUPS carries.
+    # Slices are consecutive ranges, so there is at most one carry per slice and one per hot group.
     return lookup(windowed, F.broadcast(carries), [*group, _SLICE]).select(
         *rows.columns,
         *(each.combine(F.col(name), F.col(f"_carry_{name}")).alias(name)

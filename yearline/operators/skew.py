@@ -1,7 +1,10 @@
 """Finding the groups that are too large for one task."""
 
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import cached_property
+from itertools import chain
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -19,10 +22,26 @@ _SLICES_AT_LIMIT = 8
 
 @dataclass(frozen=True)
 class HotGroups:
-    """A filter for all rows of the hot groups, and the number of slices to cut them into."""
+    """The hot groups among some rows, each with the number of slices to cut it into."""
 
-    contains: Column
-    slices: int
+    group_hash: Column
+    slices_by_hash: dict[int, int]
+
+    @cached_property
+    def contains(self) -> Column:
+        """Whether a row belongs to a hot group; never null."""
+        return self.group_hash.isin(list(self.slices_by_hash))
+
+    @property
+    def slices(self) -> Column:
+        """The number of slices of a row's group, which is 1 unless the group is hot."""
+        by_hash = F.create_map(*map(F.lit, chain.from_iterable(self.slices_by_hash.items())))
+        return F.when(self.contains, by_hash[self.group_hash]).otherwise(1)
+
+    @property
+    def total_slices(self) -> int:
+        """The slices of all hot groups together: at most MAX_SLICES + MAX_HOT_GROUPS."""
+        return sum(self.slices_by_hash.values())
 
 
 def find_hot_groups(rows: DataFrame, group: Sequence[str]) -> HotGroups | None:
@@ -52,5 +71,6 @@ def find_hot_groups(rows: DataFrame, group: Sequence[str]) -> HotGroups | None:
     hot = {hashed: size for hashed, size in sizes.items() if size > total / tasks / 2}
     if not hot:
         return None
-    slices = int(sum(hot.values()) / sampled_limit * _SLICES_AT_LIMIT)
-    return HotGroups(group_hash.isin(list(hot)), min(slices, 4 * tasks, MAX_SLICES))
+    most_slices = min(4 * tasks, MAX_SLICES)
+    slice_size = max(sampled_limit / _SLICES_AT_LIMIT, sum(hot.values()) / most_slices)
+    return HotGroups(group_hash, {each: math.ceil(hot[each] / slice_size) for each in hot})

@@ -14,12 +14,12 @@ from pyspark.sql.types import StructType
 
 from yearline.functions.times import utc_literal, utc_now
 from yearline.operators.cleaning import filter_equals
-from yearline.operators.joins import salted_lookup
+from yearline.operators.joins import broadcast_if_small, salted_lookup
 from yearline.operators.marts import growth_mart, ranking_mart
 from yearline.operators.merge import replace_groups
 from yearline.operators.summaries import high_water_mark
 from yearline.schemas import GROWTH_MART, LOADED_AT, RANKING_MART, REFRESH_LOG, SERIES
-from yearline.session import checkpointed, small_frame
+from yearline.session import small_frame
 from yearline.sources.tables import BY_DECADE, AppendTable, PartitionedTable, Partitioning, by_hash
 
 
@@ -104,7 +104,7 @@ def refresh_if_stale(
 def refresh_incrementally(
     silver: DataFrame, mart: Mart, table: PartitionedTable, log: AppendTable
 ) -> DataFrame:
-    """Rebuild only the units that have rows loaded after the mart's mark; returns their new rows.
+    """Rebuild only the units that have rows loaded after the mart's mark, and return them.
 
     As long as silver changes through loads alone, the mart then equals a full rebuild.
     """
@@ -114,7 +114,7 @@ def refresh_incrementally(
     new = silver
     if freshness.logged_mark is not None:
         new = silver.where(F.col(LOADED_AT) > utc_literal(freshness.logged_mark))
-    touched = checkpointed(new.select(*mart.unit).distinct())
+    touched = broadcast_if_small(new.select(*mart.unit).distinct())
 
     def rebuild(stored: DataFrame, units: DataFrame) -> DataFrame:
         rebuilt = mart.build(salted_lookup(silver, units, mart.unit, "left_semi"))
@@ -123,4 +123,4 @@ def refresh_incrementally(
     table.rewrite(touched, rebuild)
     if freshness.stale:
         record_refresh(log, mart.name, freshness.silver_mark)
-    return salted_lookup(table.read(), touched, mart.unit, "left_semi")
+    return touched

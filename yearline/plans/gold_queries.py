@@ -8,6 +8,7 @@ from pyspark.sql.types import BooleanType
 
 from yearline.functions.times import utc_literal
 from yearline.operators.cleaning import filter_equals
+from yearline.operators.joins import salted_lookup
 from yearline.plans import gold
 from yearline.plans.warehouse import Warehouse
 from yearline.schemas import GROWTH_COLUMNS, INT, LOADED_AT, LONG, TEXT, UTC_TIME, schema_of
@@ -57,7 +58,8 @@ def _caught_up(spark: SparkSession, data_dir: str, mart: gold.Mart) -> DataFrame
     if mark := gold.logged_mark(warehouse.refresh_log, mart):
         loaded = F.col(LOADED_AT)
         table.overwrite(mart.build(silver.where(loaded.isNull() | (loaded <= utc_literal(mark)))))
-    return gold.refresh_incrementally(silver, mart, table, warehouse.refresh_log)
+    touched = gold.refresh_incrementally(silver, mart, table, warehouse.refresh_log)
+    return salted_lookup(table.read(), touched, mart.unit, "left_semi")
 
 
 def incremental_ranking_refresh(spark: SparkSession, data_dir: str) -> DataFrame:

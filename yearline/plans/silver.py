@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 
 from yearline.history.countries import releasable
 from yearline.operators.cleaning import cast_to_schema, split_by_quality, trim_strings
-from yearline.operators.conform import RAW_COLUMNS, conform_records, keyed_records, unkeyed_rows
+from yearline.operators.conform import conform_records, keyed_records, raw_fields, unkeyed_rows
 from yearline.operators.latest import keep_latest, keep_latest_counted
 from yearline.operators.merge import upsert
 from yearline.schemas import KEY, NEWEST, SILVER_NEWEST
@@ -32,13 +32,12 @@ def refine(
 
     silver.ensure()
     quarantine.ensure()
-    # Column pruning does not reach from a batch handler back into its stream.
-    drain(bronze.select(RAW_COLUMNS), checkpoint, merge)
+    drain(raw_fields(bronze), checkpoint, merge)
 
 
 def replay_keyed(bronze: DataFrame, silver: PartitionedTable) -> None:
     """Merge the whole history of complete keys as one batch. Quarantine has the other rows."""
-    replay(keyed_records(bronze), silver, KEY, SILVER_NEWEST)
+    replay(raw_fields(bronze), keyed_records, silver, KEY, SILVER_NEWEST)
 
 
 def _cleaned(table: PartitionedTable) -> DataFrame:
@@ -64,7 +63,7 @@ def refine_in_full(bronze: DataFrame, silver: PartitionedTable, quarantine: Appe
     silver.ensure()
     quarantine.ensure()
     reclean_table(silver)
-    replay(conform_records(bronze), silver, KEY, SILVER_NEWEST)
+    replay(raw_fields(bronze), conform_records, silver, KEY, SILVER_NEWEST)
 
 
 def compact(silver: PartitionedTable) -> DataFrame:

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from yearline.operators.conform import conform_records, keyed_values, unkeyed_rows
+from yearline.operators.conform import conform_records, keyed_values, raw_fields, unkeyed_rows
 from yearline.operators.joins import salted_lookup
 from yearline.plans import backfill, silver
 from yearline.plans.warehouse import Warehouse
@@ -58,11 +58,11 @@ def replay_bronze_history(spark: SparkSession, data_dir: str) -> DataFrame:
     bronze = warehouse.bronze
     values = PartitionedTable(spark, f"{warehouse.root}/silver/values", CURRENT_VALUES, BY_DECADE)
     for _ in backfill.load_by_month(BRONZE_RECORDS.read(spark, data_dir), bronze):
-        arrivals = keyed_values(bronze.stream())
-        stream_upsert(arrivals, values, KEY, NEWEST, warehouse.progress("values"))
+        arrivals = raw_fields(bronze.stream())
+        stream_upsert(arrivals, keyed_values, values, KEY, NEWEST, warehouse.progress("values"))
     earlier = [F.col(VALUE).alias("value_before"), F.col(FETCHED_AT).alias("fetch_before")]
     before = checkpointed(values.ensure().read().select(*KEY, *earlier))
-    replay(keyed_values(bronze.stream()), values, KEY, NEWEST)
+    replay(raw_fields(bronze.stream()), keyed_values, values, KEY, NEWEST)
     after = values.read().select(*KEY, VALUE, F.col(FETCHED_AT).alias("fetch_after"))
     same = F.equal_null("value_before", VALUE) & F.equal_null("fetch_before", "fetch_after")
     return before.join(after, list(KEY)).withColumn("corrected", ~same)

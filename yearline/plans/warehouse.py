@@ -60,13 +60,22 @@ class Warehouse:
         current = self.silver.ensure().read()
         return gold.refresh_if_stale(current, self.marts, self.refresh_log, force)
 
-    def run(self, responses: DataFrame | None = None) -> None:
+    def publish_changes(self) -> None:
+        """Rebuild only the years and series of the marts that received new rows."""
+        current = self.silver.ensure().read()
+        for mart, table in self.marts.items():
+            gold.refresh_incrementally(current, mart, table, self.refresh_log)
+
+    def run(self, responses: DataFrame | None = None, incremental: bool = False) -> None:
         """Take all that is waiting through all layers, each after the one before has finished."""
         if responses is not None:
             bronze.land_fetches(responses, self.landing_dir)
         self.load()
         self.refine()
-        self.publish()
+        if incremental:
+            self.publish_changes()
+        else:
+            self.publish()
 
     def replay(self) -> None:
         """Give every key the newest fetch in all of bronze, undoing late loads of older ones."""

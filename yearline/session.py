@@ -28,6 +28,12 @@ _SINGLE_MACHINE = {
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.sql.artifact.isolation.enabled": "false",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Without its native library, Hadoop starts a process for each checksum file and each rename.
+    "spark.hadoop.fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
+    "spark.sql.streaming.checkpointFileManagerClass": (
+        "org.apache.spark.sql.execution.streaming.checkpointing."
+        "FileSystemBasedCheckpointFileManager"
+    ),
 }
 
 
@@ -75,12 +81,10 @@ def checkpointed(rows: DataFrame) -> DataFrame:
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep rows on the executors while a block runs; lost parts are recomputed."""
-    was_cached = rows.is_cached
     try:
-        yield rows if was_cached else rows.persist()
+        yield rows.persist()
     finally:
-        if not was_cached:
-            rows.unpersist()
+        rows.unpersist()
 
 
 def small_frame(spark: SparkSession, rows: Sequence[tuple], schema: StructType) -> DataFrame:

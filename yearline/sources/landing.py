@@ -14,6 +14,9 @@ from yearline.sources.folders import Folder
 
 MAX_FIELDS = 5_000
 
+# A large backlog is loaded in batches of this size, so that a failure loses little work.
+BATCH_BYTES = 2**40
+
 _FIELD_NAME = "landed_as"
 _FETCH_FOLDER = "fetch"
 
@@ -56,7 +59,7 @@ def read_json_lines(spark: SparkSession, landing_dir: str) -> DataFrame:
 def stream_json_lines(spark: SparkSession, landing_dir: str) -> DataFrame:
     """Like `read_json_lines`, as a stream that delivers each file once per checkpoint."""
     # By default Spark passes over files dated a week before the newest, as late copies can be.
-    reader = spark.readStream.option("maxFileAge", "36500d")
+    reader = spark.readStream.options(maxFileAge="36500d", maxBytesPerTrigger=BATCH_BYTES)
     lines = reader.text(landing_dir, lineSep="\n", recursiveFileLookup=True)
     return lines.toDF("line").where(~is_blank("line"))
 

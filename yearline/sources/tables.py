@@ -17,10 +17,10 @@ from pyspark.sql.types import StructType
 
 from yearline.operators.cleaning import cast_to_schema
 from yearline.operators.joins import lookup, salted_lookup
-from yearline.session import cached
 from yearline.sources.folders import Folder
 
 _SCHEMAS = "_schema"
+_FEW_FOLDERS = 8
 
 
 class Table:
@@ -125,20 +125,25 @@ class Partitioning:
     It must take a bounded number of values whatever the data, and depend on key columns only, so
     that an update never moves a row. Each rule has its own `column` name, so a table that is opened
     with another rule than it was written with refuses to be changed.
+
+    Every task writes a file to each folder that it has rows for. With many folders, `gather` spends
+    a shuffle on keeping those files large.
     """
 
     column: str
     expression: str
+    gather: bool = False
 
 
 # Null and implausible years share the outermost folders, which bounds the number of folders.
-BY_YEAR = Partitioning("in_year", "least(greatest(year, 1790), 2100)")
+BY_YEAR = Partitioning("in_year", "least(greatest(year, 1790), 2100)", gather=True)
 BY_DECADE = Partitioning("decade", f"{BY_YEAR.expression} div 10 * 10")
 
 
-def by_hash(column: str, buckets: int = 8) -> Partitioning:
+def by_hash(column: str, buckets: int = _FEW_FOLDERS) -> Partitioning:
     """A fixed number of folders, each holding all rows of some values of the column."""
-    return Partitioning(f"{column}_of_{buckets}", f"pmod(xxhash64({column}), {buckets})")
+    bucket = f"pmod(xxhash64({column}), {buckets})"
+    return Partitioning(f"{column}_of_{buckets}", bucket, gather=buckets > _FEW_FOLDERS)
 
 
 class PartitionedTable(Table):
@@ -180,26 +185,26 @@ class PartitionedTable(Table):
     def rewrite(
         self, changes: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame]
     ) -> None:
-        """Replace the partitions that `changes` touches by `combine(their rows, changes)`."""
+        """Replace the partitions that `changes` touches by `combine(their rows, changes)`.
+
+        A first pass over the key columns of `changes` finds those partitions, so it has to give the
+        same rows each time it is computed.
+        """
         if not self.ensure().partitions():
             self._replace(combine(self.read([]), changes), [])
-            return
-        with cached(changes):
-            touched = self.partitions_of(changes)
-            if touched:
-                self._replace(combine(self.read(touched), changes), touched)
+        elif touched := self.partitions_of(changes):
+            self._replace(combine(self.read(touched), changes), touched)
 
     def _replace(self, rows: DataFrame, partitions: Sequence[int]) -> None:
         column = self.partitioning.column
         rows = cast_to_schema(rows, self.schema(), strict=True)
         folders = [f"{column}={partition}" for partition in partitions]
         old_files = {name: self.folder.any_entry(name) for name in folders}
-        (
-            rows.withColumn(column, F.expr(self.partitioning.expression))
-            .write.partitionBy(column)
-            .option("partitionOverwriteMode", "dynamic")
-            .parquet(self.path, mode="overwrite")
-        )
+        placed = rows.withColumn(column, F.expr(self.partitioning.expression))
+        if self.partitioning.gather:
+            placed = placed.hint("rebalance", column)
+        writer = placed.write.partitionBy(column).option("partitionOverwriteMode", "dynamic")
+        writer.parquet(self.path, mode="overwrite")
         # A dynamic overwrite passes over partitions that received no rows; they must end up empty.
         for name, old_file in old_files.items():
             if old_file and self.folder.has(old_file):

@@ -6,18 +6,17 @@ gives the same table, so restarts and batch cuts do not matter.
 
 from pyspark.sql import DataFrame
 
-from yearline.operators.conform import keyed_values, newest_values
-from yearline.operators.joins import lookup
+from yearline.operators.conform import keyed_values, newest_values, raw_fields
+from yearline.operators.joins import broadcast_if_small, lookup
 from yearline.operators.latest import top_ranks
 from yearline.operators.marts import growth_of_unique_keys
-from yearline.operators.merge import replace_groups, upsert
+from yearline.operators.merge import replace_groups
 from yearline.schemas import (
     CROSS_SECTION,
     CURRENT_VALUES,
     DOUBLE,
     INT,
     KEY,
-    NEWEST,
     SERIES,
     VALUE,
     schema_of,
@@ -31,17 +30,17 @@ LEADERS = schema_of(*CURRENT_VALUES[:3], gdp_value=DOUBLE, rank_in_year=INT)
 
 
 def _newest_wins(stored: DataFrame, arrived: DataFrame) -> DataFrame:
-    return upsert(stored, arrived, KEY, if_greater=NEWEST)
+    return newest_values(stored.select(arrived.columns).union(arrived))
 
 
 def follow_values(bronze: DataFrame, values: PartitionedTable, checkpoint: str) -> None:
     """Insert new keys from a bronze stream, and update a stored row only from a newer one."""
 
     def merge(batch: DataFrame, _: str) -> None:
-        values.rewrite(newest_values(batch), _newest_wins)
+        values.rewrite(keyed_values(batch), _newest_wins)
 
     values.ensure()
-    drain(keyed_values(bronze), checkpoint, merge)
+    drain(raw_fields(bronze), checkpoint, merge)
 
 
 def follow_growth(bronze: DataFrame, growth: PartitionedTable, checkpoint: str) -> None:
@@ -53,12 +52,12 @@ def follow_growth(bronze: DataFrame, growth: PartitionedTable, checkpoint: str)
 
     def regrow(stored: DataFrame, arrived: DataFrame) -> DataFrame:
         touched = arrived.select(*SERIES).distinct()
-        held = lookup(stored, touched, SERIES, "left_semi").select(arrived.columns)
-        current = newest_values(held.unionByName(arrived))
+        current = _newest_wins(lookup(stored, touched, SERIES, "left_semi"), arrived)
         return replace_groups(stored, touched, growth_of_unique_keys(current))
 
     def merge(batch: DataFrame, _: str) -> None:
-        growth.rewrite(newest_values(batch), regrow)
+        with cached(batch):
+            growth.rewrite(batch, regrow)
 
     growth.ensure()
     drain(keyed_values(bronze), checkpoint, merge)
@@ -84,10 +83,9 @@ def follow_leaders(
         return replace_groups(stored, touched, leading)
 
     def merge(batch: DataFrame, _: str) -> None:
-        with cached(newest_values(batch)) as arrived:
-            values.rewrite(arrived, _newest_wins)
-            with cached(arrived.select(*CROSS_SECTION).distinct()) as touched:
-                leaders.rewrite(touched, rerank)
+        with cached(batch):
+            values.rewrite(batch, _newest_wins)
+            leaders.rewrite(broadcast_if_small(batch.select(*CROSS_SECTION).distinct()), rerank)
 
     values.ensure()
     leaders.ensure()

@@ -5,8 +5,8 @@ from pyspark.sql import functions as F
 
 from yearline.functions.numbers import is_finite
 from yearline.functions.times import iso_micros, utc_date
-from yearline.operators.cleaning import select_once
-from yearline.operators.conform import keyed_values, newest_values
+from yearline.operators.cleaning import where_parsed
+from yearline.operators.conform import keyed_values, newest_values, raw_fields
 from yearline.operators.joins import lookup, salted_lookup
 from yearline.schemas import (
     BRONZE,
@@ -19,7 +19,6 @@ from yearline.schemas import (
     VALUE,
     schema_of,
 )
-from yearline.session import cached
 from yearline.sources.envelopes import OK
 from yearline.sources.tables import AppendTable
 from yearline.streaming.runs import drain
@@ -55,15 +54,14 @@ def daily_fetch_volumes(bronze: DataFrame) -> DataFrame:
     There is no watermark: a row counts for its fetch day however late it is loaded, and the state
     grows with days and indicators rather than with rows.
     """
-    dated = select_once(
-        bronze,
+    dated = bronze.select(
         utc_date(iso_micros(F.col(FETCHED_AT))).alias("fetch_date"),
         "_indicator",
         F.col("value").isNull().alias("is_null"),
         LOADED_AT,
     )
     return (
-        dated.where(F.col("fetch_date").isNotNull())
+        where_parsed(dated, F.col("fetch_date").isNotNull())
         .groupBy("fetch_date", "_indicator")
         .agg(
             F.count("*").alias("row_count"),
@@ -111,8 +109,7 @@ def raise_alerts(
     """Append the `revision_alerts` for the unseen part of a bronze stream, each exactly once."""
 
     def check(batch: DataFrame, name: str) -> None:
-        with cached(batch):
-            alerts.append(revision_alerts(batch, silver), name)
+        alerts.append(revision_alerts(keyed_values(batch, ("_batch_id", VALUE)), silver), name)
 
     alerts.ensure()
-    drain(keyed_values(bronze, ("_batch_id", VALUE)), checkpoint, check)
+    drain(raw_fields(bronze), checkpoint, check)

@@ -1,12 +1,12 @@
 """Merging batches and streams into stored tables."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 
 from yearline.operators.latest import keep_latest
 from yearline.operators.merge import replace_groups, upsert
-from yearline.session import new_work_dir
+from yearline.session import checkpointed, new_work_dir
 from yearline.sources.tables import PartitionedTable
 from yearline.streaming.runs import drain
 
@@ -18,47 +18,54 @@ def upsert_table(
 
     The source always wins over what is stored. Only partitions with a source row are rewritten.
     """
-    latest = keep_latest(source, keys, order)
-    table.rewrite(latest, lambda stored, changes: upsert(stored, changes, keys))
+
+    def merge(stored: DataFrame, arrived: DataFrame) -> DataFrame:
+        return upsert(stored, keep_latest(arrived, keys, order), keys)
+
+    table.rewrite(source, merge)
 
 
 def stream_upsert(
     stream: DataFrame,
+    prepare: Callable[[DataFrame], DataFrame],
     table: PartitionedTable,
     keys: Sequence[str],
     order: Sequence[str],
     checkpoint: str,
 ) -> None:
-    """Merge each waiting micro-batch into a table: `order` decides within one, arrival across them.
+    """Prepare and merge each waiting micro-batch: `order` decides within one, arrival across them.
 
     Repeating a batch changes nothing as long as its keys are free of nulls.
     """
     table.ensure()
-    drain(stream, checkpoint, lambda batch, _: upsert_table(batch, table, keys, order))
+    drain(stream, checkpoint, lambda batch, _: upsert_table(prepare(batch), table, keys, order))
 
 
 def replay(
-    stream: DataFrame, table: PartitionedTable, keys: Sequence[str], order: Sequence[str]
+    stream: DataFrame,
+    prepare: Callable[[DataFrame], DataFrame],
+    table: PartitionedTable,
+    keys: Sequence[str],
+    order: Sequence[str],
 ) -> None:
     """Merge a stream's whole history into a table as one batch, whatever was merged before.
 
     Progress is forgotten by starting from a new checkpoint, so the regular one stays usable.
     """
-    stream_upsert(stream, table, keys, order, new_work_dir(stream.sparkSession))
+    stream_upsert(stream, prepare, table, keys, order, new_work_dir(stream.sparkSession))
 
 
 def stream_aggregate(
     totals: DataFrame, table: PartitionedTable, keys: Sequence[str], checkpoint: str
 ) -> None:
-    """Keep a table equal to a streaming aggregation, writing only the groups that changed."""
+    """Keep a table equal to a streaming aggregation, replacing only the groups that changed."""
 
     def replace(stored: DataFrame, changed: DataFrame) -> DataFrame:
         return replace_groups(stored, changed.select(*keys), changed)
 
     def write(batch: DataFrame, _: str) -> None:
-        # The batch of a sort-based aggregate claims an order by columns that it does not have, and
-        # Spark then fails to read it from the cache. Repartitioning drops that claim.
-        table.rewrite(batch.repartition(*keys), replace)
+        # Every pass over the batch itself would load and update the state again.
+        table.rewrite(checkpointed(batch), replace)
 
     table.ensure()
     drain(totals, checkpoint, write, "update")
