@@ -21,18 +21,23 @@ def test_long_chains_stars_and_cycles_are_each_one_component(spark):
     )
 
 
-def find_neighbours(spark, vectors: np.ndarray, count: int) -> list:
-    points = [(f"{number:04d}", vector) for number, vector in enumerate(vectors.tolist())]
-    found = nearest_neighbours(frame(spark, "id string, vector array<double>", points), count, 20)
-    return sorted(found.collect())
+def find_neighbours(spark, vectors: np.ndarray, count: int, effort: float = 1) -> list:
+    rows = [(f"{number:04d}", vector) for number, vector in enumerate(vectors.tolist())]
+    points = frame(spark, "id string, vector array<double>", rows)
+    return sorted(nearest_neighbours(points, count, effort, cell_size=20).collect())
+
+
+def all_distances(vectors: np.ndarray) -> np.ndarray:
+    distances = np.array([np.linalg.norm(vectors - vector, axis=1) for vector in vectors])
+    np.fill_diagonal(distances, np.inf)
+    return distances
 
 
 def test_neighbours_are_found_across_cells_and_within_a_crowd(spark):
     random = np.random.default_rng(0)
     crowd = np.full((150, 4), 0.25)
     vectors = np.vstack([random.normal(size=(299, 4)), crowd, np.full((1, 4), 50)])
-    distances = np.linalg.norm(vectors[:, None] - vectors, axis=2)
-    np.fill_diagonal(distances, np.inf)
+    distances = all_distances(vectors)
 
     found = find_neighbours(spark, vectors, 3)
 
@@ -42,6 +47,13 @@ def test_neighbours_are_found_across_cells_and_within_a_crowd(spark):
     assert len({(row["id"], row["neighbour"]) for row in found}) == len(found)
 
 
+def test_half_the_effort_still_finds_nearly_all_neighbours(spark):
+    vectors = np.random.default_rng(0).normal(size=(1500, 10))
+    fifth_nearest = np.sort(all_distances(vectors))[:, 4]
+    found = [row["distance"] for row in find_neighbours(spark, vectors, 5, effort=0.5)]
+    assert (np.reshape(found, (-1, 5)) <= fifth_nearest[:, None] + 1e-9).mean() >= 0.97
+
+
 @pytest.mark.parametrize("points", [1, 3])
 def test_with_few_points_all_others_are_neighbours(spark, points):
     assert len(find_neighbours(spark, np.eye(points), 5)) == points * (points - 1)

@@ -14,7 +14,10 @@ from yearline.session import checkpointed
 def growth_peers(
     silver: DataFrame, indicator: str, last_year: int, years: int = 10, peers: int = 5
 ) -> DataFrame:
-    """For each country that reports all of the last years, those with the nearest log growths."""
+    """For each country that reports all of the last years, those with the nearest log growths.
+
+    Among many countries the search is approximate, and finds about 99% of the true peers.
+    """
     recent = silver.where(F.col("year").between(last_year - years, last_year))
     path = F.sort_array(F.collect_list(F.struct("year", "log_growth")))["log_growth"]
     profiles = (
@@ -24,7 +27,7 @@ def growth_peers(
         .where(F.size("vector") == years)
         .withColumnRenamed("country_code", "id")
     )
-    found = nearest_neighbours(profiles, peers)
+    found = nearest_neighbours(profiles, peers, effort=0.5)
     return found.toDF("country_code", "peer_rank", "peer_code", "distance")
 
 
