@@ -57,7 +57,8 @@ def test_coded_labels_are_read_alike_in_any_layout(spark):
         '{"id":7,"value":null}': ["7", None],
     }
     malformed = [None, "", "{bad", '{"id":"AA","value":"Al', '{"id":"AA"} x', "{'id':'AA'}", "[]"]
-    expected = readable | dict.fromkeys(malformed, [None, None])
+    ambiguous = ['{"id":"AA"},{"id":"BB"}', '{"id":"AA","id":"BB"}']
+    expected = readable | dict.fromkeys(malformed + ambiguous, [None, None])
     assert evaluate(spark, lambda raw: F.array(*json_text.coded_label(raw)), expected) == expected
 
 

@@ -81,6 +81,20 @@ def test_foreign_files_are_never_overwritten(spark, tmp_path):
     assert notes.exists()
 
 
+def test_a_half_swapped_table_is_not_mistaken_for_one_with_fewer_rows(spark, table):
+    table.overwrite(frame(spark, ROW, [("a", 2020, 1)]))
+    partition, staging = Path(table.path, "decade=2020"), Path(table.path, ".spark-staging-1")
+    staging.mkdir()
+    stranded = partition.rename(staging / partition.name)
+    batch = frame(spark, ROW, [("b", 2020, 2)])
+    with pytest.raises(OSError, match="cut off"):
+        upsert_table(batch, table, KEYS, ORDER)
+
+    stranded.rename(partition)
+    upsert_table(batch, table, KEYS, ORDER)
+    assert_rows(table.read(), [("a", 2020, 1), ("b", 2020, 2)])
+
+
 def test_a_table_refuses_another_layout(spark, table):
     rows = frame(spark, ROW, [("a", 2020, 1)])
     table.overwrite(rows)

@@ -18,9 +18,10 @@ LAYOUTS = {"decade": BY_DECADE, "year": BY_YEAR, "indicator": by_hash("indicator
 
 
 def _session(options: argparse.Namespace) -> SparkSession:
+    settings = {"spark.ui.enabled": str(options.ui).lower()}
     if options.local:
-        return local_session(os.cpu_count())
-    return SparkSession.builder.appName("yearline").getOrCreate()
+        return local_session(os.cpu_count(), settings)
+    return SparkSession.builder.appName("yearline").config(map=settings).getOrCreate()
 
 
 def _warehouse(options: argparse.Namespace) -> Warehouse:
@@ -60,6 +61,7 @@ def _list(_: argparse.Namespace) -> None:
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="yearline", description=__doc__)
     parser.add_argument("--local", action="store_true", help="run on this machine alone")
+    parser.add_argument("--ui", action="store_true", help="serve Spark's web page during the run")
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
 
     def command(name: str, purpose: str, action) -> argparse.ArgumentParser:

@@ -34,8 +34,13 @@ def is_json_object(text: Column) -> Column:
 
 
 def json_field(text: Column, name: str) -> Column:
-    """One top-level member of a JSON object as text; null if it is missing or null."""
-    return parse_document(text, TEXT_FIELDS)[name]
+    """One top-level member of a JSON object as text; null if it is missing, null or ambiguous.
+
+    Unlike `parse_document`, this keeps a stage within whole-stage code generation. The wrapping
+    turns anything that trails the object into an error. So is a name that is given twice.
+    """
+    wrapped = F.concat(F.lit('[{"text":'), text, F.lit("}]"))
+    return F.try_variant_get(F.try_parse_json(wrapped), f'$[0].text["{name}"]', "string")
 
 
 def coded_label(text: Column) -> tuple[Column, Column]:

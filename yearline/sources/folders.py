@@ -5,6 +5,11 @@ import uuid
 from pyspark.sql import SparkSession
 
 
+def is_hidden(name: str) -> bool:
+    """Whether Spark passes over a file or folder of this name."""
+    return name.startswith(("_", "."))
+
+
 class Folder:
     """A folder on any Hadoop-compatible file system."""
 
@@ -28,10 +33,13 @@ class Folder:
     def _listing(self, inside: str):
         return self._files.listStatus(self._entry(inside)) if self.has(inside) else []
 
+    def entries(self, inside: str = "") -> list[str]:
+        """The names of all entries, hidden ones included, sorted; none if the folder is missing."""
+        return sorted(status.getPath().getName() for status in self._listing(inside))
+
     def names(self, inside: str = "") -> list[str]:
-        """The entries that Spark would read, sorted; none if the folder is missing."""
-        names = (status.getPath().getName() for status in self._listing(inside))
-        return sorted(name for name in names if not name.startswith(("_", ".")))
+        """The entries that Spark would read."""
+        return [name for name in self.entries(inside) if not is_hidden(name)]
 
     def any_entry(self, inside: str) -> str | None:
         """The relative path of one entry of a subfolder, if it has any."""

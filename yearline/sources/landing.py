@@ -93,7 +93,11 @@ def evolve_schema(
     lines: DataFrame, known: StructType, reserved: Collection[str] = ()
 ) -> StructType:
     """The known columns, widened by the top-level fields of all well-formed lines."""
-    names = lines.select(F.explode(member_names(F.col("line")))).distinct()
+    line = F.col("line")
+    # Listing names is quick but lenient, so it only picks the lines that need a strict look.
+    known_names = F.lit([landed_name(column) for column in known]).cast("array<string>")
+    novel = lines.where(F.size(F.array_except(F.json_object_keys(line), known_names)) > 0)
+    names = novel.select(F.explode(member_names(line))).distinct()
     return with_fields(known, names, reserved)
 
 

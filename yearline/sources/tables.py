@@ -17,9 +17,10 @@ from pyspark.sql.types import StructType
 
 from yearline.operators.cleaning import cast_to_schema
 from yearline.operators.joins import lookup, salted_lookup
-from yearline.sources.folders import Folder
+from yearline.sources.folders import Folder, is_hidden
 
 _SCHEMAS = "_schema"
+_SPARK_STAGING = ".spark-staging-"
 _FEW_FOLDERS = 8
 
 
@@ -165,11 +166,18 @@ class PartitionedTable(Table):
         return rows.drop(column)
 
     def partitions(self) -> list[int]:
-        """The partitions that have been written."""
+        """The partitions that have been written. Fails unless the folder is safe to write to."""
         prefix = f"{self.partitioning.column}="
-        names = self.folder.names()
+        entries = self.folder.entries()
+        names = [name for name in entries if not is_hidden(name)]
         if not all(name.startswith(prefix) for name in names):
             raise ValueError(f"{self.path} holds files that are not partitions of this table")
+        for staging in (name for name in entries if name.startswith(_SPARK_STAGING)):
+            if stranded := sorted(set(self.folder.names(staging)) - set(names)):
+                raise OSError(
+                    f"A write was cut off while it swapped partitions in. Move {stranded} from "
+                    f"{self.path}/{staging} up into the table, and run the job again."
+                )
         return [int(name.removeprefix(prefix)) for name in names]
 
     def partitions_of(self, rows: DataFrame) -> list[int]:

@@ -14,6 +14,8 @@ from yearline.sources.tables import BY_DECADE, AppendTable, PartitionedTable, by
 from yearline.streaming import current_values, monitors
 from yearline.streaming.upserts import stream_aggregate
 
+_VOLUME_STATE_STORES = 8
+
 
 def stream_newest_wins_upsert(
     spark: SparkSession, data_dir: str, work_dir: str | None = None
@@ -64,7 +66,10 @@ def stream_daily_fetch_volumes(
 ) -> DataFrame:
     """Running counts of records per fetch day and indicator, late ones included."""
     work_dir = work_dir or new_work_dir(spark)
-    counts = monitors.daily_fetch_volumes(BRONZE_RECORDS.stream(spark, data_dir))
+    # Each shuffle partition gets a state store, and days times indicators need only a few.
+    narrow = spark.newSession()
+    narrow.conf.set("spark.sql.shuffle.partitions", _VOLUME_STATE_STORES)
+    counts = monitors.daily_fetch_volumes(BRONZE_RECORDS.stream(narrow, data_dir))
     volumes = PartitionedTable(spark, f"{work_dir}/volumes", counts.schema, by_hash("fetch_date"))
     stream_aggregate(counts, volumes, ["fetch_date", "_indicator"], f"{work_dir}/progress")
     return volumes.read()
