@@ -57,3 +57,9 @@ def test_half_the_effort_still_finds_nearly_all_neighbours(spark):
 @pytest.mark.parametrize("points", [1, 3])
 def test_with_few_points_all_others_are_neighbours(spark, points):
     assert len(find_neighbours(spark, np.eye(points), 5)) == points * (points - 1)
+
+
+def test_vectors_may_be_of_any_numeric_type(spark):
+    points = spark.range(3).selectExpr("string(id) AS id", "array(id * id) AS vector")
+    found = nearest_neighbours(points, 1)
+    assert_rows(found, [("0", 1, "1", 1), ("1", 1, "0", 1), ("2", 1, "1", 3)])

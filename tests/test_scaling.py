@@ -9,6 +9,7 @@ from tests.builders import physical_plan
 from yearline.operators import ordered
 from yearline.operators.conform import keyed_values
 from yearline.operators.joins import broadcast_if_small, lookup, salted_lookup
+from yearline.operators.latest import keep_latest
 from yearline.operators.merge import upsert
 from yearline.operators.observations import observations
 from yearline.operators.skew import HOT_ROWS_SETTING
@@ -54,6 +55,13 @@ def test_a_hot_key_is_split_in_a_merge(spark, skewed, copies):
     assert largest_share(upsert(target, source, ["key"])) < 0.1
 
 
+def test_a_merge_with_a_hot_key_shuffles_its_source_once(spark, skewed):
+    batch = spark.range(ROWS).selectExpr("id % 1000 AS key", "double(id) AS value")
+    merged = upsert(skewed, keep_latest(batch, ["key"], ["value"]), ["key"])
+    merged.collect()
+    assert physical_plan(merged).count("ReusedExchange") == 1
+
+
 def test_salting_splits_exact_copies_and_keeps_each_row_once(spark, skewed):
     found = salted_lookup(skewed.select("key"), spark.range(ROWS).toDF("key"), ["key"])
     assert largest_share(found) < 0.1

@@ -8,7 +8,7 @@ from yearline.functions.numbers import parse_number
 from yearline.functions.text import digit_shape, is_blank, named, trimmed_or_null
 from yearline.functions.times import iso_micros, month_of, utc_micros, whole_seconds
 from yearline.operators import ordered
-from yearline.operators.cleaning import text_columns, where_parsed
+from yearline.operators.cleaning import fenced, text_columns
 from yearline.operators.conform import keyed_values, record_keys
 from yearline.operators.joins import lookup
 from yearline.operators.latest import latest_few
@@ -44,9 +44,8 @@ def cast_failures(bronze: DataFrame) -> DataFrame:
         F.when(parse_number(F.col(name), kind).isNull(), F.col(name)).alias(name)
         for name, kind in _TYPED_COLUMNS.items()
     )
-    any_unreadable = F.coalesce(*_TYPED_COLUMNS).isNotNull()
     return (
-        where_parsed(bronze.select("_batch_id", *unreadable), any_unreadable)
+        fenced(bronze.select("_batch_id", *unreadable))
         .unpivot("_batch_id", list(_TYPED_COLUMNS), "column_name", "text")
         .where(F.col("text").isNotNull())
         .groupBy("column_name", digit_shape("text").alias("shape"))

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from yearline.functions.json_text import coded_label
 from yearline.functions.numbers import is_finite
 from yearline.functions.text import trimmed_or_null
-from yearline.operators.cleaning import all_present, where_parsed
+from yearline.operators.cleaning import all_present, fenced
 from yearline.operators.components import connected_components
 from yearline.operators.conform import newest_values
 from yearline.operators.joins import lookup, salted_lookup
@@ -27,7 +27,7 @@ def _raw_code() -> Column:
 
 def _code_pairs(rows: DataFrame, code: Column | str) -> DataFrame:
     cleaned = [trimmed_or_null(code).alias(CODE), trimmed_or_null(SECOND_CODE).alias(SECOND_CODE)]
-    return where_parsed(rows.select(cleaned), F.col(CODE).isNotNull())
+    return fenced(rows.select(cleaned)).where(F.col(CODE).isNotNull())
 
 
 def dimension(bronze: DataFrame) -> DataFrame:
@@ -48,7 +48,8 @@ def dimension(bronze: DataFrame) -> DataFrame:
         return F.max(given)[column].alias(column)
 
     return (
-        where_parsed(cleaned, F.col(CODE).isNotNull())
+        fenced(cleaned)
+        .where(F.col(CODE).isNotNull())
         .groupBy(CODE, "country_name", SECOND_CODE)
         .agg(F.max(FETCHED_AT).alias(FETCHED_AT), F.sum("row_count").alias("row_count"))
         .groupBy(CODE)

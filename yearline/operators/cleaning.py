@@ -72,11 +72,10 @@ def split_by_quality(rows: DataFrame, flag: str = "dq_flag") -> tuple[DataFrame,
     return accepted, rows.where(~F.col(flag).eqNullSafe(ACCEPTED_FLAG))
 
 
-def where_parsed(rows: DataFrame, condition: Column) -> DataFrame:
-    """Like `where`, for a condition on columns that were costly to compute.
+def fenced(rows: DataFrame) -> DataFrame:
+    """The same rows, with later filters kept from moving into the costly steps that made them.
 
     Catalyst moves a filter below a projection by copying the projected expressions into it, which
-    would parse every row twice. It leaves the filter alone if the projection depends on the task.
+    would parse every row twice. It stops at a projection that depends on the task.
     """
-    pinned = rows.select("*", F.spark_partition_id().alias("_task"))
-    return pinned.where(condition & (F.col("_task") >= 0)).drop("_task")
+    return rows.select("*", F.spark_partition_id().alias("_task")).where("_task >= 0").drop("_task")

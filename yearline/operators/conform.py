@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from yearline.functions.json_text import coded_label
 from yearline.functions.numbers import finite_or_null, parse_number
 from yearline.functions.text import first_present
-from yearline.operators.cleaning import all_present, trim_strings, where_parsed
+from yearline.operators.cleaning import all_present, fenced, trim_strings
 from yearline.operators.latest import keep_latest
 from yearline.schemas import BRONZE, KEY, NEWEST, SILVER, VALUE
 
@@ -60,7 +60,7 @@ def conform_records(bronze: DataFrame, strict: bool = False) -> DataFrame:
 
 def keyed_records(bronze: DataFrame) -> DataFrame:
     """The conformed bronze rows that have a complete key."""
-    return where_parsed(conform_records(bronze), all_present(KEY))
+    return fenced(conform_records(bronze)).where(all_present(KEY))
 
 
 def record_keys(bronze: DataFrame, *others: Column | str) -> DataFrame:
@@ -74,7 +74,7 @@ def keyed_values(bronze: DataFrame, columns: tuple[str, ...] = NEWEST) -> DataFr
     `gdp_value` is null unless it is finite; any other column comes as it is stored.
     """
     others = (_parsed_columns()[name].alias(name) if name == VALUE else name for name in columns)
-    keyed = where_parsed(record_keys(bronze, *others), all_present(KEY))
+    keyed = fenced(record_keys(bronze, *others)).where(all_present(KEY))
     return keyed.withColumn(VALUE, finite_or_null(F.col(VALUE))) if VALUE in columns else keyed
 
 

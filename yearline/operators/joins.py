@@ -7,7 +7,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from yearline.operators.skew import find_hot_groups
+from yearline.operators.skew import find_hot_groups, scatter
 from yearline.session import checkpointed
 
 BROADCAST_BYTES = 16 * 2**20
@@ -34,14 +34,14 @@ def salted_lookup(
     """`lookup` for stored or raw rows, among which one key may be repeated without limit.
 
     Spark judges skew by compressed size, and copies of one row compress to almost nothing. Here the
-    hot keys are found by counting. Their rows are dealt out by input partition, which is the same
-    when a task is retried, and only their rows of `table` are copied to meet them.
+    hot keys are found by counting. Their rows are dealt out to several tasks, and only their rows
+    of `table` are copied to meet them.
     """
     hot = find_hot_groups(rows, keys)
     if hot is None:
         return lookup(rows, table, keys, how)
     salts = hot.slices
-    dealt = rows.withColumn(_SALT, F.spark_partition_id() % salts)
+    dealt = rows.withColumn(_SALT, F.pmod(scatter(), salts))
     copied = table.withColumn(_SALT, F.explode(F.sequence(F.lit(0), salts - 1)))
     return lookup(dealt, copied, [*keys, _SALT], how).drop(_SALT)
 

@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from yearline.operators.cleaning import fenced
 from yearline.operators.joins import salted_lookup
 from yearline.operators.skew import find_hot_groups
 
@@ -20,7 +21,7 @@ def upsert(
     are inserted, and nothing is deleted.
 
     One outer join does the work, reusing the partitioning of a freshly deduplicated source. Target
-    rows of hot keys stay out of its shuffle and are updated where they are read.
+    rows of hot keys stay out of it, and are dealt evenly to several tasks instead.
     """
     keys = list(keys)
     values = [name for name in target.columns if name not in keys]
@@ -39,13 +40,12 @@ def upsert(
     hot = find_hot_groups(target, keys)
     if hot is None:
         return merged(target, source, "full")
-    hot_target, hot_source = target.where(hot.contains), source.where(hot.contains)
-    # The source has one row per key, so at most MAX_HOT_GROUPS rows are broadcast.
-    return (
-        merged(target.where(~hot.contains), source.where(~hot.contains), "full")
-        .unionByName(merged(hot_target, F.broadcast(hot_source), "left"))
-        .unionByName(hot_source.join(hot_target.select(keys).distinct(), keys, "left_anti"))
-    )
+    # The fence lets both halves share the source's shuffle. Each broadcast has one row per hot key.
+    source, hot_rows = fenced(source), target.where(hot.contains)
+    hot_keys = F.broadcast(hot_rows.select(keys).distinct())
+    hot_source = F.broadcast(source.where(hot.contains))
+    ordinary = merged(target.where(~hot.contains), source.join(hot_keys, keys, "left_anti"), "full")
+    return ordinary.union(merged(hot_rows.repartition(hot.total_slices), hot_source, "left"))
 
 
 def replace_groups(target: DataFrame, groups: DataFrame, replacement: DataFrame) -> DataFrame:

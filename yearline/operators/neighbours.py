@@ -142,7 +142,8 @@ def nearest_neighbours(
     """
     with_self = count + 1
     site = F.transform("vector", lambda x: F.round(x, _SITE_DIGITS) + 0.0)
-    located = checkpointed(points.select("id", "vector", site.alias("site")))
+    typed = points.select("id", F.col("vector").cast("array<double>"))
+    located = checkpointed(typed.withColumn("site", site))
     pivots = _draw_pivots(located.select("site").distinct(), cell_size)
     effort = effort if len(pivots.value) > _FEW_CELLS else 1
 

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from yearline.operators.joins import lookup
-from yearline.operators.skew import find_hot_groups
+from yearline.operators.skew import find_hot_groups, scatter
 from yearline.session import checkpointed
 
 _SLICE = "_slice"
@@ -156,10 +156,9 @@ def _in_slices(
     slices: int,
 ) -> DataFrame:
     within_slice = Window.partitionBy(_SLICE, *group).orderBy(*order)
-    # Ties are broken by row and input partition, so even exact copies spread over several slices.
     # The cuts come from a sample, so the checkpoint makes sure that both readers see the same ones.
     windowed = checkpointed(
-        rows.withColumn("_tiebreak", F.xxhash64("*", F.spark_partition_id()))
+        rows.withColumn("_tiebreak", scatter())
         .repartitionByRange(slices, *group, *order, "_tiebreak")
         .withColumn(_SLICE, F.spark_partition_id())
         .drop("_tiebreak")

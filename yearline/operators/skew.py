@@ -44,6 +44,14 @@ class HotGroups:
         return sum(self.slices_by_hash.values())
 
 
+def scatter() -> Column:
+    """A number that tells rows apart, even exact copies if they are in different input partitions.
+
+    Unlike a random number or a row counter, it is the same when a lost task runs again.
+    """
+    return F.xxhash64("*", F.spark_partition_id())
+
+
 def find_hot_groups(rows: DataFrame, group: Sequence[str]) -> HotGroups | None:
     """The groups that would hold up a shuffle, if there are any.
 

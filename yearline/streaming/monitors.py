@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from yearline.functions.numbers import is_finite
 from yearline.functions.times import iso_micros, utc_date
-from yearline.operators.cleaning import where_parsed
+from yearline.operators.cleaning import fenced
 from yearline.operators.conform import keyed_values, newest_values, raw_fields
 from yearline.operators.joins import lookup, salted_lookup
 from yearline.schemas import (
@@ -61,7 +61,8 @@ def daily_fetch_volumes(bronze: DataFrame) -> DataFrame:
         LOADED_AT,
     )
     return (
-        where_parsed(dated, F.col("fetch_date").isNotNull())
+        fenced(dated)
+        .where(F.col("fetch_date").isNotNull())
         .groupBy("fetch_date", "_indicator")
         .agg(
             F.count("*").alias("row_count"),
