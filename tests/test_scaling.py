@@ -5,10 +5,10 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
-from tests.builders import physical_plan
+from tests.builders import frame, physical_plan
 from yearline.operators import ordered
 from yearline.operators.conform import keyed_values
-from yearline.operators.joins import broadcast_if_small, lookup, salted_lookup
+from yearline.operators.joins import broadcast_if_small, lookup, salted_lookup, within_range_of
 from yearline.operators.latest import keep_latest
 from yearline.operators.merge import upsert
 from yearline.operators.observations import observations
@@ -89,6 +89,13 @@ def test_observations_are_pruned_and_reduced_before_the_shuffle(spark, settings,
     assert "country_name" not in plan
 
 
+def test_the_range_of_wanted_years_reaches_the_scan(spark, settings, sample_dir):
+    settings({"spark.sql.maxMetadataStringLength": 1000})
+    wanted = frame(spark, "year int", [(2021,), (None,), (2023,)])
+    plan = physical_plan(SILVER_OBSERVATIONS.read(spark, sample_dir).where(within_range_of(wanted)))
+    assert "Or(IsNull(year),And(GreaterThanOrEqual(year,2021),LessThanOrEqual(year,2023)))" in plan
+
+
 def test_raw_rows_are_parsed_once_and_without_a_shuffle(spark, sample_dir):
     plan = physical_plan(keyed_values(BRONZE_RECORDS.read(spark, sample_dir)))
     assert plan.count("RLIKE(date") == 1

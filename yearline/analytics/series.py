@@ -93,7 +93,7 @@ def latest_values(silver: DataFrame, as_of: int) -> DataFrame:
 
 def growth_by_decade(silver: DataFrame) -> DataFrame:
     """Compound yearly growth between the first and last positive observation of each decade."""
-    decade = (F.col("year") - F.pmod("year", F.lit(10))).alias("decade")
+    decade = F.try_subtract("year", F.pmod("year", F.lit(10))).alias("decade")
     years = F.max("year") - F.min("year")
     growth = annual_growth_pct(F.max_by(VALUE, "year"), F.min_by(VALUE, "year"), years)
     return (
@@ -111,7 +111,8 @@ def growth_by_decade(silver: DataFrame) -> DataFrame:
 
 def rolling_volatility(silver: DataFrame, years: int = 10, min_rates: int = 3) -> DataFrame:
     """The mean and standard deviation of growth over the calendar years that end with each rate."""
-    period = along_series().rangeBetween(1 - years, Window.currentRow)
+    by_year = Window.partitionBy(*SERIES).orderBy(F.col("year").cast("long"))
+    period = by_year.rangeBetween(1 - years, Window.currentRow)
     count = F.count("*").over(period)
     deviation = F.when(count >= min_rates, F.stddev_samp("growth_pct").over(period))
     # A deviation is a square root, which magnifies rounding errors.

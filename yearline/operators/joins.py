@@ -4,7 +4,7 @@ import operator
 from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from yearline.operators.skew import find_hot_groups, scatter
@@ -54,3 +54,16 @@ def broadcast_if_small(table: DataFrame, max_bytes: int = BROADCAST_BYTES) -> Da
     stored = checkpointed(table)
     (size,) = stored.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()
     return F.broadcast(stored) if (size or 0) <= max_bytes else stored
+
+
+def within_range_of(wanted: DataFrame) -> Column:
+    """A filter that passes at least the rows that match a row of `wanted` in all its columns.
+
+    Unlike a join, it reaches the Parquet scan, which then skips files by their statistics.
+    """
+    ranges = wanted.agg(*(F.array(F.min(name), F.max(name)) for name in wanted.columns)).first()
+    inside = (
+        F.col(name).isNull() | F.col(name).between(*bounds)
+        for name, bounds in zip(wanted.columns, ranges, strict=True)
+    )
+    return reduce(operator.and_, inside)

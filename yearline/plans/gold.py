@@ -14,7 +14,7 @@ from pyspark.sql.types import StructType
 
 from yearline.functions.times import utc_literal, utc_now
 from yearline.operators.cleaning import filter_equals
-from yearline.operators.joins import broadcast_if_small, salted_lookup
+from yearline.operators.joins import broadcast_if_small, salted_lookup, within_range_of
 from yearline.operators.marts import growth_mart, ranking_mart
 from yearline.operators.merge import replace_groups
 from yearline.operators.summaries import high_water_mark
@@ -117,7 +117,8 @@ def refresh_incrementally(
     touched = broadcast_if_small(new.select(*mart.unit).distinct())
 
     def rebuild(stored: DataFrame, units: DataFrame) -> DataFrame:
-        rebuilt = mart.build(salted_lookup(silver, units, mart.unit, "left_semi"))
+        nearby = silver.where(within_range_of(units))
+        rebuilt = mart.build(salted_lookup(nearby, units, mart.unit, "left_semi"))
         return replace_groups(stored, units, rebuilt.select(mart.schema.names))
 
     table.rewrite(touched, rebuild)
