@@ -8,14 +8,13 @@ import pytest
 from tests.awkward_tables import write_awkward_tables
 from yearline.operators.skew import HOT_ROWS_SETTING
 from yearline.plans.warehouse import Warehouse
-from yearline.session import CHECKPOINT_SETTING, local_session
+from yearline.session import local_session
 
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     """A small session. Its time zone is far from UTC, as no result may depend on that."""
     settings = {
-        CHECKPOINT_SETTING: str(tmp_path_factory.mktemp("shared")),
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
         "spark.sql.session.timeZone": "America/St_Johns",
         "spark.sql.shuffle.partitions": "3",
@@ -24,7 +23,10 @@ def spark(tmp_path_factory):
         "spark.driver.defaultJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
     }
     session = local_session(8, settings)
-    session.sparkContext.setLogLevel("OFF")
+    context = session.sparkContext
+    context.setLogLevel("OFF")
+    if context.getCheckpointDir() is None:
+        context.setCheckpointDir(str(tmp_path_factory.mktemp("shared")))
     return session
 
 

@@ -48,7 +48,7 @@ def test_any_batch_id_gets_a_folder_of_its_own(spark, tmp_path):
     assert len({path.name.lower() for path in tmp_path.glob("fetch=*")}) == len(ids)
 
 
-def test_a_failed_fetch_is_reported_and_lands_whole_once_it_is_repaired(spark, warehouse):
+def test_a_failed_fetch_is_reported_and_lands_whole_once_it_is_repaired(spark, warehouse, caplog):
     def page(value):
         return envelope([record("AA", 2020, value)], pages=2)
 
@@ -60,6 +60,7 @@ def test_a_failed_fetch_is_reported_and_lands_whole_once_it_is_repaired(spark, w
     ]
     report = warehouse.ingest(frame(spark, RESPONSES, responses))
     assert_rows(report.failed_fetches, [("failed", 1, 2, "http_error")])
+    assert "failed (http_error)" in caplog.text
     assert_rows(report.sample.select("value"), [("2",)])
 
     responses.append(response(5, "failed", page(4), page=2))

@@ -1,6 +1,6 @@
 """Properties of the physical plans that decide whether a job holds up on a large cluster."""
 
-from types import SimpleNamespace
+from unittest.mock import Mock
 
 import pytest
 from pyspark.sql import functions as F
@@ -15,7 +15,7 @@ from yearline.operators.observations import observations
 from yearline.operators.skew import HOT_ROWS_SETTING
 from yearline.operators.summaries import row_count
 from yearline.schemas import OUTPUT
-from yearline.session import CHECKPOINT_SETTING, new_work_dir, shared_folder
+from yearline.session import CHECKPOINT_SETTING, new_work_dir
 from yearline.sources.exports import BRONZE_RECORDS, SILVER_OBSERVATIONS
 
 ROWS = 60_000
@@ -102,11 +102,17 @@ def test_raw_rows_are_parsed_once_and_without_a_shuffle(spark, sample_dir):
     assert "Exchange" not in plan
 
 
-def test_work_is_kept_in_the_configured_shared_folder(spark):
-    assert new_work_dir(spark).startswith(spark.conf.get(CHECKPOINT_SETTING))
+def cluster_session(settings: dict[str, str]) -> Mock:
+    """Stands in for a session on a cluster."""
+    return Mock(conf=settings, sparkContext=Mock(master="yarn", getCheckpointDir=lambda: None))
+
+
+def test_work_is_kept_in_the_configured_shared_folder():
+    session = cluster_session({CHECKPOINT_SETTING: "hdfs:///shared"})
+    assert new_work_dir(session).startswith("hdfs:///shared/")
+    session.sparkContext.setCheckpointDir.assert_called_once_with("hdfs:///shared")
 
 
 def test_a_cluster_never_falls_back_to_a_local_folder():
-    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match=CHECKPOINT_SETTING):
-        shared_folder(SimpleNamespace(conf={}, sparkContext=context))
+        new_work_dir(cluster_session({}))

@@ -10,7 +10,7 @@ from yearline.functions.numbers import MAD_TO_SIGMA, NOISE, without_noise
 from yearline.operators import ordered
 from yearline.operators.cleaning import filter_equals
 from yearline.operators.joins import broadcast_if_small, lookup
-from yearline.operators.latest import top_ranks
+from yearline.operators.latest import leading_values
 from yearline.operators.marts import COUNTRY, ranking_mart
 from yearline.operators.observations import (
     growth_rates,
@@ -59,14 +59,20 @@ def rank_moves(silver: DataFrame) -> DataFrame:
 def largest_countries(silver: DataFrame, indicator: str, places: int = 10) -> DataFrame:
     """Each year's leaders in one indicator, with their own and their cumulative share."""
     values = positive_observations(silver, indicator)
-    leaders = top_ranks(values, ["year"], VALUE, places, "rank_in_year")
-    totals = values.groupBy("year").agg(F.sum(VALUE).alias("total"))
-    down_the_ranks = Window.partitionBy("year").orderBy("rank_in_year")
-    per_rank = leaders.groupBy("year", "rank_in_year").agg(
-        F.sum(F.sum(VALUE)).over(down_the_ranks).alias("cumulative")
+    level = ["year", VALUE]
+    ranks = leading_values(values, ["year"], VALUE, places, "rank_in_year")
+    # Each year is reduced to one sum per leading rank, and one for all other countries.
+    per_rank = (
+        lookup(values, ranks, level, "left")
+        .groupBy("year", "rank_in_year")
+        .agg(F.sum(VALUE).alias("sum"), F.max(VALUE).alias(VALUE))
     )
-    shares = lookup(leaders, per_rank.join(totals, "year"), ["year", "rank_in_year"])
-    return shares.select(
+    year = Window.partitionBy("year")
+    sums = {
+        "total": F.sum("sum").over(year),
+        "cumulative": F.sum("sum").over(year.orderBy(F.desc(VALUE))),
+    }
+    return lookup(values, per_rank.withColumns(sums).dropna(subset="rank_in_year"), level).select(
         "year",
         "country_code",
         VALUE,

@@ -113,15 +113,18 @@ def rolling_volatility(silver: DataFrame, years: int = 10, min_rates: int = 3) -
     """The mean and standard deviation of growth over the calendar years that end with each rate."""
     by_year = Window.partitionBy(*SERIES).orderBy(F.col("year").cast("long"))
     period = by_year.rangeBetween(1 - years, Window.currentRow)
-    count = F.count("*").over(period)
-    deviation = F.when(count >= min_rates, F.stddev_samp("growth_pct").over(period))
+    statistics = {"count": F.count, "mean": F.avg, "deviation": F.stddev_samp}
+    rolling = growth_rates(observations(silver)).withColumns(
+        {name: statistic("growth_pct").over(period) for name, statistic in statistics.items()}
+    )
+    deviation = F.when(F.col("count") >= min_rates, F.col("deviation"))
     # A deviation is a square root, which magnifies rounding errors.
     tolerance = 1e-6
-    return growth_rates(observations(silver)).select(
+    return rolling.select(
         *KEY,
         without_noise(F.col("growth_pct"), tolerance).alias("growth_pct"),
-        count.cast("int").alias("rate_count"),
-        without_noise(F.avg("growth_pct").over(period), tolerance).alias("mean_growth_pct"),
+        F.col("count").cast("int").alias("rate_count"),
+        without_noise(F.col("mean"), tolerance).alias("mean_growth_pct"),
         without_noise(deviation, tolerance).alias("volatility"),
     )
 

@@ -148,14 +148,20 @@ def unit_errors(silver: DataFrame, min_digits: int = 2, tolerance: float = 2) ->
     the decimal point by `min_digits` or more must bring the value within the same factor of that.
     """
     year, level = F.col("year").cast("double"), F.log10(VALUE)
-    before, after = (step(level).over(along_series()) for step in (F.lag, F.lead))
-    first_year, last_year = (step(year).over(along_series()) for step in (F.lag, F.lead))
+    flanks = {
+        "before": F.lag(level).over(along_series()),
+        "after": F.lead(level).over(along_series()),
+        "first_year": F.lag(year).over(along_series()),
+        "last_year": F.lead(year).over(along_series()),
+    }
+    before, after, first_year, last_year = map(F.col, flanks)
     on_line = before + (after - before) * (year - first_year) / (last_year - first_year)
     slack = math.log10(tolerance) + NOISE
     expected = F.col("expected")
     digits = F.round(expected - level)
     return (
         observations(silver)
+        .withColumns(flanks)
         .withColumn("expected", F.when(F.abs(after - before) <= slack, on_line))
         .where((F.abs(digits) >= min_digits) & (F.abs(expected - level - digits) <= slack))
         .select(

@@ -41,18 +41,24 @@ def latest_few(rows: DataFrame, keys: Sequence[str], order: Sequence[str], count
     return _greatest(rows, keys, order, count).drop(_PLACE)
 
 
+def leading_values(
+    rows: DataFrame, group: Sequence[str], measure: str, places: int, rank_as: str
+) -> DataFrame:
+    """The distinct values that rank at most `places` in each group, and their ranks.
+
+    The first `places` rows of a group already show all values that make the cut. Null is unranked.
+    """
+    leading = _greatest(rows.where(F.col(measure).isNotNull()), group, [measure], places)
+    return leading.groupBy(*group, measure).agg(F.min(_PLACE).alias(rank_as))
+
+
 def top_ranks(
     rows: DataFrame, group: Sequence[str], measure: str, places: int, rank_as: str
 ) -> DataFrame:
-    """Rows that rank at most `places` in their group, ties included. Null is unranked.
+    """Rows that rank at most `places` in their group, ties included.
 
-    The first `places` rows of a group already show every value that makes the cut. Their ranks are
-    joined back by value, so a tie of any size is neither cut off nor sorted in one task.
+    Ranks are joined back by value, so a tie of any size is neither cut off nor sorted in one task.
     """
     ranked = rows.where(F.col(measure).isNotNull())
-    leading_values = (
-        _greatest(ranked, group, [measure], places)
-        .groupBy(*group, measure)
-        .agg(F.min(_PLACE).alias(rank_as))
-    )
-    return lookup(ranked, leading_values, [*group, measure])
+    ranks = leading_values(ranked, group, measure, places, rank_as)
+    return lookup(ranked, ranks, [*group, measure])

@@ -56,15 +56,20 @@ def stamped_lines(responses: DataFrame, source: str = FETCH_SOURCE) -> DataFrame
     return stamped.select("batch_id", line.alias("line"))
 
 
+def _warn_of(failed: DataFrame) -> None:
+    if examples := preview(failed.select("batch_id", "first_failure")).collect():
+        named = ", ".join(f"{batch_id} ({failure})" for batch_id, failure in examples)
+        logger.warning("%d fetches failed and are left out, among them %s", failed.count(), named)
+
+
 def land_fetches(responses: DataFrame, landing_dir: str, source: str = FETCH_SOURCE) -> DataFrame:
     """Land the records of every sound fetch that has not landed yet, and return the failed fetches.
 
     A fetch with a page that was never answered well lands nothing, so it can be tried again whole.
     """
     answers = checkpointed(envelopes.page_answers(responses))
-    failed = envelopes.failed_fetches(answers)
-    if failures := failed.count():
-        logger.warning("%d fetches have a page without a good response and are left out", failures)
+    failed = checkpointed(envelopes.failed_fetches(answers))
+    _warn_of(failed)
     sound = lookup(answers, failed, ["batch_id"], "left_anti")
     waiting = landing.not_landed(sound, landing_dir, "batch_id")
     pages = responses.join(waiting, ["batch_id", "page", "response_id"], "left_semi")
@@ -105,5 +110,5 @@ def ingest(
     load_landing(landing_dir, bronze, checkpoint)
     stored = bronze.read()
     report = IngestReport(failed, stored.count(), preview(stored))
-    logger.info("%s holds %d rows", bronze.path, report.row_count)
+    logger.info("Bronze holds %d rows, among them %s", report.row_count, report.sample.collect())
     return report
