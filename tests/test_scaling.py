@@ -1,5 +1,7 @@
 """Properties of the physical plans that decide whether a job holds up on a large cluster."""
 
+from collections import Counter
+from itertools import islice
 from unittest.mock import Mock
 
 import pytest
@@ -74,6 +76,27 @@ def test_a_hot_group_is_ranked_by_many_tasks(skewed, measure):
     assert largest_share(ordered.rank_within(rows, ["key"], "measure", "rank")) < 0.1
 
 
+@pytest.mark.parametrize(
+    "job",
+    [
+        lambda rows, one_per_key: upsert(rows, one_per_key, ["key"], if_greater=["value"]),
+        lambda rows, one_per_key: salted_lookup(rows, one_per_key, ["key"], "left_semi"),
+        lambda rows, _: ordered.rank_within(rows, ["key"], "value", "rank"),
+    ],
+    ids=["merge", "salted join", "sliced window"],
+)
+def test_losing_all_shuffle_output_midway_loses_and_repeats_no_row(spark, skewed, job):
+    result = job(skewed, spark.range(ROWS).selectExpr("id AS key", "0.5d AS value"))
+    expected = Counter(result.collect())
+
+    rows = result.toLocalIterator()
+    first_part = list(islice(rows, ROWS // 2))
+    executor = spark._jvm.org.apache.spark.SparkEnv.get()
+    executor.mapOutputTracker().removeOutputsOnExecutor(executor.executorId())
+
+    assert Counter([*first_part, *rows]) == expected
+
+
 @pytest.mark.parametrize(("max_bytes", "broadcast"), [(10**7, True), (10**3, False)])
 def test_a_table_is_broadcast_only_within_the_size_limit(skewed, max_bytes, broadcast):
     totals = broadcast_if_small(row_count(skewed, ["key"]), max_bytes)
