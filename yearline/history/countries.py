@@ -97,7 +97,7 @@ def identity_groups(bronze: DataFrame, silver: DataFrame) -> DataFrame:
     # Linking each code to the smallest that shares its second code connects them without pairing.
     smallest = pairs.dropna().groupBy(SECOND_CODE).agg(F.min(CODE).alias("linked_to"))
     links = lookup(pairs, smallest, [SECOND_CODE]).select(CODE, "linked_to")
-    linked = connected_components(links).toDF(CODE, "group_code")
+    linked = checkpointed(connected_components(links)).toDF(CODE, "group_code")
     members = (
         pairs.select(CODE)
         .distinct()

@@ -7,7 +7,7 @@ grows with the logarithm of a chain's length, and the number of edges never grow
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from yearline.operators.joins import lookup
+from yearline.operators.joins import broadcast_if_small, lookup
 from yearline.session import checkpointed
 
 
@@ -30,22 +30,34 @@ def _small_star(edges: DataFrame) -> DataFrame:
     return relinked.select(F.when(low == lowest, high).otherwise(low), lowest).toDF("high", "low")
 
 
-def _all_stars(edges: DataFrame) -> bool:
-    """Whether each node that points to a smaller one has no other edge."""
-    ends = edges.select(F.posexplode(F.array("low", "high")).alias("points_down", "node"))
-    unsettled = (F.max("points_down") == 1) & (F.count("*") > 1)
-    return ends.groupBy("node").agg(unsettled.alias("unsettled")).where("unsettled").isEmpty()
+def _inner_nodes(edges: DataFrame) -> DataFrame:
+    """The nodes that point to a smaller one and have another edge too. A set of stars has none."""
+    ends = edges.select(F.posexplode(F.array("low", "high")).alias("points_down", "high"))
+    inner = (F.max("points_down") == 1) & (F.count("*") > 1)
+    return ends.groupBy("high").agg(inner.alias("is_inner")).where("is_inner").select("high")
+
+
+def _stars(edges: DataFrame) -> DataFrame:
+    """The same components, with every node linked straight to the smallest of its own."""
+    edges = checkpointed(edges)
+    while not _inner_nodes(edges).isEmpty():
+        edges = checkpointed(_small_star(checkpointed(_large_star(edges))).distinct())
+    return edges
 
 
 def connected_components(links: DataFrame) -> DataFrame:
     """From two columns of linked nodes to each `node` and the smallest node of its `component`.
 
-    The smallest node of a component is not listed itself.
+    The smallest node of a component is not listed itself. Most nodes usually hang on a single
+    smaller one; they sit out the passes, and follow that node at the end.
     """
     oriented = links.select(
         F.greatest(*links.columns).alias("high"), F.least(*links.columns).alias("low")
     )
     edges = checkpointed(oriented.where(F.col("high") != F.col("low")).distinct())
-    while not _all_stars(edges):
-        edges = checkpointed(_small_star(_large_star(edges)).distinct())
-    return edges.toDF("node", "component")
+    inner = broadcast_if_small(_inner_nodes(edges))
+    stars = _stars(lookup(edges, inner, ["high"], "left_semi"))
+    leaves = lookup(edges, inner, ["high"], "left_anti")
+    attached = lookup(leaves, stars.toDF("low", "lowest"), ["low"], "left")
+    members = stars.union(attached.select("high", F.coalesce("lowest", "low")))
+    return members.toDF("node", "component")
