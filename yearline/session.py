@@ -20,7 +20,7 @@ _SINGLE_MACHINE = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
     "spark.driver.memory": "4g",
-    "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -Xmn512m -XX:MetaspaceSize=512m",
+    "spark.driver.extraJavaOptions": "-Xmn512m -XX:MetaspaceSize=512m",
     "spark.buffer.pageSize": "1m",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.files.openCostInBytes": "128k",
