@@ -17,5 +17,7 @@ def with_shared_relations(statement: str) -> str:
 def sql_definition(query: Callable) -> str | None:
     """The query's statement over the exported tables; None where SQL cannot state the result."""
     package = query.__module__.rpartition(".")[0]
+    if not package:
+        return None
     statement = files(package) / "sql" / f"{query.__name__}.sql"
     return with_shared_relations(statement.read_text()) if statement.is_file() else None
