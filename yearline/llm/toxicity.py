@@ -30,11 +30,13 @@ THRESHOLD = 0.5
 
 _PUNCTUATION = "!\"#$%&'()*+,-./:;<=>?@[\\]^_`{|}~¡«»¿‘’“”„…"
 _ENDS_SENTENCE = np.isin(np.arange(256), list(b".!?"))
-_STEM_BYTES = range(4, 9)
+_STEM_BYTES = range(3, 9)
 
 # The likelihood-ratio statistic that a feature must reach to be considered: p = 0.001.
 _MIN_ASSOCIATION = 10.8
-_STEPS = 400
+# Each feature is taken to have been seen in this many more documents of the usual kind.
+_SMOOTHING = 1.0
+_STEPS = 300
 
 _SCORES = """
     score double, predicted int,
@@ -47,13 +49,14 @@ class Training:
     """The model is fitted on a sample of the labelled documents, each of them whole.
 
     Of either class, the sample holds at most `max_documents` and `max_bytes` of text, chosen by a
-    hash of the id. `penalty` is the L1 penalty on the weights, in log-likelihood per unit.
+    hash of the id. `shrinkage` pulls each weight towards what its feature suggests alone; without
+    it, an insult that was only ever seen beside others would be explained away.
     """
 
     max_documents: int = 4000
     max_bytes: int = 12 * 2**20
     max_features: int = 20_000
-    penalty: float = 0.5
+    shrinkage: float = 0.02
 
 
 @dataclass(frozen=True)
@@ -135,8 +138,13 @@ def _log_likelihood(hits: np.ndarray, trials: int) -> np.ndarray:
     return hits * np.log(rate) + (trials - hits) * np.log1p(-rate)
 
 
-def _suspects(batches: list[_Sentences], toxic: np.ndarray, limit: int) -> np.ndarray:
-    """The features that are clearly more common among toxic documents, strongest first."""
+def _suspects(
+    batches: list[_Sentences], toxic: np.ndarray, limit: int
+) -> tuple[np.ndarray, np.ndarray]:
+    """The features that are clearly more common among toxic documents, and their prior weights.
+
+    A prior weight is the smoothed log-odds that a document with the feature is toxic, if positive.
+    """
     tallies, first_text = [], 0
     for batch in batches:
         features = batch.features[batch.numbers]
@@ -158,7 +166,9 @@ def _suspects(batches: list[_Sentences], toxic: np.ndarray, limit: int) -> np.nd
     )
     association[in_toxic <= in_all * toxic.mean()] = 0
     strongest = np.argsort(-association, kind="stable")[:limit]
-    return features[strongest[association[strongest] >= _MIN_ASSOCIATION]]
+    chosen = strongest[association[strongest] >= _MIN_ASSOCIATION]
+    odds = (in_toxic + _SMOOTHING * toxic.mean()) / (in_all - in_toxic + _SMOOTHING)
+    return features[chosen], np.log(odds[chosen]).clip(min=0)
 
 
 def _fit_noisy_or(
@@ -166,7 +176,8 @@ def _fit_noisy_or(
     feature: np.ndarray,
     text_of: np.ndarray,
     sample: pa.Table,
-    penalty: float,
+    priors: np.ndarray,
+    shrinkage: float,
 ) -> tuple[float, np.ndarray]:
     """Maximise the penalised likelihood of the labels by projected Adam steps.
 
@@ -175,7 +186,7 @@ def _fit_noisy_or(
     toxic, importance = sample["toxic"].to_numpy(), sample["stands_for"].to_numpy()
     importance = importance / importance.mean()
     # The last parameter is the bias.
-    parameters = np.append(np.ones(feature.max(initial=-1) + 1), -7.0)
+    parameters = np.append(priors + 1, -7.0)
     mean, square = np.zeros_like(parameters), np.zeros_like(parameters)
     for step in range(1, _STEPS + 1):
         logits = parameters[-1] + np.bincount(sentence, parameters[feature], len(text_of))
@@ -183,7 +194,8 @@ def _fit_noisy_or(
         total = np.bincount(text_of, hazards, len(sample)).clip(1e-12, 50)
         by_text = importance * np.where(toxic, -1 / np.expm1(total), 1)
         by_sentence = by_text[text_of] * -np.expm1(-hazards)
-        by_feature = np.bincount(feature, by_sentence[sentence], len(parameters) - 1) + penalty
+        by_feature = np.bincount(feature, by_sentence[sentence], len(parameters) - 1)
+        by_feature = by_feature + shrinkage * (parameters[:-1] - priors)
         gradient = np.append(by_feature, by_sentence.sum())
 
         mean, square = 0.9 * mean + 0.1 * gradient, 0.99 * square + 0.01 * gradient**2
@@ -205,7 +217,7 @@ def train_toxicity(
     if len(sample) == 0:
         return ToxicityModel(-np.inf, np.empty(0, np.uint64), np.empty(0))
     batches = [_Sentences.of(batch["text"]) for batch in text_slices(sample.to_batches())]
-    features = _suspects(batches, sample["toxic"].to_numpy(), training.max_features)
+    features, priors = _suspects(batches, sample["toxic"].to_numpy(), training.max_features)
 
     sentence, feature, text_of, first_text = [], [], [], 0
     for batch in batches:
@@ -215,7 +227,7 @@ def train_toxicity(
         text_of.append(batch.texts + first_text)
         first_text += len(batch.words.per_text)
     design = map(np.concatenate, (sentence, feature, text_of))
-    bias, weights = _fit_noisy_or(*design, sample, training.penalty)
+    bias, weights = _fit_noisy_or(*design, sample, priors, training.shrinkage)
     return ToxicityModel(bias, features[weights > 0], weights[weights > 0])
 
 
