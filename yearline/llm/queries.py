@@ -43,7 +43,6 @@ def repetition_quality(spark: SparkSession, data_dir: str) -> DataFrame:
         "base_failed",
         "kept",
         "repeat_chars",
-        "longest_repeat",
     )
 
 
