@@ -22,7 +22,7 @@ def test_long_chains_stars_and_cycles_are_each_one_component(spark):
 
 
 def find_neighbours(spark, vectors: np.ndarray, count: int, effort: float = 1) -> list:
-    rows = [(f"{number:04d}", vector) for number, vector in enumerate(vectors.tolist())]
+    rows = [(f"{number:05d}", vector) for number, vector in enumerate(vectors.tolist())]
     points = frame(spark, "id string, vector array<double>", rows)
     return sorted(nearest_neighbours(points, count, effort, cell_size=20).collect())
 
@@ -47,11 +47,13 @@ def test_neighbours_are_found_across_cells_and_within_a_crowd(spark):
     assert len({(row["id"], row["neighbour"]) for row in found}) == len(found)
 
 
-def test_half_the_effort_still_finds_nearly_all_neighbours(spark):
-    vectors = np.random.default_rng(0).normal(size=(1500, 10))
-    fifth_nearest = np.sort(all_distances(vectors))[:, 4]
+@pytest.mark.parametrize("points", [100, 1500, 20_000])
+def test_half_the_effort_finds_nearly_all_neighbours_at_every_size(spark, points):
+    vectors = np.random.default_rng(0).normal(size=(points, 10))
     found = [row["distance"] for row in find_neighbours(spark, vectors, 5, effort=0.5)]
-    assert (np.reshape(found, (-1, 5)) <= fifth_nearest[:, None] + 1e-9).mean() >= 0.97
+    judged = vectors[:1500]
+    fifth = [np.partition(np.linalg.norm(vectors - each, axis=1), 5)[5] for each in judged]
+    assert (np.reshape(found, (-1, 5))[: len(judged)].T <= np.add(fifth, 1e-9)).mean() >= 0.97
 
 
 @pytest.mark.parametrize("points", [1, 3])

@@ -16,7 +16,7 @@ def growth_peers(
 ) -> DataFrame:
     """For each country that reports all of the last years, those with the nearest log growths.
 
-    Among many countries the search is approximate, and finds about 99% of the true peers.
+    The search is approximate at every size, and finds about 99% of the true peers.
     """
     recent = silver.where(F.col("year").between(last_year - years, last_year))
     path = F.sort_array(F.collect_list(F.struct("year", "log_growth")))["log_growth"]

@@ -23,12 +23,8 @@ from yearline.session import checkpointed, ship_with_tasks
 ship_with_tasks(__name__)
 
 CELL_SIZE = 1_000
-MAX_CELLS = 200_000
 SAME_PLACE = 1e-6
 
-# With no more cells than this, leaving some out would save next to nothing.
-_FEW_CELLS = 16
-
 _SITE_DIGITS = 9
 _ROUNDING_SLACK = 1e-12
 _UNBOUNDED = 1e100
@@ -56,10 +52,10 @@ def _nth_smallest(squared: np.ndarray, count: int) -> np.ndarray:
 
 
 def _draw_pivots(sites: DataFrame, cell_size: int) -> Broadcast:
-    """At most MAX_CELLS sites, so many that finding a cell costs no more than searching cells."""
+    """So many sites that finding a cell costs no more than searching cells: 3 √n at most."""
     total = sites.count()
     wanted = max(total / cell_size, math.sqrt(total) / 8)
-    cells = math.ceil(min(wanted, 3 * math.sqrt(total), MAX_CELLS))
+    cells = math.ceil(min(wanted, 3 * math.sqrt(total)))
     drawn = [site for (site,) in sites.orderBy(F.xxhash64("site")).take(cells)]
     return sites.sparkSession.sparkContext.broadcast(np.array(drawn))
 
@@ -145,7 +141,6 @@ def nearest_neighbours(
     typed = points.select("id", F.col("vector").cast("array<double>"))
     located = checkpointed(typed.withColumn("site", site))
     pivots = _draw_pivots(located.select("site").distinct(), cell_size)
-    effort = effort if len(pivots.value) > _FEW_CELLS else 1
 
     members = checkpointed(_assign_cells(_first_few(located, "site", ["id"], with_self), pivots))
     candidates = _search(_plan_visits(members, pivots, with_self, effort), members, with_self)
