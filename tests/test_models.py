@@ -4,7 +4,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tests.builders import frame, series_rows
+from tests.builders import assert_rows, frame, series_rows
 from tests.comparison import assert_same_rows
 from yearline.models import forecasts, quality, trends
 from yearline.schemas import OUTPUT, SILVER, VALUE
@@ -45,6 +45,25 @@ def test_a_lone_value_in_a_wrong_unit_is_restored_and_nothing_else_is(silver, tr
     assert found["corrected_value"] == pytest.approx(truth[10])
 
 
+def test_a_break_survives_one_value_of_the_wrong_sign(spark, truth):
+    values = truth * np.where(YEARS < 2015, 1, 5) * np.where(YEARS == 2005, -1, 1)
+    rows = trends.spliced(frame(spark, SILVER, series_rows("AA", 2000, values.tolist())))
+    assert_rows(rows.where("is_break").select("year"), [(2015,)])
+
+
+def test_one_digit_and_negative_series_are_repaired_but_not_real_swings(spark):
+    series = {
+        "tenfold": [101, 1020, 103],
+        "negative": [-101, -102_000, -103],
+        "changing sign": [101, -102_000, 103],
+        "rating": [1, 6, 1],
+    }
+    rows = [row for name, values in series.items() for row in series_rows(name, 2000, values)]
+    found = trends.unit_errors(frame(spark, SILVER, rows))
+    shown = found.select("country_code", "power_of_ten", F.round("corrected_value", 6))
+    assert_rows(shown, [("tenfold", -1, 102), ("negative", -3, -102)])
+
+
 def test_steady_growth_is_its_own_trend_and_is_projected_exactly(spark):
     steady = frame(spark, SILVER, series_rows("AA", 2014, [1.1**step for step in range(10)]))
     cycle = [row["cycle_ratio"] for row in trends.trend_and_cycle(steady).collect()]

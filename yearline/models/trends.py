@@ -86,12 +86,12 @@ def trend_and_cycle(silver: DataFrame, smoothing: float = 100) -> DataFrame:
 def _unusual_steps(observed: DataFrame) -> DataFrame:
     """Add each log `level` and `jump` net of the series' usual growth, and the usual `noise`.
 
-    All three are null for series that touch zero or go below it, as ratios mean nothing there.
+    A value at or below zero has no level, and the steps to and from it have no jump.
     """
     series, year = Window.partitionBy(*SERIES), F.col("year").cast("double")
     level, jump, years, drift = map(F.col, ("level", "jump", "years", "drift"))
     return (
-        observed.withColumn("level", F.when(F.min(VALUE).over(series) > 0, F.log(VALUE)))
+        observed.withColumn("level", F.when(F.col(VALUE) > 0, F.log(VALUE)))
         .withColumns(
             {
                 "jump": level - F.lag(level).over(along_series()),
@@ -124,7 +124,7 @@ def spliced(
     is_break = (
         (F.abs(jump) >= F.greatest(F.lit(math.log(min_ratio)), sigmas * F.col("noise")))
         & ((F.col("noise") > 0) | (F.col("drift") != 0))
-        & (F.least(F.count("*").over(before), F.count("*").over(after)) >= 2)
+        & (F.least(F.count(level).over(before), F.count(level).over(after)) >= 2)
         & (F.when(jump > 0, up).otherwise(down) >= F.abs(jump) / 2)
     )
     backwards = Window.partitionBy(*SERIES).orderBy(F.desc("year"))
@@ -140,35 +140,41 @@ def spliced(
     )
 
 
-def unit_errors(silver: DataFrame, min_digits: int = 2, tolerance: float = 2) -> DataFrame:
+def unit_errors(silver: DataFrame, tolerance: float = 2) -> DataFrame:
     """The lone observations that are off by a power of ten, each with its corrected value.
 
-    The observations on either side must agree within a factor of `tolerance`, which tells a wrong
-    unit from a lasting break. Steady growth between them gives the `expected_value`, and shifting
-    the decimal point by `min_digits` or more must bring the value within the same factor of that.
+    The observations on either side must have its sign and agree within a factor of `tolerance`,
+    which tells a wrong unit from a lasting break. Steady growth between them gives the
+    `expected_value`, and shifting the decimal point must bring the value within the same factor of
+    that. A tenfold swing can be real, so one digit has to fit within the square root of the factor.
     """
-    year, level = F.col("year").cast("double"), F.log10(VALUE)
+    year, level, sign = F.col("year").cast("double"), F.log10(F.abs(VALUE)), F.signum(VALUE)
     flanks = {
         "before": F.lag(level).over(along_series()),
         "after": F.lead(level).over(along_series()),
         "first_year": F.lag(year).over(along_series()),
         "last_year": F.lead(year).over(along_series()),
+        "signs": F.lag(sign).over(along_series()) + F.lead(sign).over(along_series()),
     }
-    before, after, first_year, last_year = map(F.col, flanks)
+    before, after, first_year, last_year, signs = map(F.col, flanks)
     on_line = before + (after - before) * (year - first_year) / (last_year - first_year)
-    slack = math.log10(tolerance) + NOISE
     expected = F.col("expected")
     digits = F.round(expected - level)
+    slack = math.log10(tolerance) * F.least(F.abs(digits) / 2, F.lit(1)) + NOISE
+    misfit = F.greatest(F.abs(after - before), F.abs(expected - level - digits))
+    # In two steps, as the shift alone can lie outside the range of a double.
+    half = F.floor(digits / 2)
+    corrected = F.col(VALUE) * F.pow(10, half) * F.pow(10, digits - half)
     return (
         observations(silver)
         .withColumns(flanks)
-        .withColumn("expected", F.when(F.abs(after - before) <= slack, on_line))
-        .where((F.abs(digits) >= min_digits) & (F.abs(expected - level - digits) <= slack))
+        .withColumn("expected", F.when(signs == 2 * sign, on_line))
+        .where((digits != 0) & (misfit <= slack))
         .select(
             *KEY,
             VALUE,
-            F.pow(10, expected).alias("expected_value"),
+            (sign * F.pow(10, expected)).alias("expected_value"),
             digits.cast("int").alias("power_of_ten"),
-            (F.col(VALUE) * F.pow(10, digits)).alias("corrected_value"),
+            corrected.alias("corrected_value"),
         )
     )
