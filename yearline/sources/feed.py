@@ -49,9 +49,9 @@ class Feed:
         return self.get(url, self.timeout)
 
 
-def _further_pages(first_pages: DataFrame, max_pages: int | None = None) -> DataFrame:
+def _further_pages(first_pages: DataFrame) -> DataFrame:
     """Replace `pages` by one row for each `page` after the first."""
-    last = F.least("pages", F.lit(max_pages or _LAST_POSSIBLE_PAGE))
+    last = F.least("pages", F.lit(_LAST_POSSIBLE_PAGE))
     further = explode_range(first_pages.where(F.col("pages") > 1), F.lit(2), last, "page")
     return further.withColumn("page", F.col("page").cast("int")).drop("pages")
 
@@ -71,8 +71,8 @@ def _request(wanted: DataFrame, feed: Feed) -> DataFrame:
     return checkpointed(answers).withColumn("http_status", F.lit(200))
 
 
-def read_pages(indicators: DataFrame, feed: Feed, max_pages: int | None = None) -> DataFrame:
-    """Fetch all pages, or the first `max_pages`, of every `indicator_code`: one response per row.
+def read_pages(indicators: DataFrame, feed: Feed) -> DataFrame:
+    """Fetch all pages of every `indicator_code`: one response per row.
 
     Each indicator is one fetch with a new `batch_id`. An HTTP error or a timeout fails the task,
     and the job once Spark's task retries are used up.
@@ -81,7 +81,7 @@ def read_pages(indicators: DataFrame, feed: Feed, max_pages: int | None = None)
     wanted = indicators.select("indicator_code").dropna().distinct()
     first = _request(wanted.withColumn("page", F.lit(1)), feed)
     announced = judge_responses(first).select("indicator_code", "pages")
-    further = _request(_further_pages(announced, max_pages), feed)
+    further = _request(_further_pages(announced), feed)
     stamps = {
         "response_id": F.col("page").cast("long"),
         "batch_id": F.md5(F.concat(F.lit(run_id), "indicator_code")),
