@@ -93,7 +93,7 @@ def response(number: int, batch: str, body: str | None, page: int = 1, **more) -
 
 
 def bronze_row(
-    country: str | None, year: int | str, value: float | None, fetched: int = 1, **more
+    country: str | None, year: int | str, value: float | str | None, /, fetched: int = 1, **more
 ) -> dict:
     """A raw row, fetched and loaded on the given day."""
     sent = record(country, year, value)

@@ -80,6 +80,8 @@ def stop_after():
 @pytest.fixture(scope="session")
 def sample_dir():
     """Exported tables that look like those in production."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.01 and sf0.1", pytrace=False)
     return f"{os.environ['TEST_DATA_DIR']}/sf0.01"
 
 

@@ -55,10 +55,12 @@ def test_coded_labels_are_read_alike_in_any_layout(spark):
         ' { "value": "Alpha", "id": "AA" } ': ["AA", "Alpha"],
         r'{"id":"AA","value":"The \"Old\" Côte"}': ["AA", 'The "Old" Côte'],
         '{"id":7,"value":null}': ["7", None],
+        '{"id":"AA","value":"x","m":{"a":1,"a":2}}': ["AA", "x"],
+        '{"id":"AA","id":"BB"}': ["AA", None],
     }
     malformed = [None, "", "{bad", '{"id":"AA","value":"Al', '{"id":"AA"} x', "{'id':'AA'}", "[]"]
-    ambiguous = ['{"id":"AA"},{"id":"BB"}', '{"id":"AA","id":"BB"}']
-    expected = readable | dict.fromkeys(malformed + ambiguous, [None, None])
+    malformed += ['{"id":"AA"},{"id":"BB"}', '{"id":"AA","id":"BB"} x']
+    expected = readable | dict.fromkeys(malformed, [None, None])
     assert evaluate(spark, lambda raw: F.array(*json_text.coded_label(raw)), expected) == expected
 
 
@@ -90,6 +92,18 @@ def test_added_members_replace_only_a_top_level_one(spark):
     assert evaluate(spark, stamped, expected) == expected
 
 
+def test_protecting_numbers_changes_neither_the_text_nor_whether_it_is_well_formed(spark):
+    sound = ['{"a": 1.50, "b": [-0, 1E+2 ,7], "c": "1.0, \\"2.0]", "d": {"e": true}}', "{}"]
+    broken = ['{"a":01.5}', '{"a":1.}', '{"a":.5}', '{"a":--1.5}', "{1.5:2}", '{"a":1.5 2.5}']
+
+    def round_trip(raw):
+        protected = json_text.protect_numbers(raw)
+        return F.struct(json_text.restore_numbers(protected), json_text.is_json_object(protected))
+
+    expected = {each: (each, each in sound) for each in sound + broken}
+    assert evaluate(spark, round_trip, expected) == expected
+
+
 def test_very_long_texts_are_processed_whole(spark):
     line = json.dumps({"note": 'a"\\' * 100_000, "d": 1}, separators=(",", ":"))
 

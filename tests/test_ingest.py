@@ -10,6 +10,8 @@ from tests.builders import assert_rows, envelope, fetch_time, frame, record, res
 from yearline.audits.queries import discover_landing_schema
 from yearline.plans.bronze import land_fetches
 from yearline.schemas import BRONZE, RESPONSES
+from yearline.sources.folders import Folder
+from yearline.sources.landing import not_landed
 from yearline.sources.tables import AppendTable
 
 
@@ -28,7 +30,7 @@ def test_landed_lines_keep_all_that_was_sent(spark, tmp_path):
     body = json.dumps([{"pages": 1}, [*sent, None]], indent=2)
     land_fetches(frame(spark, RESPONSES, [response(1, "abc", body)]), str(tmp_path))
 
-    (landed,) = tmp_path.glob("fetch=abc/part-*")
+    (landed,) = tmp_path.glob("run-*/fetch=abc/part-*")
     stamps = {
         "_ingestion_timestamp": fetch_time(1),
         "_source": "stats_api",
@@ -45,7 +47,7 @@ def test_any_batch_id_gets_a_folder_of_its_own(spark, tmp_path):
     ids = ["", "a", "A", "../a", "x" * 500]
     responses = [response(1, each, envelope([record("AA", 2020, 1)])) for each in ids]
     land_fetches(frame(spark, RESPONSES, responses), str(tmp_path))
-    assert len({path.name.lower() for path in tmp_path.glob("fetch=*")}) == len(ids)
+    assert len({path.name.lower() for path in tmp_path.glob("run-*/fetch=*")}) == len(ids)
 
 
 def test_a_failed_fetch_is_reported_and_lands_whole_once_it_is_repaired(spark, warehouse, caplog):
@@ -60,6 +62,8 @@ def test_a_failed_fetch_is_reported_and_lands_whole_once_it_is_repaired(spark, w
     ]
     report = warehouse.ingest(frame(spark, RESPONSES, responses))
     assert_rows(report.failed_fetches, [("failed", 1, 2, "http_error")])
+    totals = [("sound", 2, 1, 1, "2", "short"), ("failed", 2, 1, 0, "2", "failed")]
+    assert_rows(report.totals, totals)
     assert "failed (http_error)" in caplog.text
     assert_rows(report.sample.select("value"), [("2",)])
 
@@ -68,6 +72,41 @@ def test_a_failed_fetch_is_reported_and_lands_whole_once_it_is_repaired(spark, w
     assert_rows(warehouse.bronze.read().select("value"), [("2",), ("3",), ("4",)])
 
 
+def test_a_run_lands_with_one_rename_and_old_files_are_not_looked_at(spark, warehouse, stop_after):
+    body = envelope([record("AA", 2020, 1)])
+    responses = frame(spark, RESPONSES, [response(1, f"fetch-{n}", body) for n in range(5)])
+    # The ledger is written, but the run is not published.
+    with stop_after(AppendTable, "append"), pytest.raises(InterruptedError):
+        land_fetches(responses, warehouse.landing_dir)
+    assert Folder(spark, warehouse.landing_dir).names() == []
+
+    assert warehouse.ingest(responses).row_count == 5
+    assert len(Folder(spark, warehouse.landing_dir).names()) == 1
+    read = not_landed(responses, warehouse.landing_dir).inputFiles()
+    assert read and all("/_ledger/" in path for path in read)
+    assert warehouse.ingest(responses).row_count == 5
+
+
+def test_numbers_are_landed_and_stored_as_they_were_spelled(spark, warehouse):
+    numbers = ["1.50", "2020.10", "1e400", "12345678901234567890.12", "-0", "7"]
+    sent = (f'{{"date": {n}, "decimal": {n}, "tags": [{n}, "{n}"], "value": "{n}"}}' for n in numbers)
+    warehouse.ingest(frame(spark, RESPONSES, [response(1, "a", f"[{{}}, [{', '.join(sent)}]]")]))
+
+    (landed,) = Path(warehouse.landing_dir).glob("run-*/fetch=a/part-*")
+    for number, line in zip(numbers, landed.read_text().splitlines(), strict=True):
+        assert line.startswith(f'{{"date":{number},"tags":[{number},"{number}"]')
+    stored = warehouse.bronze.read().select("date", "decimal", "value", "tags")
+    assert_rows(stored, [(n, n, n, f'[{n},"{n}"]') for n in numbers])
+
+
+def test_a_line_with_thousands_of_fields_does_not_block_later_files(warehouse):
+    land(warehouse, "a.json", json.dumps({f"f{number}": number for number in range(5001)}))
+    warehouse.load()
+    land(warehouse, "b.json", '{"value": 1}')
+    warehouse.load()
+    assert_rows(warehouse.bronze.read().select("f5000", "value"), [("5000", None), (None, "1")])
+
+
 def test_every_line_that_is_not_blank_becomes_one_row_of_text(warehouse):
     sound = '{"country": {"id": "AA"}, "value": 1.5, "decimal": "0"}'
     land(warehouse, "a.json", sound, "", "  ", '{"value": 2, "da', '[{"value": 3}]', sound)

@@ -1,13 +1,16 @@
 """What the marts compute, and when they are rebuilt."""
 
 from dataclasses import replace
+from pathlib import Path
 
 import pytest
 
-from tests.builders import assert_rows, day, frame, silver_row
+from tests.builders import assert_rows, bronze_row, day, frame, silver_row
 from yearline.operators.marts import growth_mart, ranking_mart
 from yearline.plans import gold
-from yearline.schemas import SILVER
+from yearline.plans.warehouse import Warehouse
+from yearline.schemas import BRONZE, SILVER
+from yearline.sources.layouts import BY_SERIES, BY_YEAR
 
 # Country, year and value, followed by the rank, previous value and growth they should get.
 CASES = [
@@ -123,3 +126,34 @@ def test_an_incremental_refresh_equals_a_full_rebuild(spark, warehouse, mart, to
     assert gold.logged_mark(log, mart) == day(2)
     assert gold.refresh_incrementally(silver, mart, table, log).isEmpty()
     assert log.read().count() == 2
+
+
+def test_an_incremental_refresh_leaves_the_files_of_other_years_and_series(spark, tmp_path):
+    warehouse = Warehouse(spark, str(tmp_path), BY_SERIES.at_least(1024))
+    warehouse.marts[gold.GROWTH].layout = warehouse.silver.layout
+    warehouse.adopt(frame(spark, SILVER, STORED))
+    warehouse.publish()
+    before = set(tmp_path.rglob("*.parquet"))
+
+    warehouse.bronze.append(frame(spark, BRONZE, [bronze_row("AA", 2020, 150, fetched=2)]))
+    warehouse.run(incremental=True)
+
+    rewritten = {path.parent for path in before - set(tmp_path.rglob("*.parquet"))}
+    tables = [warehouse.silver, *warehouse.marts.values()]
+    assert sorted(str(folder.parent) for folder in rewritten) == sorted(t.path for t in tables)
+    for mart, table in warehouse.marts.items():
+        assert len(table.folder.names()) >= 3
+        rebuilt = mart.build(warehouse.silver.read()).select(mart.schema.names)
+        assert_rows(table.read(), rebuilt.collect())
+
+
+def test_nothing_is_published_from_a_half_swapped_silver(spark, tmp_path):
+    warehouse = Warehouse(spark, str(tmp_path), BY_YEAR)
+    warehouse.adopt(frame(spark, SILVER, STORED))
+    staging = Path(warehouse.silver.path, ".spark-staging-1")
+    staging.mkdir()
+    Path(warehouse.silver.path, "in_year=2020").rename(staging / "in_year=2020")
+
+    with pytest.raises(OSError, match="cut off"):
+        warehouse.run()
+    assert not any(table.exists() for table in [*warehouse.marts.values(), warehouse.refresh_log])

@@ -30,6 +30,16 @@ def test_a_conditional_merge_takes_only_newer_rows(spark):
     assert_rows(merged, [*kept, ("a", 11, 20), ("c", None, 20), ("d", 44, 20), (None, 55, 20)])
 
 
+@pytest.mark.parametrize("if_greater", [[], ["time"]])
+def test_a_small_source_gives_the_same_rows_and_keeps_columns_that_it_lacks(spark, if_greater):
+    target = frame(spark, f"{ROW}, note int", [(*row, row[1]) for row in TARGET])
+    shuffled, broadcast = (
+        upsert(target, frame(spark, ROW, SOURCE), ["key"], if_greater, size) for size in (None, 1)
+    )
+    assert_rows(broadcast, map(tuple, shuffled.collect()))
+    assert_rows(broadcast.where("key IN ('a', 'd')"), [("a", 11, 20, 1), ("d", 44, 20, None)])
+
+
 @settings(max_examples=10, deadline=None, database=None, derandomize=True)
 @given(target=some_rows, batch=some_rows)
 def test_merging_a_deduplicated_batch_agrees_with_a_dictionary(spark, target, batch):

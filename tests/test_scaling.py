@@ -2,6 +2,7 @@
 
 from collections import Counter
 from itertools import islice
+from pathlib import Path
 from unittest.mock import Mock
 
 import pytest
@@ -16,9 +17,10 @@ from yearline.operators.merge import upsert
 from yearline.operators.observations import observations
 from yearline.operators.skew import HOT_ROWS_SETTING
 from yearline.operators.summaries import row_count
-from yearline.schemas import OUTPUT
+from yearline.schemas import LOADED_AT, OUTPUT
 from yearline.session import CHECKPOINT_SETTING, new_work_dir
 from yearline.sources.exports import BRONZE_RECORDS, SILVER_OBSERVATIONS
+from yearline.sources.layouts import BY_SERIES
 
 ROWS = 60_000
 
@@ -64,6 +66,24 @@ def test_a_merge_with_a_hot_key_shuffles_its_source_once(spark, skewed):
     assert physical_plan(merged).count("ReusedExchange") == 1
 
 
+def test_a_small_source_shuffles_no_stored_row(spark, skewed):
+    source = frame(spark, "key long, value double", [(0, 1.0), (-1, 1.0)])
+    merged = upsert(skewed, source, ["key"], source_bytes=64)
+    assert len(merged.collect()) == ROWS + 1
+    plan = physical_plan(merged)
+    # The one shuffle left carries the matched keys, which each task has made distinct.
+    assert "SortMergeJoin" not in plan and plan.count("Exchange hashpartitioning") == 1
+
+
+def test_a_median_nightly_load_touches_under_a_quarter_of_a_grown_silver(spark, sample_dir):
+    data_dir = str(Path(sample_dir).with_name("sf0.1"))
+    folder = F.expr(BY_SERIES.at_least(1024).expression).alias("folder")
+    sizes = row_count(SILVER_OBSERVATIONS.read(spark, data_dir).select(folder), ["folder"])
+    loads = keyed_values(BRONZE_RECORDS.read(spark, data_dir)).select(LOADED_AT, folder).distinct()
+    touched = loads.join(sizes, "folder").groupBy(LOADED_AT).agg(F.sum("row_count").alias("rows"))
+    assert touched.agg(F.median("rows")).first()[0] < sizes.agg(F.sum("row_count")).first()[0] / 4
+
+
 def test_salting_splits_exact_copies_and_keeps_each_row_once(spark, skewed):
     found = salted_lookup(skewed.select("key"), spark.range(ROWS).toDF("key"), ["key"])
     assert largest_share(found) < 0.1

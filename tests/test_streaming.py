@@ -7,12 +7,13 @@ from shutil import copy
 import pyarrow.parquet as pq
 import pytest
 
-from tests.builders import assert_rows, bronze_row, write_parquet
+from tests.builders import assert_rows, bronze_row, frame, physical_plan, write_parquet
 from tests.comparison import assert_matches_definition
 from yearline.plans.silver_queries import quarantine_unkeyed_records
-from yearline.schemas import BRONZE
+from yearline.schemas import BRONZE, CURRENT_VALUES
+from yearline.sources.layouts import BY_SERIES
 from yearline.sources.tables import AppendTable, PartitionedTable
-from yearline.streaming import queries
+from yearline.streaming import current_values, queries
 
 STREAMS = [
     queries.stream_newest_wins_upsert,
@@ -84,3 +85,35 @@ def test_a_year_that_arrives_late_corrects_the_next_one(arrive):
     arrive(queries.stream_growth_mart, bronze_row("AA", 2009, 100), bronze_row("AA", 2020, 300))
     growth = arrive(queries.stream_growth_mart, bronze_row("AA", 2015, 200))
     assert_rows(growth.select("year", "yoy_growth_pct"), [(2009, None), (2015, 100), (2020, 50)])
+
+
+@pytest.mark.parametrize(
+    ("follow", "schema"),
+    [
+        (current_values.follow_values, CURRENT_VALUES),
+        (current_values.follow_growth, current_values.CURRENT_GROWTH),
+    ],
+)
+def test_a_small_batch_rewrites_one_bucket_and_shuffles_no_stored_table(
+    spark, settings, tmp_path, monkeypatch, follow, schema
+):
+    settings({"spark.sql.autoBroadcastJoinThreshold": -1})
+    bronze = AppendTable(spark, str(tmp_path / "bronze"), BRONZE)
+    table = PartitionedTable(spark, str(tmp_path / "table"), schema, BY_SERIES.at_least(512))
+    plans, swap_in = [], table._swap_in
+
+    def noting_the_plan(rows) -> None:
+        plans.append(physical_plan(rows))
+        swap_in(rows)
+
+    monkeypatch.setattr(table, "_swap_in", noting_the_plan)
+
+    def run(*rows: dict) -> set[Path]:
+        bronze.append(frame(spark, BRONZE, rows))
+        follow(bronze.stream(), table, str(tmp_path / "progress"))
+        return set(Path(table.path).rglob("*.parquet"))
+
+    before = run(*(bronze_row(f"C{n}", 2020, n) for n in range(40)))
+    after = run(bronze_row("C0", 2020, 7, fetched=2))
+    assert (len({p.parent for p in before}), len({p.parent for p in before - after})) == (8, 1)
+    assert "BroadcastHashJoin" in plans[-1] and "SortMergeJoin" not in plans[-1]

@@ -9,7 +9,8 @@ from tests.builders import assert_rows, frame
 from yearline.operators.merge import replace_groups
 from yearline.plans.silver import reclean_table
 from yearline.schemas import INT, TEXT, schema_of
-from yearline.sources.tables import BY_DECADE, BY_YEAR, AppendTable, PartitionedTable, by_hash
+from yearline.sources.layouts import BY_DECADE, BY_YEAR, by_hash
+from yearline.sources.tables import BUCKET_BYTES_SETTING, AppendTable, PartitionedTable
 from yearline.streaming.upserts import upsert_table
 
 ROW = schema_of(code=TEXT, year=INT, value=INT)
@@ -53,7 +54,7 @@ def test_a_failed_write_leaves_the_table_as_it_was(spark, table):
     assert_rows(table.read(), rows)
 
 
-@pytest.mark.parametrize("layout", [BY_DECADE, BY_YEAR, by_hash("year", 64)], ids=str)
+@pytest.mark.parametrize("layout", [BY_DECADE, BY_YEAR, by_hash("year").at_least(64)], ids=str)
 def test_a_merge_rewrites_only_the_partitions_it_touches(spark, tmp_path, layout):
     table = PartitionedTable(spark, str(tmp_path), ROW, layout)
     upsert_table(frame(spark, ROW, [("a", 1990, 1)]), table, KEYS, ORDER)
@@ -89,12 +90,42 @@ def test_a_half_swapped_table_is_not_mistaken_for_one_with_fewer_rows(spark, tab
     batch = frame(spark, ROW, [("b", 2020, 2)])
     with pytest.raises(OSError, match="cut off"):
         upsert_table(batch, table, KEYS, ORDER)
+    with pytest.raises(OSError, match="cut off"):
+        table.read()
 
     stranded.rename(partition)
     upsert_table(batch, table, KEYS, ORDER)
     assert_rows(table.read(), [("a", 2020, 1), ("b", 2020, 2)])
 
 
+def test_the_next_write_finishes_a_swap_whose_job_had_succeeded(spark, table):
+    table.overwrite(frame(spark, ROW, [("a", 1990, 1)]))
+    rows = frame(spark, ROW, [("a", 1990, 2), ("a", 2020, 3)]).withColumn("decade", F.col("year"))
+    rows.write.partitionBy("decade").parquet(f"{table.path}/.spark-staging-1")
+    with pytest.raises(OSError, match="cut off"):
+        table.read()
+    for value in (4, 5):
+        upsert_table(frame(spark, ROW, [(f"b{value}", 2020, value)]), table, KEYS, ORDER)
+    assert_rows(table.read(), [("a", 1990, 2), ("a", 2020, 3), ("b4", 2020, 4), ("b5", 2020, 5)])
+
+
+def test_buckets_double_as_the_table_grows_and_no_row_is_lost(spark, settings, tmp_path):
+    def opened():
+        return PartitionedTable(spark, str(tmp_path), ROW, by_hash("code"))
+
+    settings({BUCKET_BYTES_SETTING: 20_000})
+    rows = [(f"c{number * 7919}", 2020, number) for number in range(10_000)]
+    upsert_table(frame(spark, ROW, rows[:10]), opened(), KEYS, ORDER)
+    assert opened().folder.names() == ["code_bucket=1"]
+    upsert_table(frame(spark, ROW, rows[10:]), opened(), KEYS, ORDER)
+    before = data_files(opened())
+
+    upsert_table(frame(spark, ROW, [("c0", 2020, -1)]), opened(), KEYS, ORDER)
+    assert len({path.parent for path in before - data_files(opened())}) == 1
+    assert opened().read_around(frame(spark, "code string", [("c0",)])).count() < 3000
+    assert_rows(opened().read(), [("c0", 2020, -1), *rows[1:]])
+
+
 def test_a_table_refuses_another_layout(spark, table):
     rows = frame(spark, ROW, [("a", 2020, 1)])
     table.overwrite(rows)
@@ -126,17 +157,15 @@ def test_a_named_append_happens_once_and_a_failed_one_not_at_all(spark, log):
     assert_rows(log.read(), [("first",)])
 
 
-def test_matching_rows_are_found_across_appends(spark, log):
-    for codes in (["a", None], ["b"], ["a"]):
-        log.append(frame(spark, "code string", [(code,) for code in codes]))
-    found = log.read_matching(frame(spark, "code string", [("a",), (None,)]))
-    assert_rows(found, [("a",), ("a",), (None,)])
+def test_single_appends_are_read_by_name(spark, log):
+    for code in "abc":
+        log.append(frame(spark, "code string", [(code,)]), code)
+    assert_rows(log.read_appends(["a", "c", "never written"]), [("a",), ("c",)])
 
 
 def test_registered_tables_can_be_queried_by_name(spark, table, log):
     table.overwrite(frame(spark, ROW, [("a", 2020, 1)])).register("trial.values")
     log.ensure().register("trial.log")
     log.append(frame(spark, "code string, note string", [("a", "checked")]))
-    log.register("trial.log")
     joined = spark.sql("SELECT * FROM trial.values JOIN trial.log USING (code)")
     assert_rows(joined, [("a", 2020, 1, "checked")])

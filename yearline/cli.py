@@ -4,17 +4,27 @@ import argparse
 import logging
 import os
 from collections.abc import Sequence
+from datetime import datetime
 
 from pyspark.sql import SparkSession
 
 from yearline.catalog import named_queries, summary
+from yearline.plans.silver import FeedField
 from yearline.plans.warehouse import Warehouse
 from yearline.schemas import TEXT, schema_of
 from yearline.session import local_session, small_frame
 from yearline.sources.feed import Feed, read_pages
-from yearline.sources.tables import BY_DECADE, BY_YEAR, by_hash
+from yearline.sources.layouts import BY_DECADE, BY_SERIES, BY_YEAR
 
-LAYOUTS = {"decade": BY_DECADE, "year": BY_YEAR, "indicator": by_hash("indicator_code", 256)}
+LAYOUTS = {"series": BY_SERIES, "year": BY_YEAR, "decade": BY_DECADE}
+
+# The jobs that take no options of their own. Each rebuilds the marts afterwards.
+_MAINTENANCE = {
+    Warehouse.replay: "merge all of bronze into silver again",
+    Warehouse.reclean: "trim and deduplicate silver's rows and merge them back",
+    Warehouse.compact: "leave one row per key in silver",
+    Warehouse.release: "merge the quarantined rows whose country can be recovered",
+}
 
 
 def _session(options: argparse.Namespace) -> SparkSession:
@@ -25,7 +35,10 @@ def _session(options: argparse.Namespace) -> SparkSession:
 
 
 def _warehouse(options: argparse.Namespace) -> Warehouse:
-    return Warehouse(_session(options), options.root, LAYOUTS[options.layout])
+    layout = LAYOUTS[options.layout]
+    if layout is BY_SERIES:
+        layout = BY_SERIES.at_least(options.buckets)
+    return Warehouse(_session(options), options.root, layout, dict(options.table), options.landing)
 
 
 def _fetch(options: argparse.Namespace) -> None:
@@ -33,16 +46,37 @@ def _fetch(options: argparse.Namespace) -> None:
     codes = [(code,) for code in options.indicators]
     indicators = small_frame(warehouse.spark, codes, schema_of(indicator_code=TEXT))
     feed = Feed(options.url, connections=options.connections)
-    report = warehouse.ingest(read_pages(indicators, feed, options.max_pages))
+    report = warehouse.ingest(read_pages(indicators, feed))
     print(f"Bronze holds {report.row_count} rows, among them:")
     report.sample.show()
+    print("Fetches that are not as announced:")
+    report.totals.where("outcome != 'whole'").show(truncate=False)
     if not report.failed_fetches.isEmpty():
         report.failed_fetches.show(truncate=False)
         raise SystemExit("These fetches failed and were left out")
 
 
 def _run(options: argparse.Namespace) -> None:
-    _warehouse(options).run(incremental=options.incremental)
+    warehouse = _warehouse(options)
+    warehouse.run(incremental=options.incremental, strict=options.strict)
+    if options.strict:
+        print("Fetches refused so far:")
+        warehouse.refusals.read().show(truncate=False)
+
+
+def _adopt(options: argparse.Namespace) -> None:
+    warehouse = _warehouse(options)
+    reader = warehouse.spark.read
+    warehouse.adopt((reader.parquet if "/" in options.source else reader.table)(options.source))
+    warehouse.publish(force=True)
+
+
+def _archive(options: argparse.Namespace) -> None:
+    _warehouse(options).archive(options.cutoff)
+
+
+def _backfill(options: argparse.Namespace) -> None:
+    _warehouse(options).backfill(*(FeedField(*field) for field in options.field))
 
 
 def _query(options: argparse.Namespace) -> None:
@@ -73,21 +107,44 @@ def _parser() -> argparse.ArgumentParser:
         subparser = command(name, purpose, action)
         subparser.add_argument("root", help="the folder of the warehouse")
         subparser.add_argument(
-            "--layout", choices=LAYOUTS, default="decade", help="how silver is partitioned"
+            "--layout", choices=LAYOUTS, default="series", help="how silver is partitioned"
+        )
+        subparser.add_argument(
+            "--buckets", type=int, default=1, help="the series buckets that a new silver starts with"
+        )
+        subparser.add_argument("--landing", help="the landing folder, if it lies elsewhere")
+        subparser.add_argument(
+            "--table",
+            nargs=2,
+            action="append",
+            default=[],
+            metavar=("LAYER.NAME", "SCHEMA.TABLE"),
+            help="use a table of the catalog in the place of one of the warehouse's own",
         )
         return subparser
 
     fetch = job("fetch", "fetch indicators from the feed into bronze", _fetch)
     fetch.add_argument("url", help="a template that may use {indicator}, {page} and {per_page}")
     fetch.add_argument("indicators", nargs="+", metavar="indicator")
-    fetch.add_argument("--max-pages", type=int, help="stop after this many pages per indicator")
     fetch.add_argument("--connections", type=int, default=Feed.connections)
 
     run = job("run", "take what is waiting through all layers", _run)
     run.add_argument("--incremental", action="store_true", help="rebuild marts only in part")
+    run.add_argument("--strict", action="store_true", help="refuse fetches with unreadable numbers")
+
+    for method, purpose in _MAINTENANCE.items():
+        job(method.__name__, purpose, lambda given, method=method: method(_warehouse(given)))
+
+    adopt = job("adopt", "start silver from a copy of an existing table", _adopt)
+    adopt.add_argument("source", help="a table of the catalog, or the path of Parquet files")
+
+    archive = job("archive", "move superseded raw rows out of bronze", _archive)
+    archive.add_argument("cutoff", type=datetime.fromisoformat, help="a load time in UTC")
 
-    job("replay", "merge all of bronze into silver again", lambda given: _warehouse(given).replay())
-    job("compact", "leave one row per key in silver", lambda given: _warehouse(given).compact())
+    backfill = job("backfill", "add columns to silver and fill them from bronze", _backfill)
+    backfill.add_argument(
+        "--field", nargs=3, action="append", required=True, metavar=("NAME", "FROM", "TYPE")
+    )
 
     query = command("query", "run a named query over exported tables", _query)
     query.add_argument("name", choices=named_queries(), metavar="name")

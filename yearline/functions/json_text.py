@@ -1,9 +1,13 @@
 """Expressions over JSON held as text. Malformed text gives null and never fails a job."""
 
-from pyspark.sql import Column
+import uuid
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, MapType, StringType
 
+from yearline.functions.text import quoted
+
 TEXT_FIELDS = MapType(StringType(), StringType())
 
 _STANDARD_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
@@ -12,6 +16,39 @@ _STRING_LITERAL = r'"(?:[^"\\]++|\\.)*+"'
 _SCALAR = rf"(?:{_STRING_LITERAL}|[\w.+-]++)"
 _FLAT_CONTAINER = rf"[{{\[](?:{_SCALAR}|[:,])*+[}}\]]"
 
+# A number that a parser might respell, after all the text since the last one that it would not.
+_PLAIN_INTEGER = r"(?:0|-?[1-9][0-9]*+)(?![.eE0-9])"
+_FRAGILE_NUMBER = (
+    rf'\G((?:{_STRING_LITERAL}|[^"0-9-]++|{_PLAIN_INTEGER})*+)'
+    r"(-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?(?:[eE][+-]?[0-9]++)?)(?=\s*+[,\]}])"
+)
+# Drawn anew in every process, so that no document can hold it.
+_NUMBER_MARK = f"~{uuid.uuid4().hex[:20]}"
+
+
+def protect_numbers(text: Column) -> Column:
+    """JSON text with its fractions disguised as strings, until `restore_numbers` is applied.
+
+    Spark's JSON functions pass a fraction through a double even where text is asked for, which
+    turns `2020.10` into `2020.1` and drops digits. Malformed text stays malformed.
+    """
+    return F.regexp_replace(text, _FRAGILE_NUMBER, f'$1"{_NUMBER_MARK}$2~"')
+
+
+def _restored(column: str) -> str:
+    unmarked = f"""regexp_replace({column}, '"?{_NUMBER_MARK}([^~]++)~"?', '$1')"""
+    return f"if(contains({column}, '{_NUMBER_MARK}'), {unmarked}, {column})"
+
+
+def restore_numbers(column: str) -> Column:
+    """A member or element of a protected document, with every number spelled as it was sent."""
+    return F.expr(_restored(column))
+
+
+def with_numbers_restored(members: DataFrame) -> DataFrame:
+    """`restore_numbers` for all columns, of which there may be thousands."""
+    return members.selectExpr([f"{_restored(name)} AS {name}" for name in map(quoted, members.columns)])
+
 
 def parse_document(text: Column, shape: DataType) -> Column:
     """Text as the given shape if it is exactly one well-formed JSON value, else null.
@@ -34,13 +71,15 @@ def is_json_object(text: Column) -> Column:
 
 
 def json_field(text: Column, name: str) -> Column:
-    """One top-level member of a JSON object as text; null if it is missing, null or ambiguous.
+    """One top-level member of a JSON object as text; null if it is missing or null.
 
-    Unlike `parse_document`, this keeps a stage within whole-stage code generation. The wrapping
-    turns anything that trails the object into an error. So is a name that is given twice.
+    The wrapping turns anything that trails the object into an error. The quick parser also rejects
+    a name that is given twice anywhere. Such text is checked again, and the first member counts.
     """
     wrapped = F.concat(F.lit('[{"text":'), text, F.lit("}]"))
-    return F.try_variant_get(F.try_parse_json(wrapped), f'$[0].text["{name}"]', "string")
+    quick = F.try_variant_get(F.try_parse_json(wrapped), f'$[0].text["{name}"]', "string")
+    well_formed = F.size(F.from_json(wrapped, ArrayType(TEXT_FIELDS), _STANDARD_JSON)) == 1
+    return F.coalesce(quick, F.when(well_formed, F.get_json_object(text, f"$['{name}']")))
 
 
 def coded_label(text: Column) -> tuple[Column, Column]:

@@ -4,16 +4,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from yearline.functions.json_text import coded_label
-from yearline.functions.numbers import is_finite
+from yearline.functions.numbers import is_finite, percent_change
 from yearline.functions.text import trimmed_or_null
 from yearline.operators.cleaning import all_present, fenced
 from yearline.operators.components import connected_components
 from yearline.operators.conform import newest_values
-from yearline.operators.joins import lookup, salted_lookup
+from yearline.operators.joins import broadcast_if_small, lookup, salted_lookup
 from yearline.operators.latest import keep_latest
-from yearline.operators.marts import growth_of_unique_keys
+from yearline.operators.observations import year_earlier
 from yearline.operators.summaries import row_count
-from yearline.schemas import FETCHED_AT, GROWTH_COLUMNS, KEY, NEWEST, SILVER, VALUE
+from yearline.schemas import FETCHED_AT, GROWTH_COLUMNS, KEY, NEWEST, SERIES, SILVER, VALUE
 from yearline.session import checkpointed
 
 CODE = "country_code"
@@ -84,10 +84,24 @@ def repaired_codes(bronze: DataFrame, silver: DataFrame) -> DataFrame:
 
 
 def releasable(quarantine: DataFrame, silver: DataFrame) -> DataFrame:
-    """The quarantined rows whose key is complete once silver has suggested their country code."""
+    """The quarantined rows whose key is complete once silver has suggested their country code.
+
+    A row that has lost the country's name as well takes the one stored for its key, or else the
+    country's latest, so that it neither erases a name nor splits the country in the ranking.
+    """
     lacking = quarantine.where(F.col(CODE).isNull()).drop(CODE)
     repaired = salted_lookup(lacking, suggested_codes(silver), [SECOND_CODE])
-    return repaired.where(all_present(KEY)).select(SILVER.names)
+    repaired = checkpointed(repaired.where(all_present(KEY)).select(SILVER.names))
+    countries = broadcast_if_small(repaired.select(CODE).distinct())
+    with_name = silver.where(F.col("country_name").isNotNull()).withColumn(CODE, F.trim(CODE))
+    with_name = lookup(with_name, countries, [CODE], "left_semi")
+    for keys in (KEY, (CODE,)):
+        latest = keep_latest(with_name, keys, [FETCHED_AT, "country_name"])
+        names = latest.select(*keys, F.col("country_name").alias("known_name"))
+        filled = F.coalesce("country_name", "known_name")
+        repaired = lookup(repaired, names, keys, "left").withColumn("country_name", filled)
+        repaired = repaired.drop("known_name")
+    return repaired
 
 
 def identity_groups(bronze: DataFrame, silver: DataFrame) -> DataFrame:
@@ -113,12 +127,19 @@ def identity_groups(bronze: DataFrame, silver: DataFrame) -> DataFrame:
 def growth_of_groups(silver: DataFrame, groups: DataFrame) -> DataFrame:
     """Year-over-year growth per group of codes, so that a change of code does not cut a series.
 
-    Where several codes of a group report a year, the newest finite value counts; `reported_as` is
-    the code that it is stored under.
+    Both codes are trimmed. Where several codes of a group report a year, the newest finite value
+    counts; `reported_as` is the code that it is stored under. Growth is null unless the year just
+    before has a value.
     """
-    usable = newest_values(silver.where(is_finite(VALUE)).withColumn(CODE, F.trim(CODE)))
+    trimmed = silver.withColumns({name: F.trim(name) for name in SERIES})
+    usable = newest_values(trimmed.where(is_finite(VALUE)))
     renamed = lookup(usable, groups.select(CODE, "group_code"), [CODE]).withColumns(
         {"reported_as": F.col(CODE), CODE: F.col("group_code")}
     )
-    growth = growth_of_unique_keys(keep_latest(renamed, KEY, [*NEWEST, "reported_as"]))
-    return growth.select(*GROWTH_COLUMNS, "reported_as").withColumnRenamed(CODE, "group_code")
+    return (
+        keep_latest(renamed, KEY, [*NEWEST, "reported_as"])
+        .withColumn("prev_year_gdp", year_earlier(VALUE))
+        .withColumn("yoy_growth_pct", percent_change(F.col(VALUE), F.col("prev_year_gdp")))
+        .select(*GROWTH_COLUMNS, "reported_as")
+        .withColumnRenamed(CODE, "group_code")
+    )

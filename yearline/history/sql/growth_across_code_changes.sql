@@ -3,11 +3,12 @@ WITH members AS (
 ),
 stitched AS (
   SELECT DISTINCT ON (group_code, indicator_code, year) *
-  FROM silver_observations JOIN members ON trim(country_code, ' ') = reported_as
+  FROM (SELECT * REPLACE (trim(indicator_code, ' ') AS indicator_code) FROM silver_observations)
+  JOIN members ON trim(country_code, ' ') = reported_as
   WHERE isfinite(gdp_value) AND indicator_code IS NOT NULL AND year IS NOT NULL
   ORDER BY _ingestion_timestamp DESC, ingestion_timestamp DESC, gdp_value DESC, reported_as DESC
 )
-SELECT group_code, indicator_code, year, gdp_value,
-  lag(gdp_value) OVER (PARTITION BY group_code, indicator_code ORDER BY year) AS prev_year_gdp,
-  (gdp_value - prev_year_gdp) / nullif(prev_year_gdp, 0) * 100 AS yoy_growth_pct, reported_as
-FROM stitched
+SELECT s.group_code, s.indicator_code, s.year, s.gdp_value, b.gdp_value AS prev_year_gdp,
+  (s.gdp_value - b.gdp_value) / nullif(b.gdp_value, 0) * 100 AS yoy_growth_pct, s.reported_as
+FROM stitched s LEFT JOIN stitched b ON s.group_code = b.group_code
+  AND s.indicator_code = b.indicator_code AND s.year = CAST(b.year AS BIGINT) + 1

@@ -58,6 +58,25 @@ def conform_records(bronze: DataFrame, strict: bool = False) -> DataFrame:
     return trim_strings(bronze.withColumns(_parsed_columns(strict)).select(SILVER.names))
 
 
+def refused_fetches(bronze: DataFrame) -> DataFrame:
+    """The fetches that hold an unreadable date or value: how many rows do, and one such text."""
+    parsed = _parsed_columns()
+    failures = (
+        F.when(
+            F.col(name).isNotNull() & number.isNull(),
+            F.struct(F.lit(name).alias("failing_column"), F.col(name).alias("failing_text")),
+        )
+        for name, number in [("date", parsed["year"]), ("value", parsed[VALUE])]
+    )
+    return (
+        fenced(bronze.select("_batch_id", first_present(*failures).alias("failure")))
+        .where("failure IS NOT NULL")
+        .groupBy("_batch_id")
+        .agg(F.count("*").alias("failing_rows"), F.min("failure").alias("failure"))
+        .select("_batch_id", "failing_rows", "failure.*")
+    )
+
+
 def keyed_records(bronze: DataFrame) -> DataFrame:
     """The conformed bronze rows that have a complete key."""
     return fenced(conform_records(bronze)).where(all_present(KEY))

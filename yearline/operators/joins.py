@@ -6,7 +6,9 @@ from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, BinaryType, MapType, StringType, StructType
 
+from yearline.functions.text import named
 from yearline.operators.skew import find_hot_groups, scatter
 from yearline.session import checkpointed
 
@@ -46,14 +48,32 @@ def salted_lookup(
     return lookup(dealt, copied, [*keys, _SALT], how).drop(_SALT)
 
 
+def measured(table: DataFrame) -> tuple[DataFrame, int]:
+    """Compute a table once; gives its stored rows and a bound on their size in bytes."""
+    stored = checkpointed(table)
+    return stored, stored.agg(F.sum(_row_bytes(stored))).first()[0] or 0
+
+
+def _row_bytes(rows: DataFrame) -> Column:
+    """Two words per column, and the length of whatever is not of fixed width."""
+    size = F.lit(16 * len(rows.columns)).cast("long")
+    for field in rows.schema:
+        value = named(field.name)
+        if isinstance(field.dataType, ArrayType | MapType | StructType):
+            value = F.to_json(value)
+        elif not isinstance(field.dataType, StringType | BinaryType):
+            continue
+        size += F.coalesce(F.octet_length(value), F.lit(0))
+    return size
+
+
 def broadcast_if_small(table: DataFrame, max_bytes: int = BROADCAST_BYTES) -> DataFrame:
     """Compute and measure a table, and mark it for broadcast only if it proves to be small.
 
     Left to itself, Spark learns the size of an aggregate after it has shuffled the other side.
     """
-    stored = checkpointed(table)
-    (size,) = stored.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()
-    return F.broadcast(stored) if (size or 0) <= max_bytes else stored
+    stored, size = measured(table)
+    return F.broadcast(stored) if size <= max_bytes else stored
 
 
 def within_range_of(wanted: DataFrame) -> Column:

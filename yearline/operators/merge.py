@@ -6,25 +6,30 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from yearline.operators.cleaning import fenced
-from yearline.operators.joins import salted_lookup
+from yearline.operators.joins import BROADCAST_BYTES, salted_lookup
 from yearline.operators.skew import find_hot_groups
 
 
 def upsert(
-    target: DataFrame, source: DataFrame, keys: Sequence[str], if_greater: Sequence[str] = ()
+    target: DataFrame,
+    source: DataFrame,
+    keys: Sequence[str],
+    if_greater: Sequence[str] = (),
+    source_bytes: int | None = None,
 ) -> DataFrame:
     """The target after merging a source that has one row per key.
 
     Every target row with an equal key takes all source values, even older or null ones, so repeats
     in the target all change and all stay. With `if_greater`, it takes them only if the source row
     is greater in those columns. A key holding a null matches nothing. Source rows without a match
-    are inserted, and nothing is deleted.
+    are inserted, and nothing is deleted. Columns that the source lacks keep their stored values.
 
-    One outer join does the work, reusing the partitioning of a freshly deduplicated source. Target
-    rows of hot keys stay out of it, and are dealt evenly to several tasks instead.
+    A source whose measured `source_bytes` are few is broadcast, and no target row is shuffled.
+    Otherwise one outer join does the work. Target rows of hot keys stay out of it, and are dealt
+    evenly to several tasks instead.
     """
     keys = list(keys)
-    values = [name for name in target.columns if name not in keys]
+    values = [name for name in target.columns if name in source.columns and name not in keys]
     update = F.col("_update")
     applies = update.isNotNull()
     if if_greater:
@@ -37,6 +42,12 @@ def upsert(
         joined = stored.withColumn("_stored", F.lit(True)).join(updates, keys, how)
         return joined.withColumns(outcome).select(target.columns)
 
+    if source_bytes is not None and source_bytes <= BROADCAST_BYTES:
+        known = target.select(keys).join(F.broadcast(source.select(keys)), keys, "left_semi")
+        new = source.select(*keys, *values).join(F.broadcast(known.distinct()), keys, "left_anti")
+        updated = merged(target, F.broadcast(source), "left")
+        return updated.unionByName(new, allowMissingColumns=True)
+
     hot = find_hot_groups(target, keys)
     if hot is None:
         return merged(target, source, "full")

@@ -18,6 +18,17 @@ def row_count(rows: DataFrame, keys: Sequence[str] = (), count_as: str = "row_co
     return rows.groupBy(*keys).agg(F.count("*").alias(count_as))
 
 
+def changed_rows(before: DataFrame, after: DataFrame) -> DataFrame:
+    """The rows that two tables hold a different number of times: `rows_before` and `rows_after`."""
+    is_after = F.col("_is_after")
+    both = before.withColumn("_is_after", F.lit(False)).union(after.select("*", F.lit(True)))
+    return (
+        both.groupBy(*before.columns)
+        .agg(F.count_if(~is_after).alias("rows_before"), F.count_if(is_after).alias("rows_after"))
+        .where("rows_before != rows_after")
+    )
+
+
 def high_water_mark(rows: DataFrame, time: str) -> DataFrame:
     """One row whose `mark` is the latest time in a column; null if there is none."""
     return rows.agg(F.max(time).alias("mark"))

@@ -7,8 +7,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from yearline.functions.json_text import parse_document, with_members
-from yearline.operators.joins import lookup
+from yearline.functions.json_text import (
+    parse_document,
+    protect_numbers,
+    restore_numbers,
+    with_members,
+)
+from yearline.operators.joins import broadcast_if_small, lookup
 from yearline.operators.lineage import FETCH_STAMPS, stamp_batch, stamp_load
 from yearline.operators.summaries import preview
 from yearline.schemas import LOAD_STAMPS, TEXT, schema_of
@@ -27,9 +32,14 @@ LOAD_SOURCE = "stats_feed"
 
 @dataclass(frozen=True)
 class IngestReport:
-    """What to look at after a load: the fetches left out, and the table's size and a sample."""
+    """What to look at after a load.
+
+    That is the fetches left out, each fetch's announced `totals` against the rows stored for it,
+    and the table's size and a sample.
+    """
 
     failed_fetches: DataFrame
+    totals: DataFrame
     row_count: int
     sample: DataFrame
 
@@ -41,7 +51,7 @@ def stamped_lines(responses: DataFrame, source: str = FETCH_SOURCE) -> DataFrame
     """
     record = F.col("record")
     records = envelopes.unpack_envelope(responses).withColumn(
-        "sent", parse_document(record, schema_of(decimal=TEXT))
+        "sent", parse_document(protect_numbers(record), schema_of(decimal=TEXT))
     )
     stamped = stamp_batch(
         records,
@@ -52,7 +62,8 @@ def stamped_lines(responses: DataFrame, source: str = FETCH_SOURCE) -> DataFrame
     )
     # A record that is not an object has no fields, and lands with its stamps alone.
     fields = F.when(F.col("sent").isNotNull(), record).otherwise("{}")
-    line = with_members(fields, F.struct("sent.decimal", *FETCH_STAMPS), replacing="decimal")
+    decimal = restore_numbers("sent.decimal").alias("decimal")
+    line = with_members(fields, F.struct(decimal, *FETCH_STAMPS), replacing="decimal")
     return stamped.select("batch_id", line.alias("line"))
 
 
@@ -63,20 +74,22 @@ def _warn_of(failed: DataFrame) -> None:
 
 
 def land_fetches(responses: DataFrame, landing_dir: str, source: str = FETCH_SOURCE) -> DataFrame:
-    """Land the records of every sound fetch that has not landed yet, and return the failed fetches.
+    """Land the records of every sound fetch that has not landed yet; returns each page's answer.
 
     A fetch with a page that was never answered well lands nothing, so it can be tried again whole.
     """
     answers = checkpointed(envelopes.page_answers(responses))
-    failed = checkpointed(envelopes.failed_fetches(answers))
+    failed = envelopes.failed_fetches(answers)
     _warn_of(failed)
     sound = lookup(answers, failed, ["batch_id"], "left_anti")
-    waiting = landing.not_landed(sound, landing_dir, "batch_id")
-    pages = responses.join(waiting, ["batch_id", "page", "response_id"], "left_semi")
+    page_key = ["batch_id", "page", "response_id"]
+    waiting = landing.not_landed(sound.where("record_count > 0"), landing_dir)
+    waiting = broadcast_if_small(waiting.select(page_key))
+    pages = responses.join(waiting, page_key, "left_semi")
     # Rebalancing gives a small fetch a single file and shares a large one among many tasks.
     lines = stamped_lines(pages.hint("rebalance", "batch_id"), source)
-    landing.land_json_lines(lines, landing_dir, "batch_id")
-    return failed
+    landing.land_json_lines(lines, waiting, landing_dir)
+    return answers
 
 
 def landed_columns(bronze: StructType) -> StructType:
@@ -106,9 +119,10 @@ def ingest(
     responses: DataFrame, landing_dir: str, bronze: AppendTable, checkpoint: str
 ) -> IngestReport:
     """Validate, stamp and land fetched pages, and load them into bronze. Safe to run again."""
-    failed = land_fetches(responses, landing_dir)
+    answers = land_fetches(responses, landing_dir)
     load_landing(landing_dir, bronze, checkpoint)
     stored = bronze.read()
-    report = IngestReport(failed, stored.count(), preview(stored))
+    failed, totals = envelopes.failed_fetches(answers), envelopes.reconcile_totals(answers, stored)
+    report = IngestReport(failed, totals, stored.count(), preview(stored))
     logger.info("Bronze holds %d rows, among them %s", report.row_count, report.sample.collect())
     return report

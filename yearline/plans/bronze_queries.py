@@ -1,5 +1,7 @@
 """The ingest jobs, run over a folder of exported tables in a new warehouse."""
 
+from datetime import datetime
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,6 +11,7 @@ from yearline.functions.text import named
 from yearline.operators.cleaning import stringify_nullable
 from yearline.operators.lineage import FETCH_STAMPS
 from yearline.plans import backfill, bronze
+from yearline.plans.archive import archive_superseded
 from yearline.plans.warehouse import Warehouse
 from yearline.schemas import BRONZE, FETCHED_AT, LANDED_RECORD, LOADED_AT, TEXT, schema_of
 from yearline.session import new_work_dir
@@ -88,3 +91,23 @@ def load_landing_into_bronze(spark: SparkSession, data_dir: str) -> DataFrame:
         "source",
         LOADED_AT,
     )
+
+
+def reconcile_announced_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each fetch announced against what an ingest stored, and the pages to request again."""
+    return Warehouse(spark, new_work_dir(spark)).ingest(FEED_PAGES.read(spark, data_dir)).totals
+
+
+def archive_superseded_bronze(
+    spark: SparkSession, data_dir: str, cutoff: datetime = datetime(2025, 4, 1)
+) -> DataFrame:
+    """Move old raw rows that later fetches supersede to the archive, and read both tables back."""
+    warehouse = Warehouse(spark, new_work_dir(spark))
+    warehouse.bronze.append(BRONZE_RECORDS.read(spark, data_dir))
+    archive_superseded(warehouse.bronze, warehouse.bronze_archive, cutoff)
+    shown = ("country", "indicator", "date", "value", "_indicator", "_batch_id")
+    kept, moved = (
+        table.read().select(F.lit(name).alias("destination"), *shown, FETCHED_AT, LOADED_AT)
+        for name, table in [("bronze", warehouse.bronze), ("archive", warehouse.bronze_archive)]
+    )
+    return kept.union(moved)

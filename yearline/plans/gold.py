@@ -20,7 +20,8 @@ from yearline.operators.merge import replace_groups
 from yearline.operators.summaries import high_water_mark
 from yearline.schemas import GROWTH_MART, LOADED_AT, RANKING_MART, REFRESH_LOG, SERIES
 from yearline.session import small_frame
-from yearline.sources.tables import BY_DECADE, AppendTable, PartitionedTable, Partitioning, by_hash
+from yearline.sources.layouts import BY_SERIES, BY_YEAR, Layout
+from yearline.sources.tables import AppendTable, PartitionedTable
 
 
 @dataclass(frozen=True)
@@ -28,18 +29,18 @@ class Mart:
     """A table derived from silver.
 
     Rows that differ in the `unit` columns do not affect each other, so a unit can be rebuilt alone.
-    The partitioning must keep each unit together.
+    The layout must keep each unit together.
     """
 
     name: str
     schema: StructType = field(compare=False)
     build: Callable[[DataFrame], DataFrame]
     unit: tuple[str, ...]
-    partitioning: Partitioning
+    layout: Layout
 
 
-RANKING = Mart("gold.gdp_by_country_year", RANKING_MART, ranking_mart, ("year",), BY_DECADE)
-GROWTH = Mart("gold.gdp_yoy_growth", GROWTH_MART, growth_mart, SERIES, by_hash("indicator_code"))
+RANKING = Mart("gold.gdp_by_country_year", RANKING_MART, ranking_mart, ("year",), BY_YEAR)
+GROWTH = Mart("gold.gdp_yoy_growth", GROWTH_MART, growth_mart, SERIES, BY_SERIES)
 MARTS = (RANKING, GROWTH)
 
 
@@ -102,11 +103,16 @@ def refresh_if_stale(
 
 
 def refresh_incrementally(
-    silver: DataFrame, mart: Mart, table: PartitionedTable, log: AppendTable
+    silver: DataFrame,
+    mart: Mart,
+    table: PartitionedTable,
+    log: AppendTable,
+    read_around: Callable[[DataFrame], DataFrame] | None = None,
 ) -> DataFrame:
     """Rebuild only the units that have rows loaded after the mart's mark, and return them.
 
-    As long as silver changes through loads alone, the mart then equals a full rebuild.
+    As long as silver changes through loads alone, the mart then equals a full rebuild. Pass the
+    silver table's `read_around`, so that only the partitions of those units are read in full.
     """
     (freshness,) = check_freshness(silver, [mart], log)
     if not table.exists():
@@ -117,7 +123,7 @@ def refresh_incrementally(
     touched = broadcast_if_small(new.select(*mart.unit).distinct())
 
     def rebuild(stored: DataFrame, units: DataFrame) -> DataFrame:
-        nearby = silver.where(within_range_of(units))
+        nearby = (read_around(units) if read_around else silver).where(within_range_of(units))
         rebuilt = mart.build(salted_lookup(nearby, units, mart.unit, "left_semi"))
         return replace_groups(stored, units, rebuilt.select(mart.schema.names))
 

@@ -1,5 +1,6 @@
 """The gold jobs, run over a folder of exported tables in a new warehouse."""
 
+from collections import Counter
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -7,8 +8,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType
 
 from yearline.functions.times import utc_literal
-from yearline.operators.cleaning import filter_equals
 from yearline.operators.joins import salted_lookup
+from yearline.operators.summaries import row_count
 from yearline.plans import gold
 from yearline.plans.warehouse import Warehouse
 from yearline.schemas import GROWTH_COLUMNS, INT, LOADED_AT, LONG, TEXT, UTC_TIME, schema_of
@@ -72,6 +73,15 @@ def incremental_growth_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     return _caught_up(spark, data_dir, gold.GROWTH).select(*GROWTH_COLUMNS)
 
 
+def _mart_and_log_rows(warehouse: Warehouse) -> Counter:
+    """For each mart, its own rows and its entries in the log, counted in one query."""
+    rows = warehouse.refresh_log.read().select("table_name", F.lit("log").alias("kept_in"))
+    for mart, table in warehouse.marts.items():
+        rows = rows.union(table.read().select(F.lit(mart.name), F.lit("mart")))
+    counted = row_count(rows, ["table_name", "kept_in"]).collect()
+    return Counter({(name, kept_in): count for name, kept_in, count in counted})
+
+
 def publish_gold_marts(
     spark: SparkSession, data_dir: str, first_run_at: datetime = datetime(2024, 12, 15)
 ) -> DataFrame:
@@ -86,10 +96,10 @@ def publish_gold_marts(
     early = silver.where(F.col(LOADED_AT) < utc_literal(first_run_at))
     report = []
     for run, seen in enumerate([early, silver, silver], start=1):
-        for found in gold.refresh_if_stale(seen, warehouse.marts, log):
-            table = warehouse.tables()[found.table_name]
-            log_rows = filter_equals(log.read(), "table_name", found.table_name).count()
-            mart_rows = table.read().count() if table.exists() else None
-            marks = (found.silver_mark, found.logged_mark)
-            report.append((run, found.table_name, *marks, found.stale, log_rows, mart_rows))
+        outcomes = gold.refresh_if_stale(seen, warehouse.marts, log)
+        sizes = _mart_and_log_rows(warehouse)
+        for found in outcomes:
+            name, marks = found.table_name, (found.silver_mark, found.logged_mark)
+            mart_rows = sizes[name, "mart"] if warehouse.tables()[name].exists() else None
+            report.append((run, name, *marks, found.stale, sizes[name, "log"], mart_rows))
     return small_frame(spark, report, _RUN_REPORT)

@@ -1,47 +1,88 @@
 """The silver jobs: keeping one typed, current row per country, indicator and year."""
 
 from collections.abc import Sequence
-from functools import partial
+from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
+from yearline.functions.numbers import parse_number
+from yearline.functions.text import named
 from yearline.history.countries import releasable
-from yearline.operators.cleaning import cast_to_schema, split_by_quality, trim_strings
-from yearline.operators.conform import conform_records, keyed_records, raw_fields, unkeyed_rows
+from yearline.operators.cleaning import (
+    all_present,
+    cast_to_schema,
+    fenced,
+    split_by_quality,
+    stringify_nullable,
+    trim_strings,
+)
+from yearline.operators.conform import (
+    conform_records,
+    keyed_records,
+    raw_fields,
+    record_keys,
+    refused_fetches,
+    unkeyed_rows,
+)
+from yearline.operators.joins import broadcast_if_small, lookup, salted_lookup
 from yearline.operators.latest import keep_latest, keep_latest_counted
 from yearline.operators.merge import upsert
-from yearline.schemas import KEY, NEWEST, SILVER_NEWEST
-from yearline.session import checkpointed
+from yearline.schemas import FETCHED_AT, KEY, LOADED_AT, NEWEST, SILVER_NEWEST
+from yearline.session import cached, checkpointed
 from yearline.sources.tables import AppendTable, PartitionedTable
 from yearline.streaming.runs import drain
 from yearline.streaming.upserts import replay, upsert_table
 
 
 def refine(
-    bronze: DataFrame, silver: PartitionedTable, quarantine: AppendTable, checkpoint: str
+    bronze: DataFrame,
+    silver: PartitionedTable,
+    quarantine: AppendTable,
+    checkpoint: str,
+    refusals: AppendTable | None = None,
 ) -> None:
     """Merge the unseen part of a bronze stream into silver; the last batch wins.
 
     Rows without a complete key go to quarantine, as every merge would insert them once more. That
     also makes a retried batch harmless.
+
+    Given a table for `refusals`, typing is strict: a fetch with an unreadable date or value is
+    entered there, and none of its rows is merged or quarantined.
     """
 
     def merge(batch: DataFrame, name: str) -> None:
-        quarantine.append(unkeyed_rows(conform_records(batch)), name)
-        upsert_table(keyed_records(batch), silver, KEY, SILVER_NEWEST)
-
-    silver.ensure()
+        if refusals is not None:
+            refused = broadcast_if_small(refused_fetches(batch))
+            refusals.append(refused, name)
+            batch = lookup(batch, refused, ["_batch_id"], "left_anti")
+        with cached(conform_records(batch)) as conformed:
+            quarantine.append(unkeyed_rows(conformed), name)
+            upsert_table(conformed.where(all_present(KEY)), silver, KEY, SILVER_NEWEST)
+
+    silver.ensure().recover()
     quarantine.ensure()
     drain(raw_fields(bronze), checkpoint, merge)
 
 
-def replay_keyed(bronze: DataFrame, silver: PartitionedTable) -> None:
-    """Merge the whole history of complete keys as one batch. Quarantine has the other rows."""
-    replay(raw_fields(bronze), keyed_records, silver, KEY, SILVER_NEWEST)
+def replay_keyed(
+    bronze: DataFrame, silver: PartitionedTable, refused: DataFrame | None = None
+) -> None:
+    """Merge the whole history of complete keys as one batch. Quarantine has the other rows.
+
+    Fetches that a strict load has `refused` stay out.
+    """
+
+    def prepare(batch: DataFrame) -> DataFrame:
+        if refused is not None:
+            batch = lookup(batch, refused.select("_batch_id").distinct(), ["_batch_id"], "left_anti")
+        return keyed_records(batch)
+
+    replay(raw_fields(bronze), prepare, silver, KEY, SILVER_NEWEST)
 
 
 def _cleaned(table: PartitionedTable) -> DataFrame:
-    return cast_to_schema(trim_strings(table.read()), table.declared_schema)
+    return cast_to_schema(trim_strings(table.recover().read()), table.schema())
 
 
 def reclean_table(
@@ -52,7 +93,8 @@ def reclean_table(
     A merge removes nothing: repeats of a key all take the winning values, and a padded key stays
     beside its trimmed twin. `compact` removes them.
     """
-    upsert_table(_cleaned(table), table, keys, order)
+    winners = keep_latest(_cleaned(table), keys, order)
+    table.overwrite(upsert(table.read(), winners, keys))
 
 
 def refine_in_full(bronze: DataFrame, silver: PartitionedTable, quarantine: AppendTable) -> None:
@@ -95,6 +137,43 @@ def release_quarantined(quarantine: AppendTable, silver: PartitionedTable) -> Da
     as a record of what arrived, and releasing them again changes nothing.
     """
     repaired = releasable(quarantine.ensure().read(), silver.ensure().read())
-    latest = checkpointed(keep_latest(repaired, KEY, SILVER_NEWEST))
-    silver.rewrite(latest, partial(upsert, keys=KEY, if_greater=NEWEST))
-    return latest.select(*KEY)
+    return upsert_table(repaired, silver, KEY, SILVER_NEWEST, if_greater=NEWEST).select(*KEY)
+
+
+@dataclass(frozen=True)
+class FeedField:
+    """A silver column to be filled from a bronze one, as 'string', 'int', 'bigint' or 'double'."""
+
+    name: str
+    bronze_column: str
+    kind: str = "string"
+
+    def typed(self) -> Column:
+        """A bronze row's value: text as it is stored, and a number if it can be read."""
+        text = named(self.bronze_column)
+        return text if self.kind == "string" else parse_number(text, self.kind)
+
+
+def backfill_columns(
+    bronze: DataFrame, silver: PartitionedTable, fields: Sequence[FeedField]
+) -> None:
+    """Add columns to silver, and fill each with the newest value that bronze has for the row's key.
+
+    No row is added or removed, and a second run changes nothing. Later merges leave these columns
+    as they are, so run it again to bring them up to date.
+    """
+    names = [field.name for field in fields]
+    if clashing := set(names) & set(silver.declared_schema.names):
+        raise ValueError(f"The merges own the columns {sorted(clashing)}")
+
+    def newest(name: str) -> Column:
+        dated = F.struct(FETCHED_AT, LOADED_AT, named(name).alias("value"))
+        return F.max(F.when(named(name).isNotNull(), dated))["value"].alias(name)
+
+    raw = stringify_nullable(bronze, [field.bronze_column for field in fields])
+    typed = (field.typed().alias(field.name) for field in fields)
+    keyed = fenced(record_keys(raw, FETCHED_AT, LOADED_AT, *typed)).where(all_present(KEY))
+    found = keyed.groupBy(*KEY).agg(*map(newest, names))
+    filled = salted_lookup(silver.ensure().recover().read().drop(*names), found, KEY, "left")
+    silver.widen(filled.schema)
+    silver.overwrite(filled)

@@ -7,17 +7,27 @@ from yearline.operators.conform import conform_records, keyed_values, raw_fields
 from yearline.operators.joins import salted_lookup
 from yearline.plans import backfill, silver
 from yearline.plans.warehouse import Warehouse
-from yearline.schemas import CURRENT_VALUES, FETCHED_AT, KEY, NEWEST, SILVER, SILVER_NEWEST, VALUE
+from yearline.schemas import (
+    CURRENT_VALUES,
+    FETCHED_AT,
+    KEY,
+    LOADED_AT,
+    NEWEST,
+    SILVER,
+    SILVER_NEWEST,
+    VALUE,
+)
 from yearline.session import checkpointed, new_work_dir
 from yearline.sources.exports import BRONZE_RECORDS, FLAGGED_OBSERVATIONS, SILVER_OBSERVATIONS
-from yearline.sources.tables import BY_DECADE, AppendTable, PartitionedTable
+from yearline.sources.layouts import BY_SERIES
+from yearline.sources.tables import AppendTable, PartitionedTable
 from yearline.streaming.runs import append_stream
 from yearline.streaming.upserts import replay, stream_upsert, upsert_table
 
 
 def _with_exported_silver(spark: SparkSession, data_dir: str) -> Warehouse:
     warehouse = Warehouse(spark, new_work_dir(spark))
-    warehouse.silver.overwrite(SILVER_OBSERVATIONS.read(spark, data_dir))
+    warehouse.adopt(SILVER_OBSERVATIONS.read(spark, data_dir))
     return warehouse
 
 
@@ -56,7 +66,7 @@ def replay_bronze_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     warehouse = Warehouse(spark, new_work_dir(spark))
     bronze = warehouse.bronze
-    values = PartitionedTable(spark, f"{warehouse.root}/silver/values", CURRENT_VALUES, BY_DECADE)
+    values = PartitionedTable(spark, f"{warehouse.root}/silver/values", CURRENT_VALUES, BY_SERIES)
     for _ in backfill.load_by_month(BRONZE_RECORDS.read(spark, data_dir), bronze):
         arrivals = raw_fields(bronze.stream())
         stream_upsert(arrivals, keyed_values, values, KEY, NEWEST, warehouse.progress("values"))
@@ -119,5 +129,21 @@ def release_quarantined_records(spark: SparkSession, data_dir: str) -> DataFrame
     """Merge the quarantined rows whose country can be recovered, and show their keys in silver."""
     warehouse = _with_exported_silver(spark, data_dir)
     _quarantine_exported(warehouse, data_dir)
-    released = silver.release_quarantined(warehouse.quarantine, warehouse.silver)
+    released = warehouse.release()
     return salted_lookup(warehouse.silver.read(), released, KEY, "left_semi")
+
+
+def load_silver_strictly(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Silver after a load that refuses every fetch with an unreadable date or value."""
+    warehouse = _with_exported_silver(spark, data_dir)
+    bronze, progress = BRONZE_RECORDS.stream(spark, data_dir), warehouse.progress("silver")
+    silver.refine(bronze, warehouse.silver, warehouse.quarantine, progress, warehouse.refusals)
+    return warehouse.silver.read().select(*KEY, VALUE, FETCHED_AT, LOADED_AT)
+
+
+def backfill_silver_columns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Silver widened by the display digits and notes that only bronze has kept."""
+    table = _with_exported_silver(spark, data_dir).silver
+    fields = [silver.FeedField("display_digits", "decimal", "int"), silver.FeedField("note", "note")]
+    silver.backfill_columns(BRONZE_RECORDS.read(spark, data_dir), table, fields)
+    return table.read()

@@ -3,8 +3,18 @@ WITH suggested AS (
   WHERE country_code <> '' AND countryiso3code <> ''
   GROUP BY 1 HAVING count(DISTINCT country_code) = 1
 ),
+known_names AS (
+  SELECT * REPLACE (trim(country_code, ' ') AS country_code) FROM silver_observations
+  WHERE country_name IS NOT NULL
+),
 repaired AS (
-  SELECT c.* REPLACE (code AS country_code) FROM conformed c JOIN suggested USING (countryiso3code)
+  SELECT c.* REPLACE (code AS country_code, coalesce(c.country_name, (
+    SELECT n.country_name FROM known_names n WHERE n.country_code = code
+    ORDER BY (n.indicator_code = c.indicator_code AND n.year = c.year) IS TRUE DESC,
+      n._ingestion_timestamp DESC, n.country_name DESC
+    LIMIT 1
+  )) AS country_name)
+  FROM conformed c JOIN suggested USING (countryiso3code)
   WHERE c.country_code IS NULL AND indicator_code IS NOT NULL AND year IS NOT NULL
 ),
 released AS (

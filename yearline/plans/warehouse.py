@@ -1,47 +1,78 @@
-"""All three layers under one folder."""
+"""All three layers, under one folder or as tables of the catalog."""
+
+from collections.abc import Mapping
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from yearline import schemas
 from yearline.plans import bronze, gold, silver
-from yearline.sources.tables import BY_DECADE, AppendTable, PartitionedTable, Partitioning, Table
+from yearline.plans.archive import archive_superseded, finish_archiving
+from yearline.sources.layouts import BY_SERIES, Layout
+from yearline.sources.named_tables import NamedTable
+from yearline.sources.tables import AppendTable, PartitionedTable, Table
+from yearline.streaming.runs import drain
 
 
 class Warehouse:
     """The landing folder, tables and stream progress below `root`, and the jobs that fill them.
 
     The object holds no state of its own: a new one on the same root carries on where the last
-    stopped. A merge rewrites the silver partitions that it touches, so choose a `layout` along
-    which loads are narrow.
+    stopped. A merge rewrites the silver partitions that it touches, so the `layout` should be one
+    along which loads are narrow.
+
+    `names` puts tables of the catalog, existing or not, in the place of some or all of the
+    warehouse's own, as in `{"silver.observations": "finance.gdp"}`.
     """
 
-    def __init__(self, spark: SparkSession, root: str, layout: Partitioning = BY_DECADE):
+    def __init__(
+        self,
+        spark: SparkSession,
+        root: str,
+        layout: Layout = BY_SERIES,
+        names: Mapping[str, str] | None = None,
+        landing_dir: str | None = None,
+    ):
         self.spark = spark
         self.root = root.rstrip("/")
-        self.landing_dir = f"{self.root}/landing"
-        self.bronze = AppendTable(spark, self._path("bronze.records"), schemas.BRONZE)
-        self.silver = PartitionedTable(
-            spark, self._path("silver.observations"), schemas.SILVER, layout
-        )
-        self.quarantine = AppendTable(spark, self._path("silver.quarantine"), schemas.QUARANTINE)
-        self.marts = {
-            mart: PartitionedTable(spark, self._path(mart.name), mart.schema, mart.partitioning)
-            for mart in gold.MARTS
-        }
-        self.refresh_log = AppendTable(spark, self._path("gold.refresh_log"), schemas.REFRESH_LOG)
-
-    def _path(self, table_name: str) -> str:
-        return f"{self.root}/{table_name.replace('.', '/')}"
-
-    def tables(self) -> dict[str, Table]:
+        self.landing_dir = landing_dir or f"{self.root}/landing"
+        self._names = dict(names or {})
+        self._tables: dict[str, Table | NamedTable] = {}
+        self.bronze = self._table("bronze.records", schemas.BRONZE)
+        self.bronze_archive = self._table("bronze.archive", schemas.BRONZE)
+        self.silver = self._table("silver.observations", schemas.SILVER, layout)
+        self.quarantine = self._table("silver.quarantine", schemas.QUARANTINE)
+        self.refusals = self._table("silver.refusals", schemas.REFUSALS)
+        self.marts = {mart: self._table(mart.name, mart.schema, mart.layout) for mart in gold.MARTS}
+        self.refresh_log = self._table("gold.refresh_log", schemas.REFRESH_LOG)
+        if unknown := self._names.keys() - self._tables.keys():
+            raise ValueError(f"{sorted(unknown)} are not among the tables {list(self._tables)}")
+
+    def _table(self, role: str, schema: StructType, layout: Layout | None = None):
+        path = f"{self.root}/{role.replace('.', '/')}"
+        if role in self._names:
+            self._tables[role] = NamedTable(self.spark, self._names[role], schema)
+        elif layout is None:
+            self._tables[role] = AppendTable(self.spark, path, schema)
+        else:
+            self._tables[role] = PartitionedTable(self.spark, path, schema, layout)
+        return self._tables[role]
+
+    def tables(self) -> dict[str, Table | NamedTable]:
         """Every table under its `layer.name`."""
-        every = [self.bronze, self.silver, self.quarantine, *self.marts.values(), self.refresh_log]
-        return {".".join(table.path.split("/")[-2:]): table for table in every}
+        return dict(self._tables)
 
     def progress(self, job: str) -> str:
         """Where a streaming job keeps its checkpoint."""
         return f"{self.root}/progress/{job}"
 
+    def adopt(self, observations: DataFrame) -> None:
+        """Start silver from the rows of an existing table, which itself stays as it is."""
+        if self.silver.exists() and not self.silver.read().isEmpty():
+            raise ValueError("Silver holds rows already")
+        self.silver.overwrite(observations)
+
     def ingest(self, responses: DataFrame) -> bronze.IngestReport:
         """Land fetched pages and load them into bronze."""
         return bronze.ingest(responses, self.landing_dir, self.bronze, self.progress("bronze"))
@@ -50,10 +81,14 @@ class Warehouse:
         """Load the unseen files of the landing folder into bronze."""
         bronze.load_landing(self.landing_dir, self.bronze, self.progress("bronze"))
 
-    def refine(self) -> None:
-        """Merge the unseen bronze rows into silver, quarantining those without a key."""
+    def refine(self, strict: bool = False) -> None:
+        """Merge the unseen bronze rows into silver, quarantining those without a key.
+
+        If `strict`, a fetch with an unreadable date or value is entered in `refusals` instead.
+        """
         arrivals = self.bronze.ensure().stream()
-        silver.refine(arrivals, self.silver, self.quarantine, self.progress("silver"))
+        refusals = self.refusals.ensure() if strict else None
+        silver.refine(arrivals, self.silver, self.quarantine, self.progress("silver"), refusals)
 
     def publish(self, force: bool = False) -> list[gold.Freshness]:
         """Rebuild the marts that are stale, or all of them."""
@@ -64,14 +99,18 @@ class Warehouse:
         """Rebuild only the years and series of the marts that received new rows."""
         current = self.silver.ensure().read()
         for mart, table in self.marts.items():
-            gold.refresh_incrementally(current, mart, table, self.refresh_log)
+            gold.refresh_incrementally(
+                current, mart, table, self.refresh_log, self.silver.read_around
+            )
 
-    def run(self, responses: DataFrame | None = None, incremental: bool = False) -> None:
+    def run(
+        self, responses: DataFrame | None = None, incremental: bool = False, strict: bool = False
+    ) -> None:
         """Take all that is waiting through all layers, each after the one before has finished."""
         if responses is not None:
             bronze.land_fetches(responses, self.landing_dir)
         self.load()
-        self.refine()
+        self.refine(strict)
         if incremental:
             self.publish_changes()
         else:
@@ -80,7 +119,8 @@ class Warehouse:
     def replay(self) -> None:
         """Give every key the newest fetch in all of bronze, undoing late loads of older ones."""
         self.refine()
-        silver.replay_keyed(self.bronze.stream(), self.silver)
+        refused = self.refusals.read() if self.refusals.exists() else None
+        silver.replay_keyed(self.bronze.stream(), self.silver, refused)
         self.publish(force=True)
 
     def compact(self) -> None:
@@ -88,8 +128,40 @@ class Warehouse:
         silver.compact(self.silver.ensure())
         self.publish(force=True)
 
+    def reclean(self) -> None:
+        """Merge silver's own trimmed and deduplicated rows back into it, and rebuild the marts."""
+        silver.reclean_table(self.silver.ensure())
+        self.publish(force=True)
+
+    def release(self) -> DataFrame:
+        """Merge the quarantined rows whose country can be recovered, and rebuild the marts.
+
+        Returns the keys of those rows.
+        """
+        released = silver.release_quarantined(self.quarantine, self.silver)
+        self.publish(force=True)
+        return released
+
+    def backfill(self, *fields: silver.FeedField) -> None:
+        """Widen silver with fields that only bronze has kept, and fill them from its history."""
+        silver.backfill_columns(self.bronze.ensure().read(), self.silver, fields)
+
+    def archive(self, cutoff: datetime) -> None:
+        """Move superseded raw rows loaded before `cutoff` to the archive. Silver stays as it is."""
+        if not isinstance(self.bronze, AppendTable):
+            raise ValueError("Only the warehouse's own bronze table can be archived")
+
+        def pass_over_rewritten_files() -> None:
+            files = self.spark.readStream.schema(self.bronze.schema())
+            rewritten = files.parquet(self.bronze.path, recursiveFileLookup=True)
+            drain(rewritten, self.progress("silver"), lambda batch, name: None)
+
+        finish_archiving(self.bronze, self.bronze_archive, pass_over_rewritten_files)
+        self.refine(strict=self.refusals.exists())
+        archive_superseded(self.bronze, self.bronze_archive, cutoff, pass_over_rewritten_files)
+
     def register(self) -> None:
-        """Name the existing tables in the session's catalog, for use from SQL."""
-        for name, table in self.tables().items():
-            if table.exists():
+        """Name the warehouse's own existing tables in the session's catalog, for use from SQL."""
+        for name, table in self._tables.items():
+            if isinstance(table, Table) and table.exists():
                 table.register(name)

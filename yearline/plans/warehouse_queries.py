@@ -5,12 +5,24 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from yearline.operators.summaries import row_count
+from yearline.operators.summaries import changed_rows, row_count
 from yearline.plans import backfill, gold
 from yearline.plans.warehouse import Warehouse
-from yearline.schemas import GROWTH_COLUMNS, INT, LONG, schema_of
-from yearline.session import new_work_dir, small_frame
-from yearline.sources.exports import FEED_PAGES, LANDING_LINES
+from yearline.schemas import GROWTH_COLUMNS, INT, KEY, LONG, VALUE, schema_of
+from yearline.session import checkpointed, new_work_dir, small_frame
+from yearline.sources.exports import (
+    BRONZE_RECORDS,
+    FEED_PAGES,
+    LANDING_LINES,
+    REFRESH_LOG,
+    SILVER_OBSERVATIONS,
+)
+
+_EXPORTED_ROLES = {
+    "bronze.records": BRONZE_RECORDS,
+    "silver.observations": SILVER_OBSERVATIONS,
+    "gold.refresh_log": REFRESH_LOG,
+}
 
 # The report's columns and the tables whose rows they count.
 _COUNTED_TABLES = {
@@ -53,3 +65,35 @@ def scheduled_runs_with_restart(spark: SparkSession, data_dir: str) -> DataFrame
     runs.append(_run_and_count(spark, root))
     report = [(run, *sizes) for run, sizes in enumerate(runs, start=1)]
     return small_frame(spark, report, schema_of(run=INT, **dict.fromkeys(_COUNTED_TABLES, LONG)))
+
+
+def run_on_named_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Take the landed files through plain tables of the catalog, and read the growth mart by name.
+
+    The exports are only ever read, so the job runs on copies of them in a new schema.
+    """
+    root = new_work_dir(spark)
+    namespace = root.rpartition("/")[2].replace("-", "_")
+    spark.sql(f"CREATE SCHEMA {namespace} LOCATION {root + '/tables'!r}")
+    roles = Warehouse(spark, root).tables()
+    names = {role: f"{namespace}.{role.replace('.', '_')}" for role in roles}
+    for role, export in _EXPORTED_ROLES.items():
+        export.read(spark, data_dir).write.saveAsTable(names[role], "parquet")
+
+    warehouse = Warehouse(spark, root, names=names)
+    LANDING_LINES.read(spark, data_dir).select("line").write.text(warehouse.landing_dir)
+    warehouse.load()
+    warehouse.refine()
+    warehouse.publish(force=True)
+    return spark.table(names[gold.GROWTH.name]).select(*GROWTH_COLUMNS)
+
+
+def reclean_and_republish(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The published growth rows that change when silver is re-cleaned and the marts are rebuilt."""
+    warehouse = Warehouse(spark, new_work_dir(spark))
+    warehouse.adopt(SILVER_OBSERVATIONS.read(spark, data_dir))
+    warehouse.publish(force=True)
+    growth, compared = warehouse.marts[gold.GROWTH], [*KEY, VALUE, "prev_year_gdp"]
+    before = checkpointed(growth.read().select(compared))
+    warehouse.reclean()
+    return changed_rows(before, growth.read().select(compared))

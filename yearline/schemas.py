@@ -88,6 +88,7 @@ SILVER = schema_of(
     ingestion_timestamp=UTC_TIME,
 )
 QUARANTINE = schema_of(*SILVER, dq_flag=TEXT)
+REFUSALS = schema_of(_batch_id=TEXT, failing_rows=LONG, failing_column=TEXT, failing_text=TEXT)
 
 # A key with its value and both clocks, without the descriptive columns.
 CURRENT_VALUES = schema_of(*(SILVER[name] for name in (*KEY, *NEWEST)))

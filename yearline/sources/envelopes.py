@@ -4,8 +4,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StringType
 
-from yearline.functions.json_text import json_field, parse_document
+from yearline.functions.json_text import (
+    json_field,
+    parse_document,
+    protect_numbers,
+    restore_numbers,
+)
 from yearline.functions.numbers import parse_number
+from yearline.operators.ranges import explode_range
+from yearline.operators.summaries import row_count
 
 OK = "ok"
 FIRST_ERROR_STATUS = 400
@@ -82,11 +89,63 @@ def failed_fetches(answers: DataFrame) -> DataFrame:
     )
 
 
+def _missing_pages(answers: DataFrame, announced: DataFrame) -> DataFrame:
+    promised = explode_range(announced, F.lit(1), F.col("announced_pages"), "page")
+    pages = answers.select("batch_id", "page", (F.col("outcome") == OK).alias("good")).union(
+        promised.select("batch_id", "page", F.lit(False))
+    )
+    listed = F.array_join(F.sort_array(F.collect_list("page")).cast("array<string>"), ",")
+    return (
+        pages.groupBy("batch_id", "page")
+        .agg(F.max("good").alias("good"))
+        .where("NOT good")
+        .groupBy("batch_id")
+        .agg(listed.alias("missing_pages"))
+    )
+
+
+def reconcile_totals(answers: DataFrame, stored: DataFrame) -> DataFrame:
+    """Per fetch: the pages and records announced, its `bronze_rows` and its `missing_pages`.
+
+    The `outcome` is the first that applies of 'failed', 'unannounced', 'short' (a page or records
+    are missing), 'surplus' (more rows than announced) and 'whole'.
+    """
+    announced = answers.groupBy("batch_id").agg(
+        F.max("pages").alias("announced_pages"),
+        F.max("total").alias("announced_records"),
+        F.max(F.col("outcome") != OK).alias("failed"),
+    )
+    counted = row_count(stored.select(F.col("_batch_id").alias("batch_id")), ["batch_id"])
+    rows, records = F.coalesce("row_count", F.lit(0)), F.col("announced_records")
+    outcome = (
+        F.when(F.col("failed"), "failed")
+        .when(F.col("announced_pages").isNull() | records.isNull(), "unannounced")
+        .when(F.col("missing_pages").isNotNull() | (rows < records), "short")
+        .when(rows > records, "surplus")
+        .otherwise("whole")
+    )
+    return (
+        announced.join(counted, "batch_id", "left")
+        .join(_missing_pages(answers, announced), "batch_id", "left")
+        .select(
+            "batch_id",
+            "announced_pages",
+            records,
+            rows.alias("bronze_rows"),
+            F.coalesce("missing_pages", F.lit("")).alias("missing_pages"),
+            outcome.alias("outcome"),
+        )
+    )
+
+
 def unpack_envelope(responses: DataFrame) -> DataFrame:
     """One row per record, as JSON text in `record`, with the `total` and `pages` of its envelope.
 
-    A body without a record list fails the job rather than passing for an empty page.
+    Numbers keep their spelling. A body without a record list fails the job rather than passing
+    for an empty page.
     """
     missing = F.raise_error(F.lit("A response body is not of the form [metadata, [records]]"))
     records = F.coalesce(F.from_json("records", _TEXTS), missing)
-    return _open_envelopes(responses).withColumn("record", F.explode(records)).drop("records")
+    opened = _open_envelopes(responses.withColumn("body", protect_numbers(F.col("body"))))
+    unpacked = opened.withColumn("record", F.explode(records)).drop("records")
+    return unpacked.withColumn("record", restore_numbers("record"))

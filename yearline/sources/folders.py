@@ -46,6 +46,10 @@ class Folder:
         listing = self._listing(inside)
         return f"{inside}/{listing[0].getPath().getName()}" if len(listing) else None
 
+    def size(self) -> int:
+        """The bytes of all files below the folder."""
+        return self._files.getContentSummary(self._entry("")).getLength()
+
     @staticmethod
     def staging_name() -> str:
         """An unused name that readers ignore, for work that is not complete yet."""

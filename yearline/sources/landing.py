@@ -1,5 +1,10 @@
-"""The landing folder: JSON Lines files, one subfolder per fetch, with whatever fields were sent."""
+"""The landing folder: JSON Lines files with whatever fields were sent.
 
+Each run adds one folder, with a subfolder per fetch. A ledger beside them names the run in which
+each fetch landed.
+"""
+
+import uuid
 from collections.abc import Collection
 from itertools import count
 
@@ -7,17 +12,23 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
-from yearline.functions.json_text import member_names, parse_document
+from yearline.functions.json_text import (
+    member_names,
+    parse_document,
+    protect_numbers,
+    with_numbers_restored,
+)
 from yearline.functions.text import is_blank
 from yearline.operators.joins import lookup
+from yearline.schemas import TEXT, schema_of
 from yearline.sources.folders import Folder
-
-MAX_FIELDS = 5_000
+from yearline.sources.tables import AppendTable
 
 # A large backlog is loaded in batches of this size, so that a failure loses little work.
 BATCH_BYTES = 2**40
 
-_FIELD_NAME = "landed_as"
+# A column's comment is the one piece of metadata that every catalog keeps.
+_RENAMED = "Landed as: "
 _FETCH_FOLDER = "fetch"
 
 
@@ -27,27 +38,39 @@ def _fetch_folder(batch_id: str) -> Column:
     return F.when(safe, F.col(batch_id)).otherwise(F.concat(F.lit("md5_"), F.md5(batch_id)))
 
 
-def not_landed(rows: DataFrame, landing_dir: str, batch_id: str) -> DataFrame:
-    """The rows of batches that the landing folder does not hold yet. No landed file is opened."""
-    spark = rows.sparkSession
-    if not Folder(spark, landing_dir).exists():
+def _ledger(spark: SparkSession, landing_dir: str) -> AppendTable:
+    return AppendTable(spark, f"{landing_dir}/_ledger/fetches", schema_of(batch_id=TEXT, run=TEXT))
+
+
+def not_landed(rows: DataFrame, landing_dir: str) -> DataFrame:
+    """The rows whose `batch_id` has not landed yet. No landed file is listed or opened."""
+    ledger, folder = _ledger(rows.sparkSession, landing_dir), Folder(rows.sparkSession, landing_dir)
+    if not ledger.exists():
         return rows
-    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(landing_dir)
-    folder = F.regexp_extract("path", f"/{_FETCH_FOLDER}=([^/]+)/[^/]+$", 1)
-    landed = files.select(folder.alias(_FETCH_FOLDER)).distinct()
-    named_rows = rows.withColumn(_FETCH_FOLDER, _fetch_folder(batch_id))
-    return lookup(named_rows, landed, [_FETCH_FOLDER], "left_anti").drop(_FETCH_FOLDER)
+    entries = ledger.read().join(rows.select("batch_id").distinct(), "batch_id", "left_semi")
+    # A run is entered before it is published, so the entries of one that stopped in between are void.
+    void = [run for (run,) in entries.select("run").distinct().collect() if not folder.has(run)]
+    landed = entries.where(~F.col("run").isin(void)).select("batch_id").distinct()
+    return lookup(rows, landed, ["batch_id"], "left_anti")
 
 
-def land_json_lines(lines: DataFrame, landing_dir: str, batch_id: str) -> None:
-    """Write each `line` to the folder of its batch. A batch appears whole or not at all."""
+def land_json_lines(lines: DataFrame, batches: DataFrame, landing_dir: str) -> None:
+    """Write each `line` to the folder of its `batch_id`, and enter `batches` in the ledger.
+
+    One rename publishes the whole run, however many fetches it has.
+    """
+    folder = Folder(lines.sparkSession, landing_dir)
+    staged, run = folder.staging_name(), f"run-{uuid.uuid4().hex}"
     (
-        lines.select("line", _fetch_folder(batch_id).alias(_FETCH_FOLDER))
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(_FETCH_FOLDER)
-        .text(landing_dir)
+        lines.select("line", _fetch_folder("batch_id").alias(_FETCH_FOLDER))
+        .write.partitionBy(_FETCH_FOLDER)
+        # Nobody reads the staged folder, so each task may put its own files in place.
+        .option("mapreduce.fileoutputcommitter.algorithm.version", 2)
+        .text(f"{folder.path}/{staged}")
     )
+    entries = batches.select("batch_id", F.lit(run).alias("run")).distinct()
+    _ledger(lines.sparkSession, landing_dir).append(entries, run)
+    folder.publish(staged, run)
 
 
 def read_json_lines(spark: SparkSession, landing_dir: str) -> DataFrame:
@@ -66,7 +89,8 @@ def stream_json_lines(spark: SparkSession, landing_dir: str) -> DataFrame:
 
 def landed_name(column: StructField) -> str:
     """The name in the landed files of the field that a column holds."""
-    return column.metadata.get(_FIELD_NAME, column.name)
+    comment = column.metadata.get("comment", "")
+    return comment.removeprefix(_RENAMED) if comment.startswith(_RENAMED) else column.name
 
 
 def with_fields(known: StructType, names: DataFrame, reserved: Collection[str] = ()) -> StructType:
@@ -75,16 +99,14 @@ def with_fields(known: StructType, names: DataFrame, reserved: Collection[str] =
     Columns may not differ by case alone, nor take a `reserved` name. A field that would gets a
     numbered column, such as `Unit_2`, which remembers the field's name.
     """
-    found = [name for (name,) in names.take(MAX_FIELDS + 1)]
-    if len(found) > MAX_FIELDS:
-        raise ValueError(f"The landed lines have more than {MAX_FIELDS} different fields")
+    found = {name for (name,) in names.collect()}
     columns = list(known)
     taken = {"", *(name.lower() for name in (*known.names, *reserved))}
-    for name in sorted(set(found) - {landed_name(column) for column in known}):
+    for name in sorted(found - {landed_name(column) for column in known}):
         choices = (name if number == 1 else f"{name}_{number}" for number in count(1))
         column = next(choice for choice in choices if choice.lower() not in taken)
         taken.add(column.lower())
-        metadata = {} if column == name else {_FIELD_NAME: name}
+        metadata = {} if column == name else {"comment": _RENAMED + name}
         columns.append(StructField(column, StringType(), metadata=metadata))
     return StructType(columns)
 
@@ -102,7 +124,10 @@ def evolve_schema(
 
 
 def parse_lines(lines: DataFrame, schema: StructType) -> DataFrame:
-    """One row of text columns per line; all null unless the line is one well-formed object."""
+    """One row of text columns per line; all null unless the line is one well-formed object.
+
+    Numbers keep their spelling, also inside objects and arrays.
+    """
     as_landed = StructType([StructField(landed_name(column), StringType()) for column in schema])
-    record = parse_document(F.col("line"), as_landed).cast(schema)
-    return lines.select(F.inline(F.array(record)))
+    record = parse_document(protect_numbers(F.col("line")), as_landed).cast(schema)
+    return with_numbers_restored(lines.select(F.inline(F.array(record)))).to(schema)

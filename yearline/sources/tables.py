@@ -7,21 +7,36 @@ rewritten from itself.
 
 import json
 import uuid
-from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StructField, StructType
 
 from yearline.operators.cleaning import cast_to_schema
-from yearline.operators.joins import lookup, salted_lookup
+from yearline.session import small_frame
 from yearline.sources.folders import Folder, is_hidden
+from yearline.sources.layouts import Buckets, Layout
+
+BUCKET_BYTES_SETTING = "spark.yearline.bucketBytes"
+DEFAULT_BUCKET_BYTES = 64 * 2**20
+
+# While a file of this name is in an append table, rows are being moved out of it.
+MOVE_MARKER = "_moving"
 
 _SCHEMAS = "_schema"
 _SPARK_STAGING = ".spark-staging-"
-_FEW_FOLDERS = 8
+_RECOVERED = "_recovered"
+
+
+def added_columns(known: StructType, wanted: StructType, table: str) -> list[StructField]:
+    """The wanted columns that a table lacks. Fails if one that it has would change its type."""
+    types = {field.name: field.dataType for field in known}
+    for field in wanted:
+        if types.get(field.name, field.dataType) != field.dataType:
+            raise ValueError(f"Column {field.name} of {table} cannot change its type")
+    return [field for field in wanted.toNullable() if field.name not in types]
 
 
 class Table:
@@ -32,6 +47,7 @@ class Table:
         self.folder = Folder(spark, path)
         self.path = self.folder.path
         self.declared_schema = schema.toNullable()
+        self._catalog_name: str | None = None
 
     def exists(self) -> bool:
         """Whether the table has been created."""
@@ -54,62 +70,67 @@ class Table:
         # Columns are only ever added, so their number orders the versions.
         self.folder.write_text(f"{_SCHEMAS}/{len(schema):06d}.json", schema.json())
 
-    def read(self) -> DataFrame:
-        """The rows stored now. Files written before a column was added have null in it."""
-        return self.spark.read.schema(self.schema()).parquet(self.path, recursiveFileLookup=True)
+    def widen(self, schema: StructType) -> None:
+        """Add the columns that the table lacks, creating it if needed. None is ever dropped."""
+        known = self.ensure().schema()
+        if added := added_columns(known, schema, self.path):
+            self._remember(StructType([*known, *added]))
+            self._refresh_name()
+
+    def read_folders(self, names: Sequence[str]) -> DataFrame:
+        """The rows of some subfolders. Files written before a column was added have null in it."""
+        if not names:
+            return small_frame(self.spark, [], self.schema())
+        paths = (f"{self.path}/{name}" for name in names)
+        return self.spark.read.schema(self.schema()).parquet(*paths, recursiveFileLookup=True)
 
     def register(self, name: str) -> None:
-        """Name the table `namespace.table` in the catalog. Repeat it after the table changed."""
-        catalog, schema = self.spark.catalog, self.schema()
+        """Name the table `namespace.table` in the catalog. The name follows this object's writes."""
         self.spark.sql("CREATE SCHEMA IF NOT EXISTS IDENTIFIER(?)", [name.rpartition(".")[0]])
-        if not catalog.tableExists(name):
-            catalog.createTable(name, self.path, "parquet", schema, recursiveFileLookup="true")
-        added = schema[len(self.spark.table(name).columns) :]
-        if added:
+        if not self.spark.catalog.tableExists(name):
+            self.spark.catalog.createTable(
+                name, self.path, "parquet", self.schema(), recursiveFileLookup="true"
+            )
+        self._catalog_name = name
+        self._refresh_name()
+
+    def _refresh_name(self) -> None:
+        if (name := self._catalog_name) is None:
+            return
+        if added := self.schema()[len(self.spark.table(name).columns) :]:
             self.spark.sql(f"ALTER TABLE IDENTIFIER(?) ADD COLUMNS ({added.toDDL()})", [name])
-        catalog.refreshTable(name)
+        self.spark.catalog.refreshTable(name)
 
 
 class AppendTable(Table):
-    """A table that only grows, by one subfolder per append, and whose schema can widen."""
+    """A table that grows by one subfolder per append, and whose schema can widen."""
+
+    def _require_whole(self) -> None:
+        if self.folder.has(MOVE_MARKER):
+            raise OSError(f"Archiving rows of {self.path} was cut off. Run that job again first.")
+
+    def read(self) -> DataFrame:
+        """The rows stored now."""
+        self._require_whole()
+        return self.read_folders([""])
 
     def stream(self) -> DataFrame:
         """The rows as a stream that delivers each file once per checkpoint."""
+        self._require_whole()
         reader = self.spark.readStream.schema(self.schema())
         return reader.parquet(self.path, recursiveFileLookup=True)
 
-    def read_matching(self, wanted: DataFrame) -> DataFrame:
-        """The rows that agree with a row of `wanted` in all its columns, null being a value.
-
-        Only those columns are scanned throughout; whole rows are read from the appends that match.
-        """
-        if not self.folder.names():
-            return self.ensure().read().limit(0)
-        keys = wanted.columns
-        append = F.regexp_extract("_metadata.file_path", "/([^/]+)/[^/]+$", 1)
-        located = self.read().select(*keys, append.alias("_append")).distinct()
-        appends = lookup(located, wanted, keys, "left_semi").select("_append").distinct().collect()
-        if not appends:
-            return self.read().limit(0)
-        paths = [f"{self.path}/{name}" for (name,) in appends]
-        rows = self.spark.read.schema(self.schema()).parquet(*paths)
-        return salted_lookup(rows, wanted, keys, "left_semi")
-
-    def widen(self, schema: StructType) -> None:
-        """Add the columns that the table lacks, creating it if needed. None is ever dropped."""
-        known = self.ensure().schema()
-        added = [field for field in schema if field.name not in known.names]
-        for field in schema:
-            if field not in added and field.dataType != known[field.name].dataType:
-                raise ValueError(f"Column {field.name} of {self.path} cannot change its type")
-        if added:
-            self._remember(StructType([*known, *added]).toNullable())
+    def read_appends(self, names: Iterable[str]) -> DataFrame:
+        """The rows that were appended under these names. No other folder is listed."""
+        folders = (f"append-{name}" for name in names)
+        return self.read_folders([name for name in folders if self.folder.has(name)])
 
     def append(self, rows: DataFrame, name: str | None = None) -> None:
         """Add rows, widening the table as needed.
 
         An append whose `name` has been used before is skipped, which makes retries harmless.
         """
+        self._require_whole()
         name = f"append-{name or uuid.uuid4().hex}"
         if self.folder.has(name):
             return
@@ -117,77 +138,66 @@ class AppendTable(Table):
         staged = self.folder.staging_name()
         rows.write.parquet(f"{self.path}/{staged}")
         self.folder.publish(staged, name)
-
-
-@dataclass(frozen=True)
-class Partitioning:
-    """How rows are assigned to folders: an integer SQL expression that is never null.
-
-    It must take a bounded number of values whatever the data, and depend on key columns only, so
-    that an update never moves a row. Each rule has its own `column` name, so a table that is opened
-    with another rule than it was written with refuses to be changed.
-
-    Every task writes a file to each folder that it has rows for. With many folders, `gather` spends
-    a shuffle on keeping those files large.
-    """
-
-    column: str
-    expression: str
-    gather: bool = False
-
-
-# Null and implausible years share the outermost folders, which bounds the number of folders.
-BY_YEAR = Partitioning("in_year", "least(greatest(year, 1790), 2100)", gather=True)
-BY_DECADE = Partitioning("decade", f"{BY_YEAR.expression} div 10 * 10")
-
-
-def by_hash(column: str, buckets: int = _FEW_FOLDERS) -> Partitioning:
-    """A fixed number of folders, each holding all rows of some values of the column."""
-    bucket = f"pmod(xxhash64({column}), {buckets})"
-    return Partitioning(f"{column}_of_{buckets}", bucket, gather=buckets > _FEW_FOLDERS)
+        self._refresh_name()
 
 
 class PartitionedTable(Table):
     """A table that is changed by rewriting only the partitions that a change touches."""
 
-    def __init__(
-        self, spark: SparkSession, path: str, schema: StructType, partitioning: Partitioning
-    ):
+    def __init__(self, spark: SparkSession, path: str, schema: StructType, layout: Layout):
         super().__init__(spark, path, schema)
-        self.partitioning = partitioning
-
-    def read(self, partitions: Sequence[int] | None = None) -> DataFrame:
-        """The rows stored now, in all partitions or in the given ones."""
-        column = self.partitioning.column
-        schema = StructType(list(self.schema())).add(column, "long")
-        rows = self.spark.read.schema(schema).parquet(self.path)
-        if partitions is not None:
-            rows = rows.where(F.col(column).isin(list(partitions)))
-        return rows.drop(column)
-
-    def partitions(self) -> list[int]:
-        """The partitions that have been written. Fails unless the folder is safe to write to."""
-        prefix = f"{self.partitioning.column}="
+        self.layout = layout
+
+    def _folder_names(self, partitions: Iterable[int]) -> list[str]:
+        return [f"{self.layout.column}={partition}" for partition in partitions]
+
+    def _unfinished_swaps(self, entries: list[str]) -> Iterator[tuple[str, list[str], bool]]:
+        """Spark's staging folders that hold partitions, and whether their job had succeeded."""
+        for staging in (name for name in entries if name.startswith(_SPARK_STAGING)):
+            staged = self.folder.entries(staging)
+            waiting = [name for name in staged if not is_hidden(name)]
+            if waiting and _RECOVERED not in staged:
+                yield staging, waiting, "_SUCCESS" in staged
+
+    def _stored(self) -> tuple[Layout, list[int]]:
+        """The layout in use and its written partitions. Fails unless the table is whole."""
+        prefix = f"{self.layout.column}="
         entries = self.folder.entries()
         names = [name for name in entries if not is_hidden(name)]
         if not all(name.startswith(prefix) for name in names):
             raise ValueError(f"{self.path} holds files that are not partitions of this table")
-        for staging in (name for name in entries if name.startswith(_SPARK_STAGING)):
-            if stranded := sorted(set(self.folder.names(staging)) - set(names)):
+        for staging, waiting, succeeded in self._unfinished_swaps(entries):
+            if succeeded or set(waiting) - set(names):
+                remedy = "Run the job again" if succeeded else "Move them up into the table"
                 raise OSError(
-                    f"A write was cut off while it swapped partitions in. Move {stranded} from "
-                    f"{self.path}/{staging} up into the table, and run the job again."
+                    f"A write was cut off and left {waiting} in {self.path}/{staging}. {remedy}."
                 )
-        return [int(name.removeprefix(prefix)) for name in names]
+        return self.layout.as_stored([int(name.removeprefix(prefix)) for name in names])
+
+    def recover(self) -> Self:
+        """Finish a write that had succeeded, but was cut off while it swapped partitions in."""
+        schema = StructType(list(self.schema())).add(self.layout.column, "long")
+        for staging, _, succeeded in self._unfinished_swaps(self.folder.entries()):
+            if succeeded:
+                self._swap_in(self.spark.read.schema(schema).parquet(f"{self.path}/{staging}"))
+                self.folder.write_text(f"{staging}/{_RECOVERED}", "")
+        return self
+
+    def read(self) -> DataFrame:
+        """The rows stored now. Fails rather than give a part of them after a cut-off write."""
+        _, partitions = self._stored()
+        return self.read_folders(self._folder_names(partitions))
 
-    def partitions_of(self, rows: DataFrame) -> list[int]:
-        """The partitions in which the given rows belong."""
-        found = rows.select(F.expr(self.partitioning.expression)).distinct().collect()
-        return [partition for (partition,) in found]
+    def read_around(self, keys: DataFrame) -> DataFrame:
+        """At least the rows that agree with a row of `keys`, from as few partitions as possible."""
+        layout, partitions = self._stored()
+        if len(partitions) > 1 and set(layout.keys) <= set(keys.columns):
+            partitions = sorted(_partitions_of(keys, layout).intersection(partitions))
+        return self.read_folders(self._folder_names(partitions))
 
     def overwrite(self, rows: DataFrame) -> Self:
         """Replace all rows, creating the table if needed."""
-        self._replace(rows, self.partitions())
+        self._replace(rows, *self.recover()._stored())
         return self
 
     def rewrite(
@@ -198,23 +208,38 @@ class PartitionedTable(Table):
         A first pass over the key columns of `changes` finds those partitions, so it has to give the
         same rows each time it is computed.
         """
-        if not self.ensure().partitions():
-            self._replace(combine(self.read([]), changes), [])
-        elif touched := self.partitions_of(changes):
-            self._replace(combine(self.read(touched), changes), touched)
-
-    def _replace(self, rows: DataFrame, partitions: Sequence[int]) -> None:
-        column = self.partitioning.column
+        layout, partitions = self.ensure().recover()._stored()
+        if partitions:
+            if not (touched := _partitions_of(changes, layout)):
+                return
+            partitions = sorted(touched.intersection(partitions))
+        stored = self.read_folders(self._folder_names(partitions))
+        self._replace(combine(stored, changes), layout, partitions)
+
+    def _swap_in(self, placed: DataFrame) -> None:
+        writer = placed.write.partitionBy(self.layout.column)
+        writer.option("partitionOverwriteMode", "dynamic").parquet(self.path, mode="overwrite")
+
+    def _replace(self, rows: DataFrame, layout: Layout, partitions: Sequence[int]) -> None:
         rows = cast_to_schema(rows, self.schema(), strict=True)
-        folders = [f"{column}={partition}" for partition in partitions]
-        old_files = {name: self.folder.any_entry(name) for name in folders}
-        placed = rows.withColumn(column, F.expr(self.partitioning.expression))
-        if self.partitioning.gather:
-            placed = placed.hint("rebalance", column)
-        writer = placed.write.partitionBy(column).option("partitionOverwriteMode", "dynamic")
-        writer.parquet(self.path, mode="overwrite")
+        old_files = {name: self.folder.any_entry(name) for name in self._folder_names(partitions)}
+        placed = rows.withColumn(layout.column, F.expr(layout.expression))
+        self._swap_in(placed.hint("rebalance", layout.column) if layout.gather else placed)
         # A dynamic overwrite passes over partitions that received no rows; they must end up empty.
         for name, old_file in old_files.items():
             if old_file and self.folder.has(old_file):
-                rows.limit(0).write.parquet(f"{self.path}/{name}", mode="overwrite")
-        self.ensure()
+                self.read_folders([]).write.parquet(f"{self.path}/{name}", mode="overwrite")
+        self.ensure()._refresh_name()
+        if isinstance(layout, Buckets):
+            self._keep_buckets_small(layout)
+
+    def _keep_buckets_small(self, layout: Buckets) -> None:
+        """Like a hash table, spread all rows anew each time that the table has doubled."""
+        limit = int(self.spark.conf.get(BUCKET_BYTES_SETTING, str(DEFAULT_BUCKET_BYTES)))
+        needed = self.folder.size() // limit
+        if needed >= 2 * layout.count:
+            self._replace(self.read(), layout.at_least(needed), self._stored()[1])
+
+
+def _partitions_of(rows: DataFrame, layout: Layout) -> set[int]:
+    return {each for (each,) in rows.select(F.expr(layout.expression)).distinct().collect()}

@@ -17,6 +17,7 @@ from yearline.schemas import (
     DOUBLE,
     INT,
     KEY,
+    NEWEST,
     SERIES,
     VALUE,
     schema_of,
@@ -24,20 +25,21 @@ from yearline.schemas import (
 from yearline.session import cached
 from yearline.sources.tables import PartitionedTable
 from yearline.streaming.runs import drain
+from yearline.streaming.upserts import upsert_table
 
 CURRENT_GROWTH = schema_of(*CURRENT_VALUES, prev_year_gdp=DOUBLE, yoy_growth_pct=DOUBLE)
 LEADERS = schema_of(*CURRENT_VALUES[:3], gdp_value=DOUBLE, rank_in_year=INT)
 
 
-def _newest_wins(stored: DataFrame, arrived: DataFrame) -> DataFrame:
-    return newest_values(stored.select(arrived.columns).union(arrived))
+def _merge_newer(arrived: DataFrame, values: PartitionedTable) -> DataFrame:
+    return upsert_table(arrived, values, KEY, NEWEST, if_greater=NEWEST)
 
 
 def follow_values(bronze: DataFrame, values: PartitionedTable, checkpoint: str) -> None:
     """Insert new keys from a bronze stream, and update a stored row only from a newer one."""
 
     def merge(batch: DataFrame, _: str) -> None:
-        values.rewrite(keyed_values(batch), _newest_wins)
+        _merge_newer(keyed_values(batch), values)
 
     values.ensure()
     drain(raw_fields(bronze), checkpoint, merge)
@@ -51,9 +53,10 @@ def follow_growth(bronze: DataFrame, growth: PartitionedTable, checkpoint: str)
     """
 
     def regrow(stored: DataFrame, arrived: DataFrame) -> DataFrame:
-        touched = arrived.select(*SERIES).distinct()
-        current = _newest_wins(lookup(stored, touched, SERIES, "left_semi"), arrived)
-        return replace_groups(stored, touched, growth_of_unique_keys(current))
+        touched = broadcast_if_small(arrived.select(*SERIES).distinct())
+        held = lookup(stored.select(arrived.columns), touched, SERIES, "left_semi")
+        regrown = growth_of_unique_keys(newest_values(held.union(arrived)))
+        return lookup(stored, touched, SERIES, "left_anti").unionByName(regrown)
 
     def merge(batch: DataFrame, _: str) -> None:
         with cached(batch):
@@ -77,15 +80,14 @@ def follow_leaders(
     """
 
     def rerank(stored: DataFrame, touched: DataFrame) -> DataFrame:
-        held = values.read(values.partitions_of(touched)).select(*KEY, VALUE)
+        held = values.read_around(touched).select(*KEY, VALUE)
         field = lookup(held, touched, CROSS_SECTION, "left_semi")
         leading = top_ranks(field, CROSS_SECTION, VALUE, places, "rank_in_year")
         return replace_groups(stored, touched, leading)
 
     def merge(batch: DataFrame, _: str) -> None:
-        with cached(batch):
-            values.rewrite(batch, _newest_wins)
-            leaders.rewrite(broadcast_if_small(batch.select(*CROSS_SECTION).distinct()), rerank)
+        touched = _merge_newer(batch, values).select(*CROSS_SECTION).distinct()
+        leaders.rewrite(broadcast_if_small(touched), rerank)
 
     values.ensure()
     leaders.ensure()

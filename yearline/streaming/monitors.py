@@ -7,7 +7,7 @@ from yearline.functions.numbers import is_finite
 from yearline.functions.times import iso_micros, utc_date
 from yearline.operators.cleaning import fenced
 from yearline.operators.conform import keyed_values, newest_values, raw_fields
-from yearline.operators.joins import lookup, salted_lookup
+from yearline.operators.joins import broadcast_if_small, lookup, salted_lookup
 from yearline.schemas import (
     BRONZE,
     CURRENT_VALUES,
@@ -15,10 +15,12 @@ from yearline.schemas import (
     FETCHED_AT,
     KEY,
     LOADED_AT,
+    SERIES,
     TEXT,
     VALUE,
     schema_of,
 )
+from yearline.session import cached
 from yearline.sources.envelopes import OK
 from yearline.sources.tables import AppendTable
 from yearline.streaming.runs import drain
@@ -28,23 +30,34 @@ RECORD = schema_of(
     *(BRONZE[name] for name in ("_batch_id", "country", "indicator", "date", "value"))
 )
 
+FETCH_INDEX = schema_of(_batch_id=TEXT, append=TEXT)
+
 ALERTS = schema_of(
     *CURRENT_VALUES[:3], _batch_id=TEXT, gdp_value=DOUBLE, stored_value=DOUBLE, alert=TEXT
 )
 
 
-def pass_on_once(bronze: DataFrame, records: AppendTable, checkpoint: str) -> None:
+def pass_on_once(
+    bronze: DataFrame, records: AppendTable, fetch_index: AppendTable, checkpoint: str
+) -> None:
     """Append each distinct record of a bronze stream once, however late its repeats come.
 
     With no limit on lateness, a state store would grow into a second copy of the output. The output
-    itself serves as the memory instead, and only its rows of the same fetches are compared.
+    itself serves as the memory instead. `fetch_index` tells which appends hold each fetch, so that
+    only those of redelivered fetches are ever read.
     """
 
     def append_unseen(batch: DataFrame, name: str) -> None:
-        seen = records.read_matching(batch.select("_batch_id").distinct())
+        fetches = broadcast_if_small(batch.select("_batch_id").distinct())
+        earlier = lookup(fetch_index.read(), fetches, ["_batch_id"], "left_semi")
+        appends = [each for (each,) in earlier.select("append").distinct().collect()]
+        seen = lookup(records.read_appends(appends), fetches, ["_batch_id"], "left_semi")
+        # The index comes first: an entry without its append is harmless, and the reverse is not.
+        fetch_index.append(fetches.withColumn("append", F.lit(name)), name)
         records.append(lookup(batch.distinct(), seen, RECORD.names, "left_anti"), name)
 
     records.ensure()
+    fetch_index.ensure()
     drain(bronze.select(RECORD.names), checkpoint, append_unseen)
 
 
@@ -107,10 +120,16 @@ def revision_alerts(arriving: DataFrame, silver: DataFrame, tolerance_pct: float
 def raise_alerts(
     bronze: DataFrame, silver: DataFrame, alerts: AppendTable, checkpoint: str
 ) -> None:
-    """Append the `revision_alerts` for the unseen part of a bronze stream, each exactly once."""
+    """Append the `revision_alerts` for the unseen part of a bronze stream, each exactly once.
+
+    Only the silver rows of the series in a batch are shuffled and compared.
+    """
 
     def check(batch: DataFrame, name: str) -> None:
-        alerts.append(revision_alerts(keyed_values(batch, ("_batch_id", VALUE)), silver), name)
+        with cached(keyed_values(batch, ("_batch_id", VALUE))) as arriving:
+            series = broadcast_if_small(arriving.select(*SERIES).distinct())
+            concerned = lookup(silver, series, SERIES, "left_semi")
+            alerts.append(revision_alerts(arriving, concerned), name)
 
     alerts.ensure()
     drain(raw_fields(bronze), checkpoint, check)

@@ -6,23 +6,24 @@ returns its stored table. Pass the same `work_dir` again to resume; by default a
 
 from pyspark.sql import DataFrame, SparkSession
 
-from yearline.schemas import CURRENT_VALUES, FETCHED_AT, KEY, LOADED_AT, VALUE
+from yearline.operators.latest import keep_latest
+from yearline.schemas import CROSS_SECTION, CURRENT_VALUES, FETCHED_AT, KEY, LOADED_AT, VALUE
 from yearline.session import new_work_dir
 from yearline.sources.envelopes import page_answers
 from yearline.sources.exports import BRONZE_RECORDS, FEED_PAGES, SILVER_OBSERVATIONS
-from yearline.sources.tables import BY_DECADE, AppendTable, PartitionedTable, by_hash
+from yearline.sources.layouts import BY_SERIES, by_hash
+from yearline.sources.tables import AppendTable, PartitionedTable
 from yearline.streaming import current_values, monitors
+from yearline.streaming.runs import append_stream
 from yearline.streaming.upserts import stream_aggregate
 
-_VOLUME_STATE_STORES = 8
-
 
 def stream_newest_wins_upsert(
     spark: SparkSession, data_dir: str, work_dir: str | None = None
 ) -> DataFrame:
     """The current value of every key, where a late, older fetch never replaces a newer one."""
     work_dir = work_dir or new_work_dir(spark)
-    values = PartitionedTable(spark, f"{work_dir}/values", CURRENT_VALUES, BY_DECADE)
+    values = PartitionedTable(spark, f"{work_dir}/values", CURRENT_VALUES, BY_SERIES)
     bronze = BRONZE_RECORDS.stream(spark, data_dir)
     current_values.follow_values(bronze, values, f"{work_dir}/progress")
     return values.read().select(*KEY, VALUE, FETCHED_AT, LOADED_AT)
@@ -33,9 +34,7 @@ def stream_growth_mart(
 ) -> DataFrame:
     """Year-over-year growth of the current values, corrected whenever one of them is revised."""
     work_dir = work_dir or new_work_dir(spark)
-    growth = PartitionedTable(
-        spark, f"{work_dir}/growth", current_values.CURRENT_GROWTH, by_hash("indicator_code")
-    )
+    growth = PartitionedTable(spark, f"{work_dir}/growth", current_values.CURRENT_GROWTH, BY_SERIES)
     bronze = BRONZE_RECORDS.stream(spark, data_dir)
     current_values.follow_growth(bronze, growth, f"{work_dir}/progress")
     return growth.read().drop(FETCHED_AT, LOADED_AT)
@@ -44,8 +43,9 @@ def stream_growth_mart(
 def stream_top_ranks(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """The ten leading countries of every indicator and year, ties included."""
     work_dir = work_dir or new_work_dir(spark)
-    values = PartitionedTable(spark, f"{work_dir}/values", CURRENT_VALUES, BY_DECADE)
-    leaders = PartitionedTable(spark, f"{work_dir}/leaders", current_values.LEADERS, BY_DECADE)
+    layout = by_hash(*CROSS_SECTION)
+    values = PartitionedTable(spark, f"{work_dir}/values", CURRENT_VALUES, layout)
+    leaders = PartitionedTable(spark, f"{work_dir}/leaders", current_values.LEADERS, layout)
     bronze = BRONZE_RECORDS.stream(spark, data_dir)
     current_values.follow_leaders(bronze, values, leaders, f"{work_dir}/progress")
     return leaders.read()
@@ -57,18 +57,22 @@ def stream_drop_redelivered(
     """Each fetched record once, although overlapping pages and redelivered files repeat it."""
     work_dir = work_dir or new_work_dir(spark)
     records = AppendTable(spark, f"{work_dir}/records", monitors.RECORD)
-    monitors.pass_on_once(BRONZE_RECORDS.stream(spark, data_dir), records, f"{work_dir}/progress")
+    fetch_index = AppendTable(spark, f"{work_dir}/fetch_index", monitors.FETCH_INDEX)
+    bronze = BRONZE_RECORDS.stream(spark, data_dir)
+    monitors.pass_on_once(bronze, records, fetch_index, f"{work_dir}/progress")
     return records.read()
 
 
 def stream_daily_fetch_volumes(
-    spark: SparkSession, data_dir: str, work_dir: str | None = None
+    spark: SparkSession, data_dir: str, work_dir: str | None = None, state_stores: int = 8
 ) -> DataFrame:
-    """Running counts of records per fetch day and indicator, late ones included."""
+    """Running counts of records per fetch day and indicator, late ones included.
+
+    The first run fixes the number of `state_stores`. Days times indicators need only a few.
+    """
     work_dir = work_dir or new_work_dir(spark)
-    # Each shuffle partition gets a state store, and days times indicators need only a few.
     narrow = spark.newSession()
-    narrow.conf.set("spark.sql.shuffle.partitions", _VOLUME_STATE_STORES)
+    narrow.conf.set("spark.sql.shuffle.partitions", state_stores)
     counts = monitors.daily_fetch_volumes(BRONZE_RECORDS.stream(narrow, data_dir))
     volumes = PartitionedTable(spark, f"{work_dir}/volumes", counts.schema, by_hash("fetch_date"))
     stream_aggregate(counts, volumes, ["fetch_date", "_indicator"], f"{work_dir}/progress")
@@ -81,12 +85,13 @@ def stream_fetch_completion(
     """Whether each fetch has delivered all the pages and records that it announced.
 
     State is kept per page rather than per fetch, so a fetch of any size is spread over all tasks.
+    A batch only appends the pages that it changed; the version with the most attempts is current.
     """
     work_dir = work_dir or new_work_dir(spark)
     answers = page_answers(FEED_PAGES.stream(spark, data_dir))
-    pages = PartitionedTable(spark, f"{work_dir}/pages", answers.schema, by_hash("batch_id"))
-    stream_aggregate(answers, pages, ["batch_id", "page"], f"{work_dir}/progress")
-    return monitors.fetch_completion(pages.read())
+    pages = AppendTable(spark, f"{work_dir}/pages", answers.schema)
+    append_stream(answers, pages, f"{work_dir}/progress", "update")
+    return monitors.fetch_completion(keep_latest(pages.read(), ["batch_id", "page"], ["attempts"]))
 
 
 def stream_revision_alerts(

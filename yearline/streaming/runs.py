@@ -4,6 +4,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
+from yearline.session import checkpointed
 from yearline.sources.tables import AppendTable
 
 
@@ -33,7 +34,17 @@ def drain(
     )
 
 
-def append_stream(stream: DataFrame, table: AppendTable, checkpoint: str) -> None:
-    """Append the waiting rows to a table exactly once, creating or widening it as needed."""
+def append_stream(
+    stream: DataFrame, table: AppendTable, checkpoint: str, output_mode: str = "append"
+) -> None:
+    """Append the waiting rows to a table exactly once, creating or widening it as needed.
+
+    In the mode 'update', an aggregation appends a new version of each group that has changed.
+    """
     table.widen(stream.schema)
-    drain(stream, checkpoint, table.append)
+
+    def append(batch: DataFrame, name: str) -> None:
+        # A repeated append is skipped, but the batch must still run for its state to be saved.
+        table.append(batch if output_mode == "append" else checkpointed(batch), name)
+
+    drain(stream, checkpoint, append, output_mode)

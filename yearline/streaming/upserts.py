@@ -1,9 +1,11 @@
 """Merging batches and streams into stored tables."""
 
 from collections.abc import Callable, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame
 
+from yearline.operators.joins import measured
 from yearline.operators.latest import keep_latest
 from yearline.operators.merge import replace_groups, upsert
 from yearline.session import checkpointed, new_work_dir
@@ -12,17 +14,21 @@ from yearline.streaming.runs import drain
 
 
 def upsert_table(
-    source: DataFrame, table: PartitionedTable, keys: Sequence[str], order: Sequence[str]
-) -> None:
-    """Merge the latest source row of each key into a table; a missing table is created from them.
+    source: DataFrame,
+    table: PartitionedTable,
+    keys: Sequence[str],
+    order: Sequence[str],
+    if_greater: Sequence[str] = (),
+) -> DataFrame:
+    """Merge the latest source row of each key into a table, and return those rows.
 
-    The source always wins over what is stored. Only partitions with a source row are rewritten.
+    A missing table is created from them. The source wins over what is stored, unless `if_greater`
+    names columns in which it has to be greater. It is read once, and only the partitions in which
+    it has a row are read and rewritten.
     """
-
-    def merge(stored: DataFrame, arrived: DataFrame) -> DataFrame:
-        return upsert(stored, keep_latest(arrived, keys, order), keys)
-
-    table.rewrite(source, merge)
+    latest, size = measured(keep_latest(source, keys, order))
+    table.rewrite(latest, partial(upsert, keys=keys, if_greater=if_greater, source_bytes=size))
+    return latest
 
 
 def stream_upsert(
