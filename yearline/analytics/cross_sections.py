@@ -3,7 +3,7 @@
 A cross-section grows with the data, so none is ever sorted or gathered in a single task.
 """
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from yearline.functions.numbers import MAD_TO_SIGMA, NOISE, without_noise
@@ -117,13 +117,30 @@ def concentration(silver: DataFrame) -> DataFrame:
         sized_by=silver,
     )
     value, k, n = F.col(VALUE), F.col("k"), F.col("n")
-    count, total = F.count("*"), F.sum(value)
-    return placed.groupBy(*CROSS_SECTION).agg(
-        count.alias("country_count"),
-        total.alias("total"),
-        without_noise(F.sum((n + 1 - 2 * k) * value) / total / count).alias("gini"),
-        without_noise(F.sum(value * value) / total / total).alias("herfindahl"),
-        (F.sum(F.when(k <= F.ceil(n / 10), value)) / total).alias("top_tenth_share"),
+
+    def indices(unit: float) -> Column:
+        scaled = value * unit
+        total = F.sum(scaled)
+        sums = {
+            "gini": F.sum((n + 1 - 2 * k) * scaled) / F.count("*"),
+            "herfindahl": F.try_divide(F.sum(scaled * scaled), total),
+            "top_tenth_share": F.sum(F.when(k <= F.ceil(n / 10), scaled)),
+        }
+        return F.struct(*(F.try_divide(each, total).alias(name) for name, each in sums.items()))
+
+    # The indices are the same in any unit, so take one in which the squares fit into a double.
+    in_range = (
+        F.when(F.max(value) > 1e100, indices(2.0**-600))
+        .when(F.max(value) < 1e-100, indices(2.0**600))
+        .otherwise(indices(1.0))
+    )
+    sections = placed.groupBy(*CROSS_SECTION).agg(
+        F.count("*").alias("country_count"), F.sum(value).alias("total"), in_range.alias("indices")
+    )
+    return (
+        sections.select("*", "indices.*")
+        .withColumns({name: without_noise(F.col(name)) for name in ("gini", "herfindahl")})
+        .drop("indices")
     )
 
 

@@ -1,8 +1,9 @@
 WITH lags AS (
   SELECT CAST(ingestion_timestamp AS DATE) AS load_date,
-    CASE WHEN regexp_matches(_ingestion_timestamp, 'T.*[Z+-]') THEN CAST(floor(
-      (epoch_us(ingestion_timestamp) - epoch_us(try_cast(_ingestion_timestamp AS TIMESTAMPTZ))) / 1e6
-    ) AS BIGINT) END AS seconds
+    CASE WHEN regexp_matches(_ingestion_timestamp, 'T.*[Z+-]')
+      THEN epoch_us(ingestion_timestamp) - epoch_us(try_cast(_ingestion_timestamp AS TIMESTAMPTZ))
+    END AS micros,
+    micros // 1000000 - CAST(micros % 1000000 < 0 AS INT) AS seconds
   FROM bronze_records
 )
 SELECT load_date, count(*) AS row_count, count(*) - count(seconds) AS undated_rows,

@@ -17,10 +17,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from yearline.models.matrices import dense
-from yearline.operators.joins import lookup
+from yearline.operators.joins import broadcast_if_small, lookup
 from yearline.operators.observations import log_growths, observations
 from yearline.schemas import KEY, SERIES
-from yearline.session import ship_with_tasks
+from yearline.session import checkpointed, ship_with_tasks
 
 ship_with_tasks(__name__)
 
@@ -76,11 +76,10 @@ def two_way_effects(silver: DataFrame, penalty: float = 5) -> DataFrame:
 
     The `penalty` on squared country effects must be positive; it makes the fit unique.
     """
-    series = (
+    series = checkpointed(
         log_growths(observations(silver))
         .groupBy(*SERIES)
         .agg(F.collect_list(F.struct("year", "log_growth")).alias("points"))
-        .hint("rebalance", "indicator_code")
     )
 
     def add_residual(total: Column, point: Column) -> Column:
@@ -88,7 +87,7 @@ def two_way_effects(silver: DataFrame, penalty: float = 5) -> DataFrame:
 
     country_effect = F.aggregate("points", F.lit(0.0), add_residual) / (F.size("points") + penalty)
     return (
-        lookup(series, _year_effects(series, penalty), ["indicator_code"])
+        lookup(series, broadcast_if_small(_year_effects(series, penalty)), ["indicator_code"])
         .withColumn("country_factor", F.exp(country_effect))
         .select("*", F.inline("points"))
         .select(

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from yearline.functions.numbers import NOISE, log_ratio
-from yearline.operators.joins import lookup
+from yearline.operators.joins import broadcast_if_small, lookup
 from yearline.operators.observations import (
     along_series,
     log_growths,
@@ -81,7 +81,7 @@ def nowcasts(silver: DataFrame, guide: str = OUTPUT, min_points: int = 10) -> Da
         .join(guide_growth, place)
     )
     estimate = F.col(VALUE) * F.exp(F.col("intercept") + F.col("slope") * F.col("guide"))
-    return lookup(missing, lines, ["indicator_code"]).select(
+    return lookup(missing, broadcast_if_small(lines), ["indicator_code"]).select(
         *KEY, "training_rows", estimate.alias("estimate")
     )
 

@@ -97,7 +97,7 @@ steps AS (
 ),
 rates AS (SELECT *, (gdp_value - base) / base * 100 AS growth_pct FROM steps WHERE base <> 0),
 log_growths AS (
-  SELECT *, ln(gdp_value / base) AS log_growth FROM steps WHERE gdp_value > 0 AND base > 0
+  SELECT *, ln(gdp_value) - ln(base) AS log_growth FROM steps WHERE gdp_value > 0 AND base > 0
 ),
 full_ranking AS (
   SELECT country_code, country_name, countryiso3code, year, sum(gdp_value) AS gdp_value,
