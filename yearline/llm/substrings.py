@@ -35,7 +35,7 @@ from yearline.llm.arrays import (
     struct_array,
     text_array,
 )
-from yearline.llm.corpus import batched, identified, text_slices, with_fields
+from yearline.llm.corpus import batched, identified, text_slices
 from yearline.llm.words import Words, window_hashes
 from yearline.operators.joins import lookup
 
@@ -150,8 +150,10 @@ def _repeated(
             yield from _settle_locally(places, keys).to_batches(2**16)
 
     fields = ["doc_id long", "start int", *(f"{key} long" for key in keys), "settled boolean"]
+    # The sort makes a task that runs again after a lost executor choose the same witnesses.
     return (
-        docs.mapInArrow(emit, ", ".join(fields))
+        docs.sortWithinPartitions("doc_id")
+        .mapInArrow(emit, ", ".join(fields))
         .withColumn("occurrences", F.count("*").over(Window.partitionBy(*keys)))
         .where("settled OR occurrences > 1")
         .repartition("doc_id")
