@@ -15,6 +15,7 @@ from yearline.llm.chat_layouts import (
     Turn,
     canonical_turns,
     layout_census,
+    turns_from_rows,
 )
 from yearline.llm.chat_template import ChatTemplate, format_chats, parse_chats
 
@@ -40,10 +41,11 @@ def _pairs(row: dict) -> list[tuple] | None:
 
 def test_every_layout_gives_canonical_turns(spark):
     typed = [{"type": "text", "text": "a"}, {"type": "image"}, {"type": "text", "text": "b"}]
+    speakers = [{"from": "human", "value": "Q"}, {"from": "gpt", "value": "A"}]
     cases = [
         ({"messages": [{"role": role, "content": text} for role, text in EXCHANGE]}, EXCHANGE),
         ({"messages": [{"role": "tool", "content": typed}, {}]}, [("tool", "ab"), ("", "")]),
-        ({"conversations": [{"from": "human", "value": "Q"}, {"from": "gpt", "value": "A"}]}, EXCHANGE),
+        ({"conversations": speakers}, EXCHANGE),
         ({"contents": [{"role": "model", "parts": [{"text": "A"}]}]}, EXCHANGE[1:]),
         ({"instruction": "Q", "input": "", "output": "A", "id": 7}, EXCHANGE),
         ({"instruction": "Add", "input": "1 2", "output": None}, [("user", "Add\n\n1 2")]),
@@ -67,7 +69,8 @@ def test_a_fingerprint_depends_on_field_paths_alone_and_a_new_layout_needs_no_co
     census = layout_census(canonical_turns(records)).collect()
     assert sorted((row.records, row.layout) for row in census) == [(1, None), (2, None)]
 
-    own = Layout("forum", ("ask",), (Turn("user", ("ask",)), Turn("assistant", ("replies[].text",))))
+    parts = (Turn("user", ("ask",)), Turn("assistant", ("replies[].text",)))
+    own = Layout("forum", ("ask",), parts)
     assert _pairs(by_id(canonical_turns(records, [*LAYOUTS, own]))[0]) == EXCHANGE
 
 
@@ -99,5 +102,15 @@ def test_formatting_and_reading_back(spark):
     assert [row["loss_text"] for row in rows] == ["A", long, "", None, "A" * 5000]
 
 
+def test_a_long_conversation_is_formatted_in_segments_that_add_up(spark):
+    said = [(None, None, "first"), *((turn // 2, "user", f"{turn:02d}") for turn in range(20))]
+    rows = spark.createDataFrame(said[::-1], "turn long, role string, text string")
+    segments = format_chats(turns_from_rows(rows.selectExpr("*", "7 AS conv_id"), 4))
+    parts = [row.formatted for row in segments.orderBy("segment").collect()]
+    assert len(parts) == 4
+    whole, _ = ChatTemplate().render([(role or "", text) for _, role, text in said])
+    assert "".join(parts) == whole
+
+
 def test_no_records(spark):
     assert parse_chats(format_chats(canonical_turns(_records(spark, [])))).collect() == []

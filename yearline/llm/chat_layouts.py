@@ -12,16 +12,21 @@ from functools import partial
 
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from yearline.functions.numbers import floor_divide
 from yearline.llm.corpus import batched, with_fields
 
+SEGMENT_TURNS = 256
+
 TURNS = "array<struct<role: string, text: string>>"
 TURNS_TYPE = pa.list_(pa.struct({"role": pa.string(), "text": pa.string()}))
 
 _CONVERTED = f"fingerprint string, layout string, turns {TURNS}"
-_CONVERTED_TYPE = pa.struct({"fingerprint": pa.string(), "layout": pa.string(), "turns": TURNS_TYPE})
+_CONVERTED_TYPE = pa.struct(
+    {"fingerprint": pa.string(), "layout": pa.string(), "turns": TURNS_TYPE}
+)
 
 
 def field_paths(node: object, prefix: str = "") -> set[str]:
@@ -167,6 +172,24 @@ def canonical_turns(records: DataFrame, layouts: Sequence[Layout] = LAYOUTS) ->
     return with_fields(records, convert(F.col("record").cast("string")))
 
 
+def segment_of(turns_per_segment: int = SEGMENT_TURNS) -> Column:
+    """The segment of its conversation that a row belongs to; a null `turn` comes before all."""
+    return floor_divide(F.col("turn"), turns_per_segment).alias("segment")
+
+
+def turns_from_rows(rows: DataFrame, turns_per_segment: int = SEGMENT_TURNS) -> DataFrame:
+    """From rows of `conv_id`, `turn`, `role` and `text` to the `turns` of each `segment`.
+
+    A segment is a range of turn numbers, so an endless conversation is shared by many tasks; its
+    segments, once formatted, add up to the formatted whole. A null role or text is empty. Rows with
+    equal numbers all stay, in the order of their roles and texts. Other columns are ignored.
+    """
+    filled = [F.coalesce(name, F.lit("")).alias(name) for name in ("role", "text")]
+    ordered = F.sort_array(F.collect_list(F.struct("turn", F.struct(*filled).alias("said"))))
+    segments = rows.groupBy("conv_id", segment_of(turns_per_segment))
+    return segments.agg(ordered["said"].alias("turns"))
+
+
 def layout_census(converted: DataFrame) -> DataFrame:
     """For each fingerprint among rows from `canonical_turns`: its layout, count and an example."""
     shortest = F.min(F.struct(F.length("record"), "record"))["record"]
