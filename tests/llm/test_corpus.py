@@ -25,7 +25,8 @@ def test_words_end_at_ascii_white_space_and_at_the_end_of_their_text(texts):
 @settings(deadline=None)
 def test_slices_keep_every_row_whole_and_in_order(texts, size):
     batch = pa.record_batch({"text": pa.array(texts, pa.string())})
-    assert [text for each in text_slices([batch], size) for text in each["text"].to_pylist()] == texts
+    slices = text_slices([batch], size)
+    assert [text for each in slices for text in each["text"].to_pylist()] == texts
 
 
 def test_each_id_is_one_document(spark):

@@ -95,7 +95,8 @@ def test_dropping_keeps_one_whole_row_of_each_group(spark):
     texts = [words, words[:-1], words, prose(6, 50), prose(6, 50), None, "no id"]
     docs = documents(spark, texts, [7, 3, 9, 4, 4, 5, None], component_id="mine")
     rows = by_id(drop_near_duplicates(docs))
-    assert [(row["doc_id"], row["component_id"]) for row in rows] == [(n, "mine") for n in (3, 4, 5)]
+    assert [row["doc_id"] for row in rows] == [3, 4, 5]
+    assert {row["component_id"] for row in rows} == {"mine"}
 
 
 def test_no_documents(spark):

@@ -50,7 +50,8 @@ def test_only_clean_text_is_packed(spark, corpus_dir):
 @pytest.mark.parametrize("stage", [stage for _, stage in corpus_pipeline.STAGES[:-1]])
 def test_a_stage_hands_on_clean_rows_as_they_came(spark, corpus_dir, stage):
     clashing = dict.fromkeys(["score", "kept", "n_words", "n_removed", "component_id", "row"], "x")
-    docs = documents(spark, [CLEAN[0], *[CLEAN[1]] * 2, None, "no id"], [0, 1, 1, 2, None], **clashing)
+    texts = [CLEAN[0], *[CLEAN[1]] * 2, None, "no id"]
+    docs = documents(spark, texts, [0, 1, 1, 2, None], **clashing)
     result = stage(spark, docs, corpus_dir)
     assert result.dtypes == docs.dtypes
     assert by_id(result)[:2] == by_id(docs)[:2]

@@ -24,7 +24,9 @@ def test_suffix_and_lcp_arrays(symbols):
     assert lcp_array(np.array(symbols), order).tolist() == [0, *shared]
 
 
-@given(st.lists(st.lists(st.integers(0, 2), max_size=40), min_size=1, max_size=4), st.integers(1, 6))
+@given(
+    st.lists(st.lists(st.integers(0, 2), max_size=40), min_size=1, max_size=4), st.integers(1, 6)
+)
 @settings(deadline=None)
 def test_maximal_repeats_cover_the_repeated_windows_of_their_own_sequence(sequences, width):
     offsets = offsets_of(np.array([len(each) for each in sequences]))

@@ -44,7 +44,8 @@ def test_tokens_match_the_library(spark, sample_dir, texts):
     expected = library_ids(queries.BYTE_VOCABULARY, list(texts.values()))
     for text, ids, count, digest in zip(texts.values(), expected, counted, digests, strict=True):
         assert tuple(count.values())[1:] == (len(text.encode()), len(ids), len(ids) > 512)
-        hashes = (hashlib.sha256(each).hexdigest() for each in (np.array(ids, "<u4"), text.encode()))
+        contents = (np.array(ids, "<u4"), text.encode())
+        hashes = (hashlib.sha256(content).hexdigest() for content in contents)
         assert tuple(digest.values())[1:] == (len(ids), *hashes)
 
 

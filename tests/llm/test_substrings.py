@@ -35,7 +35,8 @@ def test_a_passage_of_just_one_window_is_found_at_every_pair_of_positions(spark)
 @pytest.mark.parametrize("window", [1, 12])
 def test_texts_of_two_words_that_match_in_many_ways(spark, window):
     chance = random.Random(window)
-    _assert_removed(spark, [chance.choices("ab", k=chance.randrange(60)) for _ in range(60)], window)
+    texts = [chance.choices("ab", k=chance.randrange(60)) for _ in range(60)]
+    _assert_removed(spark, texts, window)
 
 
 def test_copies_common_passages_odd_and_long_texts(spark):
@@ -56,7 +57,7 @@ def test_copies_common_passages_odd_and_long_texts(spark):
 
 
 def test_white_space_other_columns_and_repeated_rows(spark):
-    texts = ["keep\n\na b c\tthis  too\n", "a  b c", "only\nonce more", "only\nonce more", None, "x"]
+    texts = ["keep\n\na b c\tthis  too\n", "a  b c", *["only\nonce more"] * 2, None, "x"]
     docs = documents(spark, texts, [1, 2, 3, 3, 4, None], starts="s", row="r", n_removed="old")
     rows = by_id(remove_repeated_passages(docs, 3))
     assert [(row["text"], row["n_removed"], row["starts"] + row["row"]) for row in rows] == [

@@ -91,7 +91,7 @@ def test_the_audit_descends_to_exactly_the_damaged_records(spark, tmp_path):
 
 def test_two_sound_versions_are_disputed_and_odd_entries_change_nothing(spark):
     def replica(*entries):
-        rows = [(archive, offset, 1, digest, True, None, None) for archive, offset, digest in entries]
+        rows = [(*place, 1, digest, True, None, None) for *place, digest in entries]
         return spark.createDataFrame(rows, read_warc(spark, "/nowhere", False).schema)
 
     one = replica(("f", 0, "x"), ("f", 0, "x"), ("f", 1, "y"), (None, 2, "z"), ("f", None, "z"))

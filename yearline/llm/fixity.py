@@ -48,7 +48,9 @@ def build_forest(
     without a file name or an offset is ignored.
     """
     columns = ["archive", "offset", "length", "digest", "readable", "record_id", "url"]
-    labelled = (rows.select(F.lit(name).alias("replica"), *columns) for name, rows in replicas.items())
+    labelled = (
+        rows.select(F.lit(name).alias("replica"), *columns) for name, rows in replicas.items()
+    )
     records = checkpointed(
         reduce(DataFrame.union, labelled)
         .dropna(subset=["archive", "offset"])
@@ -131,7 +133,7 @@ def locate_corruption(forest: MerkleForest) -> DataFrame:
         "replica",
         "archive",
         "offset",
-        *(F.coalesce(right[name], own[name]).alias(name) for name in ("length", "record_id", "url")),
+        *(F.coalesce(right, own)[name].alias(name) for name in ("length", "record_id", "url")),
         finding.alias("finding"),
         right["replica"].alias("repair_from"),
     ).where("finding IS NOT NULL")
