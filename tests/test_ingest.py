@@ -89,7 +89,8 @@ def test_a_run_lands_with_one_rename_and_old_files_are_not_looked_at(spark, ware
 
 def test_numbers_are_landed_and_stored_as_they_were_spelled(spark, warehouse):
     numbers = ["1.50", "2020.10", "1e400", "12345678901234567890.12", "-0", "7"]
-    sent = (f'{{"date": {n}, "decimal": {n}, "tags": [{n}, "{n}"], "value": "{n}"}}' for n in numbers)
+    shape = '{"date": N, "decimal": N, "tags": [N, "N"], "value": "N"}'
+    sent = (shape.replace("N", number) for number in numbers)
     warehouse.ingest(frame(spark, RESPONSES, [response(1, "a", f"[{{}}, [{', '.join(sent)}]]")]))
 
     (landed,) = Path(warehouse.landing_dir).glob("run-*/fetch=a/part-*")

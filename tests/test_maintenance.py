@@ -43,7 +43,8 @@ def test_a_release_erases_no_name_and_reaches_both_marts(spark, warehouse):
 
 
 def test_a_backfilled_column_survives_later_merges(warehouse):
-    load(warehouse, bronze_row("AA", 2020, 1, decimal=" 2"), bronze_row("AA", 2020, 1, 2, decimal=""))
+    load(warehouse, bronze_row("AA", 2020, 1, decimal=" 2"))
+    load(warehouse, bronze_row("AA", 2020, 1, fetched=2, decimal=""))
     warehouse.refine()
     warehouse.backfill(FeedField("digits", "decimal", "int"), FeedField("unit", "never_sent"))
     load(warehouse, bronze_row("AA", 2020, 5, fetched=3), bronze_row("BB", 2020, 6, fetched=3))
@@ -110,7 +111,7 @@ def test_all_layers_run_on_existing_plain_tables(spark, tmp_path, namespace, sto
     assert_rows(growth, [(2019, None), (2020, 25), (2021, 100), (2022, -50)])
 
 
-def test_a_cut_off_overwrite_of_a_named_table_is_noticed_and_finished(spark, namespace, monkeypatch):
+def test_a_cut_off_overwrite_of_a_named_table_is_finished(spark, namespace, monkeypatch):
     table = NamedTable(spark, f"{namespace}.current", SILVER)
     with monkeypatch.context() as patch:
         patch.setattr(table, "recover", lambda: None)

@@ -1,4 +1,4 @@
-"""Named queries against results worked out by hand, and against SQL at the limits of their types."""
+"""Named queries against results worked out by hand, and against SQL on extreme input."""
 
 from collections import Counter
 from concurrent.futures import ThreadPoolExecutor
@@ -31,7 +31,8 @@ def _export(example: Example, folder: Path) -> str:
 
 def _rounded(rows) -> Counter:
     return Counter(
-        tuple(round(value, 8) if isinstance(value, float) else value for value in row) for row in rows
+        tuple(round(value, 8) if isinstance(value, float) else value for value in row)
+        for row in rows
     )
 
 

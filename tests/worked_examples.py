@@ -190,12 +190,19 @@ REPORTS = {
     ),
     "growth_outliers": Example(
         silver_observations=_panel(
-            2020, A=[100, 101, 1], B=[100, 102, 102], C=[100, 103, 104], D=[100, 104, 106], E=[100, 150]
+            2020,
+            A=[100, 101, 1],
+            B=[100, 102, 102],
+            C=[100, 103, 104],
+            D=[100, 104, 106],
+            E=[100, 150],
         ),
         expected=[("E", "I1", 2021, 50, 3, 47 / 1.4826)],
     ),
     "concentration_by_year": Example(
-        silver_observations=_panel(2020, A=[3, 1e160, 1e-170, 1.5e308], B=[1, 1e160, 1e-170, 5e307]),
+        silver_observations=_panel(
+            2020, A=[3, 1e160, 1e-170, 1.5e308], B=[1, 1e160, 1e-170, 5e307]
+        ),
         columns="year gini herfindahl top_tenth_share",
         expected=[
             *((year, 0.25, 0.625, 0.75) for year in (2020, 2023)),
@@ -203,11 +210,16 @@ REPORTS = {
         ],
     ),
     "series_coverage": Example(
-        silver_observations=[*_panel(2000, A=[1, None], B=[1]), *_panel(2004, A=[math.inf, 1, None]) * 2],
+        silver_observations=[
+            *_panel(2000, A=[1, None], B=[1]),
+            *_panel(2004, A=[math.inf, 1, None]) * 2,
+        ],
         expected=[("A", "I1", 2000, 2006, 5, 2, 2, 4), ("B", "I1", 2000, 2000, 1, 1, 0, 0)],
     ),
     "latest_value_snapshot": Example(
-        silver_observations=_panel(2022, A=[100, None, 121, 5], B=[-1, 2], C=[3], D=[None] * 3 + [1]),
+        silver_observations=_panel(
+            2022, A=[100, None, 121, 5], B=[-1, 2], C=[3], D=[None] * 3 + [1]
+        ),
         expected=[
             ("A", "I1", 2024, 121, 2022, 100, 10),
             ("B", "I1", 2023, 2, 2022, -1, None),
@@ -281,7 +293,10 @@ AUDITS = {
             bronze_row("AA", 2020, 1, _indicator="I2", indicator="{", ingestion_timestamp=day(3)),
             bronze_row("AA", 2020, 1, _batch_id=None),
         ],
-        expected=[("fetch-1", 5, 2, 2, day(1), day(3), 2, 1), (None, 1, 1, 1, day(1), day(1), 0, 0)],
+        expected=[
+            ("fetch-1", 5, 2, 2, day(1), day(3), 2, 1),
+            (None, 1, 1, 1, day(1), day(1), 0, 0),
+        ],
     ),
     "load_lag_by_day": Example(
         bronze_records=[
@@ -401,7 +416,7 @@ HISTORY = {
     "repair_missing_country_codes": Example(
         silver_observations=[
             silver_row(code, 2020, 1, countryiso3code=second)
-            for code, second in [("A", "X"), (" A", "X "), ("", "X"), ("B", "Y"), ("b", "Y"), ("C", "")]
+            for code, second in zip(["A", " A", "", "B", "b", "C"], ["X", "X ", "X", "Y", "Y", ""])
         ],
         bronze_records=[
             *(bronze_row(None, 2020, 1, countryiso3code=second) for second in (" X", "Y", "Z", "")),
@@ -478,7 +493,12 @@ HISTORY = {
         bronze_records=[
             *(
                 bronze_row(country, 2020, value, fetched)
-                for country, values in {"A": [100, 110], "B": [-10, -13], "C": [0, 5], "D": [1, 9, 1, None]}.items()
+                for country, values in [
+                    ("A", [100, 110]),
+                    ("B", [-10, -13]),
+                    ("C", [0, 5]),
+                    ("D", [1, 9, 1, None]),
+                ]
                 for fetched, value in enumerate(values, start=1)
             ),
             bronze_row("A", 2020, 50),
@@ -537,7 +557,10 @@ STREAMS = {
             _fetched_at("2025-01-01T23:00:00-01:00", _indicator=None),
             _fetched_at("2025-01-01T00:00:00"),
         ],
-        expected=[(date(2025, 1, 1), "I1", 2, 1, day(1, 9)), (date(2025, 1, 2), None, 1, 0, day(1))],
+        expected=[
+            (date(2025, 1, 1), "I1", 2, 1, day(1, 9)),
+            (date(2025, 1, 2), None, 1, 0, day(1)),
+        ],
     ),
     "stream_fetch_completion": Example(
         feed_pages=[

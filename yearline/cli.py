@@ -110,7 +110,7 @@ def _parser() -> argparse.ArgumentParser:
             "--layout", choices=LAYOUTS, default="series", help="how silver is partitioned"
         )
         subparser.add_argument(
-            "--buckets", type=int, default=1, help="the series buckets that a new silver starts with"
+            "--buckets", type=int, default=1, help="the buckets that a new silver starts with"
         )
         subparser.add_argument("--landing", help="the landing folder, if it lies elsewhere")
         subparser.add_argument(

@@ -47,7 +47,8 @@ def restore_numbers(column: str) -> Column:
 
 def with_numbers_restored(members: DataFrame) -> DataFrame:
     """`restore_numbers` for all columns, of which there may be thousands."""
-    return members.selectExpr([f"{_restored(name)} AS {name}" for name in map(quoted, members.columns)])
+    names = map(quoted, members.columns)
+    return members.selectExpr([f"{_restored(name)} AS {name}" for name in names])
 
 
 def parse_document(text: Column, shape: DataType) -> Column:

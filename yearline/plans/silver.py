@@ -75,7 +75,8 @@ def replay_keyed(
 
     def prepare(batch: DataFrame) -> DataFrame:
         if refused is not None:
-            batch = lookup(batch, refused.select("_batch_id").distinct(), ["_batch_id"], "left_anti")
+            fetches = refused.select("_batch_id").distinct()
+            batch = lookup(batch, fetches, ["_batch_id"], "left_anti")
         return keyed_records(batch)
 
     replay(raw_fields(bronze), prepare, silver, KEY, SILVER_NEWEST)

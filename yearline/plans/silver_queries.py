@@ -144,6 +144,7 @@ def load_silver_strictly(spark: SparkSession, data_dir: str) -> DataFrame:
 def backfill_silver_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Silver widened by the display digits and notes that only bronze has kept."""
     table = _with_exported_silver(spark, data_dir).silver
-    fields = [silver.FeedField("display_digits", "decimal", "int"), silver.FeedField("note", "note")]
+    digits = silver.FeedField("display_digits", "decimal", "int")
+    fields = [digits, silver.FeedField("note", "note")]
     silver.backfill_columns(BRONZE_RECORDS.read(spark, data_dir), table, fields)
     return table.read()

@@ -48,7 +48,7 @@ def not_landed(rows: DataFrame, landing_dir: str) -> DataFrame:
     if not ledger.exists():
         return rows
     entries = ledger.read().join(rows.select("batch_id").distinct(), "batch_id", "left_semi")
-    # A run is entered before it is published, so the entries of one that stopped in between are void.
+    # A run is entered before it is published, so one that stopped in between is void.
     void = [run for (run,) in entries.select("run").distinct().collect() if not folder.has(run)]
     landed = entries.where(~F.col("run").isin(void)).select("batch_id").distinct()
     return lookup(rows, landed, ["batch_id"], "left_anti")

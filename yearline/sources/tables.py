@@ -85,7 +85,7 @@ class Table:
         return self.spark.read.schema(self.schema()).parquet(*paths, recursiveFileLookup=True)
 
     def register(self, name: str) -> None:
-        """Name the table `namespace.table` in the catalog. The name follows this object's writes."""
+        """Name the table `namespace.table` in the catalog; it follows this object's writes."""
         self.spark.sql("CREATE SCHEMA IF NOT EXISTS IDENTIFIER(?)", [name.rpartition(".")[0]])
         if not self.spark.catalog.tableExists(name):
             self.spark.catalog.createTable(
