@@ -6,7 +6,7 @@ its document is on the cover in *both* occurrences. It is enough to hash the sho
 start on the cover: a quarter of all positions for windows of 35 words.
 
 Anchors that occur again are then extended to the windows around them. The windows are matched by
-128-bit fingerprints, for all occurrences at once, so a passage in a million documents makes no
+96-bit fingerprints, for all occurrences at once, so a passage in a million documents makes no
 pairs. The texts are shuffled once, by id, and every later step meets them there.
 """
 
@@ -78,7 +78,7 @@ def _places(docs: pa.RecordBatch, words: Words, at: np.ndarray, **keys: np.ndarr
     doc = owner_of(at, words.offsets)
     columns = {name: hashes[at].view(np.int64) for name, hashes in keys.items()}
     start = (at - words.offsets[doc]).astype(np.int32)
-    return pa.table({"doc_id": docs["doc_id"].take(doc), "start": start, **columns})
+    return pa.table(columns | {"start": start, "doc_id": docs["doc_id"].take(doc)})
 
 
 def _words_left(words: Words) -> np.ndarray:
@@ -109,7 +109,7 @@ def _extensions(anchoring: Anchoring, docs: pa.RecordBatch) -> pa.Table:
     at = np.flatnonzero(reached & (_words_left(words) >= anchoring.window))
     hashes = words.hashes()
     high, low = (window_hashes(mix(hashes, lane), anchoring.window) for lane in (1, 2))
-    return _places(docs, words, at, high=high, low=low)
+    return _places(docs, words, at, high=high << 32, low=low)
 
 
 def _settle_locally(places: pa.Table, keys: list[str]) -> pa.Table:
@@ -118,7 +118,7 @@ def _settle_locally(places: pa.Table, keys: list[str]) -> pa.Table:
     One of them keeps the fingerprint, as a witness for other tasks. The rest take their document's
     id in its stead, which spreads a passage found everywhere over all partitions.
     """
-    places = places.take(np.argsort(places[keys[0]].to_numpy(), kind="stable"))
+    places = places.take(np.argsort(places[keys[-1]].to_numpy(), kind="stable"))
     columns = {name: places[name].to_numpy() for name in places.column_names}
     again = np.zeros(len(places) + 1, bool)
     again[1:-1] = np.all([columns[key][1:] == columns[key][:-1] for key in keys], axis=0)
@@ -149,7 +149,8 @@ def _repeated(
         for places in _gathered(map(fingerprints, text_slices(batches)), _LOCAL_ROWS):
             yield from _settle_locally(places, keys).to_batches(2**16)
 
-    fields = ["doc_id long", "start int", *(f"{key} long" for key in keys), "settled boolean"]
+    # In this order the bytes that cannot be compressed lie together, which shrinks the shuffle.
+    fields = [*(f"{key} long" for key in keys), "start int", "doc_id long", "settled boolean"]
     # The sort makes a task that runs again after a lost executor choose the same witnesses.
     return (
         docs.sortWithinPartitions("doc_id")
