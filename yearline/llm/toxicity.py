@@ -5,26 +5,29 @@ the noisy-or of its sentences'. Only documents are labelled, yet the fitted sent
 where the offence lies. Weights are never negative, so harmless text cannot offset an insult.
 """
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from yearline.llm.arrays import (
+    flatten_lists,
     flatten_texts,
     list_array,
     mix,
+    offsets_of,
     owner_of,
     owners,
     struct_array,
 )
 from yearline.llm.corpus import batched, identified, text_slices, with_fields
 from yearline.llm.words import Words, text_hashes
-from yearline.operators.joins import lookup
+from yearline.session import checkpointed
 
 THRESHOLD = 0.5
 
@@ -38,6 +41,7 @@ _MIN_ASSOCIATION = 10.8
 _SMOOTHING = 1.0
 _STEPS = 300
 
+_BAG = "sentences long, holders array<long>, held array<long>"
 _SCORES = """
     score double, predicted int,
     offending_sentences array<struct<start: bigint, end: bigint, score: double>>
@@ -109,94 +113,108 @@ def _word_features(distinct: pa.Array) -> np.ndarray:
     data, lengths = np.append(data, np.zeros(_STEM_BYTES.stop, np.uint8)), np.diff(offsets)
     heads = np.lib.stride_tricks.sliding_window_view(data, 8)[offsets[:-1]].view("<u8").ravel()
     stems = (mix(heads << (64 - 8 * size), size) * (lengths >= size) for size in _STEM_BYTES)
-    return np.stack([text_hashes(forms) * (lengths > 0), *stems], axis=1)
+    return np.stack([text_hashes(forms) * (lengths > 0), *stems], axis=1).view(np.int64)
 
 
 def _sample(docs: DataFrame, labels: DataFrame, training: Training) -> pa.Table:
-    """The `text` and `toxic` of a bounded sample, and how many documents each `stands_for`."""
+    """The `doc_id` and `toxic` of a bounded sample, and how many documents each `stands_for`."""
     verdicts = labels.groupBy("doc_id").agg(F.max(F.col("toxic").cast("boolean")).alias("toxic"))
-    texts = identified(docs).select("doc_id", F.col("text").cast("string"))
-    sizes = texts.select("doc_id", F.coalesce(F.octet_length("text"), F.lit(0)).alias("bytes"))
-    labelled = lookup(sizes, verdicts, ["doc_id"]).where(F.col("bytes") <= training.max_bytes)
+    sizes = docs.select("doc_id", F.coalesce(F.octet_length("text"), F.lit(0)).alias("bytes"))
+    labelled = checkpointed(sizes.join(verdicts.dropna(), "doc_id"))
+    population = dict(labelled.groupBy("toxic").count().collect())
 
-    chosen = []
-    for toxic, size in verdicts.where("toxic IS NOT NULL").groupBy("toxic").count().collect():
-        drawn = labelled.where(F.col("toxic") == toxic).orderBy(F.xxhash64("doc_id"))
-        drawn = drawn.limit(training.max_documents).toArrow()
+    def draw(toxic: bool) -> pa.Table:
+        eligible = labelled.where(f"toxic = {toxic} AND bytes <= {training.max_bytes}")
+        drawn = eligible.orderBy(F.xxhash64("doc_id")).limit(training.max_documents).toArrow()
         fitting = drawn.filter(np.cumsum(drawn["bytes"].to_numpy()) <= training.max_bytes)
-        population = size if len(drawn) == training.max_documents else len(drawn)
-        share = np.full(len(fitting), population / max(len(fitting), 1))
-        chosen.append(fitting.append_column("stands_for", pa.array(share)))
-    if not sum(map(len, chosen)):
-        return pa.table({})
-    wanted = F.broadcast(docs.sparkSession.createDataFrame(pa.concat_tables(chosen)))
-    return texts.join(wanted, "doc_id").toArrow().sort_by("doc_id")
-
-
-def _log_likelihood(hits: np.ndarray, trials: int) -> np.ndarray:
-    rate = np.clip(hits / max(trials, 1), 1e-12, 1 - 1e-12)
-    return hits * np.log(rate) + (trials - hits) * np.log1p(-rate)
+        share = np.full(len(fitting), population.get(toxic, 0) / max(len(fitting), 1))
+        return fitting.append_column("stands_for", pa.array(share))
 
+    return pa.concat_tables([draw(False), draw(True)])
 
-def _suspects(
-    batches: list[_Sentences], toxic: np.ndarray, limit: int
-) -> tuple[np.ndarray, np.ndarray]:
-    """The features that are clearly more common among toxic documents, and their prior weights.
 
-    A prior weight is the smoothed log-odds that a document with the feature is toxic, if positive.
-    """
-    tallies, first_text = [], 0
-    for batch in batches:
-        features = batch.features[batch.numbers]
-        text = np.repeat(owners(batch.words.offsets) + first_text, features.shape[1])
+def _tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """For each feature of each batch, the documents that hold it and the toxic ones among them."""
+    for batch in text_slices(batches):
+        sentences = _Sentences.of(batch["text"])
+        features = sentences.features[sentences.numbers]
+        text = np.repeat(owners(sentences.words.offsets), features.shape[1])
         held = pa.table({"feature": features.ravel(), "text": text}).filter(features.ravel() != 0)
         held = held.group_by(["feature", "text"], use_threads=False).aggregate([])
-        held = held.append_column("toxic", pa.array(toxic[held["text"].to_numpy()]))
-        tally = held.group_by("feature", use_threads=False)
-        tallies.append(tally.aggregate([("toxic", "sum"), ("text", "count")]))
-        first_text += len(batch.words.per_text)
-    tally = pa.concat_tables(tallies).group_by("feature", use_threads=False)
-    tally = tally.aggregate([("toxic_sum", "sum"), ("text_count", "sum")]).sort_by("feature")
-    features, in_toxic, in_all = (column.to_numpy() for column in tally.columns)
+        held = held.append_column("toxic", batch["toxic"].cast(pa.int64()).take(held["text"]))
+        by_feature = held.group_by("feature", use_threads=False)
+        yield from by_feature.aggregate([("text", "count"), ("toxic", "sum")]).to_batches()
 
-    association = 2 * (
-        _log_likelihood(in_toxic, toxic.sum())
-        + _log_likelihood(in_all - in_toxic, (~toxic).sum())
-        - _log_likelihood(in_all, len(toxic))
+
+def _log_likelihood(hits: Column, trials: int) -> Column:
+    hit, missed = (
+        F.when(count > 0, count * F.log(count / trials)).otherwise(0)
+        for count in (hits, trials - hits)
     )
-    association[in_toxic <= in_all * toxic.mean()] = 0
-    strongest = np.argsort(-association, kind="stable")[:limit]
-    chosen = strongest[association[strongest] >= _MIN_ASSOCIATION]
-    odds = (in_toxic + _SMOOTHING * toxic.mean()) / (in_all - in_toxic + _SMOOTHING)
-    return features[chosen], np.log(odds[chosen]).clip(min=0)
-
-
-def _fit_noisy_or(
-    sentence: np.ndarray,
-    feature: np.ndarray,
-    text_of: np.ndarray,
-    sample: pa.Table,
-    priors: np.ndarray,
-    shrinkage: float,
-) -> tuple[float, np.ndarray]:
-    """Maximise the penalised likelihood of the labels by projected Adam steps.
-
-    `sentence` and `feature` list who holds what; `text_of` gives each sentence's row of `sample`.
+    return hit + missed
+
+
+def _suspects(examples: DataFrame, toxic: int, total: int, limit: int) -> pa.Table:
+    """Each `feature` that is clearly more common among toxic documents, and its `prior` weight.
+
+    That is the smoothed log-odds that a document with the feature is toxic, if they are positive.
     """
-    toxic, importance = sample["toxic"].to_numpy(), sample["stands_for"].to_numpy()
+    in_all, in_toxic = F.sum("text_count"), F.sum("toxic_sum")
+    association = 2 * (
+        _log_likelihood(in_toxic, toxic)
+        + _log_likelihood(in_all - in_toxic, total - toxic)
+        - _log_likelihood(in_all, total)
+    )
+    odds = (in_toxic + _SMOOTHING * toxic / total) / (in_all - in_toxic + _SMOOTHING)
+    return (
+        examples.mapInArrow(_tally, "feature long, text_count long, toxic_sum long")
+        .groupBy("feature")
+        .agg(
+            F.when(in_toxic * total > in_all * toxic, association).alias("association"),
+            F.greatest(F.log(odds), F.lit(0.0)).alias("prior"),
+        )
+        .where(F.col("association") >= _MIN_ASSOCIATION)
+        .orderBy(F.desc("association"), "feature")
+        .limit(limit)
+        .toArrow()
+    )
+
+
+def _bag(features: np.ndarray, texts: pa.Array) -> pa.Array:
+    """Each text as its number of `sentences`, and which of them hold which of the features."""
+    sentences = _Sentences.of(texts)
+    firsts = np.searchsorted(sentences.word_offsets, sentences.words.offsets)
+    holder, held = sentences.holding(features)
+    per_text = np.searchsorted(holder, firsts)
+    return struct_array(
+        sentences=np.diff(firsts),
+        holders=list_array(holder - firsts[owners(per_text)], per_text),
+        held=list_array(held, per_text),
+    )
+
+
+def _fit_noisy_or(bags: pa.Table, priors: np.ndarray, shrinkage: float) -> tuple[float, np.ndarray]:
+    """The bias and weights that make the labels likeliest, by projected Adam steps."""
+    firsts = offsets_of(bags["sentences"].to_numpy())
+    text_of = owners(firsts)
+    (holders, per_text), (feature, _) = (
+        flatten_lists(bags[name].combine_chunks()) for name in ("holders", "held")
+    )
+    sentence = holders + firsts[owners(per_text)]
+    toxic, importance = bags["toxic"].to_numpy(), bags["stands_for"].to_numpy()
     importance = importance / importance.mean()
+
     # The last parameter is the bias.
     parameters = np.append(priors + 1, -7.0)
     mean, square = np.zeros_like(parameters), np.zeros_like(parameters)
     for step in range(1, _STEPS + 1):
         logits = parameters[-1] + np.bincount(sentence, parameters[feature], len(text_of))
         hazards = np.logaddexp(0, logits)
-        total = np.bincount(text_of, hazards, len(sample)).clip(1e-12, 50)
+        total = np.bincount(text_of, hazards, len(bags)).clip(1e-12, 50)
         by_text = importance * np.where(toxic, -1 / np.expm1(total), 1)
         by_sentence = by_text[text_of] * -np.expm1(-hazards)
-        by_feature = np.bincount(feature, by_sentence[sentence], len(parameters) - 1)
-        by_feature = by_feature + shrinkage * (parameters[:-1] - priors)
-        gradient = np.append(by_feature, by_sentence.sum())
+        by_feature = np.bincount(feature, by_sentence[sentence], len(priors))
+        gradient = np.append(by_feature + shrinkage * (parameters[:-1] - priors), by_sentence.sum())
 
         mean, square = 0.9 * mean + 0.1 * gradient, 0.99 * square + 0.01 * gradient**2
         direction = mean / (1 - 0.9**step) / (np.sqrt(square / (1 - 0.99**step)) + 1e-9)
@@ -210,24 +228,22 @@ def train_toxicity(
 ) -> ToxicityModel:
     """Learn from the documents that have a row in `labels` (`doc_id`, `toxic`).
 
-    A null label is none, and a document with several labels is toxic if any says so. Without a
-    labelled document there is nothing to learn, and the model finds nothing toxic.
+    The executors read the sampled texts, and only the places of suspect features are collected for
+    the fit. A null label is none, and a document with several labels is toxic if any says so.
+    Without documents of both classes there is nothing to learn, and the model finds nothing toxic.
     """
-    sample = _sample(docs, labels, training)
-    if len(sample) == 0:
-        return ToxicityModel(-np.inf, np.empty(0, np.uint64), np.empty(0))
-    batches = [_Sentences.of(batch["text"]) for batch in text_slices(sample.to_batches())]
-    features, priors = _suspects(batches, sample["toxic"].to_numpy(), training.max_features)
-
-    sentence, feature, text_of, first_text = [], [], [], 0
-    for batch in batches:
-        holder, held = batch.holding(features)
-        sentence.append(holder + sum(map(len, text_of)))
-        feature.append(held)
-        text_of.append(batch.texts + first_text)
-        first_text += len(batch.words.per_text)
-    design = map(np.concatenate, (sentence, feature, text_of))
-    bias, weights = _fit_noisy_or(*design, sample, priors, training.shrinkage)
+    texts = identified(docs).select("doc_id", F.col("text").cast("string"))
+    sample = _sample(texts, labels, training)
+    toxic = int(sample["toxic"].to_numpy().sum())
+    if toxic in (0, len(sample)):
+        return ToxicityModel(-np.inf, np.empty(0, np.int64), np.empty(0))
+    wanted = F.broadcast(docs.sparkSession.createDataFrame(sample))
+    examples = checkpointed(texts.join(wanted, "doc_id").repartition("doc_id"))
+
+    suspects = _suspects(examples, toxic, len(sample), training.max_features)
+    features, priors = suspects["feature"].to_numpy(), suspects["prior"].to_numpy()
+    bags = with_fields(examples, batched(partial(_bag, features), _BAG)("text")).drop("text")
+    bias, weights = _fit_noisy_or(bags.toArrow().sort_by("doc_id"), priors, training.shrinkage)
     return ToxicityModel(bias, features[weights > 0], weights[weights > 0])
 
 
