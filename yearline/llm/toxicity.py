@@ -39,6 +39,9 @@ _STEM_BYTES = range(3, 9)
 _MIN_ASSOCIATION = 10.8
 # Each feature is taken to have been seen in this many more documents of the usual kind.
 _SMOOTHING = 1.0
+# A feature is widespread if this share of the toxic documents hold it, and so many at least.
+_WIDESPREAD = 0.05
+_MIN_WITNESSES = 4
 _STEPS = 300
 
 _BAG = "sentences long, holders array<long>, held array<long>"
@@ -158,6 +161,8 @@ def _suspects(examples: DataFrame, toxic: int, total: int, limit: int) -> pa.Tab
     """Each `feature` that is clearly more common among toxic documents, and its `prior` weight.
 
     That is the smoothed log-odds that a document with the feature is toxic, if they are positive.
+    A feature that is not widespread may owe its odds to chance or to copies of one document, so it
+    starts from 0 and has to earn its weight.
     """
     in_all, in_toxic = F.sum("text_count"), F.sum("toxic_sum")
     association = 2 * (
@@ -166,12 +171,13 @@ def _suspects(examples: DataFrame, toxic: int, total: int, limit: int) -> pa.Tab
         - _log_likelihood(in_all, total)
     )
     odds = (in_toxic + _SMOOTHING * toxic / total) / (in_all - in_toxic + _SMOOTHING)
+    widespread = (in_toxic >= _WIDESPREAD * toxic) & (in_toxic >= _MIN_WITNESSES)
     return (
         examples.mapInArrow(_tally, "feature long, text_count long, toxic_sum long")
         .groupBy("feature")
         .agg(
             F.when(in_toxic * total > in_all * toxic, association).alias("association"),
-            F.greatest(F.log(odds), F.lit(0.0)).alias("prior"),
+            F.greatest(F.when(widespread, F.log(odds)), F.lit(0.0)).alias("prior"),
         )
         .where(F.col("association") >= _MIN_ASSOCIATION)
         .orderBy(F.desc("association"), "feature")
