@@ -28,7 +28,8 @@ def test_the_index_finds_the_exact_best_with_ties_to_the_first(spread, shape):
     for query in [*chance.integers(-spread, spread + 1, (30, shape[1])), np.zeros(shape[1], int)]:
         rows, scores, _ = index.search(query, 6)
         expected = np.argsort(-(vectors @ query), kind="stable")[:6]
-        assert (rows.tolist(), scores.tolist()) == (expected.tolist(), (vectors @ query)[rows].tolist())
+        assert rows.tolist() == expected.tolist()
+        assert scores.tolist() == (vectors @ query)[rows].tolist()
 
 
 def test_a_clear_lead_is_proved_early():
@@ -38,7 +39,7 @@ def test_a_clear_lead_is_proved_early():
     index = ImpactIndex.build(vectors)
     rows, _, read = index.search(vectors[0], 5)
     assert rows.tolist() == [0, 1, 2, 3, 4]
-    assert read < len(index.postings) / 2
+    assert read < index.postings.size / 2
 
 
 def test_shards_and_blocks_give_the_best_of_all(spark):

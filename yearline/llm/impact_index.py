@@ -13,6 +13,8 @@ from yearline.llm.arrays import offsets_of, ranges
 
 # The weights of each sign are quantised to this many impact levels per dimension.
 LEVELS = 24
+# A segment's postings fill whole blocks of this size, which can be fetched much faster.
+BLOCK = 16
 # A search tries for its proof each time that it has read another such share of the postings.
 _STRIDE = 1 / 8
 # It reads on while more than this share of the shard could still belong to the result.
@@ -24,8 +26,9 @@ class ImpactIndex:
     """Vectors in the order of their ids, and their non-zero components as posting segments."""
 
     vectors: np.ndarray
+    # One row per block. Unused places name the row after the last vector.
     postings: np.ndarray
-    # One row per segment: its dimension, its number of postings, its least and greatest weight.
+    # One row per segment: its dimension, first block, number of blocks, least and greatest weight.
     segments: np.ndarray
 
     @classmethod
@@ -38,9 +41,12 @@ class ImpactIndex:
         key = dimension * (2 * LEVELS + 1) + level + LEVELS
         order = np.argsort(key, kind="stable")
         _, firsts, sizes = np.unique(key[order], return_index=True, return_counts=True)
-        least, greatest = (pick.reduceat(weight[order], firsts) for pick in (np.minimum, np.maximum))
-        segments = np.stack([dimension[order[firsts]], sizes, least, greatest], axis=1)
-        return cls(vectors, row[order], segments)
+        extremes = (pick.reduceat(weight[order], firsts) for pick in (np.minimum, np.maximum))
+        blocks = offsets_of(-(-sizes // BLOCK))
+        postings = np.full(blocks[-1] * BLOCK, len(vectors))
+        postings[ranges(blocks[:-1] * BLOCK, sizes)] = row[order]
+        segments = np.stack([dimension[order[firsts]], blocks[:-1], np.diff(blocks), *extremes])
+        return cls(vectors, postings.reshape(-1, BLOCK), segments.T)
 
     def _rescored(self, rows: np.ndarray, query: np.ndarray, k: int) -> tuple[np.ndarray, ...]:
         scores = self.vectors[rows] @ query
@@ -53,13 +59,13 @@ class ImpactIndex:
         The search stops once the `k`-th exact score of the leaders proves most rows out of reach.
         All rows that it does not rule out are scored exactly.
         """
-        dimension, sizes, least, greatest = self.segments[query[self.segments[:, 0]] != 0].T
+        wanted = self.segments.compress(query[self.segments[:, 0]] != 0, axis=0)
+        dimension, firsts, sizes, least, greatest = wanted.T
         factor = query[dimension].astype(np.float64)
         gain = factor * (least + greatest) / 2
         error = np.abs(factor) * (greatest - least) / 2
         impact = np.abs(gain) + error
         order = np.argsort(-impact)
-        firsts = offsets_of(self.segments[:, 1])[:-1][query[self.segments[:, 0]] != 0]
         term_starts = np.flatnonzero(np.diff(dimension, prepend=-1))
         read_before = offsets_of(sizes[order])
         pauses = np.searchsorted(read_before[:-1], np.arange(_STRIDE, 1, _STRIDE) * read_before[-1])
@@ -69,8 +75,8 @@ class ImpactIndex:
         partial, doubt = np.zeros(count), impact.copy()
         rounding = 1e-12 * impact.sum()
         for taken in np.split(order, pauses):
-            rows = self.postings.take(ranges(firsts[taken], sizes[taken]))
-            partial += np.bincount(rows, np.repeat(gain[taken], sizes[taken]), count)
+            rows = self.postings.take(ranges(firsts[taken], sizes[taken]), axis=0).ravel()
+            partial += np.bincount(rows, gain[taken].repeat(sizes[taken] * BLOCK), count)[:count]
             read += len(rows)
             # A row has one posting per term at most, either read with some error or still unread.
             doubt[taken] = error[taken]

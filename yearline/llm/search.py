@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from yearline.llm.arrays import flatten_lists, list_array, owners, ranges
 from yearline.llm.corpus import identified
-from yearline.llm.impact_index import ImpactIndex
+from yearline.llm.impact_index import BLOCK, ImpactIndex
 from yearline.session import checkpointed
 
 SHARD_COMPONENTS = 2**19
@@ -83,11 +83,11 @@ def build_index(vectors: DataFrame, shard_components: int = SHARD_COMPONENTS) ->
 
 def _search_shard(meeting: pa.RecordBatch, k: int) -> pa.RecordBatch:
     """The best `k` of one shard for each query of one block."""
-    vec_ids, vectors, postings, segments = (
-        meeting[name].flatten().to_numpy() for name in ("vec_ids", "vectors", "postings", "segments")
-    )
+    stored = ("vec_ids", "vectors", "postings", "segments")
+    vec_ids, vectors, postings, segments = (meeting[name].flatten().to_numpy() for name in stored)
     vectors = vectors.reshape(len(vec_ids), -1)
-    index = ImpactIndex(vectors, postings.astype(np.intp), segments.reshape(-1, 4))
+    blocks = postings.astype(np.intp).reshape(-1, BLOCK)
+    index = ImpactIndex(vectors, blocks, segments.reshape(-1, 5))
     query_ids, queries = meeting["queries"].flatten().flatten()
     found = [index.search(query, k) for query in _matrix(queries, vectors.shape[1])]
     rows, scores, _ = zip(*found, strict=True)
