@@ -18,7 +18,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from yearline.llm import hyperminhash
@@ -173,12 +173,14 @@ def _band_neighbourhoods(sketches: DataFrame) -> DataFrame:
 
 def _sized(members: DataFrame, tile_bytes: int) -> DataFrame:
     """Add the number of `blocks` that each neighbourhood fills, and that its probes alone fill."""
+
+    def blocks(weight: Column) -> Column:
+        return F.least(F.ceil(F.sum(weight) / tile_bytes), F.count(weight))
+
     members = checkpointed(members)
     sizes = members.groupBy("pivot").agg(
-        F.ceil(F.sum("weight") / tile_bytes).alias("blocks"),
-        F.ceil(F.sum(F.when(F.col("is_probe"), F.col("weight"))) / tile_bytes).alias(
-            "probe_blocks"
-        ),
+        blocks(F.col("weight")).alias("blocks"),
+        blocks(F.when(F.col("is_probe"), F.col("weight"))).alias("probe_blocks"),
     )
     return lookup(members, sizes, ["pivot"])
 
