@@ -5,6 +5,9 @@ the last return rows with the columns that they were given. The cheap filters co
 stages that shuffle see less. Every stage accepts an empty table.
 """
 
+import argparse
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,6 +20,7 @@ from yearline.llm.substrings import remove_repeated_passages
 from yearline.llm.toxicity import drop_toxic
 from yearline.llm.vocabulary import load_vocabulary
 from yearline.session import new_work_dir
+from yearline.sources.folders import Folder
 
 
 def toxicity(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -60,15 +64,33 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
+def run(spark: SparkSession, sf_dir: str, work_dir: str | None = None) -> DataFrame:
     """Apply all stages to the folder's documents, and return the place of each piece.
 
-    Each stage's result is written as Parquet to the shared folder and read from there, so a lost
-    executor never sets back more than the stage at hand.
+    Each stage's result is written as Parquet below `work_dir`, by default a new place in the shared
+    folder, and read from there. So a lost executor never sets back more than the stage at hand, and
+    a second run with the same `work_dir` resumes after the last stage that was finished.
     """
     docs = read_table(spark, sf_dir, "documents")
-    work_dir = new_work_dir(spark)
+    results = Folder(spark, work_dir or new_work_dir(spark))
     for name, stage in STAGES:
-        stage(spark, docs, sf_dir).write.parquet(f"{work_dir}/{name}")
-        docs = spark.read.parquet(f"{work_dir}/{name}")
+        if not results.has(name):
+            staged = results.staging_name()
+            stage(spark, docs, sf_dir).write.parquet(f"{results.path}/{staged}")
+            results.publish(staged, name)
+        docs = spark.read.parquet(f"{results.path}/{name}")
     return docs
+
+
+def main(arguments: Sequence[str] | None = None) -> None:
+    """Run the pipeline from the command line or from spark-submit."""
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("corpus", help="a folder that holds documents.parquet and labels.parquet")
+    parser.add_argument("output", help="the folder that gets one table per stage")
+    options = parser.parse_args(arguments)
+    builder = SparkSession.builder.appName("corpus pipeline").config("spark.ui.enabled", "false")
+    run(builder.getOrCreate(), options.corpus, options.output)
+
+
+if __name__ == "__main__":
+    main()
