@@ -41,10 +41,14 @@ def corpus_dir(tmp_path_factory):
     return _write(tmp_path_factory.mktemp("corpus"), texts | dict(enumerate(ODD_TEXTS, 400)))
 
 
-def test_only_clean_text_is_packed(spark, corpus_dir):
+def test_only_clean_text_is_packed_and_no_stage_runs_twice(spark, corpus_dir, tmp_path):
     expected = {doc_id: " ".join(words) for doc_id, words in CLEAN.items()}
     expected |= {doc_id: " ".join(prose(doc_id, 70)) for doc_id in (303, 304)}
-    assert_packed(corpus_pipeline.run(spark, corpus_dir).toArrow().to_pylist(), expected, 2048)
+    corpus_pipeline.main([corpus_dir, str(tmp_path)])
+    written = set(tmp_path.rglob("*"))
+    placements = corpus_pipeline.run(spark, corpus_dir, str(tmp_path))
+    assert_packed(placements.toArrow().to_pylist(), expected, 2048)
+    assert set(tmp_path.rglob("*")) == written
 
 
 @pytest.mark.parametrize("stage", [stage for _, stage in corpus_pipeline.STAGES[:-1]])
