@@ -5,10 +5,12 @@ from itertools import islice
 from pathlib import Path
 from unittest.mock import Mock
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from tests.builders import frame, physical_plan
+from yearline.functions.times import utc_literal
 from yearline.operators import ordered
 from yearline.operators.conform import keyed_values
 from yearline.operators.joins import broadcast_if_small, lookup, salted_lookup, within_range_of
@@ -17,6 +19,7 @@ from yearline.operators.merge import upsert
 from yearline.operators.observations import observations
 from yearline.operators.skew import HOT_ROWS_SETTING
 from yearline.operators.summaries import row_count
+from yearline.plans.warehouse import Warehouse
 from yearline.schemas import LOADED_AT, OUTPUT
 from yearline.session import CHECKPOINT_SETTING, new_work_dir
 from yearline.sources.exports import BRONZE_RECORDS, SILVER_OBSERVATIONS
@@ -75,13 +78,22 @@ def test_a_small_source_shuffles_no_stored_row(spark, skewed):
     assert "SortMergeJoin" not in plan and plan.count("Exchange hashpartitioning") == 1
 
 
-def test_a_median_nightly_load_touches_under_a_quarter_of_a_grown_silver(spark, sample_dir):
+def test_a_median_nightly_load_rewrites_under_a_quarter_of_silver(spark, sample_dir, tmp_path):
     data_dir = str(Path(sample_dir).with_name("sf0.1"))
-    folder = F.expr(BY_SERIES.at_least(1024).expression).alias("folder")
-    sizes = row_count(SILVER_OBSERVATIONS.read(spark, data_dir).select(folder), ["folder"])
-    loads = keyed_values(BRONZE_RECORDS.read(spark, data_dir)).select(LOADED_AT, folder).distinct()
-    touched = loads.join(sizes, "folder").groupBy(LOADED_AT).agg(F.sum("row_count").alias("rows"))
-    assert touched.agg(F.median("rows")).first()[0] < sizes.agg(F.sum("row_count")).first()[0] / 4
+    # As many buckets as a silver table of 64 GiB grows by itself.
+    warehouse = Warehouse(spark, str(tmp_path), BY_SERIES.at_least(1024))
+    warehouse.adopt(SILVER_OBSERVATIONS.read(spark, data_dir))
+    files = Path(warehouse.silver.path).rglob("*.parquet")
+    stored = {path: pq.read_metadata(path).num_rows for path in files}
+
+    bronze = BRONZE_RECORDS.read(spark, data_dir)
+    loads = row_count(bronze, [LOADED_AT]).orderBy("row_count", LOADED_AT).collect()
+    median = utc_literal(loads[len(loads) // 2][LOADED_AT])
+    warehouse.bronze.append(bronze.where(F.col(LOADED_AT) == median))
+    warehouse.refine()
+
+    rewritten = sum(rows for path, rows in stored.items() if not path.exists())
+    assert 0 < rewritten < sum(stored.values()) / 4
 
 
 def test_salting_splits_exact_copies_and_keeps_each_row_once(spark, skewed):

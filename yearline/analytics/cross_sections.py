@@ -84,7 +84,7 @@ def largest_countries(silver: DataFrame, indicator: str, places: int = 10) -> Da
 
 def contributions(silver: DataFrame) -> DataFrame:
     """Each country's part in the overall growth of the countries that report in both years."""
-    matches = (
+    matches = checkpointed(
         positive_observations(silver)
         .withColumn("earlier", year_earlier(VALUE))
         .where(F.col("earlier").isNotNull())
@@ -95,7 +95,7 @@ def contributions(silver: DataFrame) -> DataFrame:
         F.sum("earlier").alias("base"),
         F.sum("change").alias("total_change"),
     )
-    return lookup(matches, totals, CROSS_SECTION).select(
+    return lookup(matches, broadcast_if_small(totals), CROSS_SECTION).select(
         *KEY,
         "matched_countries",
         without_noise(F.col("change") / F.col("base") * 100).alias("contribution_pct"),
@@ -181,9 +181,9 @@ def percentile_ranks(silver: DataFrame, halvings: int = 7) -> DataFrame:
     its band by binary search. With the default the result is off by half a point at most.
     """
     bands = 2**halvings
-    observed = observations(silver)
+    observed = checkpointed(observations(silver))
     starts = F.percentile_approx(VALUE, [band / bands for band in range(bands)], _SKETCH_ACCURACY)
-    cuts = observed.groupBy(*CROSS_SECTION).agg(starts.alias("starts"))
+    cuts = broadcast_if_small(observed.groupBy(*CROSS_SECTION).agg(starts.alias("starts")))
     placed = lookup(observed, cuts, CROSS_SECTION).withColumn("band", F.lit(0))
     band = F.col("band")
     for halving in reversed(range(halvings)):

@@ -13,7 +13,7 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from yearline.operators.joins import lookup
+from yearline.operators.joins import broadcast_if_small, lookup
 from yearline.operators.skew import find_hot_groups, scatter
 from yearline.session import checkpointed
 
@@ -178,7 +178,7 @@ def _in_slices(
           for name, each in measures.items()),
     )
     # Slices are consecutive ranges, so there is at most one carry per slice and one per hot group.
-    return lookup(windowed, F.broadcast(carries), [*group, _SLICE]).select(
+    return lookup(windowed, broadcast_if_small(carries), [*group, _SLICE]).select(
         *rows.columns,
         *(each.combine(F.col(name), F.col(f"_carry_{name}")).alias(name)
           for name, each in measures.items()),
