@@ -14,6 +14,7 @@ from yearline.llm.chat_layouts import (
     Layout,
     Turn,
     canonical_turns,
+    fingerprint_of,
     layout_census,
     turns_from_rows,
 )
@@ -74,6 +75,14 @@ def test_a_fingerprint_depends_on_field_paths_alone_and_a_new_layout_needs_no_co
     assert _pairs(by_id(canonical_turns(records, [*LAYOUTS, own]))[0]) == EXCHANGE
 
 
+def test_a_pinned_fingerprint_overrules_the_layout_that_would_fit(spark):
+    records = _records(spark, [{"prompt": "Q", "chosen": "A"}, {"prompt": "Q"}])
+    preferred = Layout("choice", (), (Turn("user", ("prompt",)), Turn("assistant", ("chosen",))))
+    rows = by_id(canonical_turns(records, pinned={fingerprint_of({"prompt", "chosen"}): preferred}))
+    assert [row["layout"] for row in rows] == ["choice", "prompt"]
+    assert _pairs(rows[0]) == EXCHANGE
+
+
 @given(st.lists(st.tuples(TRICKY | st.just("assistant"), TRICKY), max_size=4))
 @settings(deadline=None, max_examples=300)
 def test_no_text_can_open_or_close_a_turn(turns):

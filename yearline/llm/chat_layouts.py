@@ -1,8 +1,9 @@
 """Turning chat records of many layouts into one list of turns, by schema fingerprint.
 
 A record's fingerprint is a hash of its nested field paths, such as `messages[].role`. It selects a
-declarative layout, which says where the turns are. A new kind of data set needs a new `Layout`
-entry and no code, and `layout_census` shows which kinds are still without one.
+declarative layout, which says where the turns are. A fingerprint can be pinned to a layout; any
+other is matched with one when it is first met. A new kind of data set thus needs a new entry and no
+code, and `layout_census` shows which fingerprints are still without one.
 """
 
 import json
@@ -40,6 +41,11 @@ def field_paths(node: object, prefix: str = "") -> set[str]:
     return set().union(*(field_paths(child, path) for path, child in children))
 
 
+def fingerprint_of(paths: set[str]) -> str:
+    """The name of a record shape, which does not depend on the order of its fields."""
+    return xxhash.xxh3_64_hexdigest(json.dumps(sorted(paths)).encode())
+
+
 def _values(node: object, path: str) -> list:
     """Everything at a path that is not null, in order."""
     nodes = [node]
@@ -139,8 +145,8 @@ LAYOUTS = (
 )
 
 
-def _convert(layouts: Sequence[Layout], records: pa.Array) -> pa.Array:
-    selected: dict[str, Layout | None] = {}
+def _convert(layouts: Sequence[Layout], pinned: dict[str, Layout], records: pa.Array) -> pa.Array:
+    selected: dict[str, Layout | None] = dict(pinned)
 
     def convert(text: str | None) -> dict:
         try:
@@ -149,7 +155,7 @@ def _convert(layouts: Sequence[Layout], records: pa.Array) -> pa.Array:
             paths = field_paths(record)
         except (ValueError, RecursionError):
             return {}
-        fingerprint = xxhash.xxh3_64_hexdigest(json.dumps(sorted(paths)).encode())
+        fingerprint = fingerprint_of(paths)
         if fingerprint not in selected:
             fitting = (layout for layout in layouts if not paths.isdisjoint(layout.signs))
             selected[fingerprint] = next(fitting, None)
@@ -161,14 +167,18 @@ def _convert(layouts: Sequence[Layout], records: pa.Array) -> pa.Array:
     return pa.array(map(convert, records.to_pylist()), _CONVERTED_TYPE)
 
 
-def canonical_turns(records: DataFrame, layouts: Sequence[Layout] = LAYOUTS) -> DataFrame:
+def canonical_turns(
+    records: DataFrame,
+    layouts: Sequence[Layout] = LAYOUTS,
+    pinned: Mapping[str, Layout] | None = None,
+) -> DataFrame:
     """Add the `fingerprint`, `layout` and `turns` of the JSON text in each row's `record`.
 
     A record that no layout fits keeps its fingerprint and has null turns; a null or malformed one
     has nulls throughout. No row is dropped or shortened, and repeated rows get equal results. Other
     columns stay, unless they bear one of the new names.
     """
-    convert = batched(partial(_convert, layouts), _CONVERTED)
+    convert = batched(partial(_convert, layouts, dict(pinned or {})), _CONVERTED)
     return with_fields(records, convert(F.col("record").cast("string")))
 
 
