@@ -5,6 +5,7 @@ import uuid
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.builders import assert_rows, bronze_row, day, frame, record, silver_row, write_parquet
 from tests.test_warehouse import load, values
@@ -13,7 +14,7 @@ from yearline.plans import gold
 from yearline.plans.archive import archive_superseded
 from yearline.plans.silver import FeedField
 from yearline.plans.warehouse import Warehouse
-from yearline.schemas import BRONZE, QUARANTINE, SILVER, VALUE
+from yearline.schemas import BRONZE, LOADED_AT, QUARANTINE, SILVER, VALUE
 from yearline.sources.named_tables import NamedTable
 from yearline.sources.tables import AppendTable
 
@@ -111,6 +112,21 @@ def test_all_layers_run_on_existing_plain_tables(spark, tmp_path, namespace, sto
     assert_rows(growth, [(2019, None), (2020, 25), (2021, 100), (2022, -50)])
 
 
+def test_existing_tables_may_have_zoned_times_and_further_columns(spark, warehouse, namespace):
+    zoned = F.expr("TIMESTAMP '2025-01-01 00:00:00Z'")
+    rows = frame(spark, SILVER, [silver_row("AA", 2020, 1)])
+    spark.sql(f"CREATE SCHEMA {namespace}")
+    table = NamedTable(spark, f"{namespace}.current", SILVER)
+    rows.withColumns({LOADED_AT: zoned, "owner": F.lit("desk")}).write.saveAsTable(table.name)
+
+    table.append(rows)
+    table.overwrite(table.read())
+    assert spark.table(table.name).where(F.col(LOADED_AT) == zoned).count() == 2
+    warehouse.adopt(spark.table(table.name))
+    for read in (table.read(), warehouse.silver.read()):
+        assert_rows(read.select(LOADED_AT, "owner"), [(day(1), "desk"), (day(1), None)])
+
+
 def test_a_cut_off_overwrite_of_a_named_table_is_finished(spark, namespace, monkeypatch):
     table = NamedTable(spark, f"{namespace}.current", SILVER)
     with monkeypatch.context() as patch:

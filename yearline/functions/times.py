@@ -36,6 +36,11 @@ def utc_micros(time: Column) -> Column:
     return (seconds * MICROS_PER_SECOND).cast("long")
 
 
+def utc_time(micros: Column) -> Column:
+    """The zoneless UTC time of an instant given in microseconds since 1970."""
+    return F.timestamp_add("MICROSECOND", micros, utc_literal(datetime(1970, 1, 1)))
+
+
 def utc_date(micros: Column) -> Column:
     """The UTC date of an instant given in microseconds since 1970."""
     return F.date_from_unix_date(floor_divide(micros, MICROS_PER_DAY).cast("int"))

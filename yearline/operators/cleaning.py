@@ -6,9 +6,10 @@ from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructType
+from pyspark.sql.types import StringType, StructType, TimestampNTZType, TimestampType
 
 from yearline.functions.text import named
+from yearline.functions.times import utc_micros, utc_time
 
 ACCEPTED_FLAG = "ok"
 
@@ -29,7 +30,8 @@ def trim_strings(rows: DataFrame) -> DataFrame:
 def cast_to_schema(rows: DataFrame, schema: StructType, strict: bool = False) -> DataFrame:
     """Select, order and cast columns to a declared shape.
 
-    A value that does not fit its type becomes null, or fails the job if `strict`.
+    A value that does not fit its type becomes null, or fails the job if `strict`. A time without a
+    zone is UTC, whatever the zone of the session.
     """
     given = rows.schema
 
@@ -37,6 +39,10 @@ def cast_to_schema(rows: DataFrame, schema: StructType, strict: bool = False) ->
         column = named(field.name)
         if given[field.name].dataType == field.dataType:
             return column
+        if {given[field.name].dataType, field.dataType} == {TimestampType(), TimestampNTZType()}:
+            if field.dataType == TimestampType():
+                return F.timestamp_micros(utc_micros(column)).alias(field.name)
+            return utc_time(F.unix_micros(column)).alias(field.name)
         cast = column.try_cast(field.dataType)
         if strict:
             message = F.concat(F.lit(f"Cannot cast {field.name}: "), column.cast("string"))

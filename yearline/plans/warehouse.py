@@ -68,9 +68,10 @@ class Warehouse:
         return f"{self.root}/progress/{job}"
 
     def adopt(self, observations: DataFrame) -> None:
-        """Start silver from the rows of an existing table, which itself stays as it is."""
+        """Start silver from all rows and columns of an existing table, which stays as it is."""
         if self.silver.exists() and not self.silver.read().isEmpty():
             raise ValueError("Silver holds rows already")
+        self.silver.widen(schemas.zoneless(observations.drop(*schemas.SILVER.names).schema))
         self.silver.overwrite(observations)
 
     def ingest(self, responses: DataFrame) -> bronze.IngestReport:

@@ -14,6 +14,7 @@ from pyspark.sql.types import (
     StructField,
     StructType,
     TimestampNTZType,
+    TimestampType,
 )
 
 FETCHED_AT = "_ingestion_timestamp"
@@ -47,6 +48,16 @@ def schema_of(*fields: StructField, **types: DataType) -> StructType:
     return StructType([*fields, *(StructField(name, kind) for name, kind in types.items())])
 
 
+def zoneless(schema: StructType) -> StructType:
+    """The schema with times of the kind that this library uses in place of any zoned ones."""
+    return StructType(
+        [
+            StructField(field.name, UTC_TIME) if field.dataType == TimestampType() else field
+            for field in schema
+        ]
+    )
+
+
 RESPONSES = schema_of(
     response_id=LONG,
     batch_id=TEXT,

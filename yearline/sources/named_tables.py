@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from yearline.operators.cleaning import cast_to_schema
+from yearline.schemas import zoneless
 from yearline.session import new_work_dir
 from yearline.sources.folders import Folder
 from yearline.sources.tables import added_columns
@@ -45,10 +46,13 @@ class NamedTable:
             self.spark.catalog.createTable(self.name, source="parquet", schema=self.declared_schema)
         return self
 
-    def schema(self) -> StructType:
-        """The stored schema, or the declared one for a table that does not exist yet."""
+    def _stored_schema(self) -> StructType:
         return self.spark.table(self.name).schema if self.exists() else self.declared_schema
 
+    def schema(self) -> StructType:
+        """The columns as jobs read and write them: times that are stored with a zone are in UTC."""
+        return zoneless(self._stored_schema())
+
     def widen(self, schema: StructType) -> None:
         """Add the columns that the table lacks, creating it if needed. None is ever dropped."""
         if added := added_columns(self.ensure().schema(), schema, self.name):
@@ -62,11 +66,11 @@ class NamedTable:
         if self._pending():
             raise OSError(f"A write to {self.name} was cut off. Run the job again.")
         self.spark.catalog.refreshTable(self.name)
-        return self.spark.table(self.name)
+        return cast_to_schema(self.spark.table(self.name), self.schema())
 
     def stream(self) -> DataFrame:
         """The rows as a stream that delivers each file once per checkpoint."""
-        return self.spark.readStream.table(self.name)
+        return cast_to_schema(self.spark.readStream.table(self.name), self.schema())
 
     def _folder(self) -> Folder:
         details = {key: value for key, value, _ in self._sql("DESCRIBE TABLE EXTENDED").collect()}
@@ -85,7 +89,8 @@ class NamedTable:
         folder, written = self._folder(), f"{_APPENDS}/{name or uuid.uuid4().hex}"
         if not folder.has(written):
             staged = folder.staging_name()
-            rows.write.parquet(f"{folder.path}/{staged}")
+            given = [column for column in self._stored_schema() if column.name in rows.columns]
+            cast_to_schema(rows, StructType(given)).write.parquet(f"{folder.path}/{staged}")
             folder.publish(staged, written)
         for file in folder.names(written):
             folder.publish(f"{written}/{file}", file)
@@ -98,14 +103,14 @@ class NamedTable:
         folder, from where `recover` can finish the job.
         """
         staged = new_work_dir(self.spark)
-        cast_to_schema(rows, self.schema(), strict=True).write.parquet(staged)
+        cast_to_schema(rows, self._stored_schema(), strict=True).write.parquet(staged)
         self.ensure()._sql("ALTER TABLE", f"SET TBLPROPERTIES ('{_PENDING}' = {staged!r})")
         return self.recover()
 
     def recover(self) -> Self:
         """Finish an overwrite that has stored its rows, if there is one."""
         if self.exists() and (staged := self._pending()):
-            rows = self.spark.read.schema(self.schema()).parquet(staged)
+            rows = self.spark.read.schema(self._stored_schema()).parquet(staged)
             rows.write.insertInto(self.name, overwrite=True)
             self._sql("ALTER TABLE", f"UNSET TBLPROPERTIES ('{_PENDING}')")
         return self
