@@ -203,11 +203,9 @@ def _tiles(members: DataFrame) -> DataFrame:
     return members.select("pivot", "doc_id", F.inline(places))
 
 
-def _links(
-    members: DataFrame, sketches: DataFrame, texts: DataFrame, similarity: Similarity
-) -> DataFrame:
-    """Links that connect whatever is connected within a tile."""
-    candidates = (
+def _candidates(members: DataFrame, sketches: DataFrame, similarity: Similarity) -> DataFrame:
+    """In each tile, the groups of documents that may be linked according to their sketches."""
+    return (
         _tiles(members)
         .repartition("doc_id")
         .distinct()
@@ -218,8 +216,12 @@ def _links(
             "pivot long, probe_block long, block long, doc_id long, group long",
         )
     )
+
+
+def _links(candidates: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
+    """Links that connect whatever is connected within a group of candidates."""
     return (
-        texts.join(broadcast_if_small(candidates), "doc_id")
+        texts.join(candidates, "doc_id")
         .groupBy(*_TILE, "group")
         .applyInArrow(lambda group: _confirm(similarity, group), "doc_id long, linked_id long")
     )
@@ -287,14 +289,19 @@ def _groups(docs: DataFrame, similarity: Similarity, tile_bytes: int) -> DataFra
     large_enough = (100 - similarity.percent) * F.col("n_shingles") >= similarity.percent
     originals = with_words.where(large_enough).join(copies, "doc_id", "left_anti")
     members = _sized(_band_neighbourhoods(originals), tile_bytes)
-    components = connected_components(_links(members, sketches, texts, similarity).union(copies))
-
+    candidates = checkpointed(_candidates(members, sketches, similarity))
     crowds = members.where("blocks > 1")
+    # This is the only time that the whole corpus is joined.
+    wanted = candidates.select("doc_id").union(crowds.select("doc_id")).distinct()
+    texts = checkpointed(texts.join(broadcast_if_small(wanted), "doc_id", "left_semi"))
+    components = connected_components(_links(candidates, texts, similarity).union(copies))
+
     if not crowds.isEmpty():
         components = checkpointed(components)
-        unsettled = broadcast_if_small(_unsettled(_with_component(crowds, components)))
+        unsettled = _unsettled(_with_component(crowds, components))
         rest = _prefix_neighbourhoods(texts.join(unsettled, "doc_id"), similarity)
-        hidden = _links(_sized(rest, tile_bytes), sketches, texts, similarity)
+        candidates = _candidates(_sized(rest, tile_bytes), sketches, similarity)
+        hidden = _links(candidates, texts, similarity)
         components = connected_components(components.union(hidden))
 
     groups = _with_component(sketches.select("doc_id", "n_shingles"), components)
