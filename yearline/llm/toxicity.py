@@ -35,7 +35,9 @@ _PUNCTUATION = "!\"#$%&'()*+,-./:;<=>?@[\\]^_`{|}~¡«»¿‘’“”„…"
 _ENDS_SENTENCE = np.isin(np.arange(256), list(b".!?"))
 _STEM_BYTES = range(3, 9)
 
-# The likelihood-ratio statistic that a feature must reach to be considered: p = 0.001.
+# A feature is considered if it is so many times as common in toxic documents as in others, and if
+# the likelihood-ratio statistic of that reaches the value for p = 0.001.
+_MIN_ENRICHMENT = 4
 _MIN_ASSOCIATION = 10.8
 # Each feature is taken to have been seen in this many more documents of the usual kind.
 _SMOOTHING = 1.0
@@ -44,7 +46,7 @@ _WIDESPREAD = 0.05
 _MIN_WITNESSES = 4
 _STEPS = 300
 
-_BAG = "sentences long, holders array<long>, held array<long>"
+_BAG = "sentences long, holders array<int>, held array<int>"
 _SCORES = """
     score double, predicted int,
     offending_sentences array<struct<start: bigint, end: bigint, score: double>>
@@ -171,12 +173,13 @@ def _suspects(examples: DataFrame, toxic: int, total: int, limit: int) -> pa.Tab
         - _log_likelihood(in_all, total)
     )
     odds = (in_toxic + _SMOOTHING * toxic / total) / (in_all - in_toxic + _SMOOTHING)
+    enriched = in_toxic * (total - toxic) >= _MIN_ENRICHMENT * (in_all - in_toxic) * toxic
     widespread = (in_toxic >= _WIDESPREAD * toxic) & (in_toxic >= _MIN_WITNESSES)
     return (
         examples.mapInArrow(_tally, "feature long, text_count long, toxic_sum long")
         .groupBy("feature")
         .agg(
-            F.when(in_toxic * total > in_all * toxic, association).alias("association"),
+            F.when(enriched, association).alias("association"),
             F.greatest(F.when(widespread, F.log(odds)), F.lit(0.0)).alias("prior"),
         )
         .where(F.col("association") >= _MIN_ASSOCIATION)
@@ -194,8 +197,8 @@ def _bag(features: np.ndarray, texts: pa.Array) -> pa.Array:
     per_text = np.searchsorted(holder, firsts)
     return struct_array(
         sentences=np.diff(firsts),
-        holders=list_array(holder - firsts[owners(per_text)], per_text),
-        held=list_array(held, per_text),
+        holders=list_array((holder - firsts[owners(per_text)]).astype(np.int32), per_text),
+        held=list_array(held.astype(np.int32), per_text),
     )
 
 
