@@ -29,7 +29,7 @@ from yearline.llm.vocabulary import NO_MERGE, Vocabulary
 from yearline.llm.words import Words
 
 # The larger a batch, the smaller its share of distinct pieces.
-ENCODE_BYTES = 4 * 2**20
+ENCODE_BYTES = 5 * 2**19
 
 _PIECE_END = NO_MERGE + 1
 

@@ -12,10 +12,10 @@ from pyspark.sql import functions as F
 from yearline.functions.text import named
 from yearline.operators.joins import lookup
 
-SLICE_SIZE = 2**20
+SLICE_SIZE = 2**19
 
 _ARROW_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
-_ARROW_BATCH_BYTES = 8 * 2**20
+_ARROW_BATCH_BYTES = 2 * 2**20
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -40,6 +40,12 @@ def _slices(column: pa.Array, size: int) -> list[slice]:
     return [slice(start, end) for start, end in pairwise(np.unique(cuts).tolist())]
 
 
+def _release_memory() -> None:
+    """Python workers outlive their tasks, and Arrow's allocator would keep all it has ever used."""
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
+
+
 def text_slices(
     batches: Iterable[pa.RecordBatch], size: int = SLICE_SIZE
 ) -> Iterator[pa.RecordBatch]:
@@ -47,6 +53,7 @@ def text_slices(
     for batch in batches:
         for rows in _slices(batch["text"], size):
             yield batch[rows]
+        _release_memory()
 
 
 def batched(
@@ -60,7 +67,9 @@ def batched(
 
     def in_slices(*columns: pa.Array) -> pa.Array:
         parts = _slices(columns[0], size)
-        return pa.concat_arrays([kernel(*(column[rows] for column in columns)) for rows in parts])
+        results = [kernel(*(column[rows] for column in columns)) for rows in parts]
+        _release_memory()
+        return pa.concat_arrays(results)
 
     return F.arrow_udf(in_slices, returns)
 

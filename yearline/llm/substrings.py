@@ -51,7 +51,7 @@ DIFFERENCE_COVERS = {
 }
 
 # A task compares this many fingerprints among themselves before it sends them on.
-_LOCAL_ROWS = 2**19
+_LOCAL_ROWS = 2**18
 
 _CUT = f"text string, n_words long, n_removed long, removed_spans {SPANS}"
 

@@ -25,7 +25,7 @@ from yearline.llm.arrays import (
     owners,
     struct_array,
 )
-from yearline.llm.corpus import batched, identified, text_slices, with_fields
+from yearline.llm.corpus import SLICE_SIZE, batched, identified, text_slices, with_fields
 from yearline.llm.words import Words, text_hashes
 from yearline.session import checkpointed
 
@@ -140,7 +140,7 @@ def _sample(docs: DataFrame, labels: DataFrame, training: Training) -> pa.Table:
 
 def _tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """For each feature of each batch, the documents that hold it and the toxic ones among them."""
-    for batch in text_slices(batches):
+    for batch in text_slices(batches, SLICE_SIZE // 2):
         sentences = _Sentences.of(batch["text"])
         features = sentences.features[sentences.numbers]
         text = np.repeat(owners(sentences.words.offsets), features.shape[1])
