@@ -4,13 +4,20 @@ import zlib
 from collections import defaultdict
 
 import numpy as np
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from tests.llm.test_tokens import library_ids
 from tests.llm.texts import ODD_TEXTS, documents, prose
 from yearline.llm.genetic import Island
-from yearline.llm.packing import Evolution, Sequences, assemble_sequences, pack_documents
+from yearline.llm.packing import (
+    Evolution,
+    Sequences,
+    assemble_sequences,
+    pack_documents,
+    place_pieces,
+)
 from yearline.llm.queries import WORD_VOCABULARY
 from yearline.llm.vocabulary import load_vocabulary
 
@@ -82,6 +89,24 @@ def test_sequences_hold_every_token_once_whatever_the_partitioning(spark):
         assert zlib.crc32(held) == row["ids_crc32"]
 
 
+@pytest.mark.parametrize(
+    ("length", "needed"),
+    [("1 + id % 5", 18), ("100L", 600), ("51L", 600)],
+    ids=["short pieces", "no remnants", "only remnants"],
+)
+def test_many_islands_need_no_more_sequences_than_one(spark, length, needed):
+    pieces = spark.range(600).selectExpr(
+        "id AS doc_id", "0 AS piece", "0L AS start", f"{length} AS length", "id AS ids_crc32"
+    )
+    rows = place_pieces(pieces, 100, Evolution(island_pieces=140)).orderBy("offset").collect()
+    fills = defaultdict(int)
+    for row in rows:
+        assert row.offset == fills[row.sequence_id]
+        fills[row.sequence_id] += row.length
+    assert sorted(row.doc_id for row in rows) == list(range(600))
+    assert len(fills) == needed and max(fills.values()) <= 100
+
+
 def test_no_documents(spark):
     sequences = Sequences(load_vocabulary(WORD_VOCABULARY))
     assert pack_documents(documents(spark, []), sequences).collect() == []

@@ -9,8 +9,9 @@ from collections.abc import Iterable
 
 import numpy as np
 
+WELL_FILLED = 0.995
+
 _UNPACKED = -1
-_WELL_FILLED = 0.995
 # A mutation dissolves this many of the emptiest bins, and as many others at random.
 _DISSOLVED_BINS = 12
 
@@ -30,7 +31,7 @@ class Island:
 
     def well_filled(self, packing: np.ndarray) -> np.ndarray:
         """Which bins are worth passing on."""
-        return self.fills(packing) >= _WELL_FILLED * self._capacity
+        return self.fills(packing) >= WELL_FILLED * self._capacity
 
     def _cost(self, packing: np.ndarray) -> tuple[int, int]:
         """Fewer bins are better; after that, free room gathered in few of them."""

@@ -2,22 +2,24 @@
 
 Pieces are dealt to islands of bounded size by a hash. Each epoch is one shuffle, in which every
 island breeds its own population and sends the well-filled bins of its elite to the next island of
-a ring. Only the lengths and names of pieces travel, never their tokens.
+a ring. What the islands leave in partly filled sequences is then pooled and bred again. Only the
+lengths and names of pieces travel, never their tokens.
 """
 
+import math
 import zlib
 from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from yearline.llm.arrays import flatten_lists, list_array, offsets_of, owners, ranges
 from yearline.llm.bpe import ENCODE_BYTES, encode_texts
 from yearline.llm.corpus import identified, text_slices
-from yearline.llm.genetic import Island
+from yearline.llm.genetic import WELL_FILLED, Island
 from yearline.llm.vocabulary import Vocabulary
 from yearline.session import checkpointed
 
@@ -38,7 +40,7 @@ class Sequences:
 
 @dataclass(frozen=True)
 class Evolution:
-    """The size of the search. Each island can end with one sequence that is only partly filled."""
+    """The size of the search. `island_pieces` bounds what a task holds at once."""
 
     island_pieces: int = 8192
     population: int = 4
@@ -138,8 +140,8 @@ def _epoch(rows: DataFrame, epoch: int, islands: int, capacity: int, plan: Evolu
     return rows.groupBy("island").applyInArrow(breed, _RESIDENT)
 
 
-def place_pieces(pieces: DataFrame, capacity: int, plan: Evolution = Evolution()) -> DataFrame:
-    """Give each row of `cut_into_pieces` a `sequence_id` and its `offset` there."""
+def _evolved(pieces: DataFrame, capacity: int, plan: Evolution) -> tuple[DataFrame, int]:
+    """The pieces as their islands' elites place them, and the number of islands."""
     pieces = checkpointed(pieces.select(*_PIECE_COLUMNS))
     islands = max(1, -(-pieces.count() // plan.island_pieces))
     rows = pieces.withColumns(
@@ -153,7 +155,36 @@ def place_pieces(pieces: DataFrame, capacity: int, plan: Evolution = Evolution()
     for epoch in range(plan.epochs):
         rows = _epoch(rows, epoch, islands, capacity, plan)
     sequence_id = F.col("bins")[0].cast("long") * islands + F.col("island")
-    return rows.select(*_PIECE_COLUMNS, sequence_id.alias("sequence_id"), "offset")
+    return rows.select(*_PIECE_COLUMNS, sequence_id.alias("sequence_id"), "offset"), islands
+
+
+def _count_sequences(placed: DataFrame) -> int:
+    return placed.where(F.col("offset") == 0).count()
+
+
+def _pooled(pieces: DataFrame, capacity: int, plan: Evolution, islands_before: float) -> DataFrame:
+    """Evolve the pieces, and then their remnants for as long as those need half the islands."""
+    placed, islands = _evolved(pieces, capacity, plan)
+    if islands == 1 or islands > islands_before / 2:
+        return placed
+    fill = F.sum("length").over(Window.partitionBy("sequence_id"))
+    placed = checkpointed(placed.withColumn("settled", fill >= WELL_FILLED * capacity))
+    remnants = placed.where("NOT settled")
+    pooled = checkpointed(_pooled(remnants, capacity, plan, islands))
+    if _count_sequences(pooled) >= _count_sequences(remnants):
+        return placed.drop("settled")
+    doubled = 2 * F.col("sequence_id")
+    settled = placed.where("settled").drop("settled").withColumn("sequence_id", doubled)
+    return settled.union(pooled.withColumn("sequence_id", doubled + 1))
+
+
+def place_pieces(pieces: DataFrame, capacity: int, plan: Evolution = Evolution()) -> DataFrame:
+    """Give each row of `cut_into_pieces` a `sequence_id` and its `offset` there.
+
+    Even a perfect island leaves half a sequence free on average. So the pieces of all sequences
+    that are not well filled are packed again together, which counts if it needs fewer of them.
+    """
+    return _pooled(pieces, capacity, plan, math.inf)
 
 
 def pack_documents(
