@@ -59,6 +59,25 @@ def test_ids_are_those_of_the_library(hard_texts, name):
     assert encoded.to_pylist() == library_ids(name, hard_texts)
 
 
+@pytest.mark.parametrize("name", [BYTE_VOCABULARY, WORD_VOCABULARY])
+def test_distant_parts_of_a_very_long_word_merge_as_they_would_in_turn(name):
+    chance = random.Random(1)
+    syllables = [token.decode() for token in load_vocabulary(name).tokens if token.isalpha()]
+
+    def runs(units: list[str]) -> str:
+        lengths = chance.choices([1, 1, 1, 2, 3, 127, 128, 515, 900], k=30)
+        return "".join(chance.choice(units) * length for length in lengths)
+
+    texts = [
+        "".join(chance.choices(syllables, k=20_000)),
+        "".join(chance.choices(string.ascii_lowercase, k=50_000)),
+        *(runs([*"aeflostz", "ha", "ÃÂ", "中"]) for _ in range(30)),
+        *(runs([*"-=.*_#!", "—", "=-"]) for _ in range(30)),
+    ]
+    encoded = bpe.encode_texts(load_vocabulary(name), pa.array(texts))
+    assert encoded.to_pylist() == library_ids(name, texts)
+
+
 @pytest.mark.parametrize("name", [BYTE_VOCABULARY, WORD_VOCABULARY])
 @pytest.mark.parametrize("texts", [[], [None], ["", " "], ["<|endoftext|>"]])
 def test_batches_with_next_to_nothing_in_them(name, texts):

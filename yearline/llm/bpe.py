@@ -34,10 +34,24 @@ ENCODE_BYTES = 5 * 2**19
 _PIECE_END = NO_MERGE + 1
 
 
-def _without_overlaps(places: np.ndarray) -> np.ndarray:
-    """Every other one of adjacent pairs, from the left: `aaaaa` merges into `aa aa a`."""
+def _without_overlaps(places: np.ndarray, ranks: np.ndarray) -> np.ndarray:
+    """Every other one of adjacent pairs, from the left: `aaaaa` merges into `aa aa a`.
+
+    A run whose beginning is not among the places has to wait, as that decides which pairs merge.
+    """
     run_starts = np.maximum.accumulate(np.where(np.diff(places, prepend=-2) > 1, places, 0))
-    return places[(places - run_starts) % 2 == 0]
+    return places[((places - run_starts) % 2 == 0) & (ranks[run_starts - 1] != ranks[places])]
+
+
+def _lowest_nearby(ranks: np.ndarray, reach: int) -> np.ndarray:
+    """Pairs with no lower rank within `reach`, the length of the longest token.
+
+    No earlier rule can take their symbols away, so they need not wait for the rest of their piece.
+    Otherwise a text without spaces would take one round for every rule that applies in it.
+    """
+    blocks = np.pad(np.minimum.reduceat(ranks, np.arange(0, len(ranks), reach)), 1, "edge")
+    lowest = np.minimum.reduce([blocks[:-2], blocks[1:-1], blocks[2:]])
+    return ranks == np.repeat(np.where(lowest < NO_MERGE, lowest, -1), reach)[: len(ranks)]
 
 
 def merge_pieces(vocabulary: Vocabulary, spelled: pa.Array) -> pa.ListArray:
@@ -57,7 +71,10 @@ def merge_pieces(vocabulary: Vocabulary, spelled: pa.Array) -> pa.ListArray:
         lowest = np.minimum.reduceat(ranks, starts)
         unfinished = lowest < NO_MERGE
         wanted = np.repeat(np.where(unfinished, lowest, -1), lengths)
-        merged = _without_overlaps(np.flatnonzero(ranks == wanted))
+        due = ranks == wanted
+        if lengths.max() > vocabulary.longest_token:
+            due |= _lowest_nearby(ranks, vocabulary.longest_token)
+        merged = _without_overlaps(np.flatnonzero(due), ranks)
         tokens[origins[merged]] = symbols[merged] = vocabulary.merges[ranks[merged], 2]
         tokens[origins[merged + 1]] = -1
 

@@ -30,6 +30,7 @@ class Vocabulary:
     """Tokens and merge rules. Its size is fixed by the file, so it travels with the tasks."""
 
     tokens: list[bytes]
+    longest_token: int
     special_ids: dict[bytes, int]
     # The token of each single byte, inside a piece and at its end.
     byte_ids: np.ndarray
@@ -139,6 +140,7 @@ def _read(path: Path) -> Vocabulary:
     by_key = np.argsort(keys).astype(np.int32)
     return Vocabulary(
         tokens=tokens,
+        longest_token=max(map(len, tokens)),
         special_ids=special_ids,
         byte_ids=np.array([ids[letter] for letter in letters], np.int32),
         last_byte_ids=np.array([ids[letter + suffix] for letter in letters], np.int32),
