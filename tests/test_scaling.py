@@ -69,6 +69,14 @@ def test_a_merge_with_a_hot_key_shuffles_its_source_once(spark, skewed):
     assert physical_plan(merged).count("ReusedExchange") == 1
 
 
+def test_a_merge_with_a_hot_key_broadcasts_none_of_its_unmeasured_source(spark, skewed):
+    source = spark.range(1000).selectExpr("id AS key", "double(id) AS value")
+    merged = upsert(skewed, source, ["key"])
+    merged.collect()
+    joins = [line for line in physical_plan(merged).splitlines() if "BroadcastHashJoin" in line]
+    assert all("LeftAnti" in line for line in joins)
+
+
 def test_a_small_source_shuffles_no_stored_row(spark, skewed):
     source = frame(spark, "key long, value double", [(0, 1.0), (-1, 1.0)])
     merged = upsert(skewed, source, ["key"], source_bytes=64)

@@ -9,13 +9,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, MapType, StringType, StructType
 
 from yearline.functions.text import named
-from yearline.operators.skew import find_hot_groups, scatter
+from yearline.operators.skew import SALT, find_hot_groups
 from yearline.session import checkpointed
 
 BROADCAST_BYTES = 16 * 2**20
 
-_SALT = "_salt"
-
 
 def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """Join rows to a table that has at most one row per key, null being a value.
@@ -42,10 +40,7 @@ def salted_lookup(
     hot = find_hot_groups(rows, keys)
     if hot is None:
         return lookup(rows, table, keys, how)
-    salts = hot.slices
-    dealt = rows.withColumn(_SALT, F.pmod(scatter(), salts))
-    copied = table.withColumn(_SALT, F.explode(F.sequence(F.lit(0), salts - 1)))
-    return lookup(dealt, copied, [*keys, _SALT], how).drop(_SALT)
+    return lookup(hot.dealt(rows), hot.copied(table), [*keys, SALT], how).drop(SALT)
 
 
 def measured(table: DataFrame) -> tuple[DataFrame, int]:

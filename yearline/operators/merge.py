@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from yearline.operators.cleaning import fenced
-from yearline.operators.joins import BROADCAST_BYTES, salted_lookup
-from yearline.operators.skew import find_hot_groups
+from yearline.operators.joins import BROADCAST_BYTES, broadcast_if_small, salted_lookup
+from yearline.operators.skew import SALT, find_hot_groups
 
 
 def upsert(
@@ -26,7 +26,7 @@ def upsert(
 
     A source whose measured `source_bytes` are few is broadcast, and no target row is shuffled.
     Otherwise one outer join does the work. Target rows of hot keys stay out of it, and are dealt
-    evenly to several tasks instead.
+    evenly to several tasks instead, each of which gets a copy of their source row.
     """
     keys = list(keys)
     values = [name for name in target.columns if name in source.columns and name not in keys]
@@ -37,9 +37,9 @@ def upsert(
         applies &= F.col("_stored").isNull() | (offered > F.struct(*if_greater))
     outcome = {name: F.when(applies, update[name]).otherwise(F.col(name)) for name in values}
 
-    def merged(stored: DataFrame, arrived: DataFrame, how: str) -> DataFrame:
-        updates = arrived.select(*keys, F.struct(*values).alias("_update"))
-        joined = stored.withColumn("_stored", F.lit(True)).join(updates, keys, how)
+    def merged(stored: DataFrame, arrived: DataFrame, how: str, on: list[str] = keys) -> DataFrame:
+        updates = arrived.select(*on, F.struct(*values).alias("_update"))
+        joined = stored.withColumn("_stored", F.lit(True)).join(updates, on, how)
         return joined.withColumns(outcome).select(target.columns)
 
     if source_bytes is not None and source_bytes <= BROADCAST_BYTES:
@@ -51,12 +51,12 @@ def upsert(
     hot = find_hot_groups(target, keys)
     if hot is None:
         return merged(target, source, "full")
-    # The fence lets both halves share the source's shuffle. Each broadcast has one row per hot key.
+    # The fence lets both halves share the source's shuffle.
     source, hot_rows = fenced(source), target.where(hot.contains)
-    hot_keys = F.broadcast(hot_rows.select(keys).distinct())
-    hot_source = F.broadcast(source.where(hot.contains))
+    hot_keys = broadcast_if_small(hot_rows.select(keys).distinct())
     ordinary = merged(target.where(~hot.contains), source.join(hot_keys, keys, "left_anti"), "full")
-    return ordinary.union(merged(hot_rows.repartition(hot.total_slices), hot_source, "left"))
+    dealt, copied = hot.dealt(hot_rows), hot.copied(source.where(hot.contains))
+    return ordinary.union(merged(dealt, copied, "left", [*keys, SALT]))
 
 
 def replace_groups(target: DataFrame, groups: DataFrame, replacement: DataFrame) -> DataFrame:

@@ -16,6 +16,8 @@ DEFAULT_HOT_ROWS = 400_000
 MAX_HOT_GROUPS = 10_000
 MAX_SLICES = 40_000
 
+SALT = "_salt"
+
 _SAMPLED_ROWS_AT_LIMIT = 50
 _SLICES_AT_LIMIT = 8
 
@@ -43,6 +45,14 @@ class HotGroups:
         """The slices of all hot groups together: at most MAX_SLICES + MAX_HOT_GROUPS."""
         return sum(self.slices_by_hash.values())
 
+    def dealt(self, rows: DataFrame) -> DataFrame:
+        """Each row once, with one of its group's slices as its `SALT`."""
+        return rows.withColumn(SALT, F.pmod(scatter(), self.slices))
+
+    def copied(self, rows: DataFrame) -> DataFrame:
+        """Each row once per slice of its group, to be joined with the rows that were `dealt`."""
+        return rows.withColumn(SALT, F.explode(F.sequence(F.lit(0), self.slices - 1)))
+
 
 def scatter() -> Column:
     """A number that tells rows apart, even exact copies if they are in different input partitions.
