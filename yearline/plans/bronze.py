@@ -7,12 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from yearline.functions.json_text import (
-    parse_document,
-    protect_numbers,
-    restore_numbers,
-    with_members,
-)
+from yearline.functions.json_text import parse_document, restore_numbers, with_members
 from yearline.operators.joins import broadcast_if_small, lookup
 from yearline.operators.lineage import FETCH_STAMPS, stamp_batch, stamp_load
 from yearline.operators.summaries import preview
@@ -50,8 +45,9 @@ def stamped_lines(responses: DataFrame, source: str = FETCH_SOURCE) -> DataFrame
     `decimal` is turned into text, so that its type does not depend on whether a fetch filled it.
     """
     record = F.col("record")
-    records = envelopes.unpack_envelope(responses).withColumn(
-        "sent", parse_document(protect_numbers(record), schema_of(decimal=TEXT))
+    sent = parse_document(record, schema_of(decimal=TEXT))
+    records = envelopes.protected_records(responses).withColumns(
+        {"sent": sent, "record": restore_numbers("record")}
     )
     stamped = stamp_batch(
         records,

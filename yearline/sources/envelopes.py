@@ -138,14 +138,18 @@ def reconcile_totals(answers: DataFrame, stored: DataFrame) -> DataFrame:
     )
 
 
+def protected_records(responses: DataFrame) -> DataFrame:
+    """Like `unpack_envelope`, with the numbers still protected, so that records can be parsed."""
+    missing = F.raise_error(F.lit("A response body is not of the form [metadata, [records]]"))
+    records = F.coalesce(F.from_json("records", _TEXTS), missing)
+    opened = _open_envelopes(responses.withColumn("body", protect_numbers(F.col("body"))))
+    return opened.withColumn("record", F.explode(records)).drop("records")
+
+
 def unpack_envelope(responses: DataFrame) -> DataFrame:
     """One row per record, as JSON text in `record`, with the `total` and `pages` of its envelope.
 
     Numbers keep their spelling. A body without a record list fails the job rather than passing
     for an empty page.
     """
-    missing = F.raise_error(F.lit("A response body is not of the form [metadata, [records]]"))
-    records = F.coalesce(F.from_json("records", _TEXTS), missing)
-    opened = _open_envelopes(responses.withColumn("body", protect_numbers(F.col("body"))))
-    unpacked = opened.withColumn("record", F.explode(records)).drop("records")
-    return unpacked.withColumn("record", restore_numbers("record"))
+    return protected_records(responses).withColumn("record", restore_numbers("record"))
