@@ -22,6 +22,15 @@ def test_a_gap_ends_a_contraction_but_not_the_wait_for_recovery(spark):
     )
 
 
+def test_recoveries_are_found_far_along_a_very_long_series(spark):
+    # Peaks sink and then rise again, so each of the first half is regained at its mirror image.
+    peaks = [*range(3000, 0, -1), *range(1, 3001)]
+    values = [value for peak in peaks for value in (peak, 0)]
+    spells = series.contractions(frame(spark, SILVER, series_rows("AA", 0, values)))
+    regained = [*(2 * (5999 - place) for place in range(3000)), *range(6002, 12000, 2), None]
+    assert [row.recovery_year for row in spells.orderBy("start_year").collect()] == regained
+
+
 def test_only_short_gaps_are_filled(spark):
     rows = [*series_rows("AA", 2000, [10, None, None, 40]), silver_row("AA", 2010, 0)]
     assert_rows(

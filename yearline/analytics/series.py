@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from yearline import schemas
 from yearline.functions.numbers import annual_growth_pct, is_finite, without_noise
-from yearline.operators.cleaning import all_present
+from yearline.operators.cleaning import all_present, fenced
 from yearline.operators.latest import keep_latest
 from yearline.operators.marts import growth_of_unique_keys
 from yearline.operators.observations import (
@@ -129,6 +129,30 @@ def rolling_volatility(silver: DataFrame, years: int = 10, min_rates: int = 3) -
     )
 
 
+def _stretches(points: Column) -> Column:
+    """Cut n points in order of year into about √n runs, each with its last year and top value."""
+    width = F.sqrt(F.size(points)).cast("int") + 1
+
+    def stretch(start: Column) -> Column:
+        part = F.slice(points, start, width)
+        tops = (F.array_max(part[name]).alias(name) for name in ("year", VALUE))
+        return F.struct(start.alias("start"), width.alias("width"), *tops)
+
+    return F.transform(F.sequence(F.lit(1), F.size(points), width), stretch)
+
+
+def _year_regained(points: Column, stretches: Column, after: Column, level: Column) -> Column:
+    """The first year after a given one in which the points reach a level; null if there is none."""
+
+    def reaches(point: Column) -> Column:
+        return (point["year"] > after) & (point[VALUE] >= level)
+
+    # The first such stretch may reach the level too early, but the second lies wholly after it.
+    first_two = F.slice(F.filter(stretches, reaches), 1, 2)
+    near = F.transform(first_two, lambda each: F.slice(points, each["start"], each["width"]))
+    return F.array_min(F.filter(F.flatten(near), reaches)["year"])
+
+
 def contractions(silver: DataFrame) -> DataFrame:
     """Each run of consecutive falling years, its depth, and the year its peak was regained."""
     value, before, after = F.col(VALUE), F.col("before"), F.col("after")
@@ -143,20 +167,26 @@ def contractions(silver: DataFrame) -> DataFrame:
         .withColumn("peak", last_peak)
         .groupBy(*SERIES)
         .agg(
-            F.collect_list(F.when(~fell, point)).alias("rises"),
+            F.sort_array(F.collect_list(F.when(~fell, point))).alias("rises"),
             F.collect_list(F.when(fell & ~will_fall, trough)).alias("ends"),
         )
+        .withColumn("stretches", _stretches(F.col("rises")))
     )
-    peak, end_year = F.col("peak")[VALUE], F.col("year")
-    regained = F.filter("rises", lambda rise: (rise["year"] > end_year) & (rise[VALUE] >= peak))
-    return per_series.select(*SERIES, "rises", F.inline("ends")).select(
+
+    def with_recovery(end: Column) -> Column:
+        year = _year_regained(F.col("rises"), F.col("stretches"), end["year"], end["peak"][VALUE])
+        return end.withField("recovery_year", year)
+
+    peak = F.col("peak")[VALUE]
+    spells = fenced(per_series).select(*SERIES, F.inline(F.transform("ends", with_recovery)))
+    return spells.select(
         *SERIES,
         (F.col("peak.year") + 1).alias("start_year"),
-        end_year.alias("end_year"),
+        F.col("year").alias("end_year"),
         peak.alias("peak_value"),
         value.alias("trough_value"),
         F.when(peak > 0, (peak - value) / peak * 100).alias("depth_pct"),
-        F.array_min(regained["year"]).alias("recovery_year"),
+        "recovery_year",
     )
 
 
