@@ -85,6 +85,17 @@ def test_batches_with_next_to_nothing_in_them(name, texts):
     assert encoded.to_pylist() == library_ids(name, texts)
 
 
+def test_the_table_is_trimmed_within_a_very_long_text():
+    vocabulary = load_vocabulary(BYTE_VOCABULARY)
+    tokens = [token.decode(errors="ignore") for token in vocabulary.tokens]
+    texts = ["short", "".join(random.Random(2).choices(tokens, k=20_000)), None]
+    transducer = CountingTransducer(Succession(vocabulary), 1000)
+    counted = count_texts(vocabulary, transducer, 2, pa.array(texts))
+    assert counted.to_pylist() == [len(ids) for ids in library_ids(BYTE_VOCABULARY, texts)]
+    # The whole text leads through several times as many states.
+    assert transducer.compiled_states < 12_000
+
+
 @pytest.mark.parametrize(("chunk_bytes", "max_states"), [(5, 2**16), (128, 10)])
 def test_counts_depend_neither_on_the_cuts_nor_on_the_table(hard_texts, chunk_bytes, max_states):
     vocabulary = load_vocabulary(BYTE_VOCABULARY)

@@ -5,6 +5,7 @@ in which it can be entered to the state in which it is left and the tokens emitt
 maps compose, so a parallel prefix scan gives the running count at every cut.
 """
 
+from collections.abc import Iterator
 from functools import partial
 
 import numpy as np
@@ -21,6 +22,8 @@ from yearline.llm.vocabulary import Vocabulary
 CHUNK_BYTES = 128
 
 _UNUSED = -1
+# One scan covers this many chunks, and those up to the next that ends with a piece.
+_SCAN_CHUNKS = 5000
 
 
 def state_maps(
@@ -61,6 +64,23 @@ def prefix_counts(leads_to: np.ndarray, emitted: np.ndarray) -> np.ndarray:
     return emitted[:, 0]
 
 
+def _chunk_counts(
+    transducer: CountingTransducer, chunks: np.ndarray, ends_piece: np.ndarray
+) -> Iterator[np.ndarray]:
+    """The tokens emitted in each chunk, scan by scan.
+
+    A scan ends in the start state, so the compiled table can be trimmed before the next. It would
+    otherwise keep growing all through a very long text.
+    """
+    start, rests = 0, np.flatnonzero(ends_piece[:, -1]) + 1
+    while start < len(chunks):
+        end = rests.take(np.searchsorted(rests, start + _SCAN_CHUNKS), mode="clip")
+        transducer.trim()
+        maps = state_maps(transducer, chunks[start:end], ends_piece[start:end])
+        yield np.diff(prefix_counts(*maps), prepend=0)
+        start = end
+
+
 def count_texts(
     vocabulary: Vocabulary, transducer: CountingTransducer, chunk_bytes: int, texts: pa.Array
 ) -> pa.Array:
@@ -83,9 +103,8 @@ def count_texts(
     chunks = np.insert(data, pad_at, 0).reshape(-1, chunk_bytes)
     ends_piece = np.insert(cuts[1:], pad_at, True).reshape(-1, chunk_bytes)
 
-    transducer.trim()
-    running = np.append(0, prefix_counts(*state_maps(transducer, chunks, ends_piece)))
-    return pa.array(np.diff(running[offsets_of((lengths + padding) // chunk_bytes)]) - surplus)
+    emitted = np.concatenate([*_chunk_counts(transducer, chunks, ends_piece)])
+    return pa.array(totals(emitted, offsets_of((lengths + padding) // chunk_bytes)) - surplus)
 
 
 def count_tokens(

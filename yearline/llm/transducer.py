@@ -107,9 +107,14 @@ class CountingTransducer:
         self._table = np.full(256, _NOT_COMPILED, np.int32)
         self._pending = np.zeros(1, np.int32)
 
+    @property
+    def compiled_states(self) -> int:
+        """The number of states in the table, which takes a few kilobytes for each."""
+        return len(self._states)
+
     def trim(self) -> None:
         """Forget the compiled table if it has outgrown its limit. State numbers then lapse."""
-        if len(self._states) > self._max_states:
+        if self.compiled_states > self._max_states:
             self._reset()
 
     def _transition(self, state: int, byte: int) -> int:
