@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from tests.builders import assert_rows, frame, series_rows
 from tests.comparison import assert_same_rows
-from yearline.models import forecasts, quality, trends
+from yearline.models import effects, forecasts, quality, trends
 from yearline.schemas import OUTPUT, SILVER, VALUE
 from yearline.sources.exports import FLAGGED_OBSERVATIONS, SILVER_OBSERVATIONS
 
@@ -97,3 +97,17 @@ def test_risk_does_not_depend_on_held_out_flags(spark, sample_dir):
     flagged = FLAGGED_OBSERVATIONS.read(spark, sample_dir)
     overruled = F.when(F.col("year") % 2 == 0, F.col("dq_flag")).otherwise("on_hold")
     assert_same_rows(risks(flagged.withColumn("dq_flag", overruled)), risks(flagged))
+
+
+def test_effects_are_least_squares_over_thousands_of_different_years(spark):
+    values = np.exp(np.random.default_rng(0).normal(0, 0.1, (1000, 6))).tolist()
+    rows = [row for n, each in enumerate(values) for row in series_rows(f"C{n}", 3 * n - 900, each)]
+    flat = series_rows("flat", 2000, [1.0, 1.0], indicator_code="constant")
+    fit = effects.two_way_effects(frame(spark, SILVER, rows + flat)).toPandas()
+    assert len(fit) == 5001
+    residual = np.log(fit["growth_factor"] / fit["country_factor"] / fit["year_factor"])
+    country = np.log(fit.groupby("country_code")["country_factor"].first())
+    # At the minimum, the slope with respect to every effect is zero.
+    assert residual.notna().all()
+    assert np.allclose(residual.groupby(fit["year"]).sum(), 0, atol=1e-12)
+    assert np.allclose(residual.groupby(fit["country_code"]).sum() - 5 * country, 0, atol=1e-12)

@@ -2,8 +2,8 @@
 
 Given the year effects, a country's effect is just the shrunken mean of its residuals. Substituting
 that back leaves one small linear system per indicator, years by years, whose terms are sums over
-countries. Tasks compute partial sums and Spark adds them up, so the exact solution takes one pass
-over the data and no iteration, however many countries there are.
+countries. Tasks compute partial sums and Spark adds them up, so the solution takes one pass over
+the data, however many countries there are. Only pairs of years that meet in a series get a term.
 """
 
 from collections.abc import Iterator
@@ -26,41 +26,78 @@ ship_with_tasks(__name__)
 
 _TERMS = "indicator_code string, year int, other_year int, coefficient double, target double"
 
+# Series are multiplied as one matrix if they have this many different years or fewer among them.
+_BLOCK_YEARS = 256
+_TOLERANCE = 1e-15
+
+
+def _blocks(series: pa.ListArray) -> Iterator[pa.ListArray]:
+    """Halve a run of series until those of each part cover much the same years."""
+    years = len(series.flatten().field("year").unique())
+    if years <= max(_BLOCK_YEARS, 2 * pc.max(series.value_lengths()).as_py()):
+        yield series
+    else:
+        yield from _blocks(series[: len(series) // 2])
+        yield from _blocks(series[len(series) // 2 :])
+
+
+def _terms(indicator: pa.Scalar, series: pa.ListArray, penalty: float) -> pa.RecordBatch:
+    """What some series add to the upper triangle of their indicator's system."""
+    years, growth, present = dense(series)
+    shrunk = present / (present.sum(axis=1, keepdims=True) + penalty)
+    matrix = np.diag(present.sum(axis=0)) - shrunk.T @ present
+    target = growth.sum(axis=0) - shrunk.T @ growth.sum(axis=1)
+    row, column = np.nonzero(np.triu(matrix))
+    return pa.record_batch(
+        {
+            "indicator_code": pa.repeat(indicator, len(row)),
+            "year": years[row],
+            "other_year": years[column],
+            "coefficient": matrix[row, column],
+            "target": np.where(row == column, target[row], 0),
+        }
+    )
+
 
 def _partial_systems(penalty: float, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The upper triangle of each indicator's system, summed over the series of each batch."""
     for batch in batches:
         for indicator in batch["indicator_code"].unique():
-            own = pc.equal(batch["indicator_code"], indicator)
-            years, growth, present = dense(batch["points"].filter(own))
-            shrunk = present / (present.sum(axis=1, keepdims=True) + penalty)
-            matrix = np.diag(present.sum(axis=0)) - shrunk.T @ present
-            target = growth.sum(axis=0) - shrunk.T @ growth.sum(axis=1)
-            row, column = np.nonzero(np.triu(matrix))
-            yield pa.record_batch(
-                {
-                    "indicator_code": pa.repeat(indicator, len(row)),
-                    "year": years[row],
-                    "other_year": years[column],
-                    "coefficient": matrix[row, column],
-                    "target": np.where(row == column, target[row], 0),
-                }
-            )
+            own = batch["points"].filter(pc.equal(batch["indicator_code"], indicator))
+            yield from (_terms(indicator, block, penalty) for block in _blocks(own))
 
 
 def _solve(terms: pd.DataFrame) -> pd.DataFrame:
-    diagonal = terms[terms["year"] == terms["other_year"]].sort_values("year")
-    row, column = (diagonal["year"].searchsorted(terms[side]) for side in ("year", "other_year"))
-    matrix = np.zeros((len(diagonal), len(diagonal)))
-    matrix[row, column] = matrix[column, row] = terms["coefficient"]
-    effects = np.linalg.solve(matrix, diagonal["target"])
-    return diagonal[["indicator_code", "year"]].assign(effect=effects)
+    """Solve one indicator's system by conjugate gradients, without laying it out as a matrix.
+
+    Scaled by its diagonal, its condition is at most 1 + (longest series / penalty). So the number
+    of steps does not depend on how many countries or years there are.
+    """
+    on_diagonal = terms["year"] == terms["other_year"]
+    years, pairs = terms[on_diagonal].sort_values("year"), terms[~on_diagonal]
+    row, column = (years["year"].searchsorted(pairs[side]) for side in ("year", "other_year"))
+    diagonal, coupling = years["coefficient"].to_numpy(), pairs["coefficient"].to_numpy()
+
+    def times(vector: np.ndarray) -> np.ndarray:
+        upper = np.bincount(row, coupling * vector[column], len(vector))
+        lower = np.bincount(column, coupling * vector[row], len(vector))
+        return diagonal * vector + upper + lower
+
+    effects, residual = np.zeros(len(years)), years["target"].to_numpy()
+    direction = residual / diagonal
+    error = first_error = residual @ direction
+    while error > _TOLERANCE**2 * first_error:
+        change = times(direction)
+        step = error / (direction @ change)
+        effects, residual = effects + step * direction, residual - step * change
+        error_before, error = error, residual @ (residual / diagonal)
+        direction = residual / diagonal + error / error_before * direction
+    return years[["indicator_code", "year"]].assign(effect=effects)
 
 
 def _year_effects(series: DataFrame, penalty: float) -> DataFrame:
     """A map `year_effects` per indicator."""
     return (
-        series.sortWithinPartitions("indicator_code")
+        series.sortWithinPartitions("indicator_code", F.array_min("points.year"))
         .mapInArrow(partial(_partial_systems, penalty), _TERMS)
         .groupBy("indicator_code", "year", "other_year")
         .agg(F.sum("coefficient").alias("coefficient"), F.sum("target").alias("target"))
