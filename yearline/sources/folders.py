@@ -22,6 +22,10 @@ class Folder:
     def _entry(self, name: str):
         return self._path_of(f"{self.path}/{name}")
 
+    def qualified(self) -> str:
+        """The absolute path, with the file system that Spark takes it to be on spelled out."""
+        return self._files.makeQualified(self._entry("")).toString().rstrip("/")
+
     def exists(self) -> bool:
         """Whether the folder is there."""
         return self.has("")
