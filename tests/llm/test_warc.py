@@ -89,6 +89,21 @@ def test_the_audit_descends_to_exactly_the_damaged_records(spark, tmp_path):
     assert leaves == {(archive, offset // 2048) for _, archive, offset, *_ in expected}
 
 
+def test_files_of_one_name_in_different_subfolders_are_audited_apart(spark, tmp_path):
+    first, second = tmp_path / "first copy", tmp_path / "second"
+    folders = ["crawl=1", "segments/50% done/warc"]
+    for folder in folders:
+        write_warc(_pages(spark, ODD_PAGES[:1]), str(first / folder), DATE)
+    shutil.copytree(first, second)
+    (cut,) = (second / folders[1]).iterdir()
+    cut.write_bytes(cut.read_bytes()[:-1])
+
+    replicas = {"a": read_warc(spark, f"{first}/"), "b": read_warc(spark, second.as_uri())}
+    names = [f"{folder}/{cut.name}" for folder in folders]
+    assert sorted(row.archive for row in replicas["a"].collect()) == names
+    assert _findings(build_forest(replicas)) == [("b", names[1], 0, "unreadable", "a")]
+
+
 def test_two_sound_versions_are_disputed_and_odd_entries_change_nothing(spark):
     def replica(*entries):
         rows = [(*place, 1, digest, True, None, None) for *place, digest in entries]

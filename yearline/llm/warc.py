@@ -1,6 +1,7 @@
 """Writing and reading WARC 1.1 files in which each record is a gzip member of its own.
 
-Executors stream the files through Arrow's file systems, one record in memory at a time.
+Executors stream the files through Arrow's file systems, one record in memory at a time. Arrow would
+take a bare path for one on the executor's own disk, so Spark names a folder's file system first.
 """
 
 import hashlib
@@ -124,12 +125,14 @@ def write_warc(
     ones too: null html is empty, a null address is `about:blank`, and a null id leaves the record's
     id at `<urn:page:>`. Other columns are ignored, and no rows make no files.
     """
-    if Folder(pages.sparkSession, folder).names():
+    target = Folder(pages.sparkSession, folder)
+    if target.names():
         raise FileExistsError(f"{folder} is not empty")
+    root = target.qualified()
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         records = (record.as_py() for batch in batches for record in batch[0])
-        return _in_batches(_write_archives(folder, records, max_bytes), _ENTRY)
+        return _in_batches(_write_archives(root, records, max_bytes), _ENTRY)
 
     records = pages.select(_resource_record(date).cast("binary").alias("record"))
     return checkpointed(records.mapInArrow(write, from_arrow_schema(_ENTRY)))
@@ -176,22 +179,26 @@ def _scan_archive(folder: str, name: str) -> Iterator[dict]:
 
 
 def read_warc(spark: SparkSession, folder: str, with_payload: bool = True) -> DataFrame:
-    """The records of a folder's `*.warc.gz` files; none if there is no such folder.
+    """The records of all `*.warc.gz` files below a folder; none if there is no such folder.
 
-    Columns: `archive`, `offset`, `length`, the `digest` of the stored bytes, `readable`,
-    `record_id`, `url` and, if wanted, `payload`. Damaged bytes become a row that is not readable,
-    and reading goes on at the next record, so the rows cover every byte of every file.
+    Columns: `archive` (the file's path within the folder), `offset`, `length`, the `digest` of the
+    stored bytes, `readable`, `record_id`, `url` and, if wanted, `payload`. Damaged bytes become a
+    row that is not readable, and reading goes on at the next record, so the rows cover every byte
+    of every file.
     """
     schema = _ENTRY.append(pa.field("payload", pa.binary())) if with_payload else _ENTRY
-    if not Folder(spark, folder).exists():
+    source = Folder(spark, folder)
+    if not source.exists():
         return spark.createDataFrame(schema.empty_table())
+    root = source.qualified()
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for name in batch["archive"].to_pylist():
-                yield from _in_batches(_scan_archive(folder, name), schema)
+                yield from _in_batches(_scan_archive(root, name), schema)
 
     # Spark lists the files and deals them out by size, but does not load their content.
-    files = spark.read.format("binaryFile").option("pathGlobFilter", "*.warc.gz").load(folder)
-    names = files.select(F.substring_index("path", "/", -1).alias("archive"))
+    reader = spark.read.options(pathGlobFilter="*.warc.gz", recursiveFileLookup=True)
+    files = reader.format("binaryFile").load(root)
+    names = files.select(F.substr("path", F.lit(len(f"{root}/") + 1)).alias("archive"))
     return names.mapInArrow(scan, from_arrow_schema(schema))
