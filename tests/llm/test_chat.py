@@ -75,6 +75,32 @@ def test_a_fingerprint_depends_on_field_paths_alone_and_a_new_layout_needs_no_co
     assert _pairs(by_id(canonical_turns(records, [*LAYOUTS, own]))[0]) == EXCHANGE
 
 
+def test_earlier_turns_and_typed_system_texts_are_not_lost(spark):
+    asked, answered = ({"role": role, "content": text} for role, text in EXCHANGE)
+    history = [["Hi", "Hello"], [None, 2], "no list"]
+    earlier = [("user", "Hi"), ("assistant", "Hello"), ("user", ""), ("assistant", "2")]
+    cases = [
+        ({"instruction": "Q", "output": "A", "history": history}, earlier + EXCHANGE),
+        ({"prompt": "Q", "response": "A", "history": history[:1]}, earlier[:2] + EXCHANGE),
+        ({"prompt": [asked], "completion": [answered]}, EXCHANGE),
+        ({"system": [{"text": "S"}], "messages": [asked, answered]}, [("system", "S"), *EXCHANGE]),
+    ]
+    rows = by_id(canonical_turns(_records(spark, [record for record, _ in cases])))
+    assert [_pairs(row) for row in rows] == [turns for _, turns in cases]
+
+
+def test_the_census_names_the_fields_that_a_layout_leaves_out(spark):
+    calling = {"id": 1, "messages": [{"role": "assistant", "tool_calls": [{"name": "look"}]}]}
+    records = [calling, {"prompt": "Q"}, '{"instruction": "Q", "\\ud800": 1}', "{", None]
+    census = layout_census(canonical_turns(_records(spark, records))).collect()
+    assert {row.layout: row.unread_paths for row in census} == {
+        "messages": ["id", "messages[].tool_calls[].name"],
+        "prompt": [],
+        "instruction": ["?"],
+        None: None,
+    }
+
+
 def test_a_pinned_fingerprint_overrules_the_layout_that_would_fit(spark):
     records = _records(spark, [{"prompt": "Q", "chosen": "A"}, {"prompt": "Q"}])
     preferred = Layout("choice", (), (Turn("user", ("prompt",)), Turn("assistant", ("chosen",))))

@@ -3,13 +3,14 @@
 A record's fingerprint is a hash of its nested field paths, such as `messages[].role`. It selects a
 declarative layout, which says where the turns are. A fingerprint can be pinned to a layout; any
 other is matched with one when it is first met. A new kind of data set thus needs a new entry and no
-code, and `layout_census` shows which fingerprints are still without one.
+code. `layout_census` shows which fingerprints are still without one, and which fields go unread.
 """
 
 import json
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass, field
 from functools import partial
+from itertools import cycle
 
 import pyarrow as pa
 import xxhash
@@ -57,14 +58,17 @@ def _values(node: object, path: str) -> list:
     return [each for each in nodes if each is not None]
 
 
-def _text(node: object, paths: Sequence[str], separator: str = "") -> str:
-    """The plain values at some paths, joined. Half a surrogate pair becomes a question mark."""
-    found = (each for path in paths for each in _values(node, path))
-    parts = (each for each in found if not isinstance(each, dict | list) and each != "")
+def _joined(values: Iterable[object], separator: str = "") -> str:
+    """The plain values as one text. Half a surrogate pair becomes a question mark."""
+    parts = (each for each in values if isinstance(each, str | bool | float) and each != "")
     joined = separator.join(each if isinstance(each, str) else json.dumps(each) for each in parts)
     return joined.encode(errors="replace").decode()
 
 
+def _text(node: object, paths: Sequence[str], separator: str = "") -> str:
+    return _joined((each for path in paths for each in _values(node, path)), separator)
+
+
 @dataclass(frozen=True)
 class Turn:
     """One turn whose text is that of some fields, a blank line between; none if all are absent."""
@@ -87,6 +91,11 @@ class Messages:
     text: tuple[str, ...]
     aliases: Mapping[str, str] = field(default_factory=dict)
 
+    @property
+    def paths(self) -> tuple[str, ...]:
+        """The field paths that are read."""
+        return tuple(f"{self.path}.{each}" for each in (self.role, *self.text))
+
     def read(self, record: object) -> Iterator[tuple[str, str]]:
         """The turns in order; a missing role or text is empty."""
         for message in _values(record, self.path):
@@ -94,23 +103,44 @@ class Messages:
             yield self.aliases.get(role, role), _text(message, self.text)
 
 
+@dataclass(frozen=True)
+class Exchanges:
+    """Turns kept as lists of bare texts, in each of which the `roles` speak one after another."""
+
+    path: str
+    roles: tuple[str, ...] = ("user", "assistant")
+
+    @property
+    def paths(self) -> tuple[str, ...]:
+        """The field paths that are read."""
+        return (f"{self.path}[]",)
+
+    def read(self, record: object) -> Iterator[tuple[str, str]]:
+        """The turns in order; a null text is empty, so that the later ones keep their roles."""
+        for exchange in _values(record, self.path):
+            if isinstance(exchange, list):
+                yield from zip(cycle(self.roles), (_joined([said]) for said in exchange))
+
+
 @dataclass(frozen=True)
 class Layout:
     """Where the turns are in records that have any of the `signs` among their field paths."""
 
     name: str
     signs: tuple[str, ...]
-    parts: tuple[Turn | Messages, ...]
+    parts: tuple[Turn | Messages | Exchanges, ...]
 
 
-_SYSTEM = Turn("system", ("system",))
+_SYSTEM = Turn("system", ("system", "system[].text"))
+_HISTORY = Exchanges("history[]")
+_CONTENT = ("content", "content[].text")
 
 # Layouts in common use. The first that fits a record is taken.
 LAYOUTS = (
     Layout(
         "messages",
         ("messages[].role", "messages[].content", "messages[].content[].text"),
-        (_SYSTEM, Messages("messages[]", "role", ("content", "content[].text"))),
+        (_SYSTEM, Messages("messages[]", "role", _CONTENT)),
     ),
     Layout(
         "speakers",
@@ -133,6 +163,7 @@ LAYOUTS = (
         ("instruction",),
         (
             _SYSTEM,
+            _HISTORY,
             Turn("user", ("instruction", "input", "context")),
             Turn("assistant", ("output", "response")),
         ),
@@ -140,7 +171,21 @@ LAYOUTS = (
     Layout(
         "prompt",
         ("prompt",),
-        (_SYSTEM, Turn("user", ("prompt",)), Turn("assistant", ("completion", "response"))),
+        (
+            _SYSTEM,
+            _HISTORY,
+            Turn("user", ("prompt",)),
+            Turn("assistant", ("completion", "response")),
+        ),
+    ),
+    Layout(
+        "prompt messages",
+        ("prompt[].role",),
+        (
+            _SYSTEM,
+            Messages("prompt[]", "role", _CONTENT),
+            Messages("completion[]", "role", _CONTENT),
+        ),
     ),
 )
 
@@ -200,9 +245,28 @@ def turns_from_rows(rows: DataFrame, turns_per_segment: int = SEGMENT_TURNS) ->
     return segments.agg(ordered["said"].alias("turns"))
 
 
-def layout_census(converted: DataFrame) -> DataFrame:
-    """For each fingerprint among rows from `canonical_turns`: its layout, count and an example."""
+def _unread(layouts: Sequence[Layout], records: pa.Array, names: pa.Array) -> pa.Array:
+    read = {each.name: {path for part in each.parts for path in part.paths} for each in layouts}
+
+    def unread(record: str | None, name: str | None) -> list[str] | None:
+        if name not in read:
+            return None
+        return sorted(field_paths(json.loads(record, parse_int=str)) - read[name])
+
+    found = map(unread, records.to_pylist(), names.to_pylist())
+    printable = (paths and [_joined([path]) for path in paths] for paths in found)
+    return pa.array(printable, pa.list_(pa.string()))
+
+
+def layout_census(converted: DataFrame, layouts: Sequence[Layout] = LAYOUTS) -> DataFrame:
+    """For each fingerprint among rows from `canonical_turns`: its layout, count and an example.
+
+    `unread_paths` are the fields that the layout leaves out of the turns, such as ids or tool
+    calls. It is null unless the fingerprint has one of the given `layouts`.
+    """
     shortest = F.min(F.struct(F.length("record"), "record"))["record"]
-    return converted.groupBy("fingerprint", "layout").agg(
-        F.count("*").alias("records"), shortest.alias("example")
+    census = converted.groupBy("fingerprint", "layout").agg(
+        F.count("*").alias("records"), shortest.cast("string").alias("example")
     )
+    unread = batched(partial(_unread, layouts), "array<string>")
+    return census.withColumn("unread_paths", unread("example", "layout"))
