@@ -2,7 +2,8 @@
 
 Each stage takes `(spark, docs, sf_dir)`, where `sf_dir` is the folder of the corpus tables. All but
 the last return rows with the columns that they were given. The cheap filters come first, so the
-stages that shuffle see less. Every stage accepts an empty table.
+stages that shuffle see less. Every stage reads texts of any length whole and turns an empty table
+into an empty one. Further columns have no effect, whatever their names.
 """
 
 import argparse
@@ -24,22 +25,38 @@ from yearline.sources.folders import Folder
 
 
 def toxicity(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop what a model trained on the folder's labelled documents rejects; null texts stay."""
+    """Drop what a model trained on the folder's labelled documents rejects.
+
+    Null and empty texts stay, and a score of exactly 0.5 goes. Each row is judged by its text
+    alone, so a null id does not matter and repeated rows stay or go together.
+    """
     return drop_toxic(docs, fit_toxicity(spark, sf_dir))
 
 
 def quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that repeat themselves or are too short, as null and empty texts are."""
+    """Drop documents that repeat themselves or are too short, as null and empty texts are.
+
+    A value exactly on its limit passes. Each row is judged by its text alone, so a null id does not
+    matter and repeated rows stay or go together.
+    """
     return drop_low_quality(docs)
 
 
 def near_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the first document of each group of near duplicates, and one row per id."""
+    """Keep the document with the smallest id of each group of near duplicates.
+
+    Null and empty texts are nobody's duplicates and stay. A row without an id goes, and of rows
+    that share an id the one with the greatest text stands for all.
+    """
     return drop_near_duplicates(docs)
 
 
 def substring_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut repeated passages out of the texts. Every document stays, with `n_chars` up to date."""
+    """Cut repeated passages out of the texts, and bring `n_chars` up to date.
+
+    Every document stays, even if no word is left; null and empty texts are unchanged. A row without
+    an id goes, and of rows that share an id the one with the greatest text stands for all.
+    """
     row = F.struct("*").withField("text", F.lit(""))
     cut = remove_repeated_passages(docs.select("doc_id", "text", row.alias("row")))
     row = F.col("row").withField("text", F.col("text"))
@@ -51,7 +68,11 @@ def substring_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
 
 
 def packing(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Place every document's tokens in sequences; a null or empty text is just its separator."""
+    """Place every document's tokens in sequences; a null or empty text is just its separator.
+
+    Ties are settled by id and a fixed seed. A row without an id is not placed, and of rows that
+    share an id the one with the greatest text stands for all.
+    """
     return pack_documents(docs, Sequences(load_vocabulary(WORD_VOCABULARY)))
 
 
