@@ -24,6 +24,7 @@ _FRAGILE_NUMBER = (
 )
 # Drawn anew in every process, so that no document can hold it.
 _NUMBER_MARK = f"~{uuid.uuid4().hex[:20]}"
+_MARKED_NUMBER = f'"?{_NUMBER_MARK}([^~]++)~"?'
 
 
 def protect_numbers(text: Column) -> Column:
@@ -36,13 +37,15 @@ def protect_numbers(text: Column) -> Column:
 
 
 def _restored(column: str) -> str:
-    unmarked = f"""regexp_replace({column}, '"?{_NUMBER_MARK}([^~]++)~"?', '$1')"""
+    unmarked = f"regexp_replace({column}, '{_MARKED_NUMBER}', '$1')"
     return f"if(contains({column}, '{_NUMBER_MARK}'), {unmarked}, {column})"
 
 
-def restore_numbers(column: str) -> Column:
+def restore_numbers(text: Column | str) -> Column:
     """A member or element of a protected document, with every number spelled as it was sent."""
-    return F.expr(_restored(column))
+    text = F.col(text) if isinstance(text, str) else text
+    unmarked = F.regexp_replace(text, _MARKED_NUMBER, "$1")
+    return F.when(text.contains(_NUMBER_MARK), unmarked).otherwise(text)
 
 
 def with_numbers_restored(members: DataFrame) -> DataFrame:
