@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from yearline.operators.joins import broadcast_if_small, lookup
-from yearline.operators.skew import find_hot_groups, scatter
+from yearline.operators.skew import plan_spread, scatter
 from yearline.session import checkpointed
 
 _SLICE = "_slice"
@@ -138,14 +138,15 @@ def over_groups(
         return part.withColumns({name: each.local(window) for name, each in measures.items()})
 
     if sized_by is not None:
-        if find_hot_groups(sized_by, group) is None:
-            return in_one_piece(rows)
+        spread = plan_spread(sized_by, group)
+        if spread.hot is None:
+            return in_one_piece(spread.placed(rows))
         rows = checkpointed(rows)
-    hot = find_hot_groups(rows, group)
-    if hot is None:
-        return in_one_piece(rows)
+    spread = plan_spread(rows, group)
+    if (hot := spread.hot) is None:
+        return in_one_piece(spread.placed(rows))
     sliced = _in_slices(rows.where(hot.contains), group, order, measures, hot.total_slices)
-    return in_one_piece(rows.where(~hot.contains)).unionByName(sliced)
+    return in_one_piece(spread.placed(rows.where(~hot.contains))).unionByName(sliced)
 
 
 def _in_slices(

@@ -1,17 +1,20 @@
-"""Finding the groups that are too large for one task."""
+"""Sharing groups among tasks, and finding those that are too large for one."""
 
 import math
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import cached_property
 from itertools import chain
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 HOT_ROWS_SETTING = "spark.yearline.hotGroupRows"
 DEFAULT_HOT_ROWS = 400_000
 
+TASK_ROWS_SETTING = "spark.yearline.taskRows"
+DEFAULT_TASK_ROWS = 250_000
+
 # Only the largest groups are singled out; any other holds under 1/10,000 of the rows.
 MAX_HOT_GROUPS = 10_000
 MAX_SLICES = 40_000
@@ -20,6 +23,8 @@ SALT = "_salt"
 
 _SAMPLED_ROWS_AT_LIMIT = 50
 _SLICES_AT_LIMIT = 8
+_COARSE_COLUMNS = 2
+_MOST_TASK_GROWTH = 8
 
 
 @dataclass(frozen=True)
@@ -62,6 +67,65 @@ def scatter() -> Column:
     return F.xxhash64("*", F.spark_partition_id())
 
 
+@dataclass(frozen=True)
+class Spread:
+    """How to share groups among tasks: by which `columns`, among how many, and which are `hot`."""
+
+    columns: tuple[str, ...]
+    tasks: int
+    hot: HotGroups | None
+
+    def placed(self, rows: DataFrame) -> DataFrame:
+        """Rows of ordinary groups, so that a window or an aggregate needs no further shuffle."""
+        return rows.repartition(self.tasks, *self.columns) if self.tasks > 1 else rows
+
+
+def plan_spread(rows: DataFrame, group: Sequence[str]) -> Spread:
+    """Size tasks by their number of rows. `group` lists its columns from coarse to fine.
+
+    Spark sizes tasks by compressed bytes, which says little about the memory that repetitive text
+    takes. The first two columns, such as a series, pick the task unless that would overload one.
+    Rows that share most of their text then travel together, and shuffles and files compress well.
+    """
+    coarse = _estimated(rows, group[:_COARSE_COLUMNS])
+    if coarse.hot is None or len(group) <= _COARSE_COLUMNS:
+        return coarse
+    return _estimated(rows, group)
+
+
+def by_groups(
+    rows: DataFrame, group: Sequence[str], reduce: Callable[[DataFrame], DataFrame]
+) -> DataFrame:
+    """`reduce(rows)` in tasks of bounded size, for a step that treats each group on its own.
+
+    Hot groups are passed on where they are, so that the step can shrink them before its shuffle.
+    """
+    spread = plan_spread(rows, group)
+    if spread.hot is None or spread.tasks == 1:
+        return reduce(spread.placed(rows))
+    ordinary = reduce(spread.placed(rows.where(~spread.hot.contains)))
+    return ordinary.union(reduce(rows.where(spread.hot.contains)))
+
+
+def tasks_for(spark: SparkSession, row_count: float) -> int:
+    """How many tasks to share rows among: one for a few, otherwise at least one per core.
+
+    Beyond the bypass threshold a shuffle buffers whole input partitions in memory, so tasks first
+    grow to several times their usual size before their number passes it.
+    """
+    needed = math.ceil(row_count / task_rows(spark))
+    if needed <= 1:
+        return 1
+    unbuffered = int(spark.conf.get("spark.shuffle.sort.bypassMergeThreshold", "200"))
+    fewest = max(math.ceil(needed / _MOST_TASK_GROWTH), spark.sparkContext.defaultParallelism)
+    return max(min(needed, unbuffered), fewest)
+
+
+def task_rows(spark: SparkSession) -> int:
+    """The number of rows that one task is meant to sort or aggregate."""
+    return int(spark.conf.get(TASK_ROWS_SETTING, str(DEFAULT_TASK_ROWS)))
+
+
 def find_hot_groups(rows: DataFrame, group: Sequence[str]) -> HotGroups | None:
     """The groups that would hold up a shuffle, if there are any.
 
@@ -69,10 +133,14 @@ def find_hot_groups(rows: DataFrame, group: Sequence[str]) -> HotGroups | None:
     average shuffle partition. Sizes are estimated from a thin sample of the group columns. The
     estimate only decides how a group is processed, never what comes out for it.
     """
-    settings = rows.sparkSession.conf
-    limit = int(settings.get(HOT_ROWS_SETTING, str(DEFAULT_HOT_ROWS)))
-    tasks = int(settings.get("spark.sql.shuffle.partitions"))
-    fraction = min(1.0, _SAMPLED_ROWS_AT_LIMIT / limit)
+    return _estimated(rows, group).hot
+
+
+def _estimated(rows: DataFrame, group: Sequence[str]) -> Spread:
+    spark = rows.sparkSession
+    limit = int(spark.conf.get(HOT_ROWS_SETTING, str(DEFAULT_HOT_ROWS)))
+    noticed = min(limit, task_rows(spark))
+    fraction = min(1.0, _SAMPLED_ROWS_AT_LIMIT / noticed)
     sampled_limit = limit * fraction
     # Hashes depend on types, and the filter is also used on the other side of joins.
     group_hash = F.xxhash64(*(F.col(name).try_cast(rows.schema[name].dataType) for name in group))
@@ -81,14 +149,18 @@ def find_hot_groups(rows: DataFrame, group: Sequence[str]) -> HotGroups | None:
         rows.where(F.rand(seed=0) < fraction)
         .rollup(group_hash)
         .count()
-        .where(F.col("count") > sampled_limit)
+        .where(F.col("count") > noticed * fraction)
         .orderBy(F.desc("count"))
         .take(MAX_HOT_GROUPS + 1)
     )
     total = sizes.pop(None, 0)
-    hot = {hashed: size for hashed, size in sizes.items() if size > total / tasks / 2}
+    tasks = tasks_for(spark, total / fraction)
+    partitions = max(tasks, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    largest_ordinary = max(sampled_limit, total / partitions / 2)
+    hot = {hashed: size for hashed, size in sizes.items() if size > largest_ordinary}
     if not hot:
-        return None
-    most_slices = min(4 * tasks, MAX_SLICES)
+        return Spread(tuple(group), tasks, None)
+    most_slices = min(4 * partitions, MAX_SLICES)
     slice_size = max(sampled_limit / _SLICES_AT_LIMIT, sum(hot.values()) / most_slices)
-    return HotGroups(group_hash, {each: math.ceil(hot[each] / slice_size) for each in hot})
+    slices = {each: math.ceil(hot[each] / slice_size) for each in hot}
+    return Spread(tuple(group), tasks, HotGroups(group_hash, slices))

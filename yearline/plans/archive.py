@@ -12,12 +12,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from yearline.functions.times import utc_literal
-from yearline.operators.cleaning import all_present, fenced
+from yearline.operators.cleaning import all_present
 from yearline.operators.conform import record_keys
-from yearline.operators.joins import broadcast_if_small, lookup, salted_lookup
-from yearline.operators.latest import keep_latest
+from yearline.operators.joins import broadcast_if_small, lookup
+from yearline.operators.ordered import over_groups, running_max
 from yearline.schemas import FETCHED_AT, KEY, LOADED_AT
-from yearline.session import checkpointed, new_work_dir
+from yearline.session import checkpointed, folder_writer, new_work_dir
 from yearline.sources.tables import MOVE_MARKER, AppendTable
 
 
@@ -26,11 +26,10 @@ def _judged(bronze: DataFrame, cutoff: datetime) -> DataFrame:
     version = F.struct(F.trim(FETCHED_AT).alias("fetched"), LOADED_AT).alias("version")
     load = F.regexp_extract("_metadata.file_path", "/([^/]+)/[^/]+$", 1).alias("load")
     rows = record_keys(bronze, version, load, F.struct("*").alias("row"))
-    keyed = fenced(rows.select(*KEY, "version")).where(all_present(KEY))
-    newest = keep_latest(keyed, KEY, ["version"]).withColumnRenamed("version", "newest")
+    compared = over_groups(rows, KEY, [F.desc("version")], {"newest": running_max("version")})
     old = F.col("version")[LOADED_AT] < utc_literal(cutoff)
-    moves = F.coalesce(old & (F.col("version") < F.col("newest")), F.lit(False))
-    return salted_lookup(rows, newest, KEY, "left").select("row", "load", moves.alias("moves"))
+    superseded = all_present(KEY) & (F.col("version") < F.col("newest"))
+    return compared.select("row", "load", F.coalesce(old & superseded, F.lit(False)).alias("moves"))
 
 
 def finish_archiving(
@@ -67,6 +66,7 @@ def archive_superseded(
     affected = broadcast_if_small(judged.where("moves").select("load").distinct())
     if not affected.isEmpty():
         plan_dir = new_work_dir(bronze.spark)
-        lookup(judged, affected, ["load"], "left_semi").write.partitionBy("load").parquet(plan_dir)
+        with folder_writer(lookup(judged, affected, ["load"], "left_semi"), "load") as writer:
+            writer.parquet(plan_dir)
         bronze.folder.write_text(MOVE_MARKER, plan_dir)
         finish_archiving(bronze, archive, when_moved)

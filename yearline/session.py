@@ -8,12 +8,15 @@ from contextlib import contextmanager
 
 import pyarrow as pa
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+_OPEN_FILES_SETTING = "spark.sql.maxConcurrentOutputFileWriters"
+_OPEN_FILES = 16
+
 # Spark's defaults suit gigabytes per task. These let small inputs use every core, and keep the
 # fixed cost of a task low: small memory pages, a small young heap and reuse of generated code.
 _SINGLE_MACHINE = {
@@ -87,6 +90,24 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
+@contextmanager
+def folder_writer(rows: DataFrame, column: str) -> Iterator[DataFrameWriter]:
+    """A writer with a folder for each value of a column, to be used within the block.
+
+    By default each task sorts all its rows by folder first. Here it keeps a file open per folder,
+    and only sorts if it meets many. A session's own limit on open files is respected.
+    """
+    settings, writer = rows.sparkSession.conf, rows.write.partitionBy(column)
+    if int(settings.get(_OPEN_FILES_SETTING)):
+        yield writer
+        return
+    settings.set(_OPEN_FILES_SETTING, _OPEN_FILES)
+    try:
+        yield writer
+    finally:
+        settings.unset(_OPEN_FILES_SETTING)
+
+
 def small_frame(spark: SparkSession, rows: Sequence[tuple], schema: StructType) -> DataFrame:
     """A few rows known to the calling program, such as a log entry, as a local relation."""
     records = [dict(zip(schema.names, row, strict=True)) for row in rows]
