@@ -66,3 +66,7 @@ def assert_small_tasks(spark, settings, wordy_dir, tmp_path):
 
 def test_archiving_holds_no_whole_load_in_one_task(assert_small_tasks):
     assert_small_tasks("archive_superseded_bronze")
+
+
+def test_a_large_fetch_is_landed_and_summarised_in_small_tasks(assert_small_tasks):
+    assert_small_tasks("ingest_feed_to_bronze")

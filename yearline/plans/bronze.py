@@ -10,6 +10,7 @@ from pyspark.sql.types import StructType
 from yearline.functions.json_text import parse_document, restore_numbers, with_members
 from yearline.operators.joins import broadcast_if_small, lookup
 from yearline.operators.lineage import FETCH_STAMPS, stamp_batch, stamp_load
+from yearline.operators.skew import task_rows, tasks_for
 from yearline.operators.summaries import preview
 from yearline.schemas import LOAD_STAMPS, TEXT, schema_of
 from yearline.session import checkpointed
@@ -24,6 +25,8 @@ logger = logging.getLogger(__name__)
 FETCH_SOURCE = "stats_api"
 LOAD_SOURCE = "stats_feed"
 
+_PARTS_PER_TASK = 8
+
 
 @dataclass(frozen=True)
 class IngestReport:
@@ -69,6 +72,22 @@ def _warn_of(failed: DataFrame) -> None:
         logger.warning("%d fetches failed and are left out, among them %s", failed.count(), named)
 
 
+def _shared_out(responses: DataFrame, waiting: DataFrame) -> DataFrame:
+    """The responses of the waiting pages, in tasks that are sized by their number of records.
+
+    A small fetch stays whole and lands as a single file. A large one is cut into parts, which are
+    smaller than a task so that they even out.
+    """
+    spark, page_key = responses.sparkSession, ["batch_id", "page", "response_id"]
+    records, part_rows = F.sum("record_count"), task_rows(spark) / _PARTS_PER_TASK
+    fetches = waiting.groupBy("batch_id").agg(F.ceil(records / part_rows).alias("_parts"))
+    part = F.pmod(F.xxhash64("page"), F.col("_parts")).alias("_part")
+    parts = broadcast_if_small(lookup(waiting, fetches, ["batch_id"]).select(*page_key, part))
+    tasks = tasks_for(spark, waiting.agg(records).first()[0] or 0)
+    tasks = max(tasks, spark.sparkContext.defaultParallelism)
+    return responses.join(parts, page_key).repartition(tasks, "batch_id", "_part").drop("_part")
+
+
 def land_fetches(responses: DataFrame, landing_dir: str, source: str = FETCH_SOURCE) -> DataFrame:
     """Land the records of every sound fetch that has not landed yet; returns each page's answer.
 
@@ -78,12 +97,8 @@ def land_fetches(responses: DataFrame, landing_dir: str, source: str = FETCH_SOU
     failed = envelopes.failed_fetches(answers)
     _warn_of(failed)
     sound = lookup(answers, failed, ["batch_id"], "left_anti")
-    page_key = ["batch_id", "page", "response_id"]
-    waiting = landing.not_landed(sound.where("record_count > 0"), landing_dir)
-    waiting = broadcast_if_small(waiting.select(page_key))
-    pages = responses.join(waiting, page_key, "left_semi")
-    # Rebalancing gives a small fetch a single file and shares a large one among many tasks.
-    lines = stamped_lines(pages.hint("rebalance", "batch_id"), source)
+    waiting = checkpointed(landing.not_landed(sound.where("record_count > 0"), landing_dir))
+    lines = stamped_lines(_shared_out(responses, waiting), source)
     landing.land_json_lines(lines, waiting, landing_dir)
     return answers
 

@@ -50,12 +50,15 @@ def ingest_feed_to_bronze(spark: SparkSession, data_dir: str) -> DataFrame:
     warehouse.bronze.append(BRONZE_RECORDS.read(spark, data_dir))
     warehouse.ingest(FEED_PAGES.read(spark, data_dir))
     counted = ("value", "decimal", "unit")
+    # Taking the greatest text sorts its input, so rows are first reduced to counts per fetch time.
     return (
         stringify_nullable(warehouse.bronze.read(), counted)
+        .groupBy("_batch_id", FETCHED_AT)
+        .agg(F.count("*").alias("rows"), *(F.count(name).alias(name) for name in counted))
         .groupBy("_batch_id")
         .agg(
-            F.count("*").alias("row_count"),
-            *(F.count(name).alias(f"{name}_count") for name in counted),
+            F.sum("rows").alias("row_count"),
+            *(F.sum(name).alias(f"{name}_count") for name in counted),
             F.max(FETCHED_AT).alias("last_fetch"),
         )
     )

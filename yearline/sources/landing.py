@@ -21,6 +21,7 @@ from yearline.functions.json_text import (
 from yearline.functions.text import is_blank
 from yearline.operators.joins import lookup
 from yearline.schemas import TEXT, schema_of
+from yearline.session import folder_writer
 from yearline.sources.folders import Folder
 from yearline.sources.tables import AppendTable
 
@@ -61,13 +62,11 @@ def land_json_lines(lines: DataFrame, batches: DataFrame, landing_dir: str) -> N
     """
     folder = Folder(lines.sparkSession, landing_dir)
     staged, run = folder.staging_name(), f"run-{uuid.uuid4().hex}"
-    (
-        lines.select("line", _fetch_folder("batch_id").alias(_FETCH_FOLDER))
-        .write.partitionBy(_FETCH_FOLDER)
+    placed = lines.select("line", _fetch_folder("batch_id").alias(_FETCH_FOLDER))
+    with folder_writer(placed, _FETCH_FOLDER) as writer:
         # Nobody reads the staged folder, so each task may put its own files in place.
-        .option("mapreduce.fileoutputcommitter.algorithm.version", 2)
-        .text(f"{folder.path}/{staged}")
-    )
+        writer.option("mapreduce.fileoutputcommitter.algorithm.version", 2)
+        writer.text(f"{folder.path}/{staged}")
     entries = batches.select("batch_id", F.lit(run).alias("run")).distinct()
     _ledger(lines.sparkSession, landing_dir).append(entries, run)
     folder.publish(staged, run)
