@@ -4,6 +4,7 @@ import json
 from itertools import product
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests import builders
 from tests.comparison import assert_same_rows, run_sql
@@ -11,6 +12,7 @@ from tests.task_metrics import recorded_tasks
 from yearline import schemas
 from yearline.catalog import named_queries
 from yearline.definitions import sql_definition
+from yearline.operators.merge import upsert
 from yearline.operators.skew import TASK_ROWS_SETTING
 from yearline.plans import gold
 
@@ -70,3 +72,35 @@ def test_archiving_holds_no_whole_load_in_one_task(assert_small_tasks):
 
 def test_a_large_fetch_is_landed_and_summarised_in_small_tasks(assert_small_tasks):
     assert_small_tasks("ingest_feed_to_bronze")
+
+
+def test_refining_all_of_bronze_takes_small_tasks(assert_small_tasks):
+    assert_small_tasks("refine_bronze_to_silver")
+
+
+def test_a_large_merge_does_not_shuffle_shared_text_for_each_row(spark, settings, tmp_path):
+    settings({TASK_ROWS_SETTING: 2_000, "spark.sql.shuffle.partitions": 32})
+    series = F.expr("string(id div 40)")
+    rows = spark.range(20_000, numPartitions=2).select(
+        series.alias("country_code"),
+        F.lit("I1").alias("indicator_code"),
+        (F.col("id") % 40).alias("year"),
+        F.concat(F.sha2(series, 512), F.sha2(series, 384)).alias("label"),
+    )
+    with recorded_tasks(spark, tmp_path) as tasks:
+        assert upsert(rows, rows.where("year > 0"), schemas.KEY).toArrow().num_rows == 20_000
+    shuffled = sum(task["Shuffle Write Metrics"]["Shuffle Bytes Written"] for task in tasks)
+    assert shuffled < 2 * 20_000 * 40
+
+
+@pytest.mark.usefixtures("either_way")
+@pytest.mark.parametrize("if_greater", [[], ["time"]])
+def test_a_merge_in_many_tasks_gives_the_rows_of_a_small_one(spark, settings, if_greater):
+    settings({TASK_ROWS_SETTING: 2})
+    columns = "key string, value int, time int"
+    stored = [("a", 1, 10), ("b", 2, 20), ("c", 3, 10), ("c", 4, 30), ("e", 5, 10), (None, 6, 10)]
+    sent = [("a", 11, 20), ("b", 22, 10), ("c", None, 20), ("d", None, None), (None, 55, 20)]
+    target = builders.frame(spark, columns, stored).withColumn("note", F.col("value"))
+    source = builders.frame(spark, columns, sent)
+    expected = upsert(target, source, ["key"], if_greater, source_bytes=1).collect()
+    builders.assert_rows(upsert(target, source, ["key"], if_greater), map(tuple, expected))

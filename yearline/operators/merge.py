@@ -2,12 +2,26 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from yearline.operators.cleaning import fenced
+from yearline.operators.cleaning import all_present, fenced
 from yearline.operators.joins import BROADCAST_BYTES, broadcast_if_small, salted_lookup
-from yearline.operators.skew import SALT, find_hot_groups
+from yearline.operators.skew import SALT, plan_spread
+
+
+def _paired(both: DataFrame, keys: Sequence[str], values: Sequence[str]) -> DataFrame:
+    """The `_stored` rows and the unmatched source rows, with the `_update` of their key if any."""
+    source_first = Window.partitionBy(*keys).orderBy("_stored")
+    so_far = source_first.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    arrived, keyed = F.col("_stored").isNull(), all_present(keys)
+    leading = F.struct(*(F.first(name).over(so_far).alias(name) for name in values))
+    offered = keyed & F.first("_stored").over(so_far).isNull()
+    found = {
+        "_update": F.when(arrived, F.struct(*values)).when(offered, leading),
+        "_matched": arrived & keyed & F.lead("_stored").over(source_first).isNotNull(),
+    }
+    return both.withColumns(found).where(~F.col("_matched"))
 
 
 def upsert(
@@ -25,8 +39,9 @@ def upsert(
     are inserted, and nothing is deleted. Columns that the source lacks keep their stored values.
 
     A source whose measured `source_bytes` are few is broadcast, and no target row is shuffled.
-    Otherwise one outer join does the work. Target rows of hot keys stay out of it, and are dealt
-    evenly to several tasks instead, each of which gets a copy of their source row.
+    Otherwise one outer join does the work or, for many rows, one window over both sides: unlike a
+    join, that can keep each series in one task. Target rows of hot keys stay out of it, and are
+    dealt evenly to several tasks instead, each of which gets a copy of their source row.
     """
     keys = list(keys)
     values = [name for name in target.columns if name in source.columns and name not in keys]
@@ -48,13 +63,25 @@ def upsert(
         updated = merged(target, F.broadcast(source), "left")
         return updated.unionByName(new, allowMissingColumns=True)
 
-    hot = find_hot_groups(target, keys)
-    if hot is None:
-        return merged(target, source, "full")
+    # Only a measured source is stored, and so cheap to look at once more.
+    sized_by = target if source_bytes is None else target.select(keys).union(source.select(keys))
+    spread = plan_spread(sized_by, keys)
+
+    def merged_in_full(stored: DataFrame, arrived: DataFrame) -> DataFrame:
+        if spread.tasks == 1 or target.isEmpty():
+            return merged(stored, arrived, "full")
+        both = stored.withColumn("_stored", F.lit(True)).unionByName(
+            arrived.select(*keys, *values), allowMissingColumns=True
+        )
+        paired = _paired(spread.placed(both), keys, values)
+        return paired.withColumns(outcome).select(target.columns)
+
+    if (hot := spread.hot) is None:
+        return merged_in_full(target, source)
     # The fence lets both halves share the source's shuffle.
     source, hot_rows = fenced(source), target.where(hot.contains)
     hot_keys = broadcast_if_small(hot_rows.select(keys).distinct())
-    ordinary = merged(target.where(~hot.contains), source.join(hot_keys, keys, "left_anti"), "full")
+    ordinary = merged_in_full(target.where(~hot.contains), source.join(hot_keys, keys, "left_anti"))
     dealt, copied = hot.dealt(hot_rows), hot.copied(source.where(hot.contains))
     return ordinary.union(merged(dealt, copied, "left", [*keys, SALT]))
 

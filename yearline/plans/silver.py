@@ -28,6 +28,7 @@ from yearline.operators.conform import (
 from yearline.operators.joins import broadcast_if_small, lookup, salted_lookup
 from yearline.operators.latest import keep_latest, keep_latest_counted
 from yearline.operators.merge import upsert
+from yearline.operators.skew import by_groups
 from yearline.schemas import FETCHED_AT, KEY, LOADED_AT, NEWEST, SILVER_NEWEST
 from yearline.session import cached, checkpointed
 from yearline.sources.tables import AppendTable, PartitionedTable
@@ -94,7 +95,7 @@ def reclean_table(
     A merge removes nothing: repeats of a key all take the winning values, and a padded key stays
     beside its trimmed twin. `compact` removes them.
     """
-    winners = keep_latest(_cleaned(table), keys, order)
+    winners = by_groups(_cleaned(table), keys, lambda rows: keep_latest(rows, keys, order))
     table.overwrite(upsert(table.read(), winners, keys))
 
 

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
 from yearline.operators.cleaning import cast_to_schema
-from yearline.session import small_frame
+from yearline.session import folder_writer, small_frame
 from yearline.sources.folders import Folder, is_hidden
 from yearline.sources.layouts import Buckets, Layout
 
@@ -217,8 +217,8 @@ class PartitionedTable(Table):
         self._replace(combine(stored, changes), layout, partitions)
 
     def _swap_in(self, placed: DataFrame) -> None:
-        writer = placed.write.partitionBy(self.layout.column)
-        writer.option("partitionOverwriteMode", "dynamic").parquet(self.path, mode="overwrite")
+        with folder_writer(placed, self.layout.column) as writer:
+            writer.option("partitionOverwriteMode", "dynamic").parquet(self.path, mode="overwrite")
 
     def _replace(self, rows: DataFrame, layout: Layout, partitions: Sequence[int]) -> None:
         rows = cast_to_schema(rows, self.schema(), strict=True)

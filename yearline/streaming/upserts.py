@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from yearline.operators.joins import measured
 from yearline.operators.latest import keep_latest
 from yearline.operators.merge import replace_groups, upsert
+from yearline.operators.skew import by_groups
 from yearline.session import checkpointed, new_work_dir
 from yearline.sources.tables import PartitionedTable
 from yearline.streaming.runs import drain
@@ -26,7 +27,7 @@ def upsert_table(
     names columns in which it has to be greater. It is read once, and only the partitions in which
     it has a row are read and rewritten.
     """
-    latest, size = measured(keep_latest(source, keys, order))
+    latest, size = measured(by_groups(source, keys, lambda rows: keep_latest(rows, keys, order)))
     table.rewrite(latest, partial(upsert, keys=keys, if_greater=if_greater, source_bytes=size))
     return latest
 
