@@ -104,3 +104,7 @@ def test_a_merge_in_many_tasks_gives_the_rows_of_a_small_one(spark, settings, if
     source = builders.frame(spark, columns, sent)
     expected = upsert(target, source, ["key"], if_greater, source_bytes=1).collect()
     builders.assert_rows(upsert(target, source, ["key"], if_greater), map(tuple, expected))
+
+
+def test_monthly_loads_are_restored_and_merged_in_small_tasks(assert_small_tasks):
+    assert_small_tasks("stream_upsert_silver")

@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from yearline.schemas import LOADED_AT
+from yearline.session import folder_writer
 from yearline.sources.folders import Folder
 from yearline.sources.tables import AppendTable
 
@@ -33,7 +34,8 @@ def land_by_month(lines: DataFrame, landing_dir: str) -> Iterator[str]:
     folder = Folder(lines.sparkSession, landing_dir)
     staged = folder.staging_name()
     dated = lines.select("line", _month("landed_at").alias(_MONTH))
-    dated.write.partitionBy(_MONTH).text(f"{folder.path}/{staged}")
+    with folder_writer(dated, _MONTH) as writer:
+        writer.text(f"{folder.path}/{staged}")
     return _release(folder, staged)
 
 
@@ -42,5 +44,6 @@ def load_by_month(records: DataFrame, bronze: AppendTable) -> Iterator[str]:
     bronze.widen(records.schema)
     staged = bronze.folder.staging_name()
     dated = records.withColumn(_MONTH, _month(LOADED_AT))
-    dated.write.partitionBy(_MONTH).parquet(f"{bronze.path}/{staged}")
+    with folder_writer(dated, _MONTH) as writer:
+        writer.parquet(f"{bronze.path}/{staged}")
     return _release(bronze.folder, staged)
