@@ -108,3 +108,7 @@ def test_a_merge_in_many_tasks_gives_the_rows_of_a_small_one(spark, settings, if
 
 def test_monthly_loads_are_restored_and_merged_in_small_tasks(assert_small_tasks):
     assert_small_tasks("stream_upsert_silver")
+
+
+def test_all_layers_run_on_named_tables_in_small_tasks(assert_small_tasks):
+    assert_small_tasks("run_on_named_tables")

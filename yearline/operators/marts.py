@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from yearline.functions.numbers import percent_change
 from yearline.operators.ordered import previous_value, rank_within
+from yearline.operators.skew import by_groups
 from yearline.operators.summaries import sum_by
 from yearline.schemas import FETCHED_AT, SERIES, VALUE
 
@@ -23,7 +24,8 @@ def ranking_mart(
 
     All given rows are added up, so filter to one indicator first if that is what should be ranked.
     """
-    totals = sum_by(silver, [*entity, period], measure)
+    keys = [*entity, period]
+    totals = by_groups(silver, keys, lambda rows: sum_by(rows, keys, measure))
     return rank_within(totals, [period], measure, "gdp_rank_in_year", sized_by=silver)
 
 
