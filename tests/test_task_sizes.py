@@ -112,3 +112,7 @@ def test_monthly_loads_are_restored_and_merged_in_small_tasks(assert_small_tasks
 
 def test_all_layers_run_on_named_tables_in_small_tasks(assert_small_tasks):
     assert_small_tasks("run_on_named_tables")
+
+
+def test_recleaning_and_comparing_the_marts_takes_small_tasks(assert_small_tasks):
+    assert_small_tasks("reclean_and_republish")

@@ -1,10 +1,12 @@
-"""Totals, counts and samples. Each is reduced on the map side before anything is shuffled."""
+"""Totals, counts and samples. None gathers the rows of a large group in one task."""
 
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from yearline.operators.skew import by_groups
+
 PREVIEW_ROWS = 10
 
 
@@ -22,11 +24,10 @@ def changed_rows(before: DataFrame, after: DataFrame) -> DataFrame:
     """The rows that two tables hold a different number of times: `rows_before` and `rows_after`."""
     is_after = F.col("_is_after")
     both = before.withColumn("_is_after", F.lit(False)).union(after.select("*", F.lit(True)))
-    return (
-        both.groupBy(*before.columns)
-        .agg(F.count_if(~is_after).alias("rows_before"), F.count_if(is_after).alias("rows_after"))
-        .where("rows_before != rows_after")
-    )
+    counts = F.count_if(~is_after).alias("rows_before"), F.count_if(is_after).alias("rows_after")
+    keys = before.columns
+    counted = by_groups(both, keys, lambda rows: rows.groupBy(*keys).agg(*counts))
+    return counted.where("rows_before != rows_after")
 
 
 def high_water_mark(rows: DataFrame, time: str) -> DataFrame:
