@@ -12,6 +12,7 @@ from tests.task_metrics import recorded_tasks
 from yearline import schemas
 from yearline.catalog import named_queries
 from yearline.definitions import sql_definition
+from yearline.operators.latest import keep_latest_counted
 from yearline.operators.merge import upsert
 from yearline.operators.skew import TASK_ROWS_SETTING
 from yearline.plans import gold
@@ -116,3 +117,16 @@ def test_all_layers_run_on_named_tables_in_small_tasks(assert_small_tasks):
 
 def test_recleaning_and_comparing_the_marts_takes_small_tasks(assert_small_tasks):
     assert_small_tasks("reclean_and_republish")
+
+
+def test_compacting_sorts_no_whole_file_in_one_task(assert_small_tasks):
+    assert_small_tasks("compact_silver")
+
+
+@pytest.mark.usefixtures("either_way")
+def test_counting_in_many_tasks_keeps_hot_and_null_keys_whole(spark, settings):
+    settings({TASK_ROWS_SETTING: 2})
+    given = [("a", 1), ("a", 3), ("a", 3), ("b", 2), (None, 4), (None, None)]
+    rows = builders.frame(spark, "key string, time int", given)
+    counted = keep_latest_counted(rows, ["key"], ["time"], "rows")
+    builders.assert_rows(counted, [("a", 3, 3), ("b", 2, 1), (None, 4, 2)])

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from yearline.operators.joins import lookup
+from yearline.operators.skew import by_groups
 
 _PLACE = "_place"
 
@@ -30,9 +31,8 @@ def keep_latest_counted(
 ) -> DataFrame:
     """Like `keep_latest`, adding how many rows each key had."""
     rest = [name for name in rows.columns if name not in (*keys, *order)]
-    grouped = rows.groupBy(*keys).agg(
-        F.max(F.struct(*order, *rest)).alias("_latest"), F.count("*").alias(count_as)
-    )
+    latest, count = F.max(F.struct(*order, *rest)).alias("_latest"), F.count("*").alias(count_as)
+    grouped = by_groups(rows, keys, lambda part: part.groupBy(*keys).agg(latest, count))
     return grouped.select(*keys, "_latest.*", count_as).select(*rows.columns, count_as)
 
 
