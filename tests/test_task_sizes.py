@@ -130,3 +130,7 @@ def test_counting_in_many_tasks_keeps_hot_and_null_keys_whole(spark, settings):
     rows = builders.frame(spark, "key string, time int", given)
     counted = keep_latest_counted(rows, ["key"], ["time"], "rows")
     builders.assert_rows(counted, [("a", 3, 3), ("b", 2, 1), (None, 4, 2)])
+
+
+def test_dropping_repeats_holds_no_whole_file_in_one_task(assert_small_tasks):
+    assert_small_tasks("stream_drop_redelivered")

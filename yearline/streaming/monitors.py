@@ -8,6 +8,8 @@ from yearline.functions.times import iso_micros, utc_date
 from yearline.operators.cleaning import fenced
 from yearline.operators.conform import keyed_values, newest_values, raw_fields
 from yearline.operators.joins import broadcast_if_small, lookup, salted_lookup
+from yearline.operators.latest import keep_latest
+from yearline.operators.skew import by_groups
 from yearline.schemas import (
     BRONZE,
     CURRENT_VALUES,
@@ -46,6 +48,7 @@ def pass_on_once(
     itself serves as the memory instead. `fetch_index` tells which appends hold each fetch, so that
     only those of redelivered fetches are ever read.
     """
+    names = RECORD.names
 
     def append_unseen(batch: DataFrame, name: str) -> None:
         fetches = broadcast_if_small(batch.select("_batch_id").distinct())
@@ -54,11 +57,13 @@ def pass_on_once(
         seen = lookup(records.read_appends(appends), fetches, ["_batch_id"], "left_semi")
         # The index comes first: an entry without its append is harmless, and the reverse is not.
         fetch_index.append(fetches.withColumn("append", F.lit(name)), name)
-        records.append(lookup(batch.distinct(), seen, RECORD.names, "left_anti"), name)
+        # One sort holds each row once, where the two halves of an aggregate would hold it twice.
+        distinct = by_groups(batch, names, lambda rows: keep_latest(rows, names, ["value"]))
+        records.append(lookup(distinct, seen, names, "left_anti"), name)
 
     records.ensure()
     fetch_index.ensure()
-    drain(bronze.select(RECORD.names), checkpoint, append_unseen)
+    drain(bronze.select(names), checkpoint, append_unseen)
 
 
 def daily_fetch_volumes(bronze: DataFrame) -> DataFrame:
