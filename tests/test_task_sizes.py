@@ -12,6 +12,7 @@ from tests.task_metrics import recorded_tasks
 from yearline import schemas
 from yearline.catalog import named_queries
 from yearline.definitions import sql_definition
+from yearline.operators import joins
 from yearline.operators.latest import keep_latest_counted
 from yearline.operators.merge import upsert
 from yearline.operators.skew import TASK_ROWS_SETTING
@@ -134,3 +135,21 @@ def test_counting_in_many_tasks_keeps_hot_and_null_keys_whole(spark, settings):
 
 def test_dropping_repeats_holds_no_whole_file_in_one_task(assert_small_tasks):
     assert_small_tasks("stream_drop_redelivered")
+
+
+def test_a_release_takes_small_tasks(assert_small_tasks):
+    assert_small_tasks("release_quarantined_records")
+
+
+@pytest.mark.parametrize(("how", "kept"), [("left_semi", [1, 1, 3]), ("left_anti", [2])])
+@pytest.mark.parametrize("broadcast_bytes", [0, 2**20])
+def test_many_rows_are_sifted_by_few_or_many_keys(
+    spark, settings, monkeypatch, how, kept, broadcast_bytes
+):
+    settings({TASK_ROWS_SETTING: 2})
+    monkeypatch.setattr(joins, "BROADCAST_BYTES", broadcast_bytes)
+    given = [("a", 1), ("a", 1), ("b", 2), (None, 3)]
+    rows = builders.frame(spark, "key string, value int", given)
+    listed = builders.frame(spark, "key string", [("a",), (None,), ("z",)])
+    found = joins.salted_lookup(rows, listed, ["key"], how)
+    builders.assert_rows(found, [row for row in given if row[1] in kept])

@@ -1,5 +1,7 @@
 """Who is who among countries whose names and codes change or go missing."""
 
+from functools import partial
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -12,6 +14,7 @@ from yearline.operators.conform import newest_values
 from yearline.operators.joins import broadcast_if_small, lookup, salted_lookup
 from yearline.operators.latest import keep_latest
 from yearline.operators.observations import year_earlier
+from yearline.operators.skew import by_groups
 from yearline.operators.summaries import row_count
 from yearline.schemas import FETCHED_AT, GROWTH_COLUMNS, KEY, NEWEST, SERIES, SILVER, VALUE
 from yearline.session import checkpointed
@@ -95,8 +98,11 @@ def releasable(quarantine: DataFrame, silver: DataFrame) -> DataFrame:
     countries = broadcast_if_small(repaired.select(CODE).distinct())
     with_name = silver.where(F.col("country_name").isNotNull()).withColumn(CODE, F.trim(CODE))
     with_name = lookup(with_name, countries, [CODE], "left_semi")
+    nameless = repaired.where(F.col("country_name").isNull())
     for keys in (KEY, (CODE,)):
-        latest = keep_latest(with_name, keys, [FETCHED_AT, "country_name"])
+        concerned = salted_lookup(with_name, nameless.select(*keys).distinct(), keys, "left_semi")
+        last_named = partial(keep_latest, keys=keys, order=[FETCHED_AT, "country_name"])
+        latest = by_groups(concerned, keys, last_named)
         names = latest.select(*keys, F.col("country_name").alias("known_name"))
         filled = F.coalesce("country_name", "known_name")
         repaired = lookup(repaired, names, keys, "left").withColumn("country_name", filled)

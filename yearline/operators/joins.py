@@ -4,12 +4,12 @@ import operator
 from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, MapType, StringType, StructType
 
 from yearline.functions.text import named
-from yearline.operators.skew import SALT, find_hot_groups
+from yearline.operators.skew import SALT, Spread, plan_spread
 from yearline.session import checkpointed
 
 BROADCAST_BYTES = 16 * 2**20
@@ -37,10 +37,27 @@ def salted_lookup(
     hot keys are found by counting. Their rows are dealt out to several tasks, and only their rows
     of `table` are copied to meet them.
     """
-    hot = find_hot_groups(rows, keys)
-    if hot is None:
-        return lookup(rows, table, keys, how)
-    return lookup(hot.dealt(rows), hot.copied(table), [*keys, SALT], how).drop(SALT)
+    spread = plan_spread(rows, keys)
+    if hot := spread.hot:
+        return lookup(hot.dealt(rows), hot.copied(table), [*keys, SALT], how).drop(SALT)
+    if spread.tasks > 1 and how in ("left_semi", "left_anti"):
+        return _sifted(rows, table.select(*keys), how, spread)
+    return lookup(rows, table, keys, how)
+
+
+def _sifted(rows: DataFrame, listed: DataFrame, how: str, spread: Spread) -> DataFrame:
+    """A semi or anti join of many rows, which stay where they are if few keys are `listed`.
+
+    Otherwise a window over both sides finds the matches, in tasks of bounded size.
+    """
+    keys = listed.columns
+    listed, size = measured(listed)
+    if size <= BROADCAST_BYTES:
+        return lookup(rows, F.broadcast(listed), keys, how)
+    both = rows.unionByName(listed.withColumn("_entry", F.lit(True)), allowMissingColumns=True)
+    is_listed = F.count("_entry").over(Window.partitionBy(*keys)) > 0
+    kept = F.col("_entry").isNull() & (is_listed if how == "left_semi" else ~is_listed)
+    return spread.placed(both).withColumn("_kept", kept).where("_kept").drop("_entry", "_kept")
 
 
 def measured(table: DataFrame) -> tuple[DataFrame, int]:
