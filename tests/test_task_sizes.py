@@ -153,3 +153,7 @@ def test_many_rows_are_sifted_by_few_or_many_keys(
     listed = builders.frame(spark, "key string", [("a",), (None,), ("z",)])
     found = joins.salted_lookup(rows, listed, ["key"], how)
     builders.assert_rows(found, [row for row in given if row[1] in kept])
+
+
+def test_refreshing_many_series_takes_small_tasks(assert_small_tasks):
+    assert_small_tasks("incremental_growth_refresh")
