@@ -157,3 +157,7 @@ def test_many_rows_are_sifted_by_few_or_many_keys(
 
 def test_refreshing_many_series_takes_small_tasks(assert_small_tasks):
     assert_small_tasks("incremental_growth_refresh")
+
+
+def test_both_marts_are_published_in_small_tasks(assert_small_tasks):
+    assert_small_tasks("publish_gold_marts")
