@@ -161,3 +161,7 @@ def test_refreshing_many_series_takes_small_tasks(assert_small_tasks):
 
 def test_both_marts_are_published_in_small_tasks(assert_small_tasks):
     assert_small_tasks("publish_gold_marts")
+
+
+def test_the_growth_mart_is_rebuilt_in_small_tasks(assert_small_tasks):
+    assert_small_tasks("refresh_growth_mart")
