@@ -165,3 +165,7 @@ def test_both_marts_are_published_in_small_tasks(assert_small_tasks):
 
 def test_the_growth_mart_is_rebuilt_in_small_tasks(assert_small_tasks):
     assert_small_tasks("refresh_growth_mart")
+
+
+def test_a_replay_is_merged_and_compared_in_small_tasks(assert_small_tasks):
+    assert_small_tasks("replay_bronze_history")

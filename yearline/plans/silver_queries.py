@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from yearline.operators.conform import conform_records, keyed_values, raw_fields, unkeyed_rows
 from yearline.operators.joins import salted_lookup
+from yearline.operators.skew import tasks_for
 from yearline.plans import backfill, silver
 from yearline.plans.warehouse import Warehouse
 from yearline.schemas import (
@@ -75,7 +76,10 @@ def replay_bronze_history(spark: SparkSession, data_dir: str) -> DataFrame:
     replay(raw_fields(bronze.stream()), keyed_values, values, KEY, NEWEST)
     after = values.read().select(*KEY, VALUE, F.col(FETCHED_AT).alias("fetch_after"))
     same = F.equal_null("value_before", VALUE) & F.equal_null("fetch_before", "fetch_after")
-    return before.join(after, list(KEY)).withColumn("corrected", ~same)
+    # The table's size on disk is no guide to the memory that joining or broadcasting it takes.
+    tasks = max(tasks_for(spark, after.count()), spark.sparkContext.defaultParallelism)
+    before, after = (side.repartition(tasks, *KEY) for side in (before, after))
+    return before.join(after.hint("merge"), list(KEY)).withColumn("corrected", ~same)
 
 
 def reclean_silver_in_place(spark: SparkSession, data_dir: str) -> DataFrame:
