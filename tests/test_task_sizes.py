@@ -17,10 +17,15 @@ from yearline.operators.latest import keep_latest_counted
 from yearline.operators.merge import upsert
 from yearline.operators.skew import TASK_ROWS_SETTING
 from yearline.plans import gold
+from yearline.sources.tables import BUCKET_BYTES_SETTING
 
 # Each table takes over 20 MB in memory, and next to nothing on disk.
 TASK_BYTES = 8 * 2**20
 
+# With over 200 partitions, a shuffle holds the rows of each input partition in memory.
+WIDE_SHUFFLES = {"spark.sql.shuffle.partitions": 201}
+MANY_BUCKETS = {BUCKET_BYTES_SETTING: 10_000}
+
 
 @pytest.fixture(scope="module")
 def wordy_dir(tmp_path_factory):
@@ -169,3 +174,8 @@ def test_the_growth_mart_is_rebuilt_in_small_tasks(assert_small_tasks):
 
 def test_a_replay_is_merged_and_compared_in_small_tasks(assert_small_tasks):
     assert_small_tasks("replay_bronze_history")
+
+
+def test_a_grown_mart_is_spread_over_many_buckets_in_small_tasks(assert_small_tasks, settings):
+    settings(WIDE_SHUFFLES | MANY_BUCKETS)
+    assert_small_tasks("refresh_growth_mart")

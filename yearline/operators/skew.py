@@ -116,9 +116,17 @@ def tasks_for(spark: SparkSession, row_count: float) -> int:
     needed = math.ceil(row_count / task_rows(spark))
     if needed <= 1:
         return 1
-    unbuffered = int(spark.conf.get("spark.shuffle.sort.bypassMergeThreshold", "200"))
-    fewest = max(math.ceil(needed / _MOST_TASK_GROWTH), spark.sparkContext.defaultParallelism)
-    return max(min(needed, unbuffered), fewest)
+    fewest = math.ceil(needed / _MOST_TASK_GROWTH)
+    return max(unbuffered_partitions(spark, needed, fewest), spark.sparkContext.defaultParallelism)
+
+
+def unbuffered_partitions(spark: SparkSession, wanted: int, fewest: int) -> int:
+    """The `wanted` shuffle partitions, lowered to the bypass threshold but not below `fewest`.
+
+    Up to that threshold, a shuffle passes rows straight to disk however large its input tasks are.
+    """
+    threshold = int(spark.conf.get("spark.shuffle.sort.bypassMergeThreshold", "200"))
+    return min(wanted, max(threshold, fewest))
 
 
 def task_rows(spark: SparkSession) -> int:

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
 from yearline.operators.cleaning import cast_to_schema
+from yearline.operators.skew import unbuffered_partitions
 from yearline.session import folder_writer, small_frame
 from yearline.sources.folders import Folder, is_hidden
 from yearline.sources.layouts import Buckets, Layout
@@ -28,6 +29,7 @@ MOVE_MARKER = "_moving"
 _SCHEMAS = "_schema"
 _SPARK_STAGING = ".spark-staging-"
 _RECOVERED = "_recovered"
+_BUCKETS_PER_TASK = 8
 
 
 def added_columns(known: StructType, wanted: StructType, table: str) -> list[StructField]:
@@ -224,7 +226,7 @@ class PartitionedTable(Table):
         rows = cast_to_schema(rows, self.schema(), strict=True)
         old_files = {name: self.folder.any_entry(name) for name in self._folder_names(partitions)}
         placed = rows.withColumn(layout.column, F.expr(layout.expression))
-        self._swap_in(placed.hint("rebalance", layout.column) if layout.gather else placed)
+        self._swap_in(_gathered(placed, layout) if layout.gather else placed)
         # A dynamic overwrite passes over partitions that received no rows; they must end up empty.
         for name, old_file in old_files.items():
             if old_file and self.folder.has(old_file):
@@ -241,5 +243,13 @@ class PartitionedTable(Table):
             self._replace(self.read(), layout.at_least(needed), self._stored()[1])
 
 
+def _gathered(placed: DataFrame, layout: Layout) -> DataFrame:
+    """Bring each folder's rows together. Few partitions will do, as Spark splits the large ones."""
+    spark = placed.sparkSession
+    wanted = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    fewest = layout.count // _BUCKETS_PER_TASK if isinstance(layout, Buckets) else 1
+    return placed.hint("rebalance", unbuffered_partitions(spark, wanted, fewest), layout.column)
+
+
 def _partitions_of(rows: DataFrame, layout: Layout) -> set[int]:
     return {each for (each,) in rows.select(F.expr(layout.expression)).distinct().collect()}
