@@ -15,7 +15,8 @@ from yearline.definitions import sql_definition
 from yearline.operators import joins
 from yearline.operators.latest import keep_latest_counted
 from yearline.operators.merge import upsert
-from yearline.operators.skew import TASK_ROWS_SETTING
+from yearline.operators.ordered import previous_value
+from yearline.operators.skew import HOT_ROWS_SETTING, TASK_ROWS_SETTING
 from yearline.plans import gold
 from yearline.sources.tables import BUCKET_BYTES_SETTING
 
@@ -179,3 +180,27 @@ def test_a_replay_is_merged_and_compared_in_small_tasks(assert_small_tasks):
 def test_a_grown_mart_is_spread_over_many_buckets_in_small_tasks(assert_small_tasks, settings):
     settings(WIDE_SHUFFLES | MANY_BUCKETS)
     assert_small_tasks("refresh_growth_mart")
+
+
+@pytest.fixture
+def mostly_unkeyed(spark, settings):
+    """24 MB of rows in one partition, with made-up labels. Three in four have a null key."""
+    settings(WIDE_SHUFFLES | {TASK_ROWS_SETTING: 2_000, HOT_ROWS_SETTING: 400})
+    return spark.range(24_000, numPartitions=1).selectExpr(
+        "if(id % 4 = 0, id, NULL) AS key", "id AS value", "lpad(id, 1000, 'label') AS label"
+    )
+
+
+def test_a_hot_series_is_cut_into_slices_in_small_tasks(spark, mostly_unkeyed, tmp_path):
+    with recorded_tasks(spark, tmp_path) as tasks:
+        rows = previous_value(mostly_unkeyed, ["key"], ["value"], "value", "before").collect()
+    unkeyed = [value for value in range(24_000) if value % 4]
+    before = dict(zip(unkeyed[1:], unkeyed[:-1], strict=True))
+    expected = [(value, before.get(value)) for value in range(24_000)]
+    assert sorted((row.value, row.before) for row in rows) == expected
+    assert max(task["Peak Execution Memory"] for task in tasks) < TASK_BYTES
+
+
+def test_marts_of_many_buckets_are_published_in_small_tasks(assert_small_tasks, settings):
+    settings(WIDE_SHUFFLES | MANY_BUCKETS)
+    assert_small_tasks("publish_gold_marts")

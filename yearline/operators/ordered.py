@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from yearline.operators.joins import broadcast_if_small, lookup
-from yearline.operators.skew import plan_spread, scatter
+from yearline.operators.skew import plan_spread, scatter, unbuffered_partitions
 from yearline.session import checkpointed
 
 _SLICE = "_slice"
@@ -145,7 +145,8 @@ def over_groups(
     spread = plan_spread(rows, group)
     if (hot := spread.hot) is None:
         return in_one_piece(spread.placed(rows))
-    sliced = _in_slices(rows.where(hot.contains), group, order, measures, hot.total_slices)
+    slices = unbuffered_partitions(rows.sparkSession, hot.total_slices, spread.tasks)
+    sliced = _in_slices(rows.where(hot.contains), group, order, measures, slices)
     return in_one_piece(spread.placed(rows.where(~hot.contains))).unionByName(sliced)
 
 
@@ -163,6 +164,7 @@ def _in_slices(
         .repartitionByRange(slices, *group, *order, "_tiebreak")
         .withColumn(_SLICE, F.spark_partition_id())
         .drop("_tiebreak")
+        .repartitionById(slices, _SLICE)
         .withColumns(
             {
                 **{name: each.local(within_slice) for name, each in measures.items()},
