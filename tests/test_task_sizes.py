@@ -204,3 +204,25 @@ def test_a_hot_series_is_cut_into_slices_in_small_tasks(spark, mostly_unkeyed, t
 def test_marts_of_many_buckets_are_published_in_small_tasks(assert_small_tasks, settings):
     settings(WIDE_SHUFFLES | MANY_BUCKETS)
     assert_small_tasks("publish_gold_marts")
+
+
+@pytest.mark.parametrize("how", ["left_semi", "left_anti"])
+@pytest.mark.parametrize("hot_listed", [True, False])
+def test_rows_with_a_hot_key_are_sifted_by_many_keys_in_small_tasks(
+    spark, settings, monkeypatch, mostly_unkeyed, tmp_path, how, hot_listed
+):
+    settings({"spark.sql.autoBroadcastJoinThreshold": -1})
+    monkeypatch.setattr(joins, "BROADCAST_BYTES", 0)
+    keys = {*range(0, 24_000, 8), None if hot_listed else -1}
+    listed = builders.frame(spark, "key long", [(key,) for key in keys])
+    with recorded_tasks(spark, tmp_path) as tasks:
+        rows = joins.salted_lookup(mostly_unkeyed, listed, ["key"], how).collect()
+    matched = {value for value in range(24_000) if (None if value % 4 else value) in keys}
+    expected = matched if how == "left_semi" else set(range(24_000)) - matched
+    assert sorted(row.value for row in rows) == sorted(expected)
+    assert max(task["Peak Execution Memory"] for task in tasks) < TASK_BYTES
+
+
+def test_series_are_replaced_among_many_buckets_in_small_tasks(assert_small_tasks, settings):
+    settings(WIDE_SHUFFLES | MANY_BUCKETS | {"spark.sql.files.minPartitionNum": 1})
+    assert_small_tasks("incremental_growth_refresh")

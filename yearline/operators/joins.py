@@ -38,24 +38,33 @@ def salted_lookup(
     of `table` are copied to meet them.
     """
     spread = plan_spread(rows, keys)
-    if hot := spread.hot:
-        return lookup(hot.dealt(rows), hot.copied(table), [*keys, SALT], how).drop(SALT)
     if spread.tasks > 1 and how in ("left_semi", "left_anti"):
         return _sifted(rows, table.select(*keys), how, spread)
+    if hot := spread.hot:
+        return lookup(hot.dealt(rows), hot.copied(table), [*keys, SALT], how).drop(SALT)
     return lookup(rows, table, keys, how)
 
 
 def _sifted(rows: DataFrame, listed: DataFrame, how: str, spread: Spread) -> DataFrame:
     """A semi or anti join of many rows, which stay where they are if few keys are `listed`.
 
-    Otherwise a window over both sides finds the matches, in tasks of bounded size.
+    Otherwise a window over both sides finds the matches, in tasks of bounded size. Hot keys are
+    always few, so their rows stay where they are even then.
     """
     keys = listed.columns
     listed, size = measured(listed)
     if size <= BROADCAST_BYTES:
         return lookup(rows, F.broadcast(listed), keys, how)
+    if (hot := spread.hot) is None:
+        return _sifted_by_window(rows, listed, how, spread)
+    ordinary = _sifted_by_window(rows.where(~hot.contains), listed, how, spread)
+    hot_keys = broadcast_if_small(listed.where(hot.contains))
+    return ordinary.unionByName(lookup(rows.where(hot.contains), hot_keys, keys, how))
+
+
+def _sifted_by_window(rows: DataFrame, listed: DataFrame, how: str, spread: Spread) -> DataFrame:
     both = rows.unionByName(listed.withColumn("_entry", F.lit(True)), allowMissingColumns=True)
-    is_listed = F.count("_entry").over(Window.partitionBy(*keys)) > 0
+    is_listed = F.count("_entry").over(Window.partitionBy(*listed.columns)) > 0
     kept = F.col("_entry").isNull() & (is_listed if how == "left_semi" else ~is_listed)
     return spread.placed(both).withColumn("_kept", kept).where("_kept").drop("_entry", "_kept")
 
